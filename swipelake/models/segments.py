@@ -39,23 +39,28 @@ def segment_cards(
     K-means can settle on a poor grouping, so the tightest of several restarts is kept. Labels
     play no part in the grouping.
     """
-    cards = stage(spending_habits(silver))
-    if not cards.rows:
-        return cards.frame.withColumns({"segment": F.lit(0), "segment_fraud_rate": F.lit(0.0)})
+    habits = F.struct(*HABITS)
+    cards = stage(spending_habits(silver), differ=F.min(habits) < F.max(habits))
+    if cards.totals["differ"]:
+        members = _cluster(cards.frame, segments, range(seed, seed + restarts))
+    else:
+        members = cards.frame.withColumn("segment", F.lit(0))
+    # One row per segment.
+    rates = members.groupBy("segment").agg(
+        (F.sum("frauds") / F.sum("transactions")).alias("segment_fraud_rate")
+    )
+    return members.join(F.broadcast(rates), "segment").select(*members.columns, "segment_fraud_rate")
+
 
-    vectors = VectorAssembler(inputCols=list(HABITS), outputCol="habits").transform(cards.frame)
+def _cluster(cards: DataFrame, segments: int, seeds: range) -> DataFrame:
+    vectors = VectorAssembler(inputCols=list(HABITS), outputCol="habits").transform(cards)
     scaler = StandardScaler(inputCol="habits", outputCol="features", withMean=True)
     points = scaler.fit(vectors).transform(vectors)
 
-    def fit(start: int) -> KMeansModel:
-        return KMeans(k=segments, seed=start, tol=0.01, maxIter=50, predictionCol="segment").fit(points)
+    def fit(seed: int) -> KMeansModel:
+        kmeans = KMeans(k=segments, seed=seed, tol=0.01, maxIter=50, predictionCol="segment")
+        return kmeans.fit(points)
 
-    models = map_concurrently(silver.sparkSession, fit, range(seed, seed + restarts))
-    members = min(models, key=lambda model: model.summary.trainingCost).transform(points)
-    # One row per segment.
-    rates = members.groupBy("segment").agg(
-        (F.sum("frauds") / F.sum("transactions")).alias("segment_fraud_rate")
-    )
-    return members.join(F.broadcast(rates), "segment").select(
-        *cards.frame.columns, "segment", "segment_fraud_rate"
-    )
+    models = map_concurrently(cards.sparkSession, fit, seeds)
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return tightest.transform(points).drop("habits", "features")

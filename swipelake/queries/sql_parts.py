@@ -104,10 +104,11 @@ def judged(source: str) -> str:
 
 
 def csv_fields(line: str) -> str:
-    """The fields of a CSV line as a list."""
+    """The fields of a CSV line as a list. A quote that is never closed runs to the end."""
     return f"""list_transform(
-        regexp_extract_all(',' || {line}, ',("(?:[^"]|"")*"|[^,]*)', 1),
-        lambda field: if(field LIKE '"%"', replace(field[2:-2], '""', '"'), field))"""
+        regexp_extract_all(',' || {line}, ',("(?:[^"]|"")*"?|[^,]*)', 1),
+        lambda field: if(
+            field LIKE '"%', replace(regexp_extract(field, '"(([^"]|"")*)', 1), '""', '"'), field))"""
 
 
 def csv_text(column: str) -> str:

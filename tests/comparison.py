@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -50,11 +52,20 @@ def assert_same_table(actual: DataFrame, expected: DataFrame) -> None:
     assert_same_rows(actual.collect(), expected.collect())
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
-    """The same columns, types and rows as ``sql`` gives on the tables of ``data_dir``."""
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> int:
+    """The same columns, types and rows as ``sql`` gives on ``data_dir``. Returns the row count."""
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
-        kinds = (str(kind).lower() for kind in expected.types)
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, kinds)]
-        assert actual.dtypes == columns, f"{actual.dtypes} instead of {columns}"
-        assert_same_rows(actual.collect(), expected.fetchall())
+        kinds = [str(kind).lower() for kind in expected.types]
+        columns = list(zip(expected.columns, map(_SPARK_TYPES.get, kinds, kinds)))
+        rows = expected.fetchall()
+    assert actual.dtypes == columns, f"{actual.dtypes} instead of {columns}"
+    assert_same_rows(actual.collect(), rows)
+    return len(rows)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
