@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from swipelake.functions.csv_text import header_names, is_blank, storable_names
 from swipelake.functions.parsing import parse_as
 from swipelake.schema import BRONZE_COLUMNS, NUMBER_COLUMNS, ddl
+from swipelake.sources.parquet import no_rows
 
 SOURCE_FILE = "source_file"
 
@@ -52,10 +53,8 @@ def read_transactions(
         .withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
         for (names, has_header), files in _files_by_layout(spark, paths).items()
     ]
-    declared = spark.range(0).select(
-        *(F.lit(None).cast("string").alias(name) for name in (*BRONZE_COLUMNS, SOURCE_FILE))
-    )
-    records = with_numbers(_union([declared.limit(0), *layouts]))
+    declared = no_rows(spark, ddl(dict.fromkeys((*BRONZE_COLUMNS, SOURCE_FILE), "string")))
+    records = with_numbers(_union([declared, *layouts]))
     return records if with_source else records.drop(SOURCE_FILE)
 
 

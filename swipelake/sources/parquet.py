@@ -14,6 +14,11 @@ def read_layer(spark: SparkSession, path: str, schema: str | None = None) -> Dat
     return spark.read.load(path, format="parquet", schema=schema)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimiser knows to be empty, to stand in for missing files."""
+    return spark.range(0).limit(0).select(F.inline(F.lit(None).cast(f"array<struct<{schema}>>")))
+
+
 def replace_layer(frame: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace everything at ``path`` with ``frame`` and return the rows as stored."""
     writer = frame.write.option("partitionOverwriteMode", "static")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from swipelake.schema import ddl
 from swipelake.sources.files import LakePath
+from swipelake.sources.parquet import no_rows
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ class SnapshotStore:
     def read(self, table: FileSet) -> DataFrame:
         """The rows in these files."""
         if not table.files:
-            return self._spark.createDataFrame([], table.schema).limit(0)
+            return no_rows(self._spark, table.schema)
         paths = (f"{self._data}/{name}" for name in table.files)
         return self._spark.read.schema(table.schema).parquet(*paths)
 

@@ -17,6 +17,7 @@ from swipelake.plans.layers import read_gold
 from swipelake.settings import Settings
 from swipelake.sources.csv_archive import FILE_KEYS
 from swipelake.sources.csv_files import SOURCE_FILE, literal_path, read_transactions
+from swipelake.sources.parquet import no_rows
 from swipelake.streaming.base import Stream
 from swipelake.streaming.sinks import BatchFolder, MessageFolder
 
@@ -74,6 +75,9 @@ class BronzeStream(Stream):
         return BatchFolder(self.spark, self.folder("transactions"))
 
     def result(self) -> DataFrame:
+        if not self._table().exists():
+            tags = {SOURCE_FILE: "string", "split": "string", "file_id": "bigint", "batch": "int"}
+            return no_rows(self.spark, ddl(BRONZE_COLUMNS | tags))
         return self._table().read()
 
     def load_log(self) -> DataFrame:

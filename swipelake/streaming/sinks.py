@@ -34,6 +34,10 @@ class BatchFolder:
         """Store the rows of one micro-batch."""
         rows.write.parquet(f"{self._root}/batch={batch_id}", mode="overwrite")
 
+    def exists(self) -> bool:
+        """Whether any batch has been written."""
+        return LakePath(self._spark, self._root).exists()
+
     def read(self) -> DataFrame:
         """All rows, with the ``batch`` that wrote them and the columns of all batches."""
         return self._spark.read.parquet(self._root, mergeSchema=True)
