@@ -14,6 +14,7 @@ from swipelake.operators.marts import fraud_counts, stack
 from swipelake.operators.quality import validate
 from swipelake.plans.incremental import IncrementalGold
 from swipelake.plans.layers import read_gold
+from swipelake.schema import BRONZE_COLUMNS, ddl
 from swipelake.settings import Settings
 from swipelake.sources.csv_archive import FILE_KEYS
 from swipelake.sources.csv_files import SOURCE_FILE, literal_path, read_transactions
