@@ -50,7 +50,13 @@ def merge_moments(left: Column, right: Column) -> Column:
     )
 
 
+def pool_moments(summaries: Column) -> Column:
+    """Merge a short array of summaries, with the same rounding in whatever order they come."""
+    nothing = F.when(F.lit(False), summaries[0])
+    return F.reduce(F.sort_array(summaries), nothing, merge_moments)
+
+
 def zscore(value: Column, series: Column) -> Column:
-    """Sample standard deviations above the mean; null unless the series has two different values."""
+    """Sample standard deviations above the mean; null unless the series has different values."""
     deviation = F.sqrt(F.try_divide(series["scatter"], series["size"] - 1))
     return F.when(series["low"] < series["high"], F.try_divide(value - series["mean"], deviation))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from swipelake.scaling.lookup import lookup
 from swipelake.scaling.staging import Staged, evaluate_once, stage
 from swipelake.schema import BRONZE_COLUMNS, NUMBER_COLUMNS
 from swipelake.sources.csv_archive import FILE_KEYS
-from swipelake.sources.csv_files import bronze_names, with_numbers
+from swipelake.sources.csv_files import bronze_names
 
 # Within a family each type holds all values of the ones before it. Mixing families gives text.
 TYPE_FAMILIES = (
@@ -100,39 +102,47 @@ def separate_defects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``too_many_fields`` and ``bad_number`` that applies. Whether a value is plausible is left
     to :func:`swipelake.operators.quality.validate`.
     """
+    headers, columns = _bound_headers(lines)
+    text = {
+        name: F.get("fields", F.get("positions", number)) for number, name in enumerate(columns)
+    }
+    numbers = F.struct(
+        *(parse_as(text[name], kind).alias(name) for name, kind in NUMBER_COLUMNS.items())
+    )
+    parsed = evaluate_once(_records(lines, headers).withColumn("numbers", numbers), "numbers")
+    judged = evaluate_once(parsed.withColumn("reason", _defect(text)), "reason")
+
+    def value(name: str) -> Column:
+        if name in NUMBER_COLUMNS:
+            return F.col("numbers")[name].alias(name)
+        return F.when(text[name] != "", text[name]).alias(name)
+
+    is_sound = F.col("reason").isNull()
+    return (
+        judged.where(is_sound).select(*map(value, columns), *FILE_KEYS),
+        judged.where(~is_sound).select(*FILE_KEYS, "line_no", "reason", "line_text"),
+    )
+
+
+def _bound_headers(lines: DataFrame) -> tuple[Staged, list[str]]:
+    """The bronze columns of all files, and each header with its ``positions`` of them."""
     with stage(_headers(lines).withColumn("names", bronze_names(F.col("header")))) as named:
         found = {name for (name,) in named.frame.select(F.explode("names")).distinct().collect()}
         columns = [*BRONZE_COLUMNS, *sorted(found - set(BRONZE_COLUMNS))]
         positions = F.transform(
             F.lit(columns), lambda name: F.array_position("names", name).cast("int") - 1
         )
-        headers = stage(
-            named.frame.withColumns({"positions": positions, "width": F.size("names")}).drop("names")
-        )
-
-    judged = evaluate_once(_records(lines, headers).withColumn("reason", _defect(columns)), "reason")
-    sound = judged.where(F.col("reason").isNull()).select(
-        *(_field(columns, name).alias(name) for name in columns), *FILE_KEYS
-    )
-    defective = judged.where(F.col("reason").isNotNull())
-    return with_numbers(sound), defective.select(*FILE_KEYS, "line_no", "reason", "line_text")
+        bound = named.frame.withColumns({"positions": positions, "width": F.size("names")})
+        return stage(bound.drop("names")), columns
 
 
-def _field(columns: Sequence[str], name: str) -> Column:
-    """A record's text for a column: null if it is empty or the header lacks the column."""
-    text = F.get("fields", F.col("positions")[columns.index(name)])
-    return F.when(text != "", text)
-
-
-def _defect(columns: Sequence[str]) -> Column:
+def _defect(text: Mapping[str, Column]) -> Column:
     line = F.col("line_text")
-    defect = (
+    unparsed = ((text[name] != "") & F.col("numbers")[name].isNull() for name in NUMBER_COLUMNS)
+    return (
         F.when(line == F.col("header"), "repeated_header")
         .when(~is_well_quoted(line), "bad_quoting")
         .when(F.size("fields") < F.col("width"), "too_few_fields")
         .when(F.size("fields") > F.col("width"), "too_many_fields")
+        .when(reduce(operator.or_, unparsed), "bad_number")
     )
-    for name, kind in NUMBER_COLUMNS.items():
-        text = _field(columns, name)
-        defect = defect.when(text.isNotNull() & parse_as(text, kind).isNull(), "bad_number")
-    return defect

@@ -60,28 +60,29 @@ def amount_quantiles(transactions: DataFrame, accuracy: int = 10_000) -> DataFra
 
 
 def heavy_merchants(transactions: DataFrame, one_in: int = 200) -> DataFrame:
-    """The merchants with at least one in ``one_in`` of all transactions, or of all frauds."""
+    """The merchants with at least one in ``one_in`` of all transactions, or of all frauds.
+
+    A first scan fills a frequent-items sketch per population, which misses no heavy merchant and
+    names at most ``2 * one_in``. A second scan counts just these, to weed out the false ones.
+    """
     named = transactions.where(F.col("merchant").isNotNull())
-    return _heavy_merchants(named, "all", one_in).unionByName(
-        _heavy_merchants(named.where(is_fraud()), "fraud", one_in)
+    populations = {"all": "true", "fraud": "is_fraud = 1"}
+    counts = [F.count_if(F.expr(member)).alias(name) for name, member in populations.items()]
+    commonest = (
+        F.expr(f"approx_top_k(merchant, {2 * one_in}, {20 * one_in}) FILTER (WHERE {member})")
+        for member in populations.values()
     )
+    overview = named.agg(*counts, F.concat(*commonest)["item"].alias("candidates")).first()
 
-
-def _heavy_merchants(rows: DataFrame, population: str, one_in: int) -> DataFrame:
-    # The frequent-items sketch misses no heavy merchant and names at most 2 * one_in. Counting
-    # these, with all others pooled under null, weeds out the false ones.
-    (candidates,) = rows.freqItems(["merchant"], support=0.5 / one_in).first()
-    merchant, count = F.col("merchant"), F.col("estimated_transactions")
-    counts = rows.groupBy(F.when(merchant.isin(candidates), merchant).alias("merchant")).agg(
-        F.count("*").alias("estimated_transactions")
-    )
+    size = F.when(F.col("population") == "all", overview["all"]).otherwise(overview["fraud"])
+    count = F.col("estimated_transactions")
     return (
-        counts.agg(
-            F.collect_list(F.struct(merchant, count)).alias("candidates"),
-            F.sum(count).alias("population_size"),
-        )
-        .select(F.lit(population).alias("population"), F.inline("candidates"), "population_size")
-        .where(merchant.isNotNull() & (count * one_in >= F.col("population_size")))
+        named.where(F.col("merchant").isin(sorted(set(overview.candidates))))
+        .groupBy("merchant")
+        .agg(*counts)
+        .unpivot("merchant", list(populations), "population", "estimated_transactions")
+        .select("population", "merchant", count, size.cast("bigint").alias("population_size"))
+        .where((count > 0) & (count * one_in >= F.col("population_size")))
     )
 
 

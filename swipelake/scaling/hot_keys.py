@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from swipelake.functions.hashing import uniform_hash
@@ -23,23 +23,45 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
-def cut_points(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> dict[int, list[tuple]]:
+def cut_points(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str]
+) -> dict[int, list[tuple]]:
     """Values of ``order`` that cut each hot key into blocks of similar size, by :func:`key_hash`.
 
     The last column of ``order`` must tell the rows of a key apart. The cuts come from a sample
-    of about ``SAMPLES_PER_BLOCK * MAX_BLOCKS`` rows at most, so there are no more than about
+    of at most ``SAMPLES_PER_BLOCK * MAX_BLOCKS`` rows, so there are no more than about
     ``MAX_BLOCKS`` of them whatever the input. They balance the work and never change a result.
     """
     conf = rows.sparkSession.conf
     blocks = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
-    total = rows.count()
-    block_rows = max(int(conf.get(MIN_BLOCK_ROWS, None) or DEFAULT_MIN_BLOCK_ROWS), total / blocks)
-    if total <= block_rows:
+    min_block_rows = int(conf.get(MIN_BLOCK_ROWS, None) or DEFAULT_MIN_BLOCK_ROWS)
+    rate = min(1.0, SAMPLES_PER_BLOCK / min_block_rows)
+    sample = _sample(rows, keys, order, rate, SAMPLES_PER_BLOCK * blocks)
+    if not sample:
         return {}
 
-    step = min(SAMPLES_PER_BLOCK, int(block_rows))
-    sample = rows.where(uniform_hash(*keys, order[-1]) < step / block_rows)
+    estimated_rows = sum(row.candidates for row in sample) / rate
+    step = max(1, round(len(sample) * max(min_block_rows / estimated_rows, 1 / blocks)))
     positions = defaultdict(list)
-    for key, *position in sample.select(key_hash(keys), *order).collect():
+    for (key, *position), _ in sample:
         positions[key].append(tuple(position))
     return {key: sorted(found)[step::step] for key, found in positions.items() if len(found) > step}
+
+
+def _sample(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], rate: float, size: int
+) -> list[Row]:
+    """Draw at most ``size`` rows in one scan, without knowing how many there are.
+
+    A share ``rate`` of the rows are candidates. They are dealt into ``size`` slots, and each slot
+    reports one of them and how many it got.
+    """
+    identity = (*keys, order[-1])
+    position = F.struct(key_hash(keys), *order)
+    return (
+        rows.where(uniform_hash(*identity) < rate)
+        .groupBy(F.floor(uniform_hash(*identity, seed=1) * size).alias("slot"))
+        .agg(F.min_by(position, uniform_hash(*identity)), F.count("*").alias("candidates"))
+        .drop("slot")
+        .collect()
+    )

@@ -16,11 +16,13 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from swipelake.functions.measures import flag
 from swipelake.functions.moments import merge_moments, moments, moments_of
 from swipelake.scaling.hot_keys import cut_points, key_hash
 from swipelake.scaling.lookup import join_null_safe
 
 _BLOCK = "_block"
+_POSITION = "_position"
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -155,8 +157,7 @@ class OrderedRows:
         follows from the row's own values, so a retried task assigns the same one.
         """
         cuts = cut_points(rows, keys, order)
-        block = _block_number(rows, keys, order, cuts) if cuts else F.lit(0)
-        return cls(rows.withColumn(_BLOCK, block), keys, order, list(cuts))
+        return cls(_with_block(rows, keys, order, cuts), keys, order, list(cuts))
 
     @property
     def rows(self) -> DataFrame:
@@ -197,23 +198,24 @@ class OrderedRows:
         )
 
 
-def _block_number(
+def _with_block(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: dict[int, list[tuple]]
-) -> Column:
-    """How many cuts lie at or before a row of a hot key, by binary search; 0 for other rows."""
-    fields = [key_hash(keys).alias("_key"), *order]
-    ascending = [
-        dict(zip(("_key", *order), (key, *cut))) for key in sorted(cuts) for cut in cuts[key]
-    ]
-    # One JSON literal is far cheaper to hand to Spark than thousands of struct literals.
-    table = F.from_json(
-        F.lit(json.dumps(ascending, default=str)), ArrayType(rows.select(*fields).schema)
-    )
-    position = F.struct(*fields)
-    steps = [2**power for power in reversed(range(len(ascending).bit_length()))]
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(table, passed + step - 1) <= position, passed + step).otherwise(passed)
-
-    search = F.aggregate(F.lit(steps), F.lit(0), advance)
-    return F.when(key_hash(keys).isin(list(cuts)), search).otherwise(0)
+) -> DataFrame:
+    """Append how many cuts lie at or before a row of a hot key; 0 for other rows.
+
+    This is a binary search that yields one bit of the number per projection, so that it stays
+    inside Spark's generated code.
+    """
+    blocked = rows.withColumn(_BLOCK, F.lit(0))
+    if not cuts:
+        return blocked
+    position = F.struct(key_hash(keys).alias("_key"), *order)
+    blocked = blocked.withColumn(_POSITION, F.when(key_hash(keys).isin(list(cuts)), position))
+    kind = blocked.schema[_POSITION].dataType
+    ascending = [dict(zip(kind.names, (key, *cut))) for key in sorted(cuts) for cut in cuts[key]]
+    for bit in reversed(range(len(ascending).bit_length())):
+        # One JSON literal is far cheaper to hand to Spark than thousands of struct literals.
+        middles = json.dumps(ascending[2**bit - 1 :: 2 ** (bit + 1)], default=str)
+        middle = F.get(F.from_json(F.lit(middles), ArrayType(kind)), _BLOCK)
+        blocked = blocked.withColumn(_BLOCK, 2 * F.col(_BLOCK) + flag(F.col(_POSITION) >= middle))
+    return blocked.drop(_POSITION)

@@ -71,14 +71,15 @@ class WarehouseSettings:
 class StreamSettings:
     """How the streams take their input.
 
-    Without ``trigger_seconds`` a stream handles what has landed and stops. The two batch limits
-    also bound how many rows of one key a task can get. ``landing_lag_hours`` is how far the first
-    delivery of a message may fall behind messages that were received after it; the streams
-    with a watermark keep their state that much longer.
+    Without ``trigger_seconds`` a stream handles what has landed and stops. A micro-batch takes at
+    most ``max_bytes_per_batch`` of the feed, or all that is waiting if that is None, and at most
+    ``max_files_per_batch`` CSV files. ``landing_lag_hours`` is how far the first delivery of a
+    message may fall behind messages that were received after it. The streams with a watermark
+    keep their state that much longer, and take a message that is further behind for a copy.
     """
 
     trigger_seconds: int | None = None
-    max_bytes_per_batch: int = 4 * 1024**3
+    max_bytes_per_batch: int | None = 4 * 1024**3
     max_files_per_batch: int = 1000
     landing_lag_hours: int = 24
 

@@ -30,21 +30,14 @@ def bronze_names(header: Column) -> Column:
     return storable_names(header_names(header), BRONZE_COLUMNS, _TAGS)
 
 
-def with_numbers(records: DataFrame) -> DataFrame:
-    """Give text records their bronze types. A number that does not parse becomes null."""
-    return records.withColumns(
-        {name: parse_as(F.col(name), kind) for name, kind in NUMBER_COLUMNS.items()}
-    )
-
-
 def read_transactions(
     spark: SparkSession, paths: str | Sequence[str], with_source: bool = False
 ) -> DataFrame:
     """Read CSV files as bronze rows, one per non-blank line after the header.
 
     Spark binds a declared schema by position, so files are grouped by header and each group is
-    read with a schema in its own order. Declared columns that a file lacks are null, and further
-    columns are kept as text. Large files are split among tasks as usual.
+    read with a schema in its own order. Numbers that do not parse and declared columns that a
+    file lacks are null; further columns are kept as text. Large files are split among tasks.
     """
     layouts = [
         spark.read.options(header=has_header, **_DIALECT)
@@ -54,7 +47,9 @@ def read_transactions(
         for (names, has_header), files in _files_by_layout(spark, paths).items()
     ]
     declared = no_rows(spark, ddl(dict.fromkeys((*BRONZE_COLUMNS, SOURCE_FILE), "string")))
-    records = with_numbers(_union([declared, *layouts]))
+    records = _union([declared, *layouts]).withColumns(
+        {name: parse_as(F.col(name), kind) for name, kind in NUMBER_COLUMNS.items()}
+    )
     return records if with_source else records.drop(SOURCE_FILE)
 
 

@@ -3,37 +3,83 @@
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from swipelake.functions.measures import finite
-from swipelake.functions.moments import merge_moments, moments_of
+from swipelake.functions.moments import merge_moments, moments_of, pool_moments
 from swipelake.models.baseline import score_baseline
 from swipelake.operators.features import enrich
 from swipelake.operators.signals import judge_amounts
 from swipelake.plans.layers import read_silver
 from swipelake.scaling.lookup import lookup
 from swipelake.scaling.ordered import MomentsBefore, OrderedRows
-from swipelake.scaling.staging import stage
-from swipelake.sources.parquet import read_layer, replace_layer
+from swipelake.scaling.staging import Staged, stage
+from swipelake.sources.parquet import replace_layer
 from swipelake.streaming.base import Stream
 from swipelake.streaming.sinks import BatchFolder, MessageFolder
 
 
-def _spending(transactions: DataFrame, name: str) -> DataFrame:
-    """The moments of each card's finite amounts."""
-    cards = transactions.where(F.col("cc_num").isNotNull()).groupBy("cc_num")
-    return cards.agg(moments_of(finite("amt")).alias(name))
+class CardHistory:
+    """The moments of each card's finite amounts: a base table, and one increment per batch since.
+
+    Every ``fold_every`` batches the increments are folded into a new base. The folders are
+    reused in rotation, and a batch never writes to one that it reads, so a batch that is repeated
+    after a crash finds its starting point intact.
+    """
+
+    fold_every = 32
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
+        self._root = root
+
+    def start_from(self, transactions: DataFrame) -> None:
+        """Make ``transactions`` the history before the first batch."""
+        replace_layer(self._summarise(transactions), self._base(0))
+
+    def before(self, batch_id: int, cards: DataFrame) -> DataFrame:
+        """What the given cards had spent before a batch, as the column ``past``."""
+        parts = self._parts(batch_id - batch_id % self.fold_every, batch_id)
+        return self._pool(parts.join(cards, "cc_num", "left_semi"))
+
+    def add(self, batch_id: int, transactions: DataFrame) -> DataFrame:
+        """Record the amounts of a batch, and return one row for each of its cards."""
+        increment = replace_layer(self._summarise(transactions), self._increment(batch_id))
+        following = batch_id + 1
+        if following % self.fold_every == 0:
+            parts = self._parts(following - self.fold_every, following)
+            replace_layer(self._pool(parts), self._base(following))
+        return increment
+
+    def _parts(self, first_batch: int, end_batch: int) -> DataFrame:
+        increments = map(self._increment, range(first_batch, end_batch))
+        return self._spark.read.parquet(self._base(first_batch), *increments)
+
+    def _base(self, batch_id: int) -> str:
+        return f"{self._root}/base-{batch_id // self.fold_every % 2}"
+
+    def _increment(self, batch_id: int) -> str:
+        return f"{self._root}/increment-{batch_id % self.fold_every}"
+
+    @staticmethod
+    def _summarise(transactions: DataFrame) -> DataFrame:
+        cards = transactions.where(F.col("cc_num").isNotNull()).groupBy("cc_num")
+        return cards.agg(moments_of(finite("amt")).alias("past"))
+
+    @staticmethod
+    def _pool(parts: DataFrame) -> DataFrame:
+        """A card has at most one row in the base and one in each increment."""
+        return parts.groupBy("cc_num").agg(pool_moments(F.collect_list("past")).alias("past"))
 
 
 class UnusualAmounts(Stream):
     """Judge each new transaction against its card's amounts in silver and in the feed so far.
 
-    Keyed streaming state would send all messages of a busy card through one task. Instead the
-    cards' moments are a table. Each batch reads one of two copies and writes the other, so a
-    batch that is repeated after a crash finds its starting point intact.
+    Keyed streaming state would send all messages of a busy card through one task. So each batch
+    is judged with a blockwise window, starting from the stored :class:`CardHistory`.
     """
 
     name = "unusual_amounts"
@@ -45,31 +91,17 @@ class UnusualAmounts(Stream):
         once = self._first_deliveries(messages, "received_at").drop("event_time")
         return [self._start_query(once, "verdicts", self._judge)]
 
-    def _history_before(self, batch_id: int) -> str:
-        return self.folder(f"history/{batch_id % 2}")
-
     def _judge(self, messages: DataFrame, batch_id: int) -> None:
-        spark = messages.sparkSession
+        history = CardHistory(self.spark, self.folder("history"))
         if batch_id == 0:
-            replace_layer(_spending(read_silver(spark, self.settings), "past"), self._history_before(0))
-        history = read_layer(spark, self._history_before(batch_id))
+            history.start_from(read_silver(self.spark, self.settings))
 
         with stage(messages) as batch:
-            arrived = _spending(batch.frame, "arrived")
-            with stage(history.join(arrived, "cc_num", "left_semi")) as known:
-                amount = F.when(F.col("cc_num").isNotNull(), finite("amt"))
-                ordered = OrderedRows.of(batch.frame, ["cc_num"], ["received_at", "message_id"])
-                rows = ordered.accumulate(in_batch=MomentsBefore(amount)).rows
-                rows = lookup(rows, known, ["cc_num"], "left", "message_id", batch.frame)
-                verdicts = judge_amounts(
-                    rows.withColumn("history", merge_moments(F.col("past"), F.col("in_batch")))
-                )
-                self._verdicts().write(verdicts.drop("received_at", "past", "in_batch"), batch_id)
-
-            updated = history.join(arrived, "cc_num", "full").select(
-                "cc_num", merge_moments(F.col("past"), F.col("arrived")).alias("past")
-            )
-            replace_layer(updated, self._history_before(batch_id + 1))
+            # Unlike the session of a stateful query, the job's own adapts plans to the data.
+            arrived = self.spark.read.schema(messages.schema).parquet(batch.folder.uri)
+            cards = history.add(batch_id, arrived)
+            with stage(history.before(batch_id, cards)) as known:
+                self._verdicts().write(_judge_in_order(arrived, known), batch_id)
 
     def _verdicts(self) -> BatchFolder:
         return BatchFolder(self.spark, self.folder("verdicts"))
@@ -78,6 +110,16 @@ class UnusualAmounts(Stream):
         return self._verdicts().read().drop("batch")
 
 
+def _judge_in_order(messages: DataFrame, known: Staged) -> DataFrame:
+    """Judge each message against its card's ``past`` and the messages received before it."""
+    amount = F.when(F.col("cc_num").isNotNull(), finite("amt"))
+    ordered = OrderedRows.of(messages, ["cc_num"], ["received_at", "message_id"])
+    rows = ordered.accumulate(in_batch=MomentsBefore(amount)).rows
+    rows = lookup(rows, known, ["cc_num"], "left", "message_id", sample_from=messages)
+    history = merge_moments(F.col("past"), F.col("in_batch"))
+    return judge_amounts(rows.withColumn("history", history).drop("received_at", "past", "in_batch"))
+
+
 class FraudScores(Stream):
     """Score each new transaction once with the saved baseline model, as loaded at the start."""
 

@@ -58,11 +58,10 @@ class Stream(ABC):
 
     def _feed(self) -> DataFrame:
         """The change feed, as Parquet files land in its folder."""
-        return (
-            self.spark.readStream.schema(ddl(FEED_COLUMNS))
-            .option("maxBytesPerTrigger", self.settings.streams.max_bytes_per_batch)
-            .parquet(self.settings.folder("feed"))
-        )
+        reader = self.spark.readStream.schema(ddl(FEED_COLUMNS))
+        if limit := self.settings.streams.max_bytes_per_batch:
+            reader = reader.option("maxBytesPerTrigger", limit)
+        return reader.parquet(self.settings.folder("feed"))
 
     def _new_transactions(self) -> DataFrame:
         """The feed without corrections and voids. Redeliveries are still in it."""
