@@ -1,4 +1,4 @@
-"""The command line: run a job, a report, a stream or SQL against the lake that the settings name."""
+"""Run a job, a report, a stream or SQL against the lake that a settings file describes."""
 
 from __future__ import annotations
 

@@ -57,7 +57,8 @@ def parse_as(text: Column, kind: str) -> Column:
     """Read text as one of the types that transaction columns have."""
     if kind in ("int", "bigint"):
         return parse_integer(text, kind)
-    return {"double": parse_double, "timestamp_ntz": parse_timestamp, "date": parse_date}[kind](text)
+    parsers = {"double": parse_double, "timestamp_ntz": parse_timestamp, "date": parse_date}
+    return parsers[kind](text)
 
 
 def column_as(frame: DataFrame, name: str, kind: str) -> Column:

@@ -35,7 +35,7 @@ def _bin(name: str) -> Column:
 
 @dataclass(frozen=True)
 class Histograms:
-    """Training counts by feature and bin. The range of a double allows about 2,000 bins a feature."""
+    """Training counts by feature and bin. The range of a double allows about 2,000 bins each."""
 
     counts: dict[str, dict[int, int]]
 
@@ -55,7 +55,8 @@ class Histograms:
 
     def _surprise(self, name: str) -> Column:
         bins = self.counts[name]
-        count = F.map_from_arrays(F.lit(list(bins)), F.lit(list(bins.values())))[_bin(name).cast("int")]
+        by_bin = F.map_from_arrays(F.lit(list(bins)), F.lit(list(bins.values())))
+        count = by_bin[_bin(name).cast("int")]
         surprise = math.log(sum(bins.values())) - F.ln(F.coalesce(count, F.lit(0)) + _PSEUDO_COUNT)
         # A doubling bin is about as wide as its values are large, which thins its density.
         return surprise + F.log1p(F.abs(name)) if name in _LONG_TAILED else surprise

@@ -15,7 +15,7 @@ DEFAULT_PENALTY = 0.005
 
 
 def _assembler() -> VectorAssembler:
-    return VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features", handleInvalid="keep")
+    return VectorAssembler(inputCols=[*MODEL_FEATURES], outputCol="features", handleInvalid="keep")
 
 
 def feature_vectors(silver: DataFrame) -> DataFrame:

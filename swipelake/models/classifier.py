@@ -60,7 +60,7 @@ def _pipeline(trees: int, depth: int, seed: int) -> Pipeline:
 def train_classifier(
     silver: DataFrame, trees: int = 30, depth: int = 7, seed: int = 0
 ) -> PipelineModel:
-    """Fit the encoding and the forest on all rows labelled 0 or 1. Without any, all scores are 0."""
+    """Fit the encoding and the forest on all rows labelled 0 or 1. Without any, scores are 0."""
     with stage(silver.where(is_labelled()).select(*CLASSIFIER_INPUTS, "is_fraud")) as training:
         if not training.rows:
             constant = SQLTransformer(statement="SELECT *, 0D AS fraud_score FROM __THIS__")

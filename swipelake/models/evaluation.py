@@ -15,6 +15,7 @@ from swipelake.models.baseline import baseline_pipeline, score_baseline
 from swipelake.operators.features import MODEL_FEATURES, training_rows
 from swipelake.scaling.concurrent import map_concurrently
 from swipelake.scaling.ordered import OrderedRows, SumBefore, Total
+from swipelake.scaling.ranks import quantile_band, with_rank
 from swipelake.scaling.staging import evaluate_once, stage
 from swipelake.schema import TIME
 
@@ -28,8 +29,7 @@ def evaluate_scores(scored: DataFrame) -> DataFrame:
     score, total, frauds = F.col("fraud_score"), F.col("transactions"), F.col("frauds")
     periods = F.array(month_label(F.col(TIME)), F.lit("all"))
     per_score = stage(
-        evaluate_once(scored.where(is_labelled()), "fraud_score")
-        .where(score.isNotNull())
+        _evaluable(scored)
         .withColumn("test_period", F.explode(periods))
         .groupBy("test_period", score)
         .agg(*transactions_and_frauds())
@@ -58,6 +58,32 @@ def evaluate_scores(scored: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """The mean score beside the real fraud rate, in equally large bands from low scores to high.
+
+    If the two agree, scores can be read as probabilities. Equal scores share a band, so some
+    bands can be missing. Rows without a score or a valid label are left out.
+    """
+    score, total = F.col("fraud_score"), F.col("transactions")
+    per_score = stage(_evaluable(scored).groupBy(score).agg(*transactions_and_frauds()))
+    return (
+        with_rank(per_score.frame, [], ["fraud_score"], total)
+        .groupBy(quantile_band(bands).alias("score_band"))
+        .agg(
+            F.min(score).alias("min_score"),
+            F.max(score).alias("max_score"),
+            *sums("transactions", "frauds"),
+            (F.sum(total * score) / F.sum(total)).alias("mean_score"),
+            (F.sum("frauds") / F.sum(total)).alias("fraud_rate"),
+        )
+    )
+
+
+def _evaluable(scored: DataFrame) -> DataFrame:
+    labelled = evaluate_once(scored.where(is_labelled()), "fraud_score")
+    return labelled.where(F.col("fraud_score").isNotNull())
+
+
 def select_penalty(
     silver: DataFrame,
     penalties: Sequence[float] = (0.0005, 0.005, 0.05),

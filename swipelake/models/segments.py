@@ -49,7 +49,8 @@ def segment_cards(
     rates = members.groupBy("segment").agg(
         (F.sum("frauds") / F.sum("transactions")).alias("segment_fraud_rate")
     )
-    return members.join(F.broadcast(rates), "segment").select(*members.columns, "segment_fraud_rate")
+    rated = members.join(F.broadcast(rates), "segment")
+    return rated.select(*members.columns, "segment_fraud_rate")
 
 
 def _cluster(cards: DataFrame, segments: int, seeds: range) -> DataFrame:

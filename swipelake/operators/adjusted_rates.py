@@ -26,7 +26,9 @@ _SWEEPS_PER_PASS = 25
 Factors = dict[str, dict[str, float]]
 
 
-def adjusted_rates(silver: DataFrame, tolerance: float = 0.005, max_passes: int = 1000) -> DataFrame:
+def adjusted_rates(
+    silver: DataFrame, tolerance: float = 0.005, max_passes: int = 1000
+) -> DataFrame:
     """One ``risk_factor`` per value of the four dimensions, and the common ``base_rate``.
 
     The fitted frauds of every value match its real ones within ``tolerance``. The factors of a
@@ -41,7 +43,8 @@ def adjusted_rates(silver: DataFrame, tolerance: float = 0.005, max_passes: int
     for _ in range(max_passes):
         fitted = _fit_categories(cells, factors)
         exposure = F.sum(F.col("transactions") * F.col("category_factor")).alias("exposure")
-        settings = fitted.groupBy(*_SETTING).agg(*sums("transactions", "frauds"), exposure).collect()
+        totals = [*sums("transactions", "frauds"), exposure]
+        settings = fitted.groupBy(*_SETTING).agg(*totals).collect()
         if all(
             abs(correction - 1) <= tolerance
             for name in _SETTING

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipelake.functions.clock import epoch_micros, micros
+from swipelake.functions.clock import SECONDS_PER_HOUR, epoch_micros, micros, seconds_between
 from swipelake.functions.measures import (
     finite,
     flag,
@@ -16,6 +17,7 @@ from swipelake.functions.measures import (
     is_fraud,
     is_honest,
     is_labelled,
+    sum_or_zero,
     sums,
     transactions_and_frauds,
 )
@@ -145,3 +147,44 @@ def fraud_episodes(silver: DataFrame, max_gap: timedelta = timedelta(hours=48))
             F.count_if(is_honest()).alias("honest_transactions"),
         )
     )
+
+
+def with_first_fraud(rows: DataFrame) -> DataFrame:
+    """Give rows that have a card and a time the time of the card's ``first_fraud``, if any."""
+    victims = stage(rows.where(is_fraud()).groupBy("cc_num").agg(F.min(TIME).alias("first_fraud")))
+    return lookup(rows, victims, ["cc_num"], "left")
+
+
+def blocking_savings(
+    silver: DataFrame,
+    reaction_hours: Sequence[int] = (0, 1, 6, 24, 72),
+    blocked_for: timedelta = timedelta(days=7),
+) -> DataFrame:
+    """What blocking each card after its first fraud would have saved, by speed of reaction.
+
+    The block begins ``reaction_hours`` after that fraud and lasts until a new card arrives. It
+    declines every later purchase up to and including its last moment, the honest ones too.
+    ``prevented_share`` is taken of the amount of all frauds that have a card and a time.
+    """
+    rows = timed(silver.where(is_labelled()), "cc_num")
+    since_fraud = seconds_between(F.col("first_fraud"), F.col(TIME))
+    since_block = since_fraud - F.col("reaction_hours") * SECONDS_PER_HOUR
+    declined = (since_block > 0) & (since_block <= blocked_for.total_seconds())
+    prevented, wronged = declined & is_fraud(), declined & is_honest()
+
+    def amount(condition: Column) -> Column:
+        return sum_or_zero(F.when(condition, finite("amt")))
+
+    return (
+        with_first_fraud(rows.select("trans_id", "cc_num", TIME, "amt", "is_fraud"))
+        .where(F.col("first_fraud").isNotNull())
+        .withColumn("reaction_hours", F.explode(F.lit(list(reaction_hours))))
+        .groupBy("reaction_hours")
+        .agg(
+            F.count_if(prevented).alias("prevented_frauds"),
+            amount(prevented).alias("prevented_amount"),
+            F.try_divide(amount(prevented), amount(is_fraud())).alias("prevented_share"),
+            F.count_if(wronged).alias("declined_honest"),
+            amount(wronged).alias("declined_honest_amount"),
+        )
+    )

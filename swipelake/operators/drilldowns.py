@@ -17,7 +17,7 @@ from swipelake.functions.measures import (
 from swipelake.functions.parsing import column_as
 from swipelake.operators.features import with_bands
 from swipelake.operators.marts import DIMENSIONS, fraud_counts, fraud_summary, with_fraud_rate
-from swipelake.scaling.ranks import with_rank
+from swipelake.scaling.ranks import quantile_band, with_rank
 from swipelake.scaling.staging import stage
 from swipelake.schema import TIME
 
@@ -91,9 +91,8 @@ def by_amount_decile(transactions: DataFrame) -> DataFrame:
         .agg(*transactions_and_frauds())
     )
     ranked = with_rank(per_amount.frame, ["category"], ["amt"], F.col("transactions"))
-    decile = F.expr("10 * rows_before div group_rows + 1").cast("int").alias("decile")
     return (
-        ranked.groupBy("category", decile)
+        ranked.groupBy("category", quantile_band(10).alias("decile"))
         .agg(
             F.min("amt").alias("min_amount"),
             F.max("amt").alias("max_amount"),

@@ -7,12 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipelake.functions.measures import (
-    is_fraud,
-    is_honest,
-    transactions_and_frauds,
-    wilson_lower_bound,
-)
+from swipelake.functions.measures import is_honest, transactions_and_frauds, wilson_lower_bound
+from swipelake.operators.cards import with_first_fraud
 from swipelake.operators.features import timed
 from swipelake.scaling.lookup import lookup
 from swipelake.scaling.ordered import OrderedRows, SumBefore
@@ -55,7 +51,8 @@ def merchant_prior_risk(silver: DataFrame) -> DataFrame:
     rows = timed(silver, "merchant").select(
         "trans_id", "cc_num", "merchant", "is_fraud", TIME, F.col(TIME).cast("date").alias("day")
     )
-    before = Window.partitionBy("merchant").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = Window.partitionBy("merchant").orderBy("day")
+    before = days.rowsBetween(Window.unboundedPreceding, -1)
     records = (
         rows.groupBy("merchant", "day")
         .agg(*transactions_and_frauds())
@@ -89,12 +86,11 @@ def common_purchase_points(
     cards, because a popular merchant has many victims by chance.
     """
     rows = timed(silver, "cc_num").select("trans_id", "cc_num", "merchant", "is_fraud", TIME)
-    victims = stage(rows.where(is_fraud()).groupBy("cc_num").agg(F.min(TIME).alias("first_fraud")))
-    visits = rows.where(is_honest() & F.col("merchant").isNotNull())
     time, first_fraud = F.col(TIME), F.col("first_fraud")
     suspect_time = F.when((time < first_fraud) & (first_fraud - time <= F.lit(look_back)), time)
     return (
-        lookup(visits, victims, ["cc_num"], "left")
+        with_first_fraud(rows)
+        .where(is_honest() & F.col("merchant").isNotNull())
         .groupBy("merchant", "cc_num")
         .agg(F.min(suspect_time).alias("first"), F.max(suspect_time).alias("last"))
         .groupBy("merchant")
@@ -107,3 +103,30 @@ def common_purchase_points(
         )
         .where(F.col("victim_cards") >= min_victims)
     )
+
+
+def merchant_aliases(transactions: DataFrame) -> DataFrame:
+    """The merchant names that are spelled in several ways, each mapped to its commonest spelling.
+
+    Spellings match if they differ only in case, white space or Unicode form. The other reports
+    compare text exactly, and so split such a merchant; joining on this table reunites it.
+    """
+    tidied = F.trim(F.regexp_replace("merchant", r"[\s\p{Z}]+", " "))
+    # The window runs over the different spellings of one name, not over its transactions.
+    name = Window.partitionBy("name")
+    commonest = F.min(F.struct(-F.col("transactions"), "merchant")).over(name)
+    return (
+        transactions.where(F.col("merchant").isNotNull())
+        .groupBy("merchant")
+        .agg(*transactions_and_frauds())
+        .withColumn("name", F.collate(tidied, "UNICODE_CI"))
+        .select(
+            "merchant",
+            commonest["merchant"].alias("canonical_merchant"),
+            F.count("*").over(name).alias("spellings"),
+            "transactions",
+            "frauds",
+            (F.sum("frauds").over(name) / F.sum("transactions").over(name)).alias("pooled_rate"),
+        )
+        .where(F.col("spellings") > 1)
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
 
-from swipelake.functions.measures import finite, sum_or_zero
+from swipelake.functions.measures import finite, is_fraud, sum_or_zero
 from swipelake.operators.marts import MART_KEYS, per_mart
 from swipelake.schema import quoted
 
@@ -49,7 +49,7 @@ def profile_columns(
 ) -> DataFrame:
     """Nulls, exact distinct values, the top frequency, range and length of every column.
 
-    Each table is scanned once. Numeric ``identifiers`` get no range, which would reveal two of them.
+    Each table is scanned once. Numeric ``identifiers`` get no range, as it would reveal two.
     """
     counts = reduce(
         DataFrame.unionByName,
@@ -68,27 +68,73 @@ def profile_columns(
     )
 
 
-def split_drift(train: DataFrame, test: DataFrame, smoothing: float = 0.5) -> DataFrame:
-    """The share of each mart group in both periods, and each mart's population stability index.
-
-    Every group gets ``smoothing`` extra rows, so that one absent from a period keeps ``psi`` finite.
-    """
-    grouped = per_mart(train).withColumn("is_test", F.lit(False))
-    counts = (
-        grouped.unionByName(per_mart(test).withColumn("is_test", F.lit(True)))
+def _periods_side_by_side(train: DataFrame, test: DataFrame) -> DataFrame:
+    """The rows and frauds of each mart group in the training and in the test period."""
+    is_test = F.col("is_test")
+    return (
+        per_mart(train, "is_fraud")
+        .withColumn("is_test", F.lit(False))
+        .unionByName(per_mart(test, "is_fraud").withColumn("is_test", F.lit(True)))
         .groupBy(*MART_KEYS)
         .agg(
-            F.count_if(~F.col("is_test")).alias("train_rows"),
-            F.count_if("is_test").alias("test_rows"),
+            F.count_if(~is_test).alias("train_rows"),
+            F.count_if(is_test).alias("test_rows"),
+            F.count_if(~is_test & is_fraud()).alias("train_frauds"),
+            F.count_if(is_test & is_fraud()).alias("test_frauds"),
         )
     )
-    mart = Window.partitionBy("mart")
 
-    def share(rows: str) -> Column:
-        smoothed = F.col(rows) + smoothing
-        return smoothed / F.sum(smoothed).over(mart)
 
+def _mart_total(value: Column) -> Column:
+    """The sum over the groups of the row's mart, which are totals already and so are few."""
+    return F.sum(value).over(Window.partitionBy("mart"))
+
+
+def _shares(smoothing: float) -> dict[str, Column]:
+    """Each period's share of a mart group, after adding ``smoothing`` rows to every group."""
+    smoothed = {period: F.col(f"{period}_rows") + smoothing for period in ("train", "test")}
+    return {
+        f"{period}_share": F.try_divide(rows, _mart_total(rows))
+        for period, rows in smoothed.items()
+    }
+
+
+def split_drift(train: DataFrame, test: DataFrame, smoothing: float = 0.5) -> DataFrame:
+    """The share of each mart group in both periods, and each mart's population stability index.
+
+    Every group gets ``smoothing`` extra rows, which keeps ``psi`` finite if a period lacks one.
+    """
     before, after = F.col("train_share"), F.col("test_share")
-    return counts.withColumns(
-        {"train_share": share("train_rows"), "test_share": share("test_rows")}
-    ).withColumn("psi", F.sum((after - before) * F.ln(after / before)).over(mart))
+    return (
+        _periods_side_by_side(train, test)
+        .drop("train_frauds", "test_frauds")
+        .withColumns(_shares(smoothing))
+        .withColumn("psi", _mart_total((after - before) * F.ln(after / before)))
+    )
+
+
+def rate_change_attribution(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Why the overall fraud rate moved from one period to the next (Kitagawa, 1955).
+
+    A group's ``mix_effect`` is due to its changed share of the transactions, and its
+    ``rate_effect`` to its own changed fraud rate. Within each mart the effects add up to the
+    overall change. A group that only one period has counts wholly as mix.
+    """
+    rates = {
+        f"{period}_rate": F.try_divide(f"{period}_frauds", f"{period}_rows")
+        for period in ("train", "test")
+    }
+    old_share, new_share = F.col("train_share"), F.col("test_share")
+    old_rate, new_rate = F.coalesce(*rates), F.coalesce(*reversed(rates))
+    return (
+        _periods_side_by_side(train, test)
+        .withColumns(_shares(smoothing=0) | rates)
+        .select(
+            *MART_KEYS,
+            old_share,
+            new_share,
+            *rates,
+            ((new_share - old_share) * (old_rate + new_rate) / 2).alias("mix_effect"),
+            ((new_rate - old_rate) * (old_share + new_share) / 2).alias("rate_effect"),
+        )
+    )

@@ -1,4 +1,4 @@
-"""Typing, validating and deduplicating transactions. These take bronze or all-text rows."""
+"""Typing, validating and deduplicating transactions. These need no features, bar the scorecard."""
 
 from __future__ import annotations
 
@@ -7,11 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipelake.functions.clock import month_label
 from swipelake.functions.geo import home_position, is_on_globe, purchase_position
-from swipelake.functions.measures import is_finite, is_labelled
+from swipelake.functions.measures import (
+    is_finite,
+    is_labelled,
+    sum_or_zero,
+    transactions_and_frauds,
+)
 from swipelake.functions.parsing import column_as
 from swipelake.scaling.staging import evaluate_once
-from swipelake.schema import REQUIRED_COLUMNS, TYPED_COLUMNS
+from swipelake.schema import REQUIRED_COLUMNS, TIME, TYPED_COLUMNS
 
 # Rows that agree in these columns are copies of one transaction.
 TRANSACTION_IDENTITY = ("cc_num", "trans_date_trans_time", "merchant", "amt")
@@ -39,8 +45,9 @@ def standardize_types(export: DataFrame) -> DataFrame:
     )
 
 
-def _rules(time: Column, born: Column) -> dict[str, Column]:
+def _rules() -> dict[str, Column]:
     """What must hold for a valid transaction, by the name that a breach is reported under."""
+    time, born = F.col("_time"), F.col("_born")
     return {
         "time": time.isNotNull(),
         "amount": is_finite("amt") & (F.col("amt") >= 0),
@@ -58,10 +65,7 @@ def with_reasons(transactions: DataFrame) -> DataFrame:
             "_born": column_as(transactions, "dob", "date"),
         }
     )
-    broken = [
-        F.when(~holds.eqNullSafe(True), name)
-        for name, holds in _rules(F.col("_time"), F.col("_born")).items()
-    ]
+    broken = [F.when(~holds.eqNullSafe(True), name) for name, holds in _rules().items()]
     return parsed.withColumn("reasons", F.concat_ws(",", *broken)).drop("_time", "_born")
 
 
@@ -72,6 +76,33 @@ def validate(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return judged.where(is_valid).drop("reasons"), judged.where(~is_valid)
 
 
+def scorecard(silver: DataFrame) -> DataFrame:
+    """How many rows of each month break each quality rule, so that a decaying export shows.
+
+    ``sole_breaches`` counts the rows that mending this one defect would make valid, and
+    ``frauds_affected`` the frauds among all that break it. Rows without a time are in the month
+    ``unknown``.
+    """
+    month = F.coalesce(month_label(F.col(TIME)), F.lit("unknown")).alias("transaction_month")
+    rule, total = F.col("rule_name"), F.col("transactions")
+    is_broken = F.array_contains(F.split("reasons", ","), rule)
+    breaches = sum_or_zero(F.when(is_broken, total))
+    return (
+        with_reasons(silver)
+        .groupBy(month, "reasons")
+        .agg(*transactions_and_frauds())
+        .withColumn("rule_name", F.explode(F.lit(list(_rules()))))
+        .groupBy("transaction_month", rule)
+        .agg(
+            F.sum(total).alias("transactions"),
+            breaches.alias("breaches"),
+            (breaches / F.sum(total)).alias("breach_rate"),
+            sum_or_zero(F.when(F.col("reasons") == rule, total)).alias("sole_breaches"),
+            sum_or_zero(F.when(is_broken, F.col("frauds"))).alias("frauds_affected"),
+        )
+    )
+
+
 def deduplicate(
     transactions: DataFrame, keys: Sequence[str] = TRANSACTION_IDENTITY, first_by: str = "trans_id"
 ) -> DataFrame:

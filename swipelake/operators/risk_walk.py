@@ -99,7 +99,7 @@ def propagate_risk(
 def _solve(
     cards: Staged, out: _Hop, back: _Hop, damping: float, tolerance: float, max_passes: int
 ) -> Staged:
-    """Find ``u`` for every card. A column named ``…_image`` is the system applied to its namesake."""
+    """Find ``u`` for every card. A column ``x_image`` is the system applied to the column ``x``."""
     weight, residual = F.col("links"), F.col("residual")
     restart = (1 - damping) / (cards.totals["sources"] or 1)
     state = cards.frame.select(

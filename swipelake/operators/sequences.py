@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipelake.functions.clock import seconds_between
+from swipelake.functions.clock import SECONDS_PER_HOUR, seconds_between
 from swipelake.functions.geo import great_circle_km, is_on_globe, purchase_position
 from swipelake.functions.measures import is_finite
 from swipelake.operators.features import timed
@@ -13,8 +13,6 @@ from swipelake.scaling.ordered import LastBefore, OrderedRows, SumBefore
 from swipelake.scaling.staging import evaluate_once
 from swipelake.schema import TIME
 
-_SECONDS_PER_HOUR = 3600
-
 
 def impossible_travel(
     silver: DataFrame, min_distance_km: float = 200.0, max_speed_kmh: float = 900.0
@@ -35,7 +33,7 @@ def impossible_travel(
         great_circle_km(origin, purchase_position()).alias("distance_km"),
         seconds_between(previous[TIME], F.col(TIME)).alias("elapsed_seconds"),
     )
-    hours = F.col("elapsed_seconds") / _SECONDS_PER_HOUR
+    hours = F.col("elapsed_seconds") / SECONDS_PER_HOUR
     return (
         evaluate_once(legs, "distance_km")
         .where(F.col("distance_km") >= min_distance_km)

@@ -1,4 +1,4 @@
-"""Estimates whose cost in memory and shuffle does not grow with the number of cards or merchants."""
+"""Estimates whose memory and shuffle do not grow with the number of cards or merchants."""
 
 from __future__ import annotations
 

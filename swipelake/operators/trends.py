@@ -19,11 +19,12 @@ def _daily_totals(rows: DataFrame, key: str, *also: Column) -> DataFrame:
 
 def _days(key: str, first: int, last: int) -> WindowSpec:
     """Calendar days relative to the row's date, whether or not they hold rows."""
-    return Window.partitionBy(key).orderBy(F.unix_date("transaction_date")).rangeBetween(first, last)
+    calendar = Window.partitionBy(key).orderBy(F.unix_date("transaction_date"))
+    return calendar.rangeBetween(first, last)
 
 
 def daily_trend(silver: DataFrame) -> DataFrame:
-    """Daily figures per category, with the fraud rate of the last seven days and the seven before."""
+    """Daily figures per category, with the fraud rate of the last week and of the week before."""
 
     def rate(first: int, last: int) -> Column:
         days = _days("category", first, last)

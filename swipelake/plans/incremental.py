@@ -33,7 +33,8 @@ from swipelake.sources.snapshots import FileSet, SnapshotStore
 
 
 def _opening_entries(silver: DataFrame) -> DataFrame:
-    return silver.withColumns({"last_message_id": F.lit(None).cast("bigint"), "is_void": F.lit(False)})
+    no_message = F.lit(None).cast("bigint")
+    return silver.withColumns({"last_message_id": no_message, "is_void": F.lit(False)})
 
 
 def _change_entries(feed: DataFrame, settings: Settings) -> DataFrame:
@@ -57,7 +58,7 @@ class _Merge:
 
 @contextmanager
 def _merging(store: SnapshotStore, entries: DataFrame) -> Iterator[_Merge]:
-    """Rewrite only the ledger files that hold a superseded row. The others are read for ids alone."""
+    """Rewrite only the ledger files that hold a superseded row. Of the others, ids are read."""
     ledger = store.tables["ledger"]
     is_stale = F.col("is_stale")
     with stage(entries) as changes:

@@ -21,7 +21,8 @@ from swipelake.sources.warehouse import Warehouse
 
 def build_bronze(spark: SparkSession, settings: Settings) -> DataFrame:
     """Load the ``train`` input into bronze, keeping every record."""
-    return replace_layer(read_transactions(spark, settings.input("train")), settings.folder("bronze"))
+    records = read_transactions(spark, settings.input("train"))
+    return replace_layer(records, settings.folder("bronze"))
 
 
 def build_bronze_splits(spark: SparkSession, settings: Settings) -> DataFrame:

@@ -78,10 +78,10 @@ def audit_layers(spark: SparkSession, settings: Settings) -> DataFrame:
             sum_or_zero(frauds).alias("fraud_transactions"),
         )
 
-    audits = [
-        totals(layer, "transactions", read_layer(spark, settings.folder(layer)), F.lit(1), "is_fraud")
-        for layer in ("bronze", "silver")
-    ]
+    audits = []
+    for layer in ("bronze", "silver"):
+        rows = read_layer(spark, settings.folder(layer))
+        audits.append(totals(layer, "transactions", rows, F.lit(1), "is_fraud"))
     for layer, read in (("gold", layers.read_gold), ("warehouse", layers.read_published)):
         audits += [
             totals(layer, name, mart, F.col("total_transactions"), "fraud_transactions")

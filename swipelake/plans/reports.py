@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.models import anomaly, evaluation, reasons, segments
+from swipelake.models import anomaly, evaluation, reasons, segments, triage
 from swipelake.operators import (
     adjusted_rates,
     cards,
@@ -15,6 +15,7 @@ from swipelake.operators import (
     clusters,
     csv_checks,
     drilldowns,
+    feed_audit,
     marts,
     merchants,
     profiling,
@@ -79,9 +80,13 @@ REPORTS: Mapping[str, Report] = {
     "csv_schema_inference": _on_folder("csv_archive", csv_checks.infer_schemas),
     "standardize_types": _on_folder("bronze", quality.standardize_types),
     "dedupe_transactions": _on_folder("bronze", quality.deduplicate),
+    "quality_scorecard": _on_silver(quality.scorecard),
     "column_profile": column_profile,
     "split_drift": _on_both_periods(profiling.split_drift),
+    "rate_change_attribution": _on_both_periods(profiling.rate_change_attribution),
     "mart_reconciliation": mart_reconciliation,
+    "feed_health": _on_folder("feed", feed_audit.feed_health),
+    "label_maturity": _on_folder("feed", feed_audit.label_maturity),
     "fraud_location_rollup": _on_silver(drilldowns.location_rollup),
     "fraud_by_age_at_purchase": _on_silver(drilldowns.by_age_at_purchase),
     "fraud_by_amount_decile": _on_silver(drilldowns.by_amount_decile),
@@ -97,6 +102,8 @@ REPORTS: Mapping[str, Report] = {
     "impossible_travel": _on_silver(sequences.impossible_travel),
     "repeat_charges": _on_silver(sequences.repeat_charges),
     "fraud_episodes": _on_silver(cards.fraud_episodes),
+    "blocking_savings": _on_silver(cards.blocking_savings),
+    "merchant_aliases": _on_silver(merchants.merchant_aliases),
     "riskiest_merchants": _on_silver(merchants.riskiest_merchants),
     "merchant_prior_risk": _on_silver(merchants.merchant_prior_risk),
     "common_purchase_points": _on_silver(merchants.common_purchase_points),
@@ -114,6 +121,8 @@ REPORTS: Mapping[str, Report] = {
     "risk_propagation": _on_silver(risk_walk.propagate_risk),
     "model_selection": _on_silver(evaluation.select_penalty),
     "model_evaluation": _on_folder("baseline_scores", evaluation.evaluate_scores),
+    "score_calibration": _on_folder("baseline_scores", evaluation.calibration),
+    "investigation_queue": _on_folder("baseline_scores", triage.investigation_queue),
     "fraud_score_reasons": fraud_score_reasons,
     "anomaly_scores": _on_both_periods(anomaly.anomaly_scores),
     "card_segments": _on_silver(segments.segment_cards),

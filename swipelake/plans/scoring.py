@@ -12,7 +12,7 @@ from swipelake.schema import TIME
 from swipelake.settings import Settings
 from swipelake.sources.parquet import replace_layer
 
-_SCORE_COLUMNS = ("trans_id", TIME, "is_fraud", "fraud_score")
+_SCORE_COLUMNS = ("trans_id", TIME, "amt", "is_fraud", "fraud_score")
 
 
 def save_baseline(spark: SparkSession, settings: Settings) -> None:

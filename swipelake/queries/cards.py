@@ -40,7 +40,8 @@ CARDHOLDER_HISTORY_SQL = f"""
             lag([city, state, zip]) OVER (PARTITION BY cc_num ORDER BY ts, trans_id) AS moved
         FROM {sql.TIMED_CARDS} WHERE city IS NOT NULL AND state IS NOT NULL AND zip IS NOT NULL),
     numbered AS (
-        SELECT *, sum(moved::INT) OVER (PARTITION BY cc_num ORDER BY ts, trans_id)::INT AS address_no
+        SELECT *,
+            sum(moved::INT) OVER (PARTITION BY cc_num ORDER BY ts, trans_id)::INT AS address_no
         FROM moves)
     SELECT cc_num, address_no, city, state, zip, min(ts) AS valid_from,
         lead(min(ts)) OVER (PARTITION BY cc_num ORDER BY address_no) AS valid_to,
@@ -59,7 +60,8 @@ def _strictly_before(reach: str) -> str:
 
 
 CARD_VELOCITY_SQL = f"""
-    SELECT trans_id, cc_num, count(*) OVER last_hour AS count_1h, count(*) OVER last_day AS count_24h,
+    SELECT trans_id, cc_num,
+        count(*) OVER last_hour AS count_1h, count(*) OVER last_day AS count_24h,
         round(coalesce(sum(amt) FILTER (isfinite(amt)) OVER last_day, 0), 2) AS amount_24h,
         count(DISTINCT merchant) OVER last_day AS merchants_24h,
         (epoch_us(ts) - epoch_us(max(ts) OVER past)) / 1e6 AS seconds_since_previous
@@ -129,3 +131,25 @@ FRAUD_EPISODES_SQL = f"""
         WHERE cc_num = episodes.cc_num AND is_fraud = 0 AND ts BETWEEN started_at AND ended_at
         ) AS honest_transactions
     FROM episodes"""
+
+
+def blocking_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The losses avoided by blocking a card for a week, at once or hours after its first fraud."""
+    return cards.blocking_savings(silver(spark, data_dir))
+
+
+BLOCKING_SAVINGS_SQL = f"""
+    WITH purchases AS (
+        SELECT *, if(isfinite(amt), amt, 0) AS amount,
+            min(ts) FILTER (is_fraud = 1) OVER (PARTITION BY cc_num) AS first_fraud
+        FROM {sql.TIMED_CARDS} QUALIFY first_fraud IS NOT NULL),
+    trials AS (
+        SELECT *, first_fraud + to_hours(reaction_hours) AS blocked_at,
+            ts > blocked_at AND ts <= blocked_at + INTERVAL 7 DAYS AS declined
+        FROM (SELECT *, unnest([0, 1, 6, 24, 72]) AS reaction_hours FROM purchases))
+    SELECT reaction_hours, count(*) FILTER (declined AND is_fraud = 1) AS prevented_frauds,
+        sum(if(declined AND is_fraud = 1, amount, 0)) AS prevented_amount,
+        prevented_amount / nullif(sum(amount) FILTER (is_fraud = 1), 0) AS prevented_share,
+        count(*) FILTER (declined AND is_fraud = 0) AS declined_honest,
+        sum(if(declined AND is_fraud = 0, amount, 0)) AS declined_honest_amount
+    FROM trials GROUP BY reaction_hours"""

@@ -1,4 +1,4 @@
-"""Silver and the marts after the change feed has been applied."""
+"""The change feed, and silver and the marts after it has been applied."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.functions.measures import is_fraud
+from swipelake.operators import feed_audit
 from swipelake.operators.changes import apply_changes
 from swipelake.operators.features import enrich
 from swipelake.operators.marts import reconcile, stack, stacked_marts
@@ -75,7 +76,8 @@ SILVER_MONTH_BACKFILL_SQL = f"""
         count(*) FILTER (is_after) AS rows_after,
         count(*) FILTER (is_after AND is_fraud = 1) AS frauds_after
     FROM (
-        SELECT {_MONTH} AS transaction_month, trans_id, is_fraud, false AS is_after FROM {sql.SILVER}
+        SELECT {_MONTH} AS transaction_month, trans_id, is_fraud, false AS is_after
+        FROM {sql.SILVER}
         UNION ALL
         SELECT {_MONTH}, trans_id, is_fraud, true FROM {sql.banded(sql.CURRENT_TRANSACTIONS)})
     GROUP BY transaction_month"""
@@ -103,3 +105,44 @@ MART_RECONCILIATION_SQL = f"""
             ELSE 'changed' END AS status
     FROM ({GOLD_MARTS_SQL}) old FULL JOIN ({GOLD_INCREMENTAL_SQL}) new
         ON old.mart = new.mart AND old.dimension_value IS NOT DISTINCT FROM new.dimension_value"""
+
+
+def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the feed delivered each day, how often it repeated itself and how late it was."""
+    return feed_audit.feed_health(table(spark, data_dir, "transaction_feed"))
+
+
+FEED_HEALTH_SQL = f"""
+    WITH deliveries AS (
+        SELECT *, row_number() OVER (PARTITION BY message_id) = 1 AS is_first,
+            is_first AND change_type = 'new' AS is_new,
+            (epoch_us(received_at) - epoch_us(ts)) / 1e6 AS lag,
+            coalesce(abs(lag) <= 86400, false) AS on_time
+        FROM {sql.banded("transaction_feed")})
+    SELECT received_at::DATE AS received_date, count(*) FILTER (is_first) AS messages,
+        count(*) FILTER (NOT is_first) AS redeliveries,
+        count(*) FILTER (is_new) AS new_transactions,
+        count(*) FILTER (is_first AND change_type = 'correction') AS corrections,
+        count(*) FILTER (is_first AND change_type = 'void') AS voids,
+        count(*) FILTER (is_new AND NOT on_time) AS untimely,
+        avg(lag) FILTER (is_new AND on_time) AS mean_lag_seconds,
+        max(lag) FILTER (is_new AND on_time) AS max_lag_seconds
+    FROM deliveries GROUP BY received_date"""
+
+
+def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the feed's fraud was known how many days after the transaction came in."""
+    return feed_audit.label_maturity(table(spark, data_dir, "transaction_feed"))
+
+
+LABEL_MATURITY_SQL = f"""
+    WITH waits AS (
+        SELECT trans_id,
+            epoch_us(min(received_at) FILTER (is_fraud = 1 AND change_type <> 'void'))
+                - epoch_us(min(received_at) FILTER (change_type = 'new')) AS micros
+        FROM transaction_feed GROUP BY trans_id HAVING micros IS NOT NULL)
+    SELECT ceil(greatest(micros, 0) / 86400e6)::INT AS days_after_receipt, count(*) AS frauds,
+        {sql.FRAUD_AMOUNT},
+        sum(frauds) OVER (ORDER BY days_after_receipt) / sum(frauds) OVER () AS known_share
+    FROM {sql.DECIDING_MESSAGES} JOIN waits USING (trans_id)
+    WHERE is_fraud = 1 AND change_type <> 'void' GROUP BY days_after_receipt"""

@@ -65,3 +65,21 @@ COMMON_PURCHASE_POINTS_SQL = f"""
         max(ts) FILTER (is_suspect) AS last_suspect_at
     FROM purchases WHERE is_fraud = 0 AND merchant IS NOT NULL
     GROUP BY merchant HAVING victim_cards >= 2"""
+
+
+def merchant_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings that stand for one and the same merchant."""
+    return merchants.merchant_aliases(table(spark, data_dir))
+
+
+MERCHANT_ALIASES_SQL = rf"""
+    SELECT merchant, first(merchant) OVER (alike ORDER BY transactions DESC, merchant)
+            AS canonical_merchant,
+        count(*) OVER alike AS spellings, transactions, frauds,
+        sum(frauds) OVER alike / sum(transactions) OVER alike AS pooled_rate
+    FROM (
+        SELECT merchant, {sql.TALLY} FROM card_transactions
+        WHERE merchant IS NOT NULL GROUP BY merchant)
+    WINDOW alike AS (
+        PARTITION BY nfc_normalize(lower(trim(regexp_replace(merchant, '[\s\pZ]+', ' ', 'g')))))
+    QUALIFY spellings > 1"""

@@ -4,26 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.models import anomaly, baseline, classifier, evaluation, reasons, segments
+from swipelake.models import anomaly, baseline, classifier, evaluation, reasons, segments, triage
 from swipelake.plans import scoring
 from swipelake.queries.dataset import silver, trial_lake
-from swipelake.schema import TIME
 
 _TRAIN, _TEST = "card_transactions", "holdout_transactions"
+_SCORE_COLUMNS = ("trans_id", "is_fraud", "fraud_score")
 
 
 def fraud_logistic_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored scores of the baseline model, after it has been saved and loaded again."""
     settings = trial_lake(spark, data_dir, silver=_TRAIN, holdout=_TEST)
     scoring.save_baseline(spark, settings)
-    return scoring.build_baseline_scores(spark, settings).drop(TIME)
+    return scoring.build_baseline_scores(spark, settings).select(*_SCORE_COLUMNS)
 
 
 def fraud_classifier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored scores of the non-linear model, after it has been saved and loaded again."""
     settings = trial_lake(spark, data_dir, silver=_TRAIN, holdout=_TEST)
     scoring.save_classifier(spark, settings)
-    return scoring.build_classifier_scores(spark, settings).drop(TIME)
+    return scoring.build_classifier_scores(spark, settings).select(*_SCORE_COLUMNS)
 
 
 def fraud_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +38,24 @@ def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.select_penalty(silver(spark, data_dir, _TRAIN))
 
 
+def _baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    model = baseline.train_baseline(silver(spark, data_dir, _TRAIN))
+    return baseline.score_baseline(model, silver(spark, data_dir, _TEST))
+
+
 def model_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the baseline model does in each month of the test period, and in all of it."""
-    model = baseline.train_baseline(silver(spark, data_dir, _TRAIN))
-    return evaluation.evaluate_scores(baseline.score_baseline(model, silver(spark, data_dir, _TEST)))
+    return evaluation.evaluate_scores(_baseline_scores(spark, data_dir))
+
+
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The baseline model's mean score beside the real fraud rate, for each tenth of its scores."""
+    return evaluation.calibration(_baseline_scores(spark, data_dir))
+
+
+def investigation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten transactions of each test day that are most worth a look."""
+    return triage.investigation_queue(_baseline_scores(spark, data_dir))
 
 
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,8 @@ def fraud_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FRAUD_HOTSPOTS_SQL = f"""
     WITH RECURSIVE hot AS (
-        SELECT floor(4 * merch_lat)::INT AS cell_y, floor(4 * merch_long)::INT AS cell_x, {sql.TALLY}
+        SELECT floor(4 * merch_lat)::INT AS cell_y, floor(4 * merch_long)::INT AS cell_x,
+            {sql.TALLY}
         FROM card_transactions WHERE abs(merch_lat) <= 90 AND abs(merch_long) <= 180
         GROUP BY cell_y, cell_x
         QUALIFY frauds >= 2

@@ -41,6 +41,24 @@ VALIDATE_TRANSACTIONS_SQL = f"""
     SELECT trans_id, reasons = '' AS is_valid, reasons FROM {sql.judged("card_transactions")}"""
 
 
+def quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each quality rule was broken in each month."""
+    return quality.scorecard(silver(spark, data_dir))
+
+
+QUALITY_SCORECARD_SQL = f"""
+    SELECT transaction_month, rule_name, count(*) AS transactions,
+        count(*) FILTER (contains(reasons, rule_name)) AS breaches,
+        breaches / transactions AS breach_rate,
+        count(*) FILTER (reasons = rule_name) AS sole_breaches,
+        count(*) FILTER (contains(reasons, rule_name) AND is_fraud = 1) AS frauds_affected
+    FROM (
+        SELECT coalesce(strftime(ts, '%Y-%m'), 'unknown') AS transaction_month, reasons, is_fraud,
+            unnest(['time', 'amount', 'label', 'coordinates', 'dob']) AS rule_name
+        FROM {sql.judged(sql.SILVER)})
+    GROUP BY transaction_month, rule_name"""
+
+
 def dedupe_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per transaction, with the number of times that it was exported."""
     return quality.deduplicate(table(spark, data_dir))
@@ -111,9 +129,34 @@ SPLIT_DRIFT_SQL = f"""
         GROUP BY mart, dimension_value),
     shares AS (
         SELECT *,
-            (train_rows + 0.5) / (sum(train_rows) OVER own + 0.5 * count(*) OVER own) AS train_share,
-            (test_rows + 0.5) / (sum(test_rows) OVER own + 0.5 * count(*) OVER own) AS test_share
+            (train_rows + 0.5) / (sum(train_rows) OVER own + 0.5 * count(*) OVER own)
+                AS train_share,
+            (test_rows + 0.5) / (sum(test_rows) OVER own + 0.5 * count(*) OVER own)
+                AS test_share
         FROM counts WINDOW own AS (PARTITION BY mart))
     SELECT *,
-        sum((test_share - train_share) * ln(test_share / train_share)) OVER (PARTITION BY mart) AS psi
+        sum((test_share - train_share) * ln(test_share / train_share)) OVER (PARTITION BY mart)
+            AS psi
     FROM shares"""
+
+
+def rate_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each mart group moved the overall fraud rate from one period to the next."""
+    periods = (silver(spark, data_dir, name) for name in _EXPORTS.values())
+    return profiling.rate_change_attribution(*periods)
+
+
+def _shares_and_rates(split: str) -> str:
+    return f"""(
+        SELECT [mart, dimension_value] AS mart_group, {sql.FRAUDS} / count(*) AS {split}_rate,
+            count(*) / (SELECT count(*) FROM {_EXPORTS[split]}) AS share
+        FROM {sql.per_mart(_EXPORTS[split])} GROUP BY mart_group) AS {split}"""
+
+
+RATE_CHANGE_ATTRIBUTION_SQL = f"""
+    SELECT mart_group[1] AS mart, mart_group[2] AS dimension_value,
+        coalesce(train.share, 0) AS train_share, coalesce(test.share, 0) AS test_share,
+        train_rate, test_rate,
+        (test_share - train_share) * list_avg([train_rate, test_rate]) AS mix_effect,
+        coalesce(test_rate - train_rate, 0) * (train_share + test_share) / 2 AS rate_effect
+    FROM {_shares_and_rates("train")} FULL JOIN {_shares_and_rates("test")} USING (mart_group)"""

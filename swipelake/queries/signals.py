@@ -27,7 +27,8 @@ UNUSUAL_AMOUNT_SQL = f"""
 
 _FLAGGED = f"""(
     SELECT silver.*, is_unusual_amount,
-        coalesce(distance_customer_merchant BETWEEN 200 AND 'Infinity'::DOUBLE, false)::INT AS is_far
+        coalesce(distance_customer_merchant BETWEEN 200 AND 'Infinity'::DOUBLE, false)::INT
+            AS is_far
     FROM {sql.SILVER} silver JOIN ({UNUSUAL_AMOUNT_SQL}) USING (trans_id))"""
 
 

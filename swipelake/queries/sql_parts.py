@@ -108,7 +108,9 @@ def csv_fields(line: str) -> str:
     return f"""list_transform(
         regexp_extract_all(',' || {line}, ',("(?:[^"]|"")*"?|[^,]*)', 1),
         lambda field: if(
-            field LIKE '"%', replace(regexp_extract(field, '"(([^"]|"")*)', 1), '""', '"'), field))"""
+            field LIKE '"%',
+            replace(regexp_extract(field, '"(([^"]|"")*)', 1), '""', '"'),
+            field))"""
 
 
 def csv_text(column: str) -> str:

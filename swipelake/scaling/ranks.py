@@ -18,10 +18,16 @@ def with_rank(
     return ordered.accumulate(rows_before=SumBefore(weight), group_rows=Total(weight)).rows
 
 
+def quantile_band(bands: int) -> Column:
+    """Which of ``bands`` equal parts of its group a ranked row starts in, counted from 1."""
+    part = F.call_function("div", bands * F.col("rows_before"), F.col("group_rows"))
+    return part.cast("int") + 1
+
+
 def medians(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column, name: str
 ) -> DataFrame:
-    """The median of the first ``order`` column per key: of an even count, the mean of the middle two.
+    """The median of the first ``order`` column per key; of an even count, the mean of two values.
 
     Spark's own ``median`` gathers all different values of a group in the memory of one task.
     """
@@ -32,7 +38,7 @@ def medians(
 
 
 def flag_top_percent(rows: DataFrame, score: str, percent: float, name: str) -> DataFrame:
-    """Mark the highest-scoring ``percent`` of all rows, rounded up. Ties go to the lower trans_id."""
+    """Mark the highest-scoring ``percent`` of the rows, rounded up. The lower id wins a tie."""
     descending = rows.withColumn("_descending", -F.col(score))
     return (
         with_rank(descending, [], ["_descending", "trans_id"], F.lit(1))

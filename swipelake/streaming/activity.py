@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -12,15 +10,13 @@ from pyspark.sql.types import StructType
 from swipelake.functions.clock import as_wall_clock
 from swipelake.functions.measures import finite, sum_or_zero, transactions_and_frauds
 from swipelake.functions.parsing import parse_timestamp
+from swipelake.operators.feed_audit import ON_TIME, is_on_time
 from swipelake.scaling.staging import evaluate_once
 from swipelake.schema import TIME
 from swipelake.sources.files import LakePath
 from swipelake.streaming.base import Stream
 from swipelake.streaming.sinks import BatchFolder, MessageFolder
 
-# How far a transaction's time may lie from its receipt, either way, to count as on time.
-ON_TIME = timedelta(hours=24)
-
 
 class OnTimeStream(Stream):
     """A stream over the new transactions whose time is believable. The others are set aside.
@@ -33,19 +29,15 @@ class OnTimeStream(Stream):
         time = parse_timestamp(F.col("trans_date_trans_time"))
         return evaluate_once(self._new_transactions().withColumn(TIME, time), TIME)
 
-    @staticmethod
-    def _is_on_time() -> Column:
-        return (F.abs(F.col(TIME) - F.col("received_at")) <= F.lit(ON_TIME)).eqNullSafe(True)
-
     def _on_time(self, key: str) -> DataFrame:
         """Each on-time message once, with what the aggregates need."""
-        messages = self._timed().where(self._is_on_time())
+        messages = self._timed().where(is_on_time())
         narrow = messages.select("message_id", TIME, key, "amt", "is_fraud")
         return self._first_deliveries(narrow, TIME, disorder=2 * ON_TIME)
 
     def _start_side_output(self) -> StreamingQuery:
         table = MessageFolder(self.spark, self.folder("set_aside"))
-        untimely = self._timed().where(~self._is_on_time())
+        untimely = self._timed().where(~is_on_time())
         return self._start_query(untimely, "set_aside", lambda batch, _: table.append(batch))
 
     def set_aside(self) -> DataFrame:
@@ -87,8 +79,8 @@ class FraudWindows(OnTimeStream):
     def result(self) -> DataFrame:
         keys = ("window_start", "window_end", "category")
         updates = self._updates().read()
-        figures = updates.drop(*keys, "batch").columns
-        return updates.groupBy(*keys).agg(*(F.max_by(name, "batch").alias(name) for name in figures))
+        latest = (F.max_by(name, "batch").alias(name) for name in updates.drop(*keys).columns)
+        return updates.groupBy(*keys).agg(*latest).drop("batch")
 
 
 class CardSessions(OnTimeStream):
@@ -120,7 +112,8 @@ class CardSessions(OnTimeStream):
             .agg(*self._figures())
             .drop("session_window")
         )
-        return [self._start_query(sessions, "closed", self._closed().write), self._start_side_output()]
+        closing = self._start_query(sessions, "closed", self._closed().write)
+        return [closing, self._start_side_output()]
 
     def _closed(self) -> BatchFolder:
         return BatchFolder(self.spark, self.folder("closed"))

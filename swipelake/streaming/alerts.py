@@ -116,8 +116,8 @@ def _judge_in_order(messages: DataFrame, known: Staged) -> DataFrame:
     ordered = OrderedRows.of(messages, ["cc_num"], ["received_at", "message_id"])
     rows = ordered.accumulate(in_batch=MomentsBefore(amount)).rows
     rows = lookup(rows, known, ["cc_num"], "left", "message_id", sample_from=messages)
-    history = merge_moments(F.col("past"), F.col("in_batch"))
-    return judge_amounts(rows.withColumn("history", history).drop("received_at", "past", "in_batch"))
+    rows = rows.withColumn("history", merge_moments(F.col("past"), F.col("in_batch")))
+    return judge_amounts(rows.drop("received_at", "past", "in_batch"))
 
 
 class FraudScores(Stream):

@@ -16,10 +16,16 @@ from swipelake.operators.changes import is_change
 from swipelake.schema import FEED_COLUMNS, ddl
 from swipelake.settings import Settings
 
-# Used unless the session sets them itself. No result here waits for the watermark, so batches
-# without data are not needed. Merging sessions before the shuffle tames a very busy card.
+# Used unless the session sets them itself.
 _QUERY_DEFAULTS = {
+    # Days of message ids do not fit on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # No result here waits for the watermark, so batches without data are not needed.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # Merging sessions before the shuffle tames a very busy card.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 

@@ -54,7 +54,8 @@ class LabelDelays(Stream):
     def _side(self, messages: DataFrame, role: str, *carried: str) -> DataFrame:
         identity = ("message_id", "trans_id", "received_at")
         once = self._first_deliveries(messages.select(*identity, *carried), "received_at")
-        return once.withColumnsRenamed({name: f"{role}_{name}" for name in (*identity, "event_time")})
+        renamed = {name: f"{role}_{name}" for name in (*identity, "event_time")}
+        return once.withColumnsRenamed(renamed)
 
     def _store(self, pairs: DataFrame, batch_id: int) -> None:
         delay = seconds_between(F.col("original_received_at"), F.col("report_received_at"))

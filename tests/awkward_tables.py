@@ -38,13 +38,16 @@ _ODD_VALUES = {
     "lat": (91.0, 90.0, math.nan),
     "merch_lat": (math.nan, math.inf, -999.0, -90.0, 90.0, -0.1),
     "merch_long": (180.0, -180.0, 180.5, -math.inf),
-    "dob": ("", "unknown", "1990-13-01", "2030-01-01", "2000-02-29", "2006-03-10 08:00", "2024-03-10"),
+    "dob": (
+        *("", "unknown", "1990-13-01", "2030-01-01"),
+        *("2000-02-29", "2006-03-10 08:00", "2024-03-10"),
+    ),
     "is_fraud": (2, -1),
     "memo": ('say "hi"', "a\\b,", '""', "x" * 5000 + '"' * 5000),
 }
 _ODD_SPELLINGS = (
-    *("n/a", "$5", "12,31", " 12 ", "+7", "1.0", "9.9E+15", "1e3", "−4", "١٢", "", " ", "1f", "0x1"),
-    *("NaN", "-Infinity", "inf", ".5", "5.", "2147483648", "9223372036854775808", "1" * 39),
+    *("n/a", "$5", "12,31", " 12 ", "+7", "1.0", "9.9E+15", "1e3", "−4", "١٢", "", " ", "1f"),
+    *("0x1", "NaN", "-Infinity", "inf", ".5", "5.", "2147483648", "9223372036854775808", "1" * 39),
 )
 
 
@@ -119,7 +122,7 @@ def _csv_lines(rng: random.Random) -> list[dict]:
     layouts = [
         ("train", usual, 40, 0.05),
         ("train", ["", *reversed(usual)], 20, 0.0),
-        ("train", ["amt", "AMT", "split", "a.b`c", "amt", "is_fraud", "flag", "dob", "big"], 20, 0.0),
+        ("train", "amt AMT split a.b`c amt is_fraud flag dob big".split(), 20, 0.0),
         ("train", usual, 0, 0.0),
         ("train", [""], 3, 0.0),
         ("test", [*usual[:6], "terminal", *usual[8:]], 30, 0.05),

@@ -13,7 +13,7 @@ FEATURES = list(MODEL_FEATURES)
 
 
 def load(data_dir: str, source: str = "card_transactions", by: str = "trans_id") -> pd.DataFrame:
-    """A table with its features as DuckDB computes them, sorted and indexed by the column ``by``."""
+    """A table with its features as DuckDB computes them, sorted and indexed by ``by``."""
     with connect(data_dir) as connection:
         rows = connection.sql(f"SELECT * FROM {sql.banded(source)}").df().set_index(by).sort_index()
     rows = rows.astype(dict.fromkeys([*FEATURES, "is_fraud"], float))
@@ -66,7 +66,8 @@ def tightest_clustering(points: np.ndarray, clusters: int) -> float:
     """The lowest sum of squared distances that many restarts of k-means reach."""
     rng, best = np.random.default_rng(0), np.inf
     for _ in range(200):
-        distances = ((points[:, None] - rng.choice(points, clusters, replace=False)) ** 2).sum(axis=2)
+        centres = rng.choice(points, clusters, replace=False)
+        distances = ((points[:, None] - centres) ** 2).sum(axis=2)
         for _ in range(25):
             distances = squared_distances(points, distances.argmin(axis=1))
         best = min(best, distances.min(axis=1).sum())

@@ -112,7 +112,8 @@ def write_csv(path: str | Path, *changes: Mapping) -> None:
     rows = [{**ORDINARY, "trans_id": number, **each} for number, each in enumerate(changes, 1)]
     lines = [",".join(BRONZE_COLUMNS)]
     for row in rows:
-        lines.append(",".join("" if row[name] is None else str(row[name]) for name in BRONZE_COLUMNS))
+        fields = ("" if row[name] is None else str(row[name]) for name in BRONZE_COLUMNS)
+        lines.append(",".join(fields))
     Path(path).parent.mkdir(parents=True, exist_ok=True)
     Path(path).write_text("\n".join(lines))
 

@@ -37,7 +37,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_huge(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of huge ones: hot keys are cut, and nothing fits a broadcast."""
+    """Send small inputs down the paths of huge ones: hot keys are cut, and joins are salted."""
     limits = {
         MIN_BLOCK_ROWS: "3",
         MAX_BROADCAST_BYTES: "-1",

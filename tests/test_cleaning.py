@@ -1,4 +1,4 @@
-"""Typing, validation, masking and the feature table. Bad values and secrets are made up for the tests."""
+"""Typing, validation, masking and features. Bad values and secrets are made up for the tests."""
 
 from __future__ import annotations
 
@@ -45,7 +45,8 @@ def test_a_second_deduplication_removes_nothing(spark, awkward_dir):
 def test_clean_refresh_accounts_for_every_row(spark, lake):
     respelled = {"trans_date_trans_time": "2024-05-01T12:00Z"}
     rows = bronze(spark, {"dob": "unknown"}, {}, respelled, {}, {"amt": 3.0})
-    replace_layer(rows.select([F.col(name).cast("string") for name in BRONZE_COLUMNS]), lake.folder("bronze"))
+    as_text = rows.select([F.col(name).cast("string") for name in BRONZE_COLUMNS])
+    replace_layer(as_text, lake.folder("bronze"))
     report = cleaning.clean_refresh(spark, lake)
     assert report == cleaning.CleaningReport(received=5, kept=2, rejected=1, duplicates=2)
     assert values(read_layer(spark, lake.folder("clean_silver")), "trans_id") == [2, 5]
@@ -66,15 +67,17 @@ def test_the_masked_export_links_cards_without_revealing_them(spark, lake, awkwa
     export = extracts.build_masked_export(spark, lake, "first secret")
     assert_matches_sql(
         export.drop("card_token"),
-        f"""SELECT trans_id, right(cc_num::VARCHAR, 4) AS card_last4, transaction_timestamp, merchant,
-            category, amt, state, age_group, distance_bucket, is_fraud FROM {sql.SILVER}""",
+        f"""SELECT trans_id, right(cc_num::VARCHAR, 4) AS card_last4, transaction_timestamp,
+                merchant, category, amt, state, age_group, distance_bucket, is_fraud
+            FROM {sql.SILVER}""",
         awkward_dir,
     )
 
     rows = dataset.silver(spark, awkward_dir)
     cards, tokens = values(rows, "cc_num"), values(export, "card_token")
     assert len(set(zip(cards, tokens))) == len(set(cards)) == len(set(tokens))
-    assert all(token is None if card is None else str(card) not in token for card, token in zip(cards, tokens))
+    for card, token in zip(cards, tokens):
+        assert token is None if card is None else str(card) not in token
     assert values(mask(rows, "first secret"), "card_token") == tokens
     assert set(values(mask(rows, "second secret"), "card_token")) & set(tokens) == {None}
 

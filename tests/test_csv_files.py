@@ -31,13 +31,17 @@ def archive(spark, *lines):
 
 
 def test_values_bind_by_the_header_of_their_own_file(read):
-    rows = read("trans_id,amt,zip\n1,2.5,01234\n", "terminal,amt,trans_id\nT9,7,2\n", "amt,trans_id\n")
+    rows = read(
+        "trans_id,amt,zip\n1,2.5,01234\n", "terminal,amt,trans_id\nT9,7,2\n", "amt,trans_id\n"
+    )
     assert rows.dtypes == [*BRONZE_COLUMNS.items(), ("terminal", "string")]
     assert values(rows, "amt", "zip", "terminal") == [(2.5, "01234", None), (7.0, None, "T9")]
 
 
 def test_quotes_protect_commas_and_a_backslash_is_text(read):
-    rows = read('trans_id,merchant,amt\n1,"A, ""B""",1\n2,"a\\",2\n3, padded ,3\n4,"",4\n5,5" nail,5')
+    rows = read(
+        'trans_id,merchant,amt\n1,"A, ""B""",1\n2,"a\\",2\n3, padded ,3\n4,"",4\n5,5" nail,5'
+    )
     assert values(rows, "merchant") == ['A, "B"', "a\\", " padded ", None, '5" nail']
     assert values(rows, "amt") == [1, 2, 3, 4, 5]
 
@@ -95,7 +99,8 @@ def test_either_split_can_be_read_alone(spark, lake):
 
 
 def test_each_record_lands_in_bronze_or_in_the_quarantine(spark, lake):
-    lines = ["trans_id,till", "1,A", "", "trans_id,till", '2,"B', "3", "4,D,", "x,E", '5,"F,G"', "6,"]
+    header = "trans_id,till"
+    lines = [header, "1,A", "", header, '2,"B', "3", "4,D,", "x,E", '5,"F,G"', "6,"]
     replace_layer(archive(spark, *lines), lake.folder("csv_archive"))
     assert values(cleaning.quarantine_csv(spark, lake), "line_no", "reason", by="line_no") == [
         (4, "repeated_header"),

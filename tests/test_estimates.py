@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 
 from swipelake.operators.adjusted_rates import adjusted_rates
 from swipelake.operators.risk_walk import propagate_risk
-from swipelake.operators.sketches import card_sketches, estimate_cards, heavy_merchants, weighted_sample
+from swipelake.operators.sketches import (
+    card_sketches,
+    estimate_cards,
+    heavy_merchants,
+    weighted_sample,
+)
 from swipelake.operators.statistics import bootstrap_fraud_rates
 from swipelake.queries import dataset, networks, sketches, statistics
 from swipelake.queries import sql_parts as sql
@@ -29,8 +34,8 @@ def groups(rows, name):
 def test_card_estimates_are_within_five_percent(spark, data_dir):
     with connect(data_dir) as connection:
         exact = connection.sql(
-            f"""SELECT ['state_month', 'state', 'month', 'all'][grouping(state, month) + 1], state, month,
-                count(DISTINCT cc_num), count(DISTINCT cc_num) FILTER (is_fraud = 1)
+            f"""SELECT ['state_month', 'state', 'month', 'all'][grouping(state, month) + 1],
+                state, month, count(DISTINCT cc_num), count(DISTINCT cc_num) FILTER (is_fraud = 1)
             FROM (SELECT *, strftime(ts, '%Y-%m') AS month FROM {sql.TIMED_CARDS})
             GROUP BY CUBE (state, month)"""
         ).fetchall()
@@ -57,7 +62,8 @@ def test_quantiles_are_amounts_near_their_rank(spark, data_dir):
         for label, group in groups(rows_of_category, "is_fraud").items()
     }
     found = sketches.approx_amount_quantiles(spark, data_dir).collect()
-    assert {row[:2]: row.transactions for row in found} == {key: len(each) for key, each in expected.items()}
+    sizes = {key: len(amounts) for key, amounts in expected.items()}
+    assert {row[:2]: row.transactions for row in found} == sizes
     for row in found:
         for share, amount in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
             ranks = np.flatnonzero(expected[row[:2]] == amount) + 1
@@ -66,7 +72,8 @@ def test_quantiles_are_amounts_near_their_rank(spark, data_dir):
 
 def test_a_heavy_merchant_is_found_behind_a_long_tail(spark):
     number = F.col("id")
-    name = F.when(number < 500, "just heavy").when(number < 999, "just light").otherwise(F.hex(number))
+    named = F.when(number < 500, "just heavy").when(number < 999, "just light")
+    name = named.otherwise(F.hex(number))
     rows = spark.range(100_000).select(name.alias("merchant"), F.lit(0).alias("is_fraud"))
     assert_same_rows(heavy_merchants(rows).collect(), [("all", "just heavy", 500, 100_000)])
 
@@ -89,7 +96,8 @@ def test_chance_depends_on_the_seed_and_not_on_the_layout(spark, awkward_dir):
 
 def test_intervals_agree_with_resampling_card_by_card(spark, data_dir):
     rng = np.random.default_rng(0)
-    found = {row.category: row for row in statistics.fraud_rate_bootstrap(spark, data_dir).collect()}
+    intervals = statistics.fraud_rate_bootstrap(spark, data_dir)
+    found = {row.category: row for row in intervals.collect()}
     categories = groups(brute_force.load(data_dir).dropna(subset="cc_num"), "category")
     assert found.keys() == categories.keys()
     for category, rows in categories.items():
@@ -130,12 +138,14 @@ def test_without_fraud_all_factors_and_risks_are_zero(spark):
 
 
 def test_risks_are_the_long_run_shares_of_the_walk(spark, data_dir):
-    expected = [(*node, *figures) for node, figures in brute_force.walk_shares(brute_force.load(data_dir)).items()]
+    shares = brute_force.walk_shares(brute_force.load(data_dir))
+    expected = [(*node, *figures) for node, figures in shares.items()]
     assert_same_rows(networks.risk_propagation(spark, data_dir).collect(), expected)
 
 
 def test_nodes_that_no_source_reaches_have_no_risk(spark):
-    rows = bronze(spark, {"cc_num": 1, "merchant": "2", "is_fraud": 1}, {"cc_num": 2, "merchant": "1"})
+    defrauded = {"cc_num": 1, "merchant": "2", "is_fraud": 1}
+    rows = bronze(spark, defrauded, {"cc_num": 2, "merchant": "1"})
     risks = {(row.node_type, row.node): row.risk for row in propagate_risk(rows).collect()}
     assert risks.pop(("card", "2")) == risks.pop(("merchant", "1")) == 0
     assert risks == pytest.approx({("card", "1"): 1 / 1.85, ("merchant", "2"): 0.85 / 1.85})

@@ -79,7 +79,9 @@ def test_unknown_columns_pass_through(spark):
 def test_typed_and_text_input_give_the_same_features(spark, awkward_dir):
     rows = dataset.table(spark, awkward_dir)
     from_text, from_typed = (enrich(each, RUN_DATE) for each in (rows, standardize_types(rows)))
-    assert_same_table(from_typed.select("trans_id", *FEATURES), from_text.select("trans_id", *FEATURES))
+    assert_same_table(
+        from_typed.select("trans_id", *FEATURES), from_text.select("trans_id", *FEATURES)
+    )
 
 
 def test_null_labels_count_only_as_transactions(spark):
@@ -88,13 +90,24 @@ def test_null_labels_count_only_as_transactions(spark):
     rows = bronze(spark, *(dict(zip(("category", "amt", "is_fraud"), case)) for case in cases))
     assert_same_rows(
         marts.by_category(rows).collect(),
-        [("a", 4, 1, 20.0, 0.25), ("b", 1, 2, 5.0, 2.0), ("c", 1, None, None, None), (None, 1, 1, 7.0, 1.0)],
+        [
+            ("a", 4, 1, 20.0, 0.25),
+            ("b", 1, 2, 5.0, 2.0),
+            ("c", 1, None, None, None),
+            (None, 1, 1, 7.0, 1.0),
+        ],
     )
 
 
 def test_one_pass_equals_the_five_separate_marts(spark, awkward_dir):
     rows = dataset.silver(spark, awkward_dir)
-    separately = (marts.by_category, marts.by_state, marts.by_hour, marts.by_age_group, marts.by_distance)
+    separately = (
+        marts.by_category,
+        marts.by_state,
+        marts.by_hour,
+        marts.by_age_group,
+        marts.by_distance,
+    )
     together = marts.unstack(marts.stacked_marts(rows))
     for mart, build in zip(together.values(), separately, strict=True):
         assert_same_table(mart, build(rows))
@@ -113,6 +126,13 @@ def test_reconciliation_names_every_kind_of_difference(spark):
     after = silver(spark, {"state": "new"}, {"state": "moved", "is_fraud": 1}, unlabelled)
     audit = marts.reconcile(marts.stacked_marts(before), marts.stacked_marts(after))
     assert_same_rows(
-        audit.where("mart = 'fraud_by_state'").select("dimension_value", "status", "rate_change").collect(),
-        [("gone", "removed", None), ("new", "added", None), ("moved", "changed", 1.0), (None, "same", None)],
+        audit.where("mart = 'fraud_by_state'")
+        .select("dimension_value", "status", "rate_change")
+        .collect(),
+        [
+            ("gone", "removed", None),
+            ("new", "added", None),
+            ("moved", "changed", 1.0),
+            (None, "same", None),
+        ],
     )

@@ -30,7 +30,8 @@ def check(spark, function, cases, kind="string"):
 @pytest.fixture(params=[("true", "America/New_York"), ("false", "Asia/Kathmandu")], ids=str)
 def any_session(request, spark):
     ansi, zone = request.param
-    with session_options(spark, {"spark.sql.ansi.enabled": ansi, "spark.sql.session.timeZone": zone}):
+    options = {"spark.sql.ansi.enabled": ansi, "spark.sql.session.timeZone": zone}
+    with session_options(spark, options):
         yield spark
 
 
@@ -107,7 +108,8 @@ def test_an_edge_belongs_to_the_higher_band(spark):
 
 
 def test_nulls_can_have_a_band_of_their_own(spark):
-    check(spark, Bands((1,), ("low", "high"), "none").label, {0: "low", 1: "high", None: "none"}, "int")
+    bands = Bands((1,), ("low", "high"), "none")
+    check(spark, bands.label, {0: "low", 1: "high", None: "none"}, "int")
 
 
 @pytest.mark.parametrize(("edges", "labels"), [((), "a"), ((2, 1), "abc"), ((1, 2), "ab")])

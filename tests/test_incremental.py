@@ -23,7 +23,9 @@ def category_mart(spark, lake):
 def test_an_older_message_neither_overwrites_nor_revives(spark, lake):
     MergedSilver(spark, lake).start_from(silver(spark, {}, {}, {}))
     newer = feed(spark, message(11, 1, amt=11.0), message(12, 2, "void"), message(14, 4, "void"))
-    older = feed(spark, message(1, 1, amt=1.0), message(2, 2), message(4, 4), message(5, 5, amt=None))
+    older = feed(
+        spark, message(1, 1, amt=1.0), message(2, 2), message(4, 4), message(5, 5, amt=None)
+    )
     for messages in (newer, older, newer):
         MergedSilver(spark, lake).merge(messages)
     found = values(MergedSilver(spark, lake).read(), "trans_id", "amt", "last_message_id")

@@ -30,7 +30,8 @@ def assert_close(found, expected):
 
 
 def test_logistic_scores_are_those_of_the_penalised_optimum(spark, data_dir):
-    expected = brute_force.logistic_scores(brute_force.load(data_dir), brute_force.load(data_dir, HOLDOUT))
+    train, test = brute_force.load(data_dir), brute_force.load(data_dir, HOLDOUT)
+    expected = brute_force.logistic_scores(train, test)
     assert_close(indexed(models.fraud_logistic_scores(spark, data_dir)).fraud_score, expected)
 
 
@@ -49,7 +50,8 @@ def test_constant_features_leave_the_share_of_frauds(spark):
 
 def test_models_that_saw_no_fraud(spark):
     rows = silver(spark, {}, {"amt": 5.0})
-    assert values(baseline.score_baseline(baseline.train_baseline(rows), rows), "fraud_score") == [None] * 2
+    regression = baseline.train_baseline(rows)
+    assert values(baseline.score_baseline(regression, rows), "fraud_score") == [None] * 2
     forest = classifier.train_classifier(rows, trees=2)
     assert values(classifier.score_classifier(forest, rows), "fraud_score") == [0, 0]
 
@@ -87,6 +89,33 @@ def test_evaluation_counts_ties_half_and_needs_both_labels(spark, as_if_huge):
     )
 
 
+def test_calibration_bands_hold_a_tenth_of_the_rows_each(spark, data_dir):
+    rows = brute_force.load(data_dir, HOLDOUT)
+    rows["score"] = brute_force.logistic_scores(brute_force.load(data_dir), rows)
+    rows = rows[rows.complete & rows.labelled]
+    band = 10 * (rows.score.rank(method="min") - 1) // len(rows) + 1
+    expected = rows.groupby(band).agg(
+        min_score=("score", "min"),
+        max_score=("score", "max"),
+        transactions=("fraud", "size"),
+        frauds=("fraud", "sum"),
+        mean_score=("score", "mean"),
+        fraud_rate=("fraud", "mean"),
+    )
+    assert_close(indexed(models.score_calibration(spark, data_dir), by="score_band"), expected)
+
+
+def test_the_queue_holds_the_highest_expected_losses_of_each_day(spark, data_dir):
+    rows = brute_force.load(data_dir, HOLDOUT)
+    rows["loss"] = brute_force.logistic_scores(brute_force.load(data_dir), rows) * rows.amt
+    rows = rows[rows.complete & (rows.amt > 0)].sort_values("loss", ascending=False, kind="stable")
+    rows["position"] = rows.groupby(rows.ts.dt.date).cumcount() + 1
+    expected = rows[rows.position <= 10].sort_index()
+    assert len(expected) < len(rows)
+    found = indexed(models.investigation_queue(spark, data_dir))
+    assert_close(found[["expected_loss", "queue_position"]], expected[["loss", "position"]])
+
+
 def test_selection_trains_only_on_earlier_months(spark, awkward_dir):
     rows = brute_force.load(awkward_dir).query("complete and labelled")
     found = indexed(models.model_selection(spark, awkward_dir), by=["validation_month", "penalty"])
@@ -137,7 +166,11 @@ def test_a_reason_is_the_mean_gain_over_all_orders_of_the_inputs(spark, awkward_
     own = rows.where(rows.trans_id == found[0].trans_id).first()
 
     orders = list(permutations(reasons.EXPLAINED_INPUTS))
-    steps = [{**typical, **{name: own[name] for name in order[:size]}} for order in orders for size in range(6)]
+    steps = [
+        {**typical, **{name: own[name] for name in order[:size]}}
+        for order in orders
+        for size in range(6)
+    ]
     for number, step in enumerate(steps):
         step["trans_id"] = number
         step["is_night_transaction"] = int(step["transaction_hour"] in (22, 23, 0, 1, 2, 3, 4, 5))
@@ -147,7 +180,8 @@ def test_a_reason_is_the_mean_gain_over_all_orders_of_the_inputs(spark, awkward_
 
     expected = gains.groupby(level=0).mean().to_dict()
     assert {row.input_name: row.contribution for row in found} == pytest.approx(expected)
-    assert found[0].fraud_score == max(values(classifier.score_classifier(model, rows), "fraud_score"))
+    highest = max(values(classifier.score_classifier(model, rows), "fraud_score"))
+    assert found[0].fraud_score == highest
 
 
 def test_anomalies_are_the_top_percent_and_lean_towards_fraud(spark, data_dir):
@@ -178,7 +212,8 @@ def test_segments_are_nearly_as_tight_as_possible(spark, data_dir):
     points, groups = ((cards - cards.mean()) / cards.std()).to_numpy(), found.segment.to_numpy()
     distances = brute_force.squared_distances(points, groups)
     assert set(groups) == set(range(5)) and (distances.argmin(axis=1) == groups).mean() >= 0.95
-    assert distances[range(len(groups)), groups].sum() <= 1.25 * brute_force.tightest_clustering(points, 5)
+    spread = distances[range(len(groups)), groups].sum()
+    assert spread <= 1.25 * brute_force.tightest_clustering(points, 5)
     totals = found.groupby("segment")[["frauds", "transactions"]].transform("sum")
     assert_close(found.segment_fraud_rate, totals.frauds / totals.transactions)
 
@@ -186,4 +221,5 @@ def test_segments_are_nearly_as_tight_as_possible(spark, data_dir):
 @pytest.mark.parametrize("cards", [1, 3])
 def test_fewer_cards_than_segments(spark, cards):
     rows = silver(spark, *({"cc_num": card, "amt": 10.0**card} for card in range(cards)))
-    assert len(set(values(segments.segment_cards(rows, restarts=1), "segment", by="cc_num"))) == cards
+    found = values(segments.segment_cards(rows, restarts=1), "segment", by="cc_num")
+    assert len(set(found)) == cards

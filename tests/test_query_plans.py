@@ -41,11 +41,13 @@ def test_a_mart_reads_only_its_own_inputs(spark, sample_dir):
 
 def test_all_marts_take_one_scan_and_one_shuffle(stored_silver):
     stacked = marts.stacked_marts(stored_silver)
-    assert (steps(stacked, "Scan"), steps(stacked, "Exchange"), len(columns_read(stacked))) == (1, 1, 7)
+    assert (steps(stacked, "Scan"), steps(stacked, "Exchange")) == (1, 1)
+    assert len(columns_read(stacked)) == 7
 
 
 def test_a_filter_on_the_time_does_not_parse_it_again(spark, sample_dir):
-    assert physical_plan(trends.daily_trend(dataset.silver(spark, sample_dir))).count("regexp_extract") == 1
+    plan = physical_plan(trends.daily_trend(dataset.silver(spark, sample_dir)))
+    assert plan.count("regexp_extract") == 1
 
 
 def test_copies_merge_before_the_shuffle(stored_silver):

@@ -88,7 +88,9 @@ def test_an_export_without_records_gives_five_empty_tables(spark, lake):
     counts = "total_transactions:bigint,fraud_transactions:bigint"
     tables = layers.read_published(spark, lake)
     assert {name: table.schema.simpleString() for name, table in tables.items()} == {
-        "fraud_by_category": f"struct<category:string,{counts},avg_amount:double,fraud_rate:double>",
+        "fraud_by_category": (
+            f"struct<category:string,{counts},avg_amount:double,fraud_rate:double>"
+        ),
         "fraud_by_state": f"struct<state:string,{counts},fraud_rate:double>",
         "fraud_by_hour": f"struct<transaction_hour:int,{counts},fraud_rate:double>",
         "fraud_by_age_group": f"struct<age_group:string,{counts},fraud_rate:double>",
@@ -100,7 +102,8 @@ def test_an_export_without_records_gives_five_empty_tables(spark, lake):
 @pytest.mark.parametrize("kind", ["external", "managed", "connector"])
 def test_publishing_replaces_the_five_tables_and_no_other(spark, lake, tmp_path, kind):
     options = {"path": f"{tmp_path}/elsewhere/{{table}}"} if kind == "connector" else {}
-    lake = replace(lake, warehouse=WarehouseSettings(lake.warehouse.namespace, kind, "orc", options))
+    target = WarehouseSettings(lake.warehouse.namespace, kind, "orc", options)
+    lake = replace(lake, warehouse=target)
     warehouse = Warehouse(spark, lake)
     warehouse.ensure_namespace()
     for name in ("fraud_by_state", "notes"):
@@ -108,7 +111,8 @@ def test_publishing_replaces_the_five_tables_and_no_other(spark, lake, tmp_path,
 
     layers.store_marts(spark, lake, silver(spark, FRAUD, {"state": None}))
     layers.publish(spark, lake)
-    assert_same_table(stack(layers.read_published(spark, lake)), stack(layers.read_gold(spark, lake)))
+    published, gold = layers.read_published(spark, lake), layers.read_gold(spark, lake)
+    assert_same_table(stack(published), stack(gold))
     assert warehouse.read_table("notes").count() == 7
 
 

@@ -75,7 +75,8 @@ def test_no_window_block_holds_much_of_a_hot_key(skewed):
 
 def test_no_salt_holds_much_of_a_hot_key(skewed):
     salting = Salting(skewed, ["key"], "id")
-    assert salting.spread(skewed).groupBy("key", SALT).count().agg(F.max("count")).first()[0] < 60_000
+    sizes = salting.spread(skewed).groupBy("key", SALT).count()
+    assert sizes.agg(F.max("count")).first()[0] < 60_000
     assert salting.replicate(skewed.select("key").distinct()).count() < 50_050
 
 
@@ -85,7 +86,8 @@ def test_cuts_do_not_depend_on_how_the_input_is_divided(skewed):
 
 def test_medians_are_exact(spark, as_if_huge, series):
     filled = [row for row in series if row[3] is not None]
-    found = medians(tuples(spark, filled, **COLUMNS), ["key"], ["value", "id"], F.col("at"), "median")
+    rows = tuples(spark, filled, **COLUMNS)
+    found = medians(rows, ["key"], ["value", "id"], F.col("at"), "median")
     weighted = defaultdict(list)
     for _, key, weight, value in filled:
         weighted[key] += [value] * weight
@@ -113,7 +115,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain, star = range(1000), range(-500, -1)
     links = [*zip(chain, chain[1:]), *((-7, leaf) for leaf in star), (2**62, 5000), (9000, 9000)]
     members = defaultdict(set)
-    for node, component in connected_components(tuples(spark, links, a="bigint", b="bigint")).frame.collect():
+    labels = connected_components(tuples(spark, links, a="bigint", b="bigint"))
+    for node, component in labels.frame.collect():
         members[component].add(node)
     assert sorted(members.values(), key=min) == [set(star), set(chain), {5000, 2**62}]
     assert all(component in nodes for component, nodes in members.items())

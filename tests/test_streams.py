@@ -57,7 +57,8 @@ def test_silver_takes_each_message_once_in_any_order(spark, lake):
 
 def test_marts_stay_current_while_the_stream_runs(spark, lake):
     def states():
-        return values(stream.result().where("mart = 'fraud_by_state'"), "dimension_value", by="mart")
+        by_state = stream.result().where("mart = 'fraud_by_state'")
+        return values(by_state, "dimension_value", by="mart")
 
     stream = GoldStream(spark, replace(lake, streams=StreamSettings(trigger_seconds=0)))
     land(stream, message(5, 1, "correction", state="NY"))
@@ -89,7 +90,8 @@ def test_a_late_message_joins_two_sessions(spark, lake):
     stream = CardSessions(spark, lake)
     deliver(stream, message(1, 1), message(2, 2, **at(minutes=60)))
     assert stream.result().count() == 2
-    deliver(stream, message(3, 3, **at(minutes=30)), message(4, 4, **at(minutes=90, microseconds=1)))
+    between, beyond = at(minutes=30), at(minutes=90, microseconds=1)
+    deliver(stream, message(3, 3, **between), message(4, 4, **beyond))
     deliver(stream, message(5, 5, **prompt(days=10)))
     with crashing(BatchFolder, "write", afterwards=True):
         deliver(stream, message(1, 1), message(6, 6, **prompt(days=10, minutes=1)))
