@@ -34,6 +34,7 @@ JOBS: Mapping[str, Job] = {
     "validate": cleaning.validate_bronze,
     "clean-refresh": cleaning.clean_refresh,
     "upsert-silver": incremental.upsert_silver,
+    "fold-silver": incremental.fold_silver,
     "update-gold": incremental.update_gold,
     "monthly-silver": backfill.build_monthly_silver,
     "backfill": backfill.backfill,

@@ -18,14 +18,24 @@ _OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 _WALL_CLOCK = rf"^ *({_DATE}(?: *\z|[ T]{_CLOCK})){_OFFSET}? *\z"
 
 
+def spells_integer(text: Column) -> Column:
+    """Whether the text is optionally signed ASCII digits, however many."""
+    return text.rlike(_INTEGER)
+
+
+def spells_double(text: Column) -> Column:
+    """Whether the text is decimal or exponent notation, ``NaN`` or ``Infinity``."""
+    return text.rlike(_DOUBLE)
+
+
 def parse_integer(text: Column, kind: str = "bigint") -> Column:
-    """Read optionally signed ASCII digits that fit the type ``kind``."""
-    return F.when(text.rlike(_INTEGER), text.try_cast(kind))
+    """Read text that :func:`spells_integer` and fits the type ``kind``."""
+    return F.when(spells_integer(text), text.try_cast(kind))
 
 
 def parse_double(text: Column) -> Column:
-    """Read decimal or exponent notation, ``NaN`` or ``Infinity``."""
-    return F.when(text.rlike(_DOUBLE), text.try_cast("double"))
+    """Read text that :func:`spells_double`."""
+    return F.when(spells_double(text), text.try_cast("double"))
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -49,8 +59,9 @@ def _wall_clock(text: Column, usual_length: int, last_separator: str) -> Column:
         & (F.substring(text, usual_length - 2, 1) == last_separator)
         & (text >= "0001")
     )
-    without_offset = F.when(usual, text).otherwise(F.regexp_extract(text, _WALL_CLOCK, 1))
-    return without_offset.try_cast("timestamp_ntz")
+    # A cast that fails costs an exception, so text that cannot be a time never reaches it.
+    without_offset = F.when(text.rlike(_WALL_CLOCK), F.regexp_extract(text, _WALL_CLOCK, 1))
+    return F.when(usual, text).otherwise(without_offset).try_cast("timestamp_ntz")
 
 
 def parse_as(text: Column, kind: str) -> Column:

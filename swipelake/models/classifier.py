@@ -65,7 +65,7 @@ def train_classifier(
         if not training.rows:
             constant = SQLTransformer(statement="SELECT *, 0D AS fraud_score FROM __THIS__")
             return PipelineModel([constant])
-        return _pipeline(trees, depth, seed).fit(training.frame)
+        return _pipeline(trees, depth, seed).fit(training.on_all_cores())
 
 
 def score_classifier(model: PipelineModel, silver: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from swipelake.functions.measures import flag, sums
 from swipelake.functions.money import amount_from_parts, amount_parts
 from swipelake.operators.marts import AMOUNT_MART, MART_KEYS, per_mart, with_fraud_rate
+from swipelake.scaling.ranks import newest_rows
 from swipelake.scaling.staging import stage
 
 ENVELOPE = ("message_id", "received_at", "change_type")
@@ -25,9 +26,8 @@ def is_change(kind: str) -> Column:
 
 
 def deciding_messages(feed: DataFrame) -> DataFrame:
-    """The newest message of each transaction. Older ones and copies drop out before the shuffle."""
-    newest = F.max_by(F.struct("*"), "message_id").alias("message")
-    return feed.groupBy("trans_id").agg(newest).select("message.*")
+    """The newest message of each transaction."""
+    return newest_rows(feed, "trans_id", "message_id")
 
 
 def replacements(decided: DataFrame) -> DataFrame:

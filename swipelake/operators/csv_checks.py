@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.csv_text import header_names, is_blank, is_well_quoted, split_fields
-from swipelake.functions.parsing import parse_as, parse_double, parse_integer, parse_timestamp
+from swipelake.functions.parsing import parse_as, parse_timestamp, spells_double, spells_integer
 from swipelake.scaling.lookup import lookup
 from swipelake.scaling.staging import Staged, evaluate_once, stage
 from swipelake.schema import BRONZE_COLUMNS, NUMBER_COLUMNS
@@ -44,15 +44,17 @@ def _records(lines: DataFrame, headers: Staged) -> DataFrame:
 def _narrowest_type(value: Column) -> Column:
     """The position in ``_TYPES`` of the first type that the value fits."""
     code = _TYPES.index
+    number = value.try_cast("decimal(38,0)")
     whole = (
-        F.when(parse_integer(value, "decimal(38,0)").isNull(), code("double"))
-        .when(value.try_cast("int").isNotNull(), code("int"))
-        .when(value.try_cast("bigint").isNotNull(), code("bigint"))
-        .otherwise(code("decimal"))
+        F.when((F.octet_length(value) < 10) | number.between(-(2**31), 2**31 - 1), code("int"))
+        .when(number.between(-(2**63), 2**63 - 1), code("bigint"))
+        .when(number.isNotNull(), code("decimal"))
+        .otherwise(code("double"))
     )
     moment = F.when(value.contains(":"), code("timestamp")).otherwise(code("date"))
     return (
-        F.when(parse_double(value).isNotNull(), whole)
+        F.when(spells_integer(value), whole)
+        .when(spells_double(value), code("double"))
         .when(parse_timestamp(value).isNotNull(), moment)
         .when(value.rlike(r"(?i)^ *(true|false) *\z"), code("boolean"))
         .otherwise(code("string"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.operators.features import with_bands
-from swipelake.schema import MART_DIMENSIONS
+from swipelake.schema import MART_COLUMNS, MART_DIMENSIONS
 
 DIMENSIONS = tuple(MART_DIMENSIONS.values())
 MART_KEYS = ("mart", "dimension_value")
@@ -89,14 +89,12 @@ def stacked_marts(silver: DataFrame) -> DataFrame:
 
 def unstack(stacked: DataFrame) -> dict[str, DataFrame]:
     """Split stacked marts into the five tables, each with its own columns and types."""
-    marts = {}
-    for name, dimension in MART_DIMENSIONS.items():
-        kind = "int" if dimension == "transaction_hour" else "string"
-        marts[name] = stacked.where(F.col("mart") == name).select(
-            F.col("dimension_value").try_cast(kind).alias(dimension),
-            *(measure for measure in MEASURES if measure != "avg_amount" or name == AMOUNT_MART),
-        )
-    return marts
+    return {
+        mart: stacked.where(F.col("mart") == mart)
+        .withColumnRenamed("dimension_value", MART_DIMENSIONS[mart])
+        .select(*(F.col(name).try_cast(kind).alias(name) for name, kind in columns.items()))
+        for mart, columns in MART_COLUMNS.items()
+    }
 
 
 def stack(marts: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,7 +9,7 @@ from swipelake.functions.clock import SECONDS_PER_HOUR, seconds_between
 from swipelake.functions.geo import great_circle_km, is_on_globe, purchase_position
 from swipelake.functions.measures import is_finite
 from swipelake.operators.features import timed
-from swipelake.scaling.ordered import LastBefore, OrderedRows, SumBefore
+from swipelake.scaling.ordered import LastBefore, MaxBefore, OrderedRows, SumBefore
 from swipelake.scaling.staging import evaluate_once
 from swipelake.schema import TIME
 
@@ -54,7 +54,7 @@ def repeat_charges(silver: DataFrame, max_gap_seconds: float = 300.0) -> DataFra
     repeats = F.coalesce(gap <= max_gap_seconds, F.lit(False))
     chained = (
         OrderedRows.of(charges.select(*charge, TIME, "trans_id"), charge, [TIME, "trans_id"])
-        .accumulate(last_time=LastBefore(TIME), position=SumBefore(F.lit(1)))
+        .accumulate(last_time=MaxBefore(TIME), position=SumBefore(F.lit(1)))
         .accumulate(first=LastBefore(F.when(~repeats, F.struct("trans_id", "position"))))
     )
     return chained.rows.where(repeats).select(

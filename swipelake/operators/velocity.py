@@ -17,7 +17,7 @@ from swipelake.functions.clock import MICROS_PER_SECOND, epoch_micros, micros
 from swipelake.functions.measures import flag
 from swipelake.functions.money import amount_from_parts, amount_parts
 from swipelake.operators.features import timed
-from swipelake.scaling.ordered import LastBefore, OrderedRows, SumBefore
+from swipelake.scaling.ordered import MaxBefore, OrderedRows, SumBefore
 from swipelake.scaling.staging import stage
 from swipelake.schema import TIME
 
@@ -39,7 +39,7 @@ def card_velocity(silver: DataFrame) -> DataFrame:
         count_1h=SumBefore(_is(_ENTER) - _is(_LEAVE_HOUR)),
         count_24h=SumBefore(in_day),
         merchants_24h=SumBefore("merchant_change"),
-        last_at=LastBefore(F.when(F.col("event") == _ENTER, F.col("at"))),
+        last_at=MaxBefore(F.when(F.col("event") == _ENTER, F.col("at"))),
         **{name: SumBefore(in_day * part) for name, part in amount_parts("amt").items()},
     )
     return swept.rows.where(F.col("event") == _LOOK).select(
@@ -69,7 +69,7 @@ def _events(silver: DataFrame) -> DataFrame:
     at, last_visit = F.col("at"), F.col("last_visit")
     visits = stage(
         OrderedRows.of(rows, ["cc_num", "merchant"], ["at", "trans_id"])
-        .accumulate(last_visit=LastBefore("at"))
+        .accumulate(last_visit=MaxBefore("at"))
         .rows.withColumn("last_visit", F.when(at - last_visit < _DAY, last_visit))
         .withColumn("merchant", flag(F.col("merchant").isNotNull()))
     )

@@ -13,6 +13,7 @@ from swipelake.operators.csv_checks import separate_defects
 from swipelake.operators.features import enrich
 from swipelake.operators.quality import deduplicate, standardize_types, validate
 from swipelake.plans.layers import store_marts
+from swipelake.scaling.concurrent import run_concurrently
 from swipelake.settings import Settings
 from swipelake.sources.parquet import RowCounter, read_layer, replace_layer
 
@@ -32,17 +33,23 @@ class CleaningReport:
 def quarantine_csv(spark: SparkSession, settings: Settings) -> DataFrame:
     """Load the sound records of the CSV archive into bronze and quarantine the malformed lines."""
     records, defective = separate_defects(read_layer(spark, settings.folder("csv_archive")))
-    replace_layer(records, settings.folder("bronze_splits"), partition_by="split")
-    return replace_layer(defective, settings.folder("csv_quarantine"))
+    _, quarantined = run_concurrently(
+        spark,
+        lambda: replace_layer(records, settings.folder("bronze_splits"), partition_by="split"),
+        lambda: replace_layer(defective, settings.folder("csv_quarantine")),
+    )
+    return quarantined
 
 
 def validate_bronze(spark: SparkSession, settings: Settings) -> tuple[DataFrame, DataFrame]:
     """Store the valid bronze rows, and quarantine the others unchanged with their reasons."""
     valid, rejected = validate(read_layer(spark, settings.folder("bronze")))
-    return (
-        replace_layer(valid, settings.folder("valid")),
-        replace_layer(rejected, settings.folder("quarantine")),
+    stored, quarantined = run_concurrently(
+        spark,
+        lambda: replace_layer(valid, settings.folder("valid")),
+        lambda: replace_layer(rejected, settings.folder("quarantine")),
     )
+    return stored, quarantined
 
 
 def clean_refresh(spark: SparkSession, settings: Settings) -> CleaningReport:
@@ -56,13 +63,17 @@ def clean_refresh(spark: SparkSession, settings: Settings) -> CleaningReport:
     valid, rejected = validate(standardize_types(bronze.withColumn("received", F.struct("*"))))
 
     rejections, survivors = RowCounter(), Observation()
-    replace_layer(rejections.watch(rejected), settings.folder("quarantine"))
     kept = deduplicate(valid.drop("received", "failed_values")).observe(
         survivors, F.count("*").alias("kept"), sum_or_zero(F.col("copies") - 1).alias("duplicates")
     )
-    silver = replace_layer(enrich(kept, settings.run_date), settings.folder("clean_silver"))
+    silver, _, received = run_concurrently(
+        spark,
+        lambda: replace_layer(enrich(kept, settings.run_date), settings.folder("clean_silver")),
+        lambda: replace_layer(rejections.watch(rejected), settings.folder("quarantine")),
+        bronze.count,
+    )
 
-    report = CleaningReport(received=bronze.count(), rejected=rejections.rows, **survivors.get)
+    report = CleaningReport(received=received, rejected=rejections.rows, **survivors.get)
     logger.info("%s", report)
     if report.kept + report.rejected + report.duplicates != report.received:
         raise RuntimeError(f"the rows do not add up: {report}")

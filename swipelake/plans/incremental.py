@@ -1,15 +1,14 @@
 """Keeping silver and the marts current from the change feed, without rebuilding them.
 
-Both keep a *ledger*: one row per transaction with the id of the last message applied to it.
-Voided transactions stay in it as markers. A message counts only if it is newer than the ledger
-row, so late, redelivered and replayed messages change nothing.
+Both keep a :mod:`~swipelake.sources.ledger` of the transactions, in which voided ones stay as
+markers. A message counts only if it is newer than the ledger's row, so late, redelivered and
+replayed messages change nothing. What a run writes grows with its changes, not with the history.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-from dataclasses import dataclass
+import logging
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,21 +24,22 @@ from swipelake.operators.changes import (
 from swipelake.operators.features import enrich, with_bands
 from swipelake.operators.marts import DIMENSIONS, unstack
 from swipelake.plans.layers import read_silver
-from swipelake.scaling.staging import stage
 from swipelake.settings import Settings
 from swipelake.sources.gold import GoldLayer
+from swipelake.sources.ledger import VERSION, Ledger
 from swipelake.sources.parquet import read_layer
-from swipelake.sources.snapshots import FileSet, SnapshotStore
+from swipelake.sources.snapshots import SnapshotStore
+
+logger = logging.getLogger(__name__)
 
 
 def _opening_entries(silver: DataFrame) -> DataFrame:
-    no_message = F.lit(None).cast("bigint")
-    return silver.withColumns({"last_message_id": no_message, "is_void": F.lit(False)})
+    return silver.withColumns({VERSION: F.lit(None).cast("bigint"), "is_void": F.lit(False)})
 
 
 def _change_entries(feed: DataFrame, settings: Settings) -> DataFrame:
     decided = enrich(deciding_messages(feed), settings.run_date)
-    entries = {"last_message_id": F.col("message_id"), "is_void": is_change("void")}
+    entries = {VERSION: F.col("message_id"), "is_void": is_change("void")}
     return decided.withColumns(entries).drop(*ENVELOPE)
 
 
@@ -47,122 +47,113 @@ def _live(entries: DataFrame) -> DataFrame:
     return entries.where(~F.col("is_void")).drop("is_void")
 
 
-@dataclass(frozen=True)
-class _Merge:
-    """A ledger that is written but not yet committed, and how it differs from the current one."""
-
-    ledger: FileSet
-    added: DataFrame
-    removed: DataFrame
-
-
-@contextmanager
-def _merging(store: SnapshotStore, entries: DataFrame) -> Iterator[_Merge]:
-    """Rewrite only the ledger files that hold a superseded row. Of the others, ids are read."""
-    ledger = store.tables["ledger"]
-    is_stale = F.col("is_stale")
-    with stage(entries) as changes:
-        stored = store.read(ledger).select(
-            "trans_id", F.col("last_message_id").alias("applied"), store.file_of_row().alias("file")
-        )
-        compared = stored.join(changes.join_side(), "trans_id").select(
-            "trans_id",
-            "file",
-            (F.col("last_message_id") <= F.col("applied")).eqNullSafe(True).alias("is_stale"),
-        )
-        with stage(compared, files=F.collect_set(F.when(~is_stale, F.col("file")))) as known:
-            touched = ledger.only(known.totals["files"])
-            old, superseded = store.read(touched), known.join_side().where(~is_stale)
-            added = changes.frame.join(known.join_side().where(is_stale), "trans_id", "left_anti")
-            kept = old.join(superseded, "trans_id", "left_anti")
-            rewritten = store.write(kept.unionByName(added, allowMissingColumns=True))
-            removed = old.join(superseded, "trans_id", "left_semi")
-            yield _Merge(ledger.swap(touched, rewritten), added, removed)
-
-
-class MergedSilver:
-    """Silver that takes changes. A stopped merge leaves the previous table readable."""
+class FeedTarget(ABC):
+    """Something stored that the feed is merged into. A stopped merge can simply be repeated."""
+
+    folder: str
 
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
+        self._spark = spark
         self._settings = settings
-        self._store = SnapshotStore(spark, settings.folder("merged_silver"))
-
-    @property
-    def exists(self) -> bool:
-        """Whether the table has been started."""
-        return bool(self._store.tables)
+        self._store = SnapshotStore(spark, settings.folder(self.folder))
 
+    @abstractmethod
     def start_from(self, silver: DataFrame) -> None:
-        """Make ``silver`` the whole content of the table."""
-        self._store.commit(ledger=self._store.write(_opening_entries(silver)))
+        """Forget all earlier merges and take ``silver`` as the transactions that exist."""
 
+    @abstractmethod
     def merge(self, feed: DataFrame) -> None:
         """Apply new, corrected and voided transactions."""
-        with _merging(self._store, _change_entries(feed, self._settings)) as merge:
-            self._store.commit(ledger=merge.ledger)
+
+    def catch_up(self) -> None:
+        """Merge the ``changes`` folder, after starting from silver if this is the first run."""
+        if not self._store.tables:
+            self.start_from(read_silver(self._spark, self._settings))
+        self.merge(read_layer(self._spark, self._settings.folder("changes")))
+        self._report_retired_folders()
+
+    def _ledger(self) -> Ledger:
+        return Ledger(self._store, self._store.tables.get("ledger", ()))
+
+    def _report_retired_folders(self) -> None:
+        for folder in self._store.retired_folders():
+            logger.info("no longer in use, and safe to remove once its readers end: %s", folder)
+
+
+class MergedSilver(FeedTarget):
+    """Silver that takes changes. A stopped merge leaves the previous table readable."""
+
+    folder = "merged_silver"
+
+    def start_from(self, silver: DataFrame) -> None:
+        self._store.commit(ledger=[self._store.write(_opening_entries(silver))])
+
+    def merge(self, feed: DataFrame) -> None:
+        ledger = self._ledger()
+        changes = ledger.write_changes(_change_entries(feed, self._settings))
+        self._store.commit(ledger=ledger.including(changes).parts)
+
+    def fold(self) -> None:
+        """Rewrite the table with all changes applied, so that reading it needs no join."""
+        self._store.commit(ledger=self._started_ledger().folded().parts)
+        self._report_retired_folders()
 
     def read(self) -> DataFrame:
         """The surviving transactions, with the ``last_message_id`` that changed each."""
-        return _live(self._store.read(self._store.tables["ledger"]))
+        return _live(self._started_ledger().current())
 
+    def _started_ledger(self) -> Ledger:
+        if not self._store.tables:
+            raise FileNotFoundError(f"no merged silver in {self._settings.folder(self.folder)}")
+        return self._ledger()
 
-class IncrementalGold:
+
+class IncrementalGold(FeedTarget):
     """Marts that follow from running totals, to which only changed transactions are applied.
 
     The ledger keeps just what a transaction contributed, so that it can be taken back. Ledger and
     totals are committed together, and the marts are rewritten from the totals after every run.
     """
 
-    def __init__(self, spark: SparkSession, settings: Settings) -> None:
-        self._settings = settings
-        self._store = SnapshotStore(spark, settings.folder("gold_state"))
-        self._gold = GoldLayer(spark, settings.folder("gold"))
-
-    @property
-    def exists(self) -> bool:
-        """Whether the totals have been started."""
-        return bool(self._store.tables)
+    folder = "gold_state"
 
     def start_from(self, silver: DataFrame) -> None:
-        """Make the marts those of ``silver``."""
-        ledger = self._store.write(self._contributions(_opening_entries(silver)))
-        self._commit(ledger, running_totals(self._store.read(ledger)))
+        base = self._store.write(self._contributions(_opening_entries(silver)))
+        self._commit(Ledger(self._store, [base]), running_totals(self._store.read(base)))
 
     def merge(self, feed: DataFrame) -> None:
-        """Apply new, corrected and voided transactions."""
-        entries = self._contributions(_change_entries(feed, self._settings))
-        with _merging(self._store, entries) as merge:
-            totals = add_totals(
-                self._store.read(self._store.tables["totals"]),
-                running_totals(_live(merge.added), _live(merge.removed)),
-            )
-            self._commit(merge.ledger, totals)
+        ledger = self._ledger()
+        changes = ledger.write_changes(self._contributions(_change_entries(feed, self._settings)))
+        added = _live(self._store.read(changes))
+        if ledger.parts:
+            difference = running_totals(added, removed=_live(ledger.current(among=changes)))
+            totals = add_totals(self._store.read(*self._store.tables["totals"]), difference)
+        else:
+            totals = running_totals(added)
+        self._commit(ledger.including(changes), totals)
 
     @staticmethod
     def _contributions(entries: DataFrame) -> DataFrame:
-        return with_bands(entries).select(
-            "trans_id", *DIMENSIONS, "amt", "is_fraud", "last_message_id", "is_void"
-        )
+        banded = with_bands(entries)
+        return banded.select("trans_id", *DIMENSIONS, "amt", "is_fraud", VERSION, "is_void")
 
-    def _commit(self, ledger: FileSet, totals: DataFrame) -> None:
+    def _commit(self, ledger: Ledger, totals: DataFrame) -> None:
         stored = self._store.write(totals)
-        self._store.commit(ledger=ledger, totals=stored)
-        self._gold.replace(unstack(marts_from_totals(self._store.read(stored))))
-
-
-def _catch_up(
-    spark: SparkSession, settings: Settings, target: MergedSilver | IncrementalGold
-) -> None:
-    if not target.exists:
-        target.start_from(read_silver(spark, settings))
-    target.merge(read_layer(spark, settings.folder("changes")))
+        self._store.commit(ledger=ledger.parts, totals=[stored])
+        marts = unstack(marts_from_totals(self._store.read(stored)))
+        GoldLayer(self._spark, self._settings.folder("gold")).replace(marts)
 
 
 def upsert_silver(spark: SparkSession, settings: Settings) -> None:
     """Merge the ``changes`` folder into merged silver, which starts as a copy of silver."""
-    _catch_up(spark, settings, MergedSilver(spark, settings))
+    MergedSilver(spark, settings).catch_up()
+
+
+def fold_silver(spark: SparkSession, settings: Settings) -> None:
+    """Rewrite merged silver with all changes applied, ahead of heavy reading."""
+    MergedSilver(spark, settings).fold()
 
 
 def update_gold(spark: SparkSession, settings: Settings) -> None:
     """Apply the ``changes`` folder to the marts, which start as those of silver."""
-    _catch_up(spark, settings, IncrementalGold(spark, settings))
+    IncrementalGold(spark, settings).catch_up()

@@ -11,7 +11,7 @@ from swipelake.operators.changes import apply_changes
 from swipelake.operators.features import enrich
 from swipelake.operators.marts import reconcile, stack, stacked_marts
 from swipelake.plans.backfill import MONTH, backfill, build_monthly_silver
-from swipelake.plans.incremental import IncrementalGold, MergedSilver
+from swipelake.plans.incremental import FeedTarget, IncrementalGold, MergedSilver
 from swipelake.plans.layers import read_gold
 from swipelake.queries import sql_parts as sql
 from swipelake.queries.dataset import RUN_DATE, silver, table, trial_lake
@@ -21,9 +21,7 @@ from swipelake.sources.feed import feed_installments
 from swipelake.sources.parquet import read_layer
 
 
-def _catch_up(
-    spark: SparkSession, data_dir: str, target: MergedSilver | IncrementalGold, runs: int
-) -> None:
+def _catch_up(spark: SparkSession, data_dir: str, target: FeedTarget, runs: int) -> None:
     target.start_from(silver(spark, data_dir))
     for messages in feed_installments(table(spark, data_dir, "transaction_feed"), runs):
         target.merge(messages)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,12 +31,11 @@ def connected_components(links: DataFrame) -> Staged:
         edges = contracted
     edges.discard()
 
-    labels = merges.pop()
-    for earlier in reversed(merges):
-        with earlier, labels:
-            resolved = stage(_follow(earlier.frame, labels))
-        labels = resolved
-    return labels
+    labels = reduce(_follow, reversed(merges))
+    resolved = stage(labels.frame)
+    for merge in merges:
+        merge.discard()
+    return resolved
 
 
 def _distinct_edges(links: DataFrame, one: str, other: str) -> DataFrame:
@@ -61,8 +63,9 @@ def _contract(edges: DataFrame, merges: Staged) -> DataFrame:
     return _distinct_edges(relabelled, "new_a", "new_b")
 
 
-def _follow(merges: DataFrame, later_labels: Staged) -> DataFrame:
-    """Give the nodes of one pass the final label of what they merged into."""
-    merged = merges.withColumnRenamed("component", "target")
+def _follow(later_labels: Staged, merges: Staged) -> Staged:
+    """Give the nodes of one pass the final label of what they merged into. The size stays."""
+    merged = merges.frame.withColumnRenamed("component", "target")
     labelled = lookup(merged, later_labels.renamed(node="target"), ["target"], "left", "node")
-    return labelled.select("node", F.coalesce("component", "target").alias("component"))
+    final = F.coalesce("component", "target").alias("component")
+    return replace(merges, frame=labelled.select("node", final))

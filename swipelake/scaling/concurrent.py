@@ -27,3 +27,8 @@ def map_concurrently(
     with ThreadPoolExecutor(parallelism) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [each.result() for each in running]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """As :func:`map_concurrently`, for actions that have nothing in common."""
+    return map_concurrently(spark, lambda action: action(), actions)

@@ -88,6 +88,25 @@ class Total(Accumulator):
         return F.coalesce(inherited, within)
 
 
+class MaxBefore(Accumulator):
+    """The greatest value among the earlier rows of the key.
+
+    For a number that rises with the order this equals :class:`LastBefore`, and saves it a sort.
+    """
+
+    def within(self, rows: WindowSpec) -> Column:
+        return F.max(self.value).over(_earlier(rows))
+
+    def summary(self, position: Column) -> Column:
+        return F.max(self.value)
+
+    def across(self, summary: Column, blocks: WindowSpec) -> Column:
+        return F.max(summary).over(_earlier(blocks))
+
+    def merge(self, inherited: Column, within: Column) -> Column:
+        return F.greatest(inherited, within)
+
+
 class LastBefore(Accumulator):
     """The latest non-null value among the earlier rows of the key."""
 

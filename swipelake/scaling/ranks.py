@@ -1,4 +1,4 @@
-"""Exact ranks and medians of groups of any size."""
+"""Exact ranks, medians and newest rows of groups of any size."""
 
 from __future__ import annotations
 
@@ -45,3 +45,9 @@ def flag_top_percent(rows: DataFrame, score: str, percent: float, name: str) ->
         .withColumn(name, F.col("rows_before") * 100 < F.col("group_rows") * percent)
         .drop("_descending", "rows_before", "group_rows")
     )
+
+
+def newest_rows(rows: DataFrame, key: str, version: str) -> DataFrame:
+    """The row with the greatest ``version`` of each key. The others drop out before the shuffle."""
+    newest = F.max_by(F.struct("*"), version).alias("_newest")
+    return rows.groupBy(key).agg(newest).select("_newest.*")

@@ -35,6 +35,16 @@ def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
     return ScratchFolder(spark, shared, label)
 
 
+def _fits_broadcast(spark: SparkSession, size_bytes: int) -> bool:
+    limit = spark.conf.get(MAX_BROADCAST_BYTES, None)
+    return size_bytes <= int(limit or DEFAULT_MAX_BROADCAST_BYTES)
+
+
+def broadcast_if_small(frame: DataFrame, size_bytes: int) -> DataFrame:
+    """Mark rows of a known size for broadcast if they fit. For joins whose keys cannot be hot."""
+    return F.broadcast(frame) if _fits_broadcast(frame.sparkSession, size_bytes) else frame
+
+
 @dataclass(frozen=True)
 class Staged:
     """A stored intermediate result and what was measured while writing it.
@@ -51,12 +61,16 @@ class Staged:
     @property
     def fits_broadcast(self) -> bool:
         """Whether the rows, uncompressed, are small enough to send to every executor."""
-        limit = self.frame.sparkSession.conf.get(MAX_BROADCAST_BYTES, None)
-        return self.size_bytes <= int(limit or DEFAULT_MAX_BROADCAST_BYTES)
+        return _fits_broadcast(self.frame.sparkSession, self.size_bytes)
 
     def join_side(self) -> DataFrame:
         """The rows, marked for broadcast if they fit. For joins whose keys cannot be hot."""
-        return F.broadcast(self.frame) if self.fits_broadcast else self.frame
+        return broadcast_if_small(self.frame, self.size_bytes)
+
+    def on_all_cores(self) -> DataFrame:
+        """The rows, dealt out if they lie in fewer files than there are cores. For costly work."""
+        cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        return self.frame.repartition(cores) if len(self.frame.inputFiles()) < cores else self.frame
 
     def renamed(self, **names: str) -> Staged:
         """The same stored rows with some columns renamed, given as ``old="new"``."""

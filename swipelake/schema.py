@@ -60,15 +60,20 @@ CSV_LINE_COLUMNS = {
     "line_text": "string",
 }
 
-# The five marts and the column that each one groups by.
-MART_DIMENSIONS = {
-    "fraud_by_category": "category",
-    "fraud_by_state": "state",
-    "fraud_by_hour": "transaction_hour",
-    "fraud_by_age_group": "age_group",
-    "fraud_by_distance": "distance_bucket",
+_COUNTS = {"total_transactions": "bigint", "fraud_transactions": "bigint"}
+_RATE = {"fraud_rate": "double"}
+
+# The five marts. Each groups by its first column.
+MART_COLUMNS = {
+    "fraud_by_category": {"category": "string", **_COUNTS, "avg_amount": "double", **_RATE},
+    "fraud_by_state": {"state": "string", **_COUNTS, **_RATE},
+    "fraud_by_hour": {"transaction_hour": "int", **_COUNTS, **_RATE},
+    "fraud_by_age_group": {"age_group": "string", **_COUNTS, **_RATE},
+    "fraud_by_distance": {"distance_bucket": "string", **_COUNTS, **_RATE},
 }
 
+MART_DIMENSIONS = {mart: next(iter(columns)) for mart, columns in MART_COLUMNS.items()}
+
 # Short names for the two longest columns of silver.
 TIME = "transaction_timestamp"
 DISTANCE = "distance_customer_merchant"

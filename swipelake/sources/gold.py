@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.scaling.concurrent import map_concurrently
-from swipelake.schema import MART_DIMENSIONS
+from swipelake.schema import MART_COLUMNS, ddl
 from swipelake.sources.files import LakePath
 from swipelake.sources.parquet import read_layer, replace_layer
 
@@ -31,7 +31,7 @@ class GoldLayer:
         """Replace all five marts."""
         with self.replacing():
             map_concurrently(
-                self._spark, lambda name: self.write_mart(name, marts[name]), MART_DIMENSIONS
+                self._spark, lambda name: self.write_mart(name, marts[name]), MART_COLUMNS
             )
 
     @contextmanager
@@ -49,12 +49,10 @@ class GoldLayer:
         """The five marts by name. Refuses a layer whose last replacement stopped halfway."""
         if self._status.read_text() not in (None, _COMPLETE):
             raise IncompleteGoldError(f"the marts in {self._root.uri} were only partly replaced")
-        missing = sorted(set(MART_DIMENSIONS) - set(self._root.names()))
+        missing = sorted(set(MART_COLUMNS) - set(self._root.names()))
         if missing:
             raise IncompleteGoldError(f"{self._root.uri} lacks {', '.join(missing)}")
-        marts = map_concurrently(
-            self._spark,
-            lambda name: read_layer(self._spark, f"{self._root.uri}/{name}"),
-            MART_DIMENSIONS,
-        )
-        return dict(zip(MART_DIMENSIONS, marts))
+        return {
+            name: read_layer(self._spark, f"{self._root.uri}/{name}", ddl(columns))
+            for name, columns in MART_COLUMNS.items()
+        }

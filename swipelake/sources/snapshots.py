@@ -1,39 +1,31 @@
 """Parquet tables that change all at once or not at all.
 
 Spark cannot overwrite a folder that it is reading, and a stopped overwrite leaves nothing behind.
-So files here are only ever added, and a small numbered manifest lists those that are current.
-Writing the next manifest is the commit. There must be one writer at a time.
+So every write here goes to a new folder, and a small numbered manifest lists the folders that are
+current. Writing the next manifest is the commit. There must be one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Collection
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.schema import ddl
 from swipelake.sources.files import LakePath
-from swipelake.sources.parquet import no_rows
+from swipelake.sources.parquet import RowCounter
 
 
 @dataclass(frozen=True)
-class FileSet:
-    """Parquet files of one schema, named relative to the data folder."""
+class Part:
+    """One Parquet folder of a table."""
 
-    schema: str
-    files: list[str]
-
-    def only(self, files: Collection[str]) -> FileSet:
-        """The part of this set that is among ``files``."""
-        return replace(self, files=sorted(set(self.files) & set(files)))
-
-    def swap(self, old: FileSet, new: FileSet) -> FileSet:
-        """This set with the files of ``old`` exchanged for those of ``new``."""
-        return FileSet(new.schema, sorted(set(self.files) - set(old.files)) + new.files)
+    name: str
+    rows: int
+    columns: dict[str, str]
 
 
 class SnapshotStore:
@@ -41,36 +33,46 @@ class SnapshotStore:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self._data = f"{root}/data"
+        self._data = LakePath(spark, f"{root}/data")
         self._manifests = LakePath(spark, f"{root}/manifests")
         self.version = max(map(int, self._manifests.names()), default=0)
         listed = json.loads(self._manifest(self.version).read_text()) if self.version else {}
-        self.tables = {name: FileSet(**table) for name, table in listed.items()}
-
-    @staticmethod
-    def file_of_row() -> Column:
-        """The file that a row comes from, named as in a :class:`FileSet`."""
-        return F.substring_index("_metadata.file_path", "/", -2)
-
-    def read(self, table: FileSet) -> DataFrame:
-        """The rows in these files."""
-        if not table.files:
-            return no_rows(self._spark, table.schema)
-        paths = (f"{self._data}/{name}" for name in table.files)
-        return self._spark.read.schema(table.schema).parquet(*paths)
-
-    def write(self, frame: DataFrame) -> FileSet:
-        """Store rows in new files, which no reader sees until they are committed."""
-        batch = f"{self.version + 1}-{uuid4().hex}"
-        folder = LakePath(self._spark, f"{self._data}/{batch}")
-        frame.write.parquet(folder.uri)
-        return FileSet(ddl(dict(frame.dtypes)), [f"{batch}/{name}" for name in folder.names()])
-
-    def commit(self, **tables: FileSet) -> None:
+        self.tables: dict[str, Sequence[Part]] = {
+            table: [Part(**part) for part in parts] for table, parts in listed.items()
+        }
+
+    def read(self, *parts: Part) -> DataFrame:
+        """The rows of one or more parts. A column that a part lacks is null there."""
+        columns = {name: kind for part in parts for name, kind in part.columns.items()}
+        folders = (self._folder(part.name) for part in parts)
+        return self._spark.read.schema(ddl(columns)).parquet(*folders)
+
+    def write(self, frame: DataFrame) -> Part:
+        """Store rows in a new part, which no reader sees until it is committed."""
+        name, counter = f"{self.version + 1}-{uuid4().hex}", RowCounter()
+        counter.watch(frame).write.parquet(self._folder(name))
+        return Part(name, counter.rows, dict(frame.dtypes))
+
+    def commit(self, **tables: Sequence[Part]) -> None:
         """Make ``tables`` the current ones. Fails if another writer has committed meanwhile."""
-        listed = {name: asdict(table) for name, table in tables.items()}
+        listed = {table: list(map(asdict, parts)) for table, parts in tables.items()}
         self._manifest(self.version + 1).publish_text(json.dumps(listed))
         self.version, self.tables = self.version + 1, tables
 
+    def retired_folders(self) -> list[str]:
+        """The folders that only earlier versions or stopped runs used.
+
+        Readers of an earlier version may still need them, so removing them is left to the owner.
+        """
+        current = {part.name for parts in self.tables.values() for part in parts}
+        return [
+            self._folder(name)
+            for name in self._data.names()
+            if name not in current and int(name.partition("-")[0]) <= self.version
+        ]
+
+    def _folder(self, name: str) -> str:
+        return f"{self._data.uri}/{name}"
+
     def _manifest(self, version: int) -> LakePath:
         return self._manifests / f"{version:012d}"

@@ -134,10 +134,7 @@ class GoldStream(Stream):
         return replace(self.settings, root=self.folder(""), folders=own)
 
     def _update(self, messages: DataFrame, batch_id: int) -> None:
-        gold = IncrementalGold(messages.sparkSession, self._own_settings())
-        if not gold.exists:
-            gold.start_from(enrich(messages.limit(0)))
-        gold.merge(messages)
+        IncrementalGold(messages.sparkSession, self._own_settings()).merge(messages)
 
     def result(self) -> DataFrame:
         return stack(read_gold(self.spark, self._own_settings()))

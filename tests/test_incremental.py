@@ -6,20 +6,27 @@ import math
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from swipelake.plans.backfill import MONTH, backfill, build_monthly_silver
-from swipelake.plans.incremental import IncrementalGold, MergedSilver
+from swipelake.plans.incremental import IncrementalGold, MergedSilver, fold_silver
 from swipelake.plans.layers import read_gold
 from swipelake.sources.gold import GoldLayer
+from swipelake.sources.ledger import Ledger
 from swipelake.sources.parquet import read_layer, replace_layer
 from swipelake.sources.snapshots import SnapshotStore
 from tests.builders import at, crashing, feed, message, silver, values
+from tests.comparison import physical_plan
 
 
 def category_mart(spark, lake):
     return [tuple(row) for row in read_gold(spark, lake)["fraud_by_category"].collect()]
 
 
+def ledger_parts(spark, lake):
+    return SnapshotStore(spark, lake.folder("merged_silver")).tables["ledger"]
+
+
 def test_an_older_message_neither_overwrites_nor_revives(spark, lake):
     MergedSilver(spark, lake).start_from(silver(spark, {}, {}, {}))
     newer = feed(spark, message(11, 1, amt=11.0), message(12, 2, "void"), message(14, 4, "void"))
@@ -32,15 +39,43 @@ def test_an_older_message_neither_overwrites_nor_revives(spark, lake):
     assert found == [(1, 11.0, 11), (3, 10.0, None), (5, None, 5)]
 
 
-def test_a_merge_rewrites_only_the_files_it_must(spark, lake):
-    def files():
-        return set(SnapshotStore(spark, lake.folder("merged_silver")).tables["ledger"].files)
+def test_a_merge_writes_only_its_changes(spark, lake):
+    table = MergedSilver(spark, lake)
+    table.start_from(silver(spark, *[{}] * 40))
+    (base,) = ledger_parts(spark, lake)
+    for _ in range(2):
+        table.merge(feed(spark, message(1, 7, amt=1.0)))
+    kept, changes = ledger_parts(spark, lake)
+    assert (kept, changes.rows, table.read().count()) == (base, 1, 40)
+
 
+def test_change_sets_are_merged_first_and_folded_into_the_base_later(spark, lake, monkeypatch):
+    monkeypatch.setattr(Ledger, "max_change_sets", 1)
     table = MergedSilver(spark, lake)
-    table.start_from(silver(spark, *[{}] * 40).repartitionByRange(4, "trans_id"))
-    before = files()
-    table.merge(feed(spark, message(1, 7, amt=1.0)))
-    assert (len(before), len(before & files()), table.read().count()) == (4, 3, 40)
+    table.start_from(silver(spark, *[{}] * 30))
+    changes = message(5, 1, amt=5.0), message(6, 1, amt=6.0), message(7, 2, "void"), message(8, 3)
+    sizes = []
+    for change in changes:
+        table.merge(feed(spark, change))
+        sizes.append([part.rows for part in ledger_parts(spark, lake)])
+    assert sizes == [[30, 1], [30, 1], [30, 2], [30]]
+
+    table.merge(feed(spark, message(1, 1), message(2, 2)))
+    assert values(table.read(), "amt") == [6.0] + [10.0] * 28
+    store = SnapshotStore(spark, lake.folder("merged_silver"))
+    assert len(store.retired_folders()) == 8
+
+
+def test_folded_silver_is_read_without_a_join(spark, lake):
+    table = MergedSilver(spark, lake)
+    with pytest.raises(FileNotFoundError):
+        table.read()
+    table.start_from(silver(spark, {}, {}).withColumn("terminal", F.lit("T1")))
+    table.merge(feed(spark, message(1, 2, amt=2.0)))
+    fold_silver(spark, lake)
+    folded = MergedSilver(spark, lake).read()
+    assert values(folded, "amt", "terminal") == [(10.0, "T1"), (2.0, None)]
+    assert "Join" not in physical_plan(folded)
 
 
 def test_a_stopped_merge_leaves_the_previous_table(spark, lake):
@@ -55,9 +90,9 @@ def test_a_stopped_merge_leaves_the_previous_table(spark, lake):
 
 def test_a_writer_that_was_overtaken_cannot_commit(spark, tmp_path):
     slow, fast = SnapshotStore(spark, str(tmp_path)), SnapshotStore(spark, str(tmp_path))
-    fast.commit(rows=fast.write(spark.range(1)))
+    fast.commit(rows=[fast.write(spark.range(1))])
     with pytest.raises(FileExistsError):
-        slow.commit(rows=slow.write(spark.range(2)))
+        slow.commit(rows=[slow.write(spark.range(2))])
 
 
 @pytest.mark.parametrize(("owner", "step"), [(SnapshotStore, "commit"), (GoldLayer, "write_mart")])
@@ -78,6 +113,14 @@ def test_transactions_that_are_taken_back_leave_no_trace(spark, lake):
     assert category_mart(spark, lake) == [("grocery", 1, None, 0.1, None)]
 
 
+def test_a_correction_takes_back_every_row_with_its_id(spark, lake):
+    gold = IncrementalGold(spark, lake)
+    gold.start_from(silver(spark, {}, {"trans_id": 1}, {"trans_id": None}))
+    for number, amount in enumerate((50.0, 30.0)):
+        gold.merge(feed(spark, message(number, 1, "correction", amt=amount)))
+    assert category_mart(spark, lake) == [("grocery", 2, 0, 20.0, 0.0)]
+
+
 def test_a_backfill_touches_only_its_months(spark, lake):
     def files(month):
         return set(Path(lake.folder("monthly_silver"), f"{MONTH}={month}").iterdir())
