@@ -14,9 +14,10 @@ from swipelake.functions.measures import is_labelled, sums, transactions_and_fra
 from swipelake.models.baseline import baseline_pipeline, score_baseline
 from swipelake.operators.features import MODEL_FEATURES, training_rows
 from swipelake.scaling.concurrent import map_concurrently
+from swipelake.scaling.hints import evaluate_once
 from swipelake.scaling.ordered import OrderedRows, SumBefore, Total
 from swipelake.scaling.ranks import quantile_band, with_rank
-from swipelake.scaling.staging import evaluate_once, stage
+from swipelake.scaling.staging import stage
 from swipelake.schema import TIME
 
 
@@ -29,7 +30,7 @@ def evaluate_scores(scored: DataFrame) -> DataFrame:
     score, total, frauds = F.col("fraud_score"), F.col("transactions"), F.col("frauds")
     periods = F.array(month_label(F.col(TIME)), F.lit("all"))
     per_score = stage(
-        _evaluable(scored)
+        evaluable(scored)
         .withColumn("test_period", F.explode(periods))
         .groupBy("test_period", score)
         .agg(*transactions_and_frauds())
@@ -65,7 +66,7 @@ def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     bands can be missing. Rows without a score or a valid label are left out.
     """
     score, total = F.col("fraud_score"), F.col("transactions")
-    per_score = stage(_evaluable(scored).groupBy(score).agg(*transactions_and_frauds()))
+    per_score = stage(evaluable(scored).groupBy(score).agg(*transactions_and_frauds()))
     return (
         with_rank(per_score.frame, [], ["fraud_score"], total)
         .groupBy(quantile_band(bands).alias("score_band"))
@@ -79,7 +80,8 @@ def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     )
 
 
-def _evaluable(scored: DataFrame) -> DataFrame:
+def evaluable(scored: DataFrame) -> DataFrame:
+    """The rows that have a score and a valid label."""
     labelled = evaluate_once(scored.where(is_labelled()), "fraud_score")
     return labelled.where(F.col("fraud_score").isNotNull())
 

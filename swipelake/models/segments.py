@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from swipelake.functions.measures import is_finite, transactions_and_frauds
 from swipelake.scaling.concurrent import map_concurrently
-from swipelake.scaling.staging import evaluate_once, stage
+from swipelake.scaling.hints import evaluate_once
+from swipelake.scaling.staging import stage
 from swipelake.schema import DISTANCE
 
 HABITS = ("log_amount", "night_share", "log_distance")

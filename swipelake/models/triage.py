@@ -1,13 +1,17 @@
-"""Turning scores into work for a fraud team of limited size."""
+"""Turning scores into alerts: which ones to work first, and whom they fall on."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipelake.functions.measures import is_finite
-from swipelake.operators.features import timed
-from swipelake.scaling.staging import evaluate_once
+from swipelake.functions.measures import is_finite, is_fraud, is_honest, transactions_and_frauds
+from swipelake.models.evaluation import evaluable
+from swipelake.operators.features import timed, with_bands
+from swipelake.operators.marts import DIMENSIONS, MART_KEYS, mart_total, per_mart
+from swipelake.scaling.hints import evaluate_once
+from swipelake.scaling.ranks import flag_top_percent
+from swipelake.scaling.staging import stage
 from swipelake.schema import TIME
 
 
@@ -33,3 +37,33 @@ def investigation_queue(scored: DataFrame, cases_per_day: int = 10) -> DataFrame
         .withColumn("queue_position", F.row_number().over(ranking))
         .where(F.col("queue_position") <= cases_per_day)
     )
+
+
+def alert_disparity(scored: DataFrame, percent: float = 5) -> DataFrame:
+    """How alerting on the top ``percent`` of the scores treats each group of the five marts.
+
+    ``false_alarm_ratio`` is how many times as often a group's honest purchases are held up as
+    everybody's. Rows without a score or a valid label are left out.
+    """
+    rows = with_bands(evaluable(scored)).select("trans_id", *DIMENSIONS, "is_fraud", "fraud_score")
+    judged = flag_top_percent(stage(rows).frame, "fraud_score", percent, "is_alert")
+    is_alert, false = F.col("is_alert"), F.col("false_alerts")
+    honest = F.col("transactions") - F.col("frauds")
+    own_rate = F.try_divide(false, honest)
+    overall_rate = F.try_divide(mart_total(false), mart_total(honest))
+    return (
+        per_mart(judged, "is_fraud", "is_alert")
+        .groupBy(*MART_KEYS)
+        .agg(
+            *transactions_and_frauds(),
+            F.count_if(is_alert & is_fraud()).alias("true_alerts"),
+            F.count_if(is_alert & is_honest()).alias("false_alerts"),
+        )
+        .withColumns(
+            {
+                "recall": F.try_divide("true_alerts", "frauds"),
+                "false_alarm_rate": own_rate,
+                "false_alarm_ratio": F.try_divide(own_rate, overall_rate),
+            }
+        )
+    )

@@ -72,13 +72,17 @@ def _fit_categories(cells: DataFrame, factors: Factors) -> DataFrame:
 
 
 def _corrections(settings: Sequence[Row], factors: Factors, dimension: str) -> dict[str, float]:
-    """Real over fitted frauds for each value of one dimension that has fitted frauds."""
+    """What each factor of one dimension must be multiplied by for its frauds to match."""
     real, fitted = defaultdict(int), defaultdict(float)
     for setting in settings:
         weight = math.prod(factors[name].get(setting[name], 1.0) for name in _SETTING)
         real[setting[dimension]] += setting.frauds
         fitted[setting[dimension]] += setting.exposure * weight
-    return {value: real[value] / frauds for value, frauds in fitted.items() if frauds}
+    return {
+        value: frauds / fitted[value] if frauds else 0.0
+        for value, frauds in real.items()
+        if factors[dimension].get(value) != 0
+    }
 
 
 def _report(fitted: DataFrame, settings: Sequence[Row], factors: Factors) -> DataFrame:

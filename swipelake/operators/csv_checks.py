@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from swipelake.functions.csv_text import header_names, is_blank, is_well_quoted, split_fields
 from swipelake.functions.parsing import parse_as, parse_timestamp, spells_double, spells_integer
+from swipelake.scaling.hints import evaluate_once
 from swipelake.scaling.lookup import lookup
-from swipelake.scaling.staging import Staged, evaluate_once, stage
+from swipelake.scaling.staging import Staged, stage
 from swipelake.schema import BRONZE_COLUMNS, NUMBER_COLUMNS
 from swipelake.sources.csv_archive import FILE_KEYS
 from swipelake.sources.csv_files import bronze_names

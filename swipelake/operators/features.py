@@ -18,7 +18,7 @@ from swipelake.functions.geo import (
 )
 from swipelake.functions.measures import flag, is_finite, is_labelled
 from swipelake.functions.parsing import column_as
-from swipelake.scaling.staging import evaluate_once
+from swipelake.scaling.hints import evaluate_once
 from swipelake.schema import DISTANCE, TIME
 
 # The first and the last hour of the night.

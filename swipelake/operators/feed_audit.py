@@ -1,4 +1,4 @@
-"""How the change feed behaves: what arrives each day, and how long fraud labels take."""
+"""How the change feed behaves: what arrives, what gets corrected and how long labels take."""
 
 from __future__ import annotations
 
@@ -11,13 +11,17 @@ from swipelake.functions.clock import seconds_between
 from swipelake.functions.measures import finite, is_fraud, sum_or_zero
 from swipelake.functions.parsing import parse_timestamp
 from swipelake.operators.changes import is_change
+from swipelake.scaling.lookup import lookup
+from swipelake.scaling.ordered import LastBefore, OrderedRows
 from swipelake.scaling.ranks import with_rank
 from swipelake.scaling.staging import stage
-from swipelake.schema import TIME
+from swipelake.schema import BRONZE_COLUMNS, TIME
 
 # How far a transaction's time may lie from its receipt, either way, to count as on time.
 ON_TIME = timedelta(hours=24)
 
+CORRECTABLE_COLUMNS = tuple(name for name in BRONZE_COLUMNS if name != "trans_id")
+
 
 def is_on_time() -> Column:
     """Whether a message has a time that is believable, given when it was received. Never null."""
@@ -75,3 +79,46 @@ def label_maturity(feed: DataFrame) -> DataFrame:
     known_share = (F.col("rows_before") + F.col("frauds")) / F.col("group_rows")
     ranked = with_rank(per_day, [], ["days_after_receipt"], F.col("frauds"))
     return ranked.select(*per_day.columns, known_share.alias("known_share"))
+
+
+def correction_audit(transactions: DataFrame, feed: DataFrame) -> DataFrame:
+    """How many corrections changed, blanked or filled each column, to show which to distrust.
+
+    A correction is compared with the version that it replaces: the transaction's previous message
+    other than a void, or else its stored row. One without either is left out.
+    """
+    ordered = OrderedRows.of(_versions(transactions, feed), ["trans_id"], ["is_sent", "message_id"])
+    pairs = ordered.accumulate(old=LastBefore("new")).rows
+    old, new = F.col("old"), F.col("new")
+    effects = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            (~old[name].eqNullSafe(new[name])).alias("changed"),
+            (old[name].isNotNull() & new[name].isNull()).alias("blanked"),
+            (old[name].isNull() & new[name].isNotNull()).alias("filled"),
+        )
+        for name in CORRECTABLE_COLUMNS
+    ]
+    return (
+        pairs.where(is_change("correction") & old.isNotNull())
+        .select(F.inline(F.array(*effects)))
+        .groupBy("column_name")
+        .agg(
+            F.count("*").alias("corrections"),
+            *(F.count_if(effect).alias(effect) for effect in ("changed", "blanked", "filled")),
+        )
+        .withColumn("changed_share", F.col("changed") / F.col("corrections"))
+    )
+
+
+def _versions(transactions: DataFrame, feed: DataFrame) -> DataFrame:
+    """Each version of the corrected transactions once, with its columns packed as ``new``."""
+    identity = ["trans_id", "is_sent", "message_id"]
+    stored = transactions.withColumns({"is_sent": F.lit(False), "message_id": F.lit(0)})
+    sent = feed.where(~is_change("void")).withColumn("is_sent", F.lit(True))
+    versions = sent.unionByName(stored, allowMissingColumns=True).select(
+        *identity, "change_type", F.struct(*CORRECTABLE_COLUMNS).alias("new")
+    )
+    with stage(feed.where(is_change("correction")).select("trans_id").distinct()) as corrected:
+        relevant = lookup(versions, corrected, ["trans_id"], row_id="message_id")
+        return stage(relevant.dropDuplicates(identity)).frame

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipelake.operators.features import with_bands
@@ -81,6 +81,11 @@ def per_mart(silver: DataFrame, *carried: str) -> DataFrame:
     return as_text.unpivot(list(carried), list(MART_DIMENSIONS), *MART_KEYS)
 
 
+def mart_total(value: Column) -> Column:
+    """The sum over the groups of the row's mart, which are totals already and so are few."""
+    return F.sum(value).over(Window.partitionBy("mart"))
+
+
 def stacked_marts(silver: DataFrame) -> DataFrame:
     """All five marts from one scan and one shuffle of partial sums."""
     mean_amount = F.when(F.col("mart") == AMOUNT_MART, F.avg("amt")).alias("avg_amount")

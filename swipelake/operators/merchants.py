@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.functions.measures import is_honest, transactions_and_frauds, wilson_lower_bound
-from swipelake.operators.cards import with_first_fraud
 from swipelake.operators.features import timed
+from swipelake.operators.victims import with_first_fraud
 from swipelake.scaling.lookup import lookup
 from swipelake.scaling.ordered import OrderedRows, SumBefore
 from swipelake.scaling.staging import stage

@@ -1,14 +1,29 @@
-"""Silver without the columns that identify a cardholder."""
+"""Silver without the columns that identify a cardholder, and how far the others still do."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.hashing import hmac_sha256
+from swipelake.functions.measures import sum_or_zero
 from swipelake.operators.features import with_bands
 from swipelake.schema import TIME
 
+# What an outsider may know about a cardholder. The masked export holds the first two.
+QUASI_IDENTIFIERS = (
+    ("state", "age_group"),
+    ("state", "age_group", "card_last4"),
+    ("zip", "customer_age"),
+    ("zip", "dob"),
+)
+
+
+def _last_four_digits() -> Column:
+    return F.right(F.col("cc_num").cast("string"), F.lit(4))
+
 
 def mask(silver: DataFrame, secret: str) -> DataFrame:
     """Replace the card number with a token, and birth date and address with coarse bands.
@@ -26,7 +41,7 @@ def mask(silver: DataFrame, secret: str) -> DataFrame:
     return with_bands(silver).select(
         "trans_id",
         token.alias("card_token"),
-        F.right(number, F.lit(4)).alias("card_last4"),
+        _last_four_digits().alias("card_last4"),
         TIME,
         "merchant",
         "category",
@@ -36,3 +51,38 @@ def mask(silver: DataFrame, secret: str) -> DataFrame:
         "distance_bucket",
         "is_fraud",
     )
+
+
+def reidentification_risk(
+    silver: DataFrame, knowledge: Sequence[Sequence[str]] = QUASI_IDENTIFIERS, safe_crowd: int = 5
+) -> DataFrame:
+    """How well each set of columns in ``knowledge`` singles out a card (k-anonymity).
+
+    A *profile* is a card with one combination of known values, so a card that moved has several.
+    Its *crowd* is the cards that share these values. ``guess_success`` is the chance of naming
+    a profile's card by picking one from its crowd.
+    """
+    names = sorted({name for columns in knowledge for name in columns})
+    holders = (
+        with_bands(silver.where(F.col("cc_num").isNotNull()))
+        .withColumn("card_last4", _last_four_digits())
+        .select("cc_num", *(F.col(name).cast("string") for name in names))
+        .distinct()
+    )
+    combinations = {",".join(columns): F.array(*columns) for columns in knowledge}
+    crowd = F.col("crowd")
+    return (
+        holders.withColumns(combinations)
+        .unpivot("cc_num", list(combinations), "known_columns", "values")
+        .where(F.array_compact("values") == F.col("values"))
+        .groupBy("known_columns", "values")
+        .agg(F.count_distinct("cc_num").alias("crowd"))
+        .groupBy("known_columns")
+        .agg(
+            F.sum(crowd).alias("profiles"),
+            F.min(crowd).alias("smallest_crowd"),
+            F.count_if(crowd == 1).alias("unique_profiles"),
+            sum_or_zero(F.when(crowd < safe_crowd, crowd)).alias("exposed_profiles"),
+            (F.count("*") / F.sum(crowd)).alias("guess_success"),
+        )
+    )

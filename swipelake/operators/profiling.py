@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
 
 from swipelake.functions.measures import finite, is_fraud, sum_or_zero
-from swipelake.operators.marts import MART_KEYS, per_mart
+from swipelake.operators.marts import MART_KEYS, mart_total, per_mart
 from swipelake.schema import quoted
 
 # A value is grouped in the slot of its type, so that long integers and doubles stay exact.
@@ -85,16 +85,11 @@ def _periods_side_by_side(train: DataFrame, test: DataFrame) -> DataFrame:
     )
 
 
-def _mart_total(value: Column) -> Column:
-    """The sum over the groups of the row's mart, which are totals already and so are few."""
-    return F.sum(value).over(Window.partitionBy("mart"))
-
-
 def _shares(smoothing: float) -> dict[str, Column]:
     """Each period's share of a mart group, after adding ``smoothing`` rows to every group."""
     smoothed = {period: F.col(f"{period}_rows") + smoothing for period in ("train", "test")}
     return {
-        f"{period}_share": F.try_divide(rows, _mart_total(rows))
+        f"{period}_share": F.try_divide(rows, mart_total(rows))
         for period, rows in smoothed.items()
     }
 
@@ -109,7 +104,7 @@ def split_drift(train: DataFrame, test: DataFrame, smoothing: float = 0.5) -> Da
         _periods_side_by_side(train, test)
         .drop("train_frauds", "test_frauds")
         .withColumns(_shares(smoothing))
-        .withColumn("psi", _mart_total((after - before) * F.ln(after / before)))
+        .withColumn("psi", mart_total((after - before) * F.ln(after / before)))
     )
 
 

@@ -16,7 +16,7 @@ from swipelake.functions.measures import (
     transactions_and_frauds,
 )
 from swipelake.functions.parsing import column_as
-from swipelake.scaling.staging import evaluate_once
+from swipelake.scaling.hints import evaluate_once
 from swipelake.schema import REQUIRED_COLUMNS, TIME, TYPED_COLUMNS
 
 # Rows that agree in these columns are copies of one transaction.

@@ -5,14 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipelake.functions.bands import Bands
 from swipelake.functions.clock import SECONDS_PER_HOUR, seconds_between
 from swipelake.functions.geo import great_circle_km, is_on_globe, purchase_position
 from swipelake.functions.measures import is_finite
 from swipelake.operators.features import timed
+from swipelake.operators.marts import fraud_summary
+from swipelake.scaling.hints import evaluate_once
 from swipelake.scaling.ordered import LastBefore, MaxBefore, OrderedRows, SumBefore
-from swipelake.scaling.staging import evaluate_once
 from swipelake.schema import TIME
 
+# Bands of the seconds since a card's previous purchase.
+IDLE_TIMES = Bands(
+    edges=(60, 3600, 86_400, 7 * 86_400, 30 * 86_400),
+    labels=("<1min", "1min-1h", "1h-1d", "1d-7d", "7d-30d", "30d+"),
+    null_label="first purchase",
+)
+
 
 def impossible_travel(
     silver: DataFrame, min_distance_km: float = 200.0, max_speed_kmh: float = 900.0
@@ -64,3 +73,12 @@ def repeat_charges(silver: DataFrame, max_gap_seconds: float = 300.0) -> DataFra
         gap.alias("gap_seconds"),
         *charge,
     )
+
+
+def by_idle_time(silver: DataFrame, bands: Bands = IDLE_TIMES) -> DataFrame:
+    """The mart measures by how long the card had been idle, from sprees to dormant cards."""
+    purchases = timed(silver, "cc_num").select("cc_num", TIME, "trans_id", "is_fraud")
+    ordered = OrderedRows.of(purchases, ["cc_num"], [TIME, "trans_id"])
+    rows = ordered.accumulate(last_time=MaxBefore(TIME)).rows
+    idle = rows.withColumn("idle", seconds_between(F.col("last_time"), F.col(TIME)))
+    return fraud_summary(idle, bands.label(F.col("idle")).alias("idle_time"))

@@ -6,12 +6,12 @@ from itertools import combinations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.measures import is_labelled, transactions_and_frauds
 from swipelake.operators.features import MODEL_FEATURES, training_rows
-from swipelake.operators.marts import MART_KEYS, per_mart
+from swipelake.operators.marts import MART_KEYS, mart_total, per_mart
 from swipelake.scaling.concurrent import map_concurrently
 from swipelake.scaling.lookup import lookup
 from swipelake.scaling.ranks import with_rank
@@ -34,8 +34,7 @@ def dimension_association(silver: DataFrame) -> DataFrame:
         .groupBy(*MART_KEYS)
         .agg(*transactions_and_frauds())
     )
-    mart = Window.partitionBy("mart")
-    rate = F.sum("frauds").over(mart) / F.sum("transactions").over(mart)
+    rate = mart_total(F.col("frauds")) / mart_total(F.col("transactions"))
     expected = F.col("transactions") * rate
     # A group's two cells deviate by the same amount, so their terms fold into one.
     term = F.try_divide((F.col("frauds") - expected) ** 2, expected * (1 - rate))

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.models import anomaly, evaluation, reasons, segments, triage
+from swipelake.models import anomaly, baseline, evaluation, reasons, segments, triage
 from swipelake.operators import (
     adjusted_rates,
     cards,
@@ -18,6 +18,7 @@ from swipelake.operators import (
     feed_audit,
     marts,
     merchants,
+    privacy,
     profiling,
     quality,
     risk_walk,
@@ -28,6 +29,7 @@ from swipelake.operators import (
     statistics,
     trends,
     velocity,
+    victims,
 )
 from swipelake.operators.features import enrich
 from swipelake.plans.layers import read_gold, read_silver
@@ -69,6 +71,19 @@ def mart_reconciliation(spark: SparkSession, settings: Settings) -> DataFrame:
     return marts.reconcile(marts.stack(read_gold(spark, settings)), marts.stacked_marts(current))
 
 
+def correction_audit(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Compare the feed's corrections with the versions before them, back to bronze."""
+    bronze, feed = (read_layer(spark, settings.folder(name)) for name in ("bronze", "feed"))
+    return feed_audit.correction_audit(bronze, feed)
+
+
+def alert_disparity(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Break the saved baseline model's alerts on the holdout transactions down by mart group."""
+    model = PipelineModel.load(settings.folder("baseline_model"))
+    holdout = read_silver(spark, settings, "holdout")
+    return triage.alert_disparity(baseline.score_baseline(model, holdout))
+
+
 def fraud_score_reasons(spark: SparkSession, settings: Settings) -> DataFrame:
     """Explain the saved non-linear model's highest scores among the holdout transactions."""
     model = PipelineModel.load(settings.folder("classifier_model"))
@@ -87,6 +102,7 @@ REPORTS: Mapping[str, Report] = {
     "mart_reconciliation": mart_reconciliation,
     "feed_health": _on_folder("feed", feed_audit.feed_health),
     "label_maturity": _on_folder("feed", feed_audit.label_maturity),
+    "correction_audit": correction_audit,
     "fraud_location_rollup": _on_silver(drilldowns.location_rollup),
     "fraud_by_age_at_purchase": _on_silver(drilldowns.by_age_at_purchase),
     "fraud_by_amount_decile": _on_silver(drilldowns.by_amount_decile),
@@ -102,7 +118,10 @@ REPORTS: Mapping[str, Report] = {
     "impossible_travel": _on_silver(sequences.impossible_travel),
     "repeat_charges": _on_silver(sequences.repeat_charges),
     "fraud_episodes": _on_silver(cards.fraud_episodes),
-    "blocking_savings": _on_silver(cards.blocking_savings),
+    "fraud_by_idle_time": _on_silver(sequences.by_idle_time),
+    "blocking_savings": _on_silver(victims.blocking_savings),
+    "time_to_first_fraud": _on_silver(victims.time_to_first_fraud),
+    "reidentification_risk": _on_silver(privacy.reidentification_risk),
     "merchant_aliases": _on_silver(merchants.merchant_aliases),
     "riskiest_merchants": _on_silver(merchants.riskiest_merchants),
     "merchant_prior_risk": _on_silver(merchants.merchant_prior_risk),
@@ -123,6 +142,7 @@ REPORTS: Mapping[str, Report] = {
     "model_evaluation": _on_folder("baseline_scores", evaluation.evaluate_scores),
     "score_calibration": _on_folder("baseline_scores", evaluation.calibration),
     "investigation_queue": _on_folder("baseline_scores", triage.investigation_queue),
+    "alert_disparity": alert_disparity,
     "fraud_score_reasons": fraud_score_reasons,
     "anomaly_scores": _on_both_periods(anomaly.anomaly_scores),
     "card_segments": _on_silver(segments.segment_cards),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.operators import cards, sequences, velocity
+from swipelake.operators import cards, sequences, velocity, victims
 from swipelake.plans import extracts
 from swipelake.queries import sql_parts as sql
 from swipelake.queries.dataset import silver, trial_lake
@@ -108,6 +108,25 @@ REPEAT_CHARGES_SQL = f"""
     QUALIFY repeat_no > 0"""
 
 
+def fraud_by_idle_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud rate by the time that had passed since the card's previous purchase."""
+    return sequences.by_idle_time(silver(spark, data_dir))
+
+
+FRAUD_BY_IDLE_TIME_SQL = f"""
+    SELECT CASE WHEN last_ts IS NULL THEN 'first purchase'
+            WHEN ts < last_ts + INTERVAL 1 MINUTE THEN '<1min'
+            WHEN ts < last_ts + INTERVAL 1 HOUR THEN '1min-1h'
+            WHEN ts < last_ts + INTERVAL 1 DAY THEN '1h-1d'
+            WHEN ts < last_ts + INTERVAL 7 DAYS THEN '1d-7d'
+            WHEN ts < last_ts + INTERVAL 30 DAYS THEN '7d-30d' ELSE '30d+' END AS idle_time,
+        {sql.COUNTS}, {sql.RATE}
+    FROM (
+        SELECT *, lag(ts) OVER (PARTITION BY cc_num ORDER BY ts, trans_id) AS last_ts
+        FROM {sql.TIMED_CARDS})
+    GROUP BY idle_time"""
+
+
 def fraud_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's fraud cases, with their length, losses and the honest purchases in between."""
     return cards.fraud_episodes(silver(spark, data_dir))
@@ -135,7 +154,7 @@ FRAUD_EPISODES_SQL = f"""
 
 def blocking_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The losses avoided by blocking a card for a week, at once or hours after its first fraud."""
-    return cards.blocking_savings(silver(spark, data_dir))
+    return victims.blocking_savings(silver(spark, data_dir))
 
 
 BLOCKING_SAVINGS_SQL = f"""
@@ -153,3 +172,21 @@ BLOCKING_SAVINGS_SQL = f"""
         count(*) FILTER (declined AND is_fraud = 0) AS declined_honest,
         sum(if(declined AND is_fraud = 0, amount, 0)) AS declined_honest_amount
     FROM trials GROUP BY reaction_hours"""
+
+
+def time_to_first_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of cards that have been defrauded, week by week after their first purchase."""
+    return victims.time_to_first_fraud(silver(spark, data_dir))
+
+
+TIME_TO_FIRST_FRAUD_SQL = f"""
+    WITH cards AS (
+        SELECT min(ts) FILTER (is_fraud = 1) AS first_fraud,
+            (epoch_us(coalesce(first_fraud, max(ts))) - epoch_us(min(ts))) // 604800000000 AS week
+        FROM {sql.TIMED_CARDS} GROUP BY cc_num),
+    weeks AS (
+        SELECT week::INT AS week,
+            sum(count(*)) OVER (ORDER BY week DESC)::BIGINT AS cards_at_risk,
+            count(first_fraud) AS cards_hit, cards_hit / cards_at_risk AS weekly_risk
+        FROM cards GROUP BY week)
+    SELECT *, 1 - product(1 - weekly_risk) OVER (ORDER BY week) AS share_hit FROM weeks"""

@@ -144,3 +144,30 @@ LABEL_MATURITY_SQL = f"""
         sum(frauds) OVER (ORDER BY days_after_receipt) / sum(frauds) OVER () AS known_share
     FROM {sql.DECIDING_MESSAGES} JOIN waits USING (trans_id)
     WHERE is_fraud = 1 AND change_type <> 'void' GROUP BY days_after_receipt"""
+
+
+def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns the feed's corrections change, blank or fill, and how often."""
+    feed = table(spark, data_dir, "transaction_feed")
+    return feed_audit.correction_audit(table(spark, data_dir), feed)
+
+
+_EFFECTS = " UNION ALL ".join(
+    f"""SELECT '{name}' AS column_name, count(*) AS corrections,
+        count(*) FILTER (earlier.{name} IS DISTINCT FROM {name}) AS changed,
+        count(earlier.{name}) FILTER ({name} IS NULL) AS blanked,
+        count({name}) FILTER (earlier.{name} IS NULL) AS filled,
+        changed / corrections AS changed_share
+    FROM pairs HAVING corrections > 0"""
+    for name in feed_audit.CORRECTABLE_COLUMNS
+)
+
+CORRECTION_AUDIT_SQL = f"""
+    WITH versions AS (
+        SELECT DISTINCT * FROM transaction_feed WHERE change_type <> 'void'
+        UNION ALL BY NAME FROM card_transactions),
+    pairs AS (
+        SELECT *, lag(versions) OVER own AS earlier FROM versions
+        WINDOW own AS (PARTITION BY trans_id ORDER BY message_id NULLS FIRST)
+        QUALIFY change_type = 'correction' AND earlier IS NOT NULL)
+    {_EFFECTS}"""

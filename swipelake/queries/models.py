@@ -58,6 +58,11 @@ def investigation_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.investigation_queue(_baseline_scores(spark, data_dir))
 
 
+def alert_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which mart groups bear the baseline model's false alerts, and whose fraud it misses."""
+    return triage.alert_disparity(_baseline_scores(spark, data_dir))
+
+
 def anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unlike the training period each test transaction is, with the top percent flagged."""
     return anomaly.anomaly_scores(silver(spark, data_dir, _TRAIN), silver(spark, data_dir, _TEST))

@@ -44,7 +44,8 @@ def cut_points(
     step = max(1, round(len(sample) * max(min_block_rows / estimated_rows, 1 / blocks)))
     positions = defaultdict(list)
     for (key, *position), _ in sample:
-        positions[key].append(tuple(position))
+        if None not in position:
+            positions[key].append(tuple(position))
     return {key: sorted(found)[step::step] for key, found in positions.items() if len(found) > step}
 
 

@@ -171,7 +171,7 @@ class OrderedRows:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedRows:
         """Sample ``rows`` and assign the blocks.
 
-        The ``order`` columns must not be null, and the last should be unique within a key.
+        Nulls sort first, and the last ``order`` column should be unique within a key.
         A null key is a key like any other; without keys all rows form one sequence. A block
         follows from the row's own values, so a retried task assigns the same one.
         """

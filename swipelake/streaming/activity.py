@@ -11,7 +11,7 @@ from swipelake.functions.clock import as_wall_clock
 from swipelake.functions.measures import finite, sum_or_zero, transactions_and_frauds
 from swipelake.functions.parsing import parse_timestamp
 from swipelake.operators.feed_audit import ON_TIME, is_on_time
-from swipelake.scaling.staging import evaluate_once
+from swipelake.scaling.hints import evaluate_once
 from swipelake.schema import TIME
 from swipelake.sources.files import LakePath
 from swipelake.streaming.base import Stream

@@ -14,6 +14,7 @@ from swipelake.operators.marts import fraud_counts, stack
 from swipelake.operators.quality import validate
 from swipelake.plans.incremental import IncrementalGold
 from swipelake.plans.layers import read_gold
+from swipelake.scaling.concurrent import map_concurrently
 from swipelake.schema import BRONZE_COLUMNS, ddl
 from swipelake.settings import Settings
 from swipelake.sources.csv_archive import FILE_KEYS
@@ -103,8 +104,12 @@ class SilverStream(Stream):
         return {"transactions": enrich(valid, self.settings.run_date), "quarantine": rejected}
 
     def _sort(self, messages: DataFrame, batch_id: int) -> None:
-        for output, rows in self._outputs(messages).items():
-            MessageFolder(self.spark, self.folder(output)).append(rows)
+        outputs = self._outputs(messages)
+
+        def append(output: str) -> None:
+            MessageFolder(self.spark, self.folder(output)).append(outputs[output])
+
+        map_concurrently(self.spark, append, outputs)
 
     def _read(self, output: str) -> DataFrame:
         schema = self._outputs(self._new_transactions())[output].schema

@@ -9,10 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from swipelake.scaling.staging import broadcast_if_small
 from swipelake.sources.files import LakePath
 
 _DAY = "received_date"
 
+# What a message id takes up in a broadcast.
+_ID_BYTES = 16
+
 
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
@@ -57,20 +61,30 @@ class MessageFolder:
 
     def append(self, messages: DataFrame) -> None:
         """Add the messages that the table does not hold yet."""
-        with cached(messages.withColumn(_DAY, F.col("received_at").cast("date"))) as dated:
-            fresh = dated.dropDuplicates(["message_id"])
-            folders = self._folders_of(dated)
-            if folders:
-                known = dated.sparkSession.read.schema("message_id bigint").parquet(*folders)
-                fresh = fresh.join(known, "message_id", "left_anti")
-            fresh.write.parquet(self._root.uri, mode="append", partitionBy=_DAY)
+        once = messages.dropDuplicates(["message_id"])
+        with cached(once.withColumn(_DAY, F.col("received_at").cast("date"))) as dated:
+            self._unknown(dated).write.parquet(self._root.uri, mode="append", partitionBy=_DAY)
 
     def read(self, schema: StructType) -> DataFrame:
         """The stored messages. Without any there are no files to tell the ``schema``."""
         return self._spark.read.schema(schema).parquet(self._root.uri).drop(_DAY)
 
-    def _folders_of(self, dated: DataFrame) -> list[str]:
+    def _unknown(self, dated: DataFrame) -> DataFrame:
         stored = set(self._root.names())
-        days = dated.select(_DAY).distinct().collect() if stored else []
-        wanted = {f"{_DAY}={day}" for (day,) in days}
-        return [f"{self._root.uri}/{name}" for name in sorted(stored & wanted)]
+        if not stored:
+            return dated
+        days, lowest, highest, size = dated.agg(
+            F.collect_set(_DAY), F.min("message_id"), F.max("message_id"), F.count("*")
+        ).first()
+        folders = sorted(stored & {f"{_DAY}={day}" for day in days})
+        if not folders:
+            return dated
+        # A day holds far more ids than a batch, so they are narrowed down before any shuffle.
+        ids = broadcast_if_small(dated.select("message_id"), size * _ID_BYTES)
+        known = (
+            dated.sparkSession.read.schema(ids.schema)
+            .parquet(*(f"{self._root.uri}/{name}" for name in folders))
+            .where(F.col("message_id").between(lowest, highest))
+            .join(ids, "message_id", "left_semi")
+        )
+        return dated.join(known, "message_id", "left_anti")

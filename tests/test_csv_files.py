@@ -38,6 +38,12 @@ def test_values_bind_by_the_header_of_their_own_file(read):
     assert values(rows, "amt", "zip", "terminal") == [(2.5, "01234", None), (7.0, None, "T9")]
 
 
+def test_every_file_may_have_a_header_of_its_own(read):
+    rows = read(*(f"till_{number},trans_id\nT,{number}\n" for number in range(40)))
+    assert values(rows, "trans_id") == list(range(40))
+    assert values(rows.where("till_7 = 'T'"), "trans_id") == [7]
+
+
 def test_quotes_protect_commas_and_a_backslash_is_text(read):
     rows = read(
         'trans_id,merchant,amt\n1,"A, ""B""",1\n2,"a\\",2\n3, padded ,3\n4,"",4\n5,5" nail,5'

@@ -131,6 +131,14 @@ def test_adjusted_rates_reproduce_the_frauds_of_every_value(spark, data_dir):
         assert (found[key].risk_factor == 0) == (found[key].frauds == 0)
 
 
+def test_a_value_seen_only_where_there_is_no_fraud_has_the_factor_zero(spark):
+    rows = silver(spark, {"is_fraud": 1}, {}, {"category": "fuel", "dob": "2004-01-01"})
+    found = {row.dimension_value: row for row in adjusted_rates(rows).collect()}
+    assert found["fuel"].risk_factor == found["18-24"].risk_factor == 0
+    fitted = found["grocery"].base_rate * found["grocery"].risk_factor * found["25-34"].risk_factor
+    assert fitted == pytest.approx(0.5)
+
+
 def test_without_fraud_all_factors_and_risks_are_zero(spark):
     rows = silver(spark, {}, {"category": "fuel"})
     assert {row[-2:] for row in adjusted_rates(rows).collect()} == {(0, 0)}

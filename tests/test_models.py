@@ -116,6 +116,21 @@ def test_the_queue_holds_the_highest_expected_losses_of_each_day(spark, data_dir
     assert_close(found[["expected_loss", "queue_position"]], expected[["loss", "position"]])
 
 
+def test_false_alarms_of_each_age_group(spark, data_dir):
+    rows = brute_force.load(data_dir, HOLDOUT)
+    rows["score"] = brute_force.logistic_scores(brute_force.load(data_dir), rows)
+    rows = rows[rows.complete & rows.labelled].sort_values("score", ascending=False, kind="stable")
+    rows["alert"] = np.arange(len(rows)) < len(rows) / 20
+    honest, frauds = rows[~rows.fraud], rows[rows.fraud]
+
+    result = models.alert_disparity(spark, data_dir).where("mart = 'fraud_by_age_group'")
+    found = indexed(result, by="dimension_value")
+    false_alarms = honest.groupby("age_group").alert.mean()
+    assert_close(found.false_alarm_rate, false_alarms)
+    assert_close(found.false_alarm_ratio, false_alarms / honest.alert.mean())
+    assert_close(found.recall.dropna(), frauds.groupby("age_group").alert.mean())
+
+
 def test_selection_trains_only_on_earlier_months(spark, awkward_dir):
     rows = brute_force.load(awkward_dir).query("complete and labelled")
     found = indexed(models.model_selection(spark, awkward_dir), by=["validation_month", "penalty"])

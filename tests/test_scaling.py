@@ -15,7 +15,14 @@ from swipelake.scaling.components import connected_components
 from swipelake.scaling.concurrent import map_concurrently
 from swipelake.scaling.hot_keys import cut_points
 from swipelake.scaling.lookup import SALT, Salting, lookup
-from swipelake.scaling.ordered import LastBefore, MomentsBefore, OrderedRows, SumBefore, Total
+from swipelake.scaling.ordered import (
+    LastBefore,
+    MaxBefore,
+    MomentsBefore,
+    OrderedRows,
+    SumBefore,
+    Total,
+)
 from swipelake.scaling.ranks import flag_top_percent, medians
 from swipelake.scaling.staging import MAX_BROADCAST_BYTES, scratch_folder, stage
 from tests.builders import session_options, tuples, values
@@ -68,6 +75,14 @@ def test_blockwise_windows_equal_a_walk_through_each_key(spark, as_if_huge, seri
     assert all(row.total == (sum(seen[row.key]) or None) for row in found)
 
 
+def test_rows_without_an_id_still_get_their_place(spark, as_if_huge):
+    rows = [(None if number % 2 else number, "hot", number // 2, 1.0) for number in range(200)]
+    ordered = OrderedRows.of(tuples(spark, rows, **COLUMNS), ["key"], ["at", "id"])
+    result = ordered.accumulate(before=SumBefore("value"), latest=MaxBefore("at")).rows
+    expected = [(place, (place - 1) // 2 if place else None) for place in range(200)]
+    assert ordered.hot_keys and values(result, "before", "latest", by="before") == expected
+
+
 def test_no_window_block_holds_much_of_a_hot_key(skewed):
     blocks = OrderedRows.of(skewed, ["key"], ["at", "id"]).blocked.groupBy("key", "_block").count()
     assert blocks.agg(F.max("count")).first()[0] < 60_000

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import statistics
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 
@@ -86,6 +86,14 @@ def test_windows_take_messages_up_to_a_day_off_either_way(spark, lake):
     assert values(stream.set_aside(), "message_id") == [2, 5]
 
 
+def test_a_clock_that_was_never_set_loses_no_message(spark, lake):
+    unset = datetime(1970, 1, 1)
+    stream = CardSessions(spark, lake)
+    deliver(stream, message(1, 1, received_at=unset, trans_date_trans_time=str(unset)))
+    deliver(stream, message(2, 2))
+    assert values(stream.result(), "started_at", by="started_at") == [unset, NOON]
+
+
 def test_a_late_message_joins_two_sessions(spark, lake):
     stream = CardSessions(spark, lake)
     deliver(stream, message(1, 1), message(2, 2, **at(minutes=60)))
