@@ -24,11 +24,8 @@ def moments(size: Column, mean: Column, scatter: Column, low: Column, high: Colu
 
 def moments_of(value: Column, frame: WindowSpec | None = None) -> Column:
     """Summarise the non-null values of a group, or of a window frame if one is given."""
-    size, mean, variance, low, high = (
-        aggregate(value) if frame is None else aggregate(value).over(frame)
-        for aggregate in (F.count, F.avg, F.var_pop, F.min, F.max)
-    )
-    return moments(size, mean, variance * size, low, high)
+    parts = F.count(value), F.avg(value), F.regr_sxx(value, value), F.min(value), F.max(value)
+    return moments(*(part if frame is None else part.over(frame) for part in parts))
 
 
 def merge_moments(left: Column, right: Column) -> Column:

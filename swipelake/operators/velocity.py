@@ -28,6 +28,9 @@ _DAY = micros(timedelta(hours=24))
 # of its own instant and still sees what lies exactly an hour or a day back.
 _LOOK, _ENTER, _LEAVE_HOUR, _LEAVE_DAY, _KEEP_MERCHANT = range(5)
 
+# How long after a visit each event takes place.
+_DELAYS = {_LOOK: 0, _ENTER: 0, _LEAVE_HOUR: _HOUR, _LEAVE_DAY: _DAY, _KEEP_MERCHANT: _DAY}
+
 
 def card_velocity(silver: DataFrame) -> DataFrame:
     """Counts, amount and different merchants of the card's last hour and day, per transaction.
@@ -73,15 +76,15 @@ def _events(silver: DataFrame) -> DataFrame:
         .rows.withColumn("last_visit", F.when(at - last_visit < _DAY, last_visit))
         .withColumn("merchant", flag(F.col("merchant").isNotNull()))
     )
-    is_return = last_visit.isNotNull()
-    events = F.sequence(F.lit(_LOOK), F.when(is_return, _KEEP_MERCHANT).otherwise(_LEAVE_DAY))
-    times = F.array(at, at, at + _HOUR, at + _DAY, last_visit + _DAY)
+    is_return, event = last_visit.isNotNull(), F.col("event")
+    events = visits.frame.withColumn("event", F.explode(F.lit(list(_DELAYS))))
+    start = F.when(event == _KEEP_MERCHANT, last_visit).otherwise(at)
     adds_merchant = F.when(is_return, _is(_KEEP_MERCHANT)).otherwise(_is(_ENTER))
-    return visits.frame.withColumn("event", F.explode(events)).select(
+    return events.where(start.isNotNull()).select(
         "trans_id",
         "cc_num",
         "amt",
-        "event",
-        times[F.col("event")].alias("at"),
+        event,
+        (start + F.get(F.lit(list(_DELAYS.values())), event)).alias("at"),
         (F.col("merchant") * (adds_merchant - _is(_LEAVE_DAY))).alias("merchant_change"),
     )

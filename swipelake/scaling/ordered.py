@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
 from swipelake.functions.measures import flag
 from swipelake.functions.moments import merge_moments, moments, moments_of
@@ -22,7 +22,7 @@ from swipelake.scaling.hot_keys import cut_points, key_hash
 from swipelake.scaling.lookup import join_null_safe
 
 _BLOCK = "_block"
-_POSITION = "_position"
+_HOT_KEY = "_hot_key"
 
 
 def _earlier(window: WindowSpec) -> WindowSpec:
@@ -228,13 +228,24 @@ def _with_block(
     blocked = rows.withColumn(_BLOCK, F.lit(0))
     if not cuts:
         return blocked
-    position = F.struct(key_hash(keys).alias("_key"), *order)
-    blocked = blocked.withColumn(_POSITION, F.when(key_hash(keys).isin(list(cuts)), position))
-    kind = blocked.schema[_POSITION].dataType
-    ascending = [dict(zip(kind.names, (key, *cut))) for key in sorted(cuts) for cut in cuts[key]]
+    blocked = blocked.withColumn(_HOT_KEY, F.when(key_hash(keys).isin(list(cuts)), key_hash(keys)))
+    position = blocked.select(_HOT_KEY, *order).schema
+    ascending = [(key, *cut) for key in sorted(cuts) for cut in cuts[key]]
     for bit in reversed(range(len(ascending).bit_length())):
-        # One JSON literal is far cheaper to hand to Spark than thousands of struct literals.
-        middles = json.dumps(ascending[2**bit - 1 :: 2 ** (bit + 1)], default=str)
-        middle = F.get(F.from_json(F.lit(middles), ArrayType(kind)), _BLOCK)
-        blocked = blocked.withColumn(_BLOCK, 2 * F.col(_BLOCK) + flag(F.col(_POSITION) >= middle))
-    return blocked.drop(_POSITION)
+        reached = _has_reached(position, ascending[2**bit - 1 :: 2 ** (bit + 1)])
+        blocked = blocked.withColumn(_BLOCK, 2 * F.col(_BLOCK) + flag(reached))
+    return blocked.drop(_HOT_KEY)
+
+
+def _has_reached(position: StructType, cuts: Sequence[tuple]) -> Column:
+    """Whether the row lies at or after the one of ``cuts`` that its block number so far selects.
+
+    It is compared column by column, because Spark would box every field of a struct.
+    """
+    reached = F.lit(True)
+    for field, values in reversed(list(zip(position, zip(*cuts)))):
+        # One JSON literal is far cheaper to hand to Spark than thousands of single ones.
+        listed = F.from_json(F.lit(json.dumps(values, default=str)), ArrayType(field.dataType))
+        own, cut = F.col(field.name), F.get(listed, _BLOCK)
+        reached = F.when(own == cut, reached).otherwise(own > cut)
+    return reached
