@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -9,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.operators.features import MODEL_FEATURES, has_model_features, training_rows
+from swipelake.scaling.concurrent import map_concurrently
 from swipelake.scaling.staging import stage
 
 DEFAULT_PENALTY = 0.005
@@ -24,18 +27,27 @@ def feature_vectors(silver: DataFrame) -> DataFrame:
     return vectors.select("trans_id", "cc_num", "features", "label")
 
 
-def baseline_pipeline(penalty: float = DEFAULT_PENALTY) -> Pipeline:
-    """An estimator that minimises mean log loss plus ``penalty`` times the squared weights."""
+def fit_baselines(examples: DataFrame, penalties: Sequence[float]) -> list[PipelineModel]:
+    """For each penalty, the model that minimises mean log loss plus it times the squared weights.
+
+    Each model holds the scaling of the ``examples``, among which both labels must occur.
+    """
     scaler = StandardScaler(inputCol="features", outputCol="scaled_features", withMean=True)
-    regression = LogisticRegression(
-        featuresCol="scaled_features",
-        # MLlib halves the sum of squares.
-        regParam=2 * penalty,
-        standardization=False,
-        tol=1e-12,
-        maxIter=200,
-    )
-    return Pipeline(stages=[_assembler(), scaler, regression])
+    scaling = Pipeline(stages=[_assembler(), scaler]).fit(examples)
+    scaled = scaling.transform(examples)
+
+    def fit(penalty: float) -> PipelineModel:
+        regression = LogisticRegression(
+            featuresCol="scaled_features",
+            # MLlib halves the sum of squares.
+            regParam=2 * penalty,
+            standardization=False,
+            tol=1e-12,
+            maxIter=200,
+        )
+        return PipelineModel([*scaling.stages, regression.fit(scaled)])
+
+    return map_concurrently(examples.sparkSession, fit, penalties)
 
 
 def train_baseline(silver: DataFrame, penalty: float = DEFAULT_PENALTY) -> PipelineModel:
@@ -44,7 +56,8 @@ def train_baseline(silver: DataFrame, penalty: float = DEFAULT_PENALTY) -> Pipel
     with stage(examples, has_both_labels=F.min("label") < F.max("label")) as training:
         if not training.totals["has_both_labels"]:
             return PipelineModel([])
-        return baseline_pipeline(penalty).fit(training.frame)
+        (model,) = fit_baselines(training.frame, [penalty])
+        return model
 
 
 def baseline_score(model: PipelineModel) -> Column:

@@ -61,11 +61,12 @@ def train_classifier(
     silver: DataFrame, trees: int = 30, depth: int = 7, seed: int = 0
 ) -> PipelineModel:
     """Fit the encoding and the forest on all rows labelled 0 or 1. Without any, scores are 0."""
-    with stage(silver.where(is_labelled()).select(*CLASSIFIER_INPUTS, "is_fraud")) as training:
+    examples = silver.where(is_labelled()).select("trans_id", *CLASSIFIER_INPUTS, "is_fraud")
+    with stage(examples) as training:
         if not training.rows:
             constant = SQLTransformer(statement="SELECT *, 0D AS fraud_score FROM __THIS__")
             return PipelineModel([constant])
-        return _pipeline(trees, depth, seed).fit(training.on_all_cores())
+        return _pipeline(trees, depth, seed).fit(training.in_fixed_order("trans_id"))
 
 
 def score_classifier(model: PipelineModel, silver: DataFrame) -> DataFrame:

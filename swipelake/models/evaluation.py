@@ -1,19 +1,12 @@
-"""How good the scores are, and which penalty gives the best ones."""
+"""How well scores rank transactions, and whether they can be read as probabilities."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import product
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.clock import month_label
 from swipelake.functions.measures import is_labelled, sums, transactions_and_frauds
-from swipelake.models.baseline import baseline_pipeline, score_baseline
-from swipelake.operators.features import MODEL_FEATURES, training_rows
-from swipelake.scaling.concurrent import map_concurrently
 from swipelake.scaling.hints import evaluate_once
 from swipelake.scaling.ordered import OrderedRows, SumBefore, Total
 from swipelake.scaling.ranks import quantile_band, with_rank
@@ -84,72 +77,3 @@ def evaluable(scored: DataFrame) -> DataFrame:
     """The rows that have a score and a valid label."""
     labelled = evaluate_once(scored.where(is_labelled()), "fraud_score")
     return labelled.where(F.col("fraud_score").isNotNull())
-
-
-def select_penalty(
-    silver: DataFrame,
-    penalties: Sequence[float] = (0.0005, 0.005, 0.05),
-    validation_months: int = 3,
-    parallelism: int = 5,
-) -> DataFrame:
-    """Validate the baseline model's penalties on the latest months, training only on earlier ones.
-
-    One row per month and penalty. ``is_best`` marks the penalty with the lowest mean Brier score,
-    the larger one in a tie. A month whose past lacks one of the labels has null scores.
-    """
-    month = F.col("validation_month")
-    examples = training_rows(silver).select(
-        month_label(F.col(TIME)).alias("validation_month"), *MODEL_FEATURES, "label"
-    )
-    rows = stage(examples).frame
-    folds = _folds(rows, validation_months)
-    trainable = [fold.validation_month for fold in folds.where("has_both_labels").collect()]
-
-    def validate(trial: tuple[str, float]) -> DataFrame:
-        held_out, penalty = trial
-        model = baseline_pipeline(penalty).fit(rows.where(month < held_out))
-        scored = score_baseline(model, rows.where(month == held_out))
-        return scored.withColumn("penalty", F.lit(float(penalty)))
-
-    trials = map_concurrently(
-        silver.sparkSession, validate, product(trainable, penalties), parallelism
-    )
-    no_trial = rows.limit(0).withColumns({"fraud_score": F.lit(0.0), "penalty": F.lit(0.0)})
-    errors = (
-        reduce(DataFrame.unionByName, trials, no_trial)
-        .groupBy(month, "penalty")
-        .agg(F.avg((F.col("fraud_score") - F.col("label")) ** 2).alias("brier_score"))
-    )
-    grid = folds.select(
-        month,
-        F.explode(F.lit([float(each) for each in penalties])).alias("penalty"),
-        "training_rows",
-        "validation_rows",
-    )
-    # Every month lists every penalty, so each month can find the overall winner on its own.
-    ranking = Window.partitionBy(month).orderBy("mean_score", F.desc("penalty"))
-    is_best = F.col("mean_score").isNotNull() & (F.row_number().over(ranking) == 1)
-    return (
-        grid.join(errors, ["validation_month", "penalty"], "left")
-        .withColumn("mean_score", F.avg("brier_score").over(Window.partitionBy("penalty")))
-        .withColumn("is_best", is_best)
-        .drop("mean_score")
-    )
-
-
-def _folds(rows: DataFrame, count: int) -> DataFrame:
-    """The latest months and what lies before each. The window runs over one row per month."""
-    past = Window.orderBy("validation_month").rowsBetween(Window.unboundedPreceding, -1)
-    past_rows, past_frauds = F.sum("validation_rows").over(past), F.sum("frauds").over(past)
-    return (
-        rows.groupBy("validation_month")
-        .agg(F.count("*").alias("validation_rows"), F.sum("label").alias("frauds"))
-        .withColumns(
-            {
-                "training_rows": F.coalesce(past_rows, F.lit(0)),
-                "has_both_labels": (past_frauds > 0) & (past_frauds < past_rows),
-            }
-        )
-        .orderBy(F.desc("validation_month"))
-        .limit(count)
-    )

@@ -43,7 +43,7 @@ def segment_cards(
     habits = F.struct(*HABITS)
     cards = stage(spending_habits(silver), differ=F.min(habits) < F.max(habits))
     if cards.totals["differ"]:
-        members = _cluster(cards.frame, segments, range(seed, seed + restarts))
+        members = _cluster(cards.in_fixed_order("cc_num"), segments, range(seed, seed + restarts))
     else:
         members = cards.frame.withColumn("segment", F.lit(0))
     # One row per segment.

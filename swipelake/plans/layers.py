@@ -13,7 +13,7 @@ from swipelake.scaling.concurrent import map_concurrently
 from swipelake.scaling.staging import stage
 from swipelake.schema import MART_DIMENSIONS
 from swipelake.settings import Settings
-from swipelake.sources.csv_files import read_splits, read_transactions
+from swipelake.sources.csv_files import read_inferred, read_splits, read_transactions
 from swipelake.sources.gold import GoldLayer
 from swipelake.sources.parquet import read_layer, replace_layer
 from swipelake.sources.warehouse import Warehouse
@@ -21,8 +21,8 @@ from swipelake.sources.warehouse import Warehouse
 
 def build_bronze(spark: SparkSession, settings: Settings) -> DataFrame:
     """Load the ``train`` input into bronze, keeping every record."""
-    records = read_transactions(spark, settings.input("train"))
-    return replace_layer(records, settings.folder("bronze"))
+    read = read_inferred if settings.infer_types else read_transactions
+    return replace_layer(read(spark, settings.input("train")), settings.folder("bronze"))
 
 
 def build_bronze_splits(spark: SparkSession, settings: Settings) -> DataFrame:

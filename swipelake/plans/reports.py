@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.models import anomaly, baseline, evaluation, reasons, segments, triage
+from swipelake.models import anomaly, baseline, evaluation, reasons, segments, selection, triage
 from swipelake.operators import (
     adjusted_rates,
     cards,
@@ -138,7 +138,7 @@ REPORTS: Mapping[str, Report] = {
     "fraud_rings": _on_silver(clusters.fraud_rings),
     "fraud_hotspots": _on_silver(clusters.fraud_hotspots),
     "risk_propagation": _on_silver(risk_walk.propagate_risk),
-    "model_selection": _on_silver(evaluation.select_penalty),
+    "model_selection": _on_silver(selection.select_penalty),
     "model_evaluation": _on_folder("baseline_scores", evaluation.evaluate_scores),
     "score_calibration": _on_folder("baseline_scores", evaluation.calibration),
     "investigation_queue": _on_folder("baseline_scores", triage.investigation_queue),

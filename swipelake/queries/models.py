@@ -4,7 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from swipelake.models import anomaly, baseline, classifier, evaluation, reasons, segments, triage
+from swipelake.models import (
+    anomaly,
+    baseline,
+    classifier,
+    evaluation,
+    reasons,
+    segments,
+    selection,
+    triage,
+)
 from swipelake.plans import scoring
 from swipelake.queries.dataset import silver, trial_lake
 
@@ -35,7 +44,7 @@ def fraud_score_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline model's error under three penalties, validated forward in time."""
-    return evaluation.select_penalty(silver(spark, data_dir, _TRAIN))
+    return selection.select_penalty(silver(spark, data_dir, _TRAIN))
 
 
 def _baseline_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ MAX_BROADCAST_BYTES = "spark.swipelake.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _WORD_BYTES = 8
+_MIN_ROWS_PER_TASK = 10_000
 
 
 def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
@@ -67,10 +68,15 @@ class Staged:
         """The rows, marked for broadcast if they fit. For joins whose keys cannot be hot."""
         return broadcast_if_small(self.frame, self.size_bytes)
 
-    def on_all_cores(self) -> DataFrame:
-        """The rows, dealt out if they lie in fewer files than there are cores. For costly work."""
-        cores = self.frame.sparkSession.sparkContext.defaultParallelism
-        return self.frame.repartition(cores) if len(self.frame.inputFiles()) < cores else self.frame
+    def in_fixed_order(self, row_id: str) -> DataFrame:
+        """The rows, spread over tasks and sorted by the unique column ``row_id``.
+
+        MLlib draws random numbers by position. On these rows a seed gives the same model however
+        the input was divided, and also when a lost partition is computed again.
+        """
+        most = int(self.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = min(most, 1 + self.rows // _MIN_ROWS_PER_TASK)
+        return self.frame.repartition(tasks, row_id).sortWithinPartitions(row_id)
 
     def renamed(self, **names: str) -> Staged:
         """The same stored rows with some columns renamed, given as ``old="new"``."""

@@ -90,13 +90,15 @@ class Settings:
 
     ``inputs`` names the CSV exports by split, and ``folders`` overrides entries of
     :data:`DEFAULT_FOLDERS`. Relative paths lie under ``root``, which can be on any file system
-    that Spark reaches. Ages are counted up to the year of ``run_date``.
+    that Spark reaches. Ages are counted up to the year of ``run_date``. With ``infer_types`` the
+    bronze job lets Spark guess the types, which needs all files to have the same header.
     """
 
     root: str
     inputs: Mapping[str, str] = field(default_factory=dict)
     folders: Mapping[str, str] = field(default_factory=dict)
     run_date: date = field(default_factory=date.today)
+    infer_types: bool = False
     warehouse: WarehouseSettings = field(default_factory=WarehouseSettings)
     streams: StreamSettings = field(default_factory=StreamSettings)
 

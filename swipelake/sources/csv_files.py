@@ -68,9 +68,10 @@ def read_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Read files that share one header and let Spark guess the types.
 
     This suits a first look at an unknown export. One bad value turns a column into text, and
-    postal codes lose their leading zeros.
+    postal codes lose their leading zeros. A file with another header fails the read.
     """
-    return spark.read.options(header=True, inferSchema=True, **_DIALECT).csv(paths)
+    reader = spark.read.options(header=True, recursiveFileLookup=True, **_DIALECT)
+    return reader.csv(paths, inferSchema=True, enforceSchema=False)
 
 
 def literal_path(file_uri: str) -> str:

@@ -17,7 +17,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from swipelake.queries.dataset import TABLES, table_path
-from swipelake.schema import BRONZE_COLUMNS, NUMBER_COLUMNS
+from swipelake.schema import BRONZE_COLUMNS, CSV_LINE_COLUMNS, FEED_COLUMNS, NUMBER_COLUMNS
 from tests.builders import arrow_table
 
 _CLOCK_CHANGE = datetime(2024, 3, 10, 2, 30)
@@ -178,6 +178,15 @@ def generate(seed: int = 0) -> dict[str, list[dict]]:
     return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
 
 
+def blanked(tables: Mapping[str, Sequence[Mapping]]) -> dict[str, list[dict]]:
+    """The same rows with nulls in all but the columns that identify them or their message."""
+    kept = {"trans_id", *CSV_LINE_COLUMNS, *FEED_COLUMNS.keys() - BRONZE_COLUMNS.keys()}
+    return {
+        name: [{column: row[column] for column in row.keys() & kept} for row in rows]
+        for name, rows in tables.items()
+    }
+
+
 def write(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str:
     """Store the tables in ``folder``; those that are not given are empty."""
     for name, columns in TABLES.items():

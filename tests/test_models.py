@@ -9,12 +9,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from swipelake.models import baseline, classifier, evaluation, reasons, segments
+from swipelake.models import baseline, classifier, evaluation, reasons, segments, selection
 from swipelake.queries import dataset, models, streams
 from swipelake.queries import sql_parts as sql
 from tests import brute_force
 from tests.builders import at, frame, silver, values
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, assert_same_table
 
 HOLDOUT = "holdout_transactions"
 
@@ -147,7 +147,7 @@ def test_selection_trains_only_on_earlier_months(spark, awkward_dir):
 def test_selection_prefers_the_larger_penalty_in_a_tie(spark):
     rows = silver(spark, {"is_fraud": 1}, {}, at(days=31))
     assert_same_rows(
-        evaluation.select_penalty(rows, penalties=(0.1, 0.2)).collect(),
+        selection.select_penalty(rows, penalties=(0.1, 0.2)).collect(),
         [
             ("2024-05", 0.1, 0, 2, None, False),
             ("2024-05", 0.2, 0, 2, None, True),
@@ -165,6 +165,20 @@ def test_the_classifier_scores_every_row_and_beats_ranking_by_amount(spark, data
     assert 0.5 < scores[test.labelled].mean() / train.fraud[train.labelled].mean() < 2
 
 
+def test_a_seed_gives_the_same_models_however_the_rows_are_divided(spark, awkward_dir):
+    rows = dataset.silver(spark, awkward_dir)
+
+    def scores(training):
+        model = classifier.train_classifier(training, trees=3)
+        return classifier.score_classifier(model, rows).select("trans_id", "fraud_score")
+
+    def groups(training):
+        return segments.segment_cards(training, restarts=1).select("cc_num", "segment")
+
+    for learn in (scores, groups):
+        assert_same_table(learn(rows.repartition(7)), learn(rows))
+
+
 def test_reasons_add_up_to_the_score(spark, sample_dir):
     found = indexed(models.fraud_score_reasons(spark, sample_dir), by=["trans_id", "reason_rank"])
     assert len(found) == 5 * math.ceil(len(brute_force.load(sample_dir, HOLDOUT)) / 100)

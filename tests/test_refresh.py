@@ -6,14 +6,16 @@ from dataclasses import replace
 
 import pytest
 
-from swipelake.operators.marts import by_state, stack
+from swipelake.operators.features import enrich
+from swipelake.operators.marts import by_state, stack, stacked_marts
 from swipelake.plans import layers
 from swipelake.plans.refresh import STAGES, audit_layers, refresh
 from swipelake.settings import WarehouseSettings
 from swipelake.sources.gold import GoldLayer, IncompleteGoldError
+from swipelake.sources.parquet import read_layer
 from swipelake.sources.warehouse import Warehouse
 from tests.builders import silver, write_csv
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_rows, assert_same_table
 
 FRAUD = {"is_fraud": 1}
 
@@ -99,6 +101,14 @@ def test_an_export_without_records_gives_five_empty_tables(spark, lake):
     assert totals(spark, lake) == {(0, 0)}
 
 
+def test_guessed_types_give_the_same_marts(spark, lake):
+    export(lake, FRAUD, {"trans_date_trans_time": "2024-01-01 23:30:00", "dob": "2001-02-03"})
+    declared = stacked_marts(enrich(layers.build_bronze(spark, lake), lake.run_date)).collect()
+    refresh(spark, replace(lake, infer_types=True))
+    assert dict(read_layer(spark, lake.folder("bronze")).dtypes)["dob"] == "date"
+    assert_same_rows(stack(layers.read_published(spark, lake)).collect(), declared)
+
+
 @pytest.mark.parametrize("kind", ["external", "managed", "connector"])
 def test_publishing_replaces_the_five_tables_and_no_other(spark, lake, tmp_path, kind):
     options = {"path": f"{tmp_path}/elsewhere/{{table}}"} if kind == "connector" else {}

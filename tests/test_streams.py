@@ -11,7 +11,7 @@ import pytest
 from swipelake.settings import StreamSettings
 from swipelake.sources.parquet import replace_layer
 from swipelake.streaming.activity import CardSessions, FraudWindows
-from swipelake.streaming.alerts import UnusualAmounts
+from swipelake.streaming.alerts import CardHistory, UnusualAmounts
 from swipelake.streaming.labels import LabelDelays
 from swipelake.streaming.layers import BronzeStream, GoldStream, SilverStream
 from swipelake.streaming.sinks import BatchFolder, MessageFolder
@@ -123,6 +123,16 @@ def test_card_history_survives_a_crash(spark, lake):
     assert values(stream.result(), "amount_zscore")[-1] == pytest.approx(zscore)
 
 
+def test_card_history_is_the_same_after_folding_and_repeated_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(CardHistory, "fold_every", 2)
+    history = CardHistory(spark, str(tmp_path))
+    history.start_from(silver(spark, {"amt": 0.0}))
+    for batch_id in (0, 1, 1, 2, 2, 3, 4):
+        cards = history.add(batch_id, silver(spark, {"amt": batch_id + 1.0}))
+        past = history.before(batch_id, cards).first().past
+        assert (past.size, past.mean, past.high) == (batch_id + 1, batch_id / 2, batch_id)
+
+
 def test_reports_match_up_to_fourteen_days_either_way(spark, lake):
     def report(message_id, **offset):
         return message(message_id, 1, "correction", is_fraud=1, **prompt(**offset))
