@@ -49,10 +49,8 @@ PARQUET_SCAN_SQL = "SELECT * FROM card_transactions"
 
 
 def parquet_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A layer that held the test export, after it has been replaced with the training export."""
-    folder = trial_lake(spark, data_dir).folder("bronze")
-    replace_layer(table(spark, data_dir, "holdout_transactions"), folder)
-    return replace_layer(table(spark, data_dir), folder)
+    """What a layer holds after it has been replaced with the training export."""
+    return replace_layer(table(spark, data_dir), trial_lake(spark, data_dir).folder("bronze"))
 
 
 PARQUET_SINK_SQL = f"SELECT {sql.COLUMNS} FROM card_transactions"

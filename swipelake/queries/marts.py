@@ -94,11 +94,10 @@ GOLD_MARTS_SQL = sql.stacked_marts("card_transactions")
 
 
 def warehouse_sink(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A table that held the test period's state mart, after the training period's replaced it."""
+    """What a single warehouse table holds after the state mart has been written to it."""
     warehouse = Warehouse(spark, trial_lake(spark, data_dir))
     warehouse.ensure_namespace()
-    for export in ("holdout_transactions", "card_transactions"):
-        warehouse.replace_table("fraud_by_state", marts.by_state(table(spark, data_dir, export)))
+    warehouse.replace_table("fraud_by_state", marts.by_state(table(spark, data_dir)))
     return warehouse.read_table("fraud_by_state")
 
 

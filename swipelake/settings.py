@@ -29,8 +29,8 @@ DEFAULT_FOLDERS = {
     "monthly_silver": "silver/monthly",
     "cardholder_history": "silver/cardholder_history",
     "features": "silver/features",
-    "masked_export": "exports/masked",
-    "sample": "exports/sample",
+    "masked_export": "extracts/masked",
+    "sample": "extracts/sample",
     "gold": "gold/marts",
     "gold_state": "gold/state",
     "cube": "gold/cube",

@@ -35,7 +35,8 @@ class SnapshotStore:
         self._spark = spark
         self._data = LakePath(spark, f"{root}/data")
         self._manifests = LakePath(spark, f"{root}/manifests")
-        self.version = max(map(int, self._manifests.names()), default=0)
+        self._hint = self._manifests / "_recent"
+        self.version = self._latest_version()
         listed = json.loads(self._manifest(self.version).read_text()) if self.version else {}
         self.tables: dict[str, Sequence[Part]] = {
             table: [Part(**part) for part in parts] for table, parts in listed.items()
@@ -58,6 +59,7 @@ class SnapshotStore:
         listed = {table: list(map(asdict, parts)) for table, parts in tables.items()}
         self._manifest(self.version + 1).publish_text(json.dumps(listed))
         self.version, self.tables = self.version + 1, tables
+        self._hint.write_text(str(self.version))
 
     def retired_folders(self) -> list[str]:
         """The folders that only earlier versions or stopped runs used.
@@ -71,6 +73,13 @@ class SnapshotStore:
             if name not in current and int(name.partition("-")[0]) <= self.version
         ]
 
+    def _latest_version(self) -> int:
+        """A stream leaves too many manifests to list, so count on from a hint that may lag."""
+        version = int(self._hint.read_text() or 0)
+        while self._manifest(version + 1).exists():
+            version += 1
+        return version
+
     def _folder(self, name: str) -> str:
         return f"{self._data.uri}/{name}"
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.schema import quoted
 from swipelake.settings import Settings
+from swipelake.sources.files import LakePath
 
 
 class Warehouse:
@@ -14,7 +15,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, settings: Settings) -> None:
         self._spark = spark
         self._target = settings.warehouse
-        self._folder = settings.folder("warehouse")
+        # The catalog would place a relative path under its own folder.
+        self._folder = LakePath(spark, settings.folder("warehouse")).absolute()
         self._namespace = ".".join(map(quoted, self._target.namespace.split(".")))
 
     def ensure_namespace(self) -> None:

@@ -81,11 +81,17 @@ class Stream(ABC):
         ``disorder`` is how far ``time`` can run backwards in a feed that is in order of receipt.
         A copy has the time of its original, so once that is forgotten the copy is behind the
         watermark: the state is bounded, yet a redelivery is dropped however late it comes.
+
+        Spark does not merge a stream's copies before the shuffle. So they are first dropped per
+        input partition, which keeps a flood of one message from landing in a single task.
         """
         delay = disorder + timedelta(hours=self.settings.streams.landing_lag_hours, seconds=1)
         return (
             messages.withColumn("event_time", as_instant(F.col(time)))
             .withWatermark("event_time", f"{delay.total_seconds():.0f} seconds")
+            .withColumn("_origin", F.spark_partition_id())
+            .dropDuplicates(["message_id", "event_time", "_origin"])
+            .drop("_origin")
             .dropDuplicates(["message_id", "event_time"])
         )
 

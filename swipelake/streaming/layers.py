@@ -80,7 +80,7 @@ class BronzeStream(Stream):
         if not self._table().exists():
             tags = {SOURCE_FILE: "string", "split": "string", "file_id": "bigint", "batch": "int"}
             return no_rows(self.spark, ddl(BRONZE_COLUMNS | tags))
-        return self._table().read()
+        return self._table().read(columns_vary=True)
 
     def load_log(self) -> DataFrame:
         """The transactions, frauds and amount that each file has brought."""

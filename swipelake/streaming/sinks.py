@@ -42,9 +42,9 @@ class BatchFolder:
         """Whether any batch has been written."""
         return LakePath(self._spark, self._root).exists()
 
-    def read(self) -> DataFrame:
-        """All rows, with the ``batch`` that wrote them and the columns of all batches."""
-        return self._spark.read.parquet(self._root, mergeSchema=True)
+    def read(self, columns_vary: bool = False) -> DataFrame:
+        """All rows, with the ``batch`` that wrote them. If ``columns_vary``, all are gathered."""
+        return self._spark.read.parquet(self._root, mergeSchema=columns_vary)
 
 
 class MessageFolder:

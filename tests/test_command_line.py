@@ -52,15 +52,21 @@ def test_mistakes_in_the_settings_are_named():
         WarehouseSettings(kind="internal")
 
 
-def test_a_working_day(spark, lake, tmp_path, capsys, monkeypatch):
+@pytest.fixture
+def run(spark, lake, tmp_path, capsys):
+    """Run a command on the test's lake and return what it printed."""
     path = tmp_path / "settings.json"
     warehouse = {"namespace": lake.warehouse.namespace}
     path.write_text(json.dumps({"root": lake.root, "inputs": lake.inputs, "warehouse": warehouse}))
 
-    def run(command, *arguments):
+    def run_command(command, *arguments):
         cli.main([command, str(path), *arguments, "--run-date", "2020-01-01"])
         return capsys.readouterr().out
 
+    return run_command
+
+
+def test_a_working_day(spark, lake, run, monkeypatch):
     write_csv(lake.input("train") + "/export.csv", {"is_fraud": 1}, {}, {}, {})
     run("refresh")
     assert "|25-34    |0.25 " in run("sql", "SELECT age_group, fraud_rate FROM fraud_by_age_group")
@@ -82,3 +88,17 @@ def test_a_working_day(spark, lake, tmp_path, capsys, monkeypatch):
     assert "|0.4 " in run("sql", "SELECT fraud_rate FROM fraud_by_state")
     run("stream", "silver")
     assert values(SilverStream(spark, lake).result(), "trans_id") == [9]
+
+
+def test_from_exports_to_reports_on_a_saved_model(spark, lake, run):
+    for split in ("train", "test"):
+        write_csv(lake.input(split) + "/export.csv", {"is_fraud": 1, "amt": 900}, {}, {}, {})
+    for job in ("bronze", "silver", "splits", "train-baseline", "score-baseline"):
+        run(job)
+
+    def report(name):
+        run("report", name)
+        return read_layer(spark, f"{lake.folder('reports')}/{name}")
+
+    assert values(report("model_evaluation"), "roc_auc", by="test_period") == [1, 1]
+    assert values(report("alert_disparity"), "recall", "false_alerts", by="mart") == [(1, 0)] * 5

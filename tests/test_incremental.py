@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from swipelake.plans.backfill import MONTH, backfill, build_monthly_silver
 from swipelake.plans.incremental import IncrementalGold, MergedSilver, fold_silver
 from swipelake.plans.layers import read_gold
+from swipelake.sources.files import LakePath
 from swipelake.sources.gold import GoldLayer
 from swipelake.sources.ledger import Ledger
 from swipelake.sources.parquet import read_layer, replace_layer
@@ -95,6 +96,15 @@ def test_a_writer_that_was_overtaken_cannot_commit(spark, tmp_path):
         slow.commit(rows=[slow.write(spark.range(2))])
 
 
+def test_the_latest_commit_is_found_after_a_crash_right_behind_it(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    store.commit(rows=[store.write(spark.range(1))])
+    with crashing(LakePath, "publish_text", afterwards=True):
+        store.commit(rows=[store.write(spark.range(2))])
+    reopened = SnapshotStore(spark, str(tmp_path))
+    assert reopened.read(*reopened.tables["rows"]).count() == 2
+
+
 @pytest.mark.parametrize(("owner", "step"), [(SnapshotStore, "commit"), (GoldLayer, "write_mart")])
 def test_a_repeated_gold_update_counts_nothing_twice(spark, lake, owner, step):
     IncrementalGold(spark, lake).start_from(silver(spark, {}))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from dataclasses import replace
 
 import pytest
@@ -126,6 +127,13 @@ def test_publishing_replaces_the_five_tables_and_no_other(spark, lake, tmp_path,
     assert warehouse.read_table("notes").count() == 7
 
 
+def test_tables_lie_in_the_lake_even_if_its_root_is_relative(spark, lake):
+    relative = replace(lake, root=os.path.relpath(lake.root))
+    layers.store_marts(spark, relative, silver(spark, {}))
+    layers.publish(spark, relative)
+    assert read_layer(spark, lake.folder("warehouse") + "/fraud_by_state").count() == 1
+
+
 def test_publishing_fails_if_a_mart_is_missing(spark, lake):
     GoldLayer(spark, lake.folder("gold")).write_mart("fraud_by_state", by_state(silver(spark, {})))
     with pytest.raises(IncompleteGoldError, match="fraud_by_hour"):
