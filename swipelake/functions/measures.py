@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,6 +64,16 @@ def exact_product(*counts: Column | int) -> Column:
     return math.prod(F.lit(count).cast("decimal(38,0)") for count in counts)
 
 
+def compare_fraud_share(factor: float, frauds: Column | int, transactions: Column | int) -> Column:
+    """A number whose sign compares a row's share of frauds with ``factor`` times another, exactly.
+
+    The row has the columns of :func:`transactions_and_frauds`.
+    """
+    times, per = Fraction(str(factor)).as_integer_ratio()
+    own_side = exact_product(F.col("frauds"), transactions, per)
+    return own_side - exact_product(F.col("transactions"), frauds, times)
+
+
 def wilson_lower_bound(hits: Column, trials: Column, z: float) -> Column:
     """The lower end of the Wilson score interval of ``hits / trials``."""
     margin = z * F.sqrt(hits * (1 - hits / trials) + z * z / 4)

@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.geo import is_on_globe, purchase_position
-from swipelake.functions.measures import exact_product, is_fraud, transactions_and_frauds
+from swipelake.functions.measures import compare_fraud_share, is_fraud, transactions_and_frauds
 from swipelake.operators.features import timed
 from swipelake.scaling.components import connected_components
 from swipelake.scaling.lookup import lookup
@@ -73,8 +71,7 @@ def fraud_hotspots(
         frauds=F.sum(frauds),
     )
     all_rows, all_frauds = cells.totals["transactions"] or 0, cells.totals["frauds"] or 0
-    times, per = Fraction(str(min_lift)).as_integer_ratio()
-    is_dense = exact_product(frauds, all_rows, per) >= exact_product(total, all_frauds, times)
+    is_dense = compare_fraud_share(min_lift, all_frauds, all_rows) >= 0
 
     # Cells are numbered row by row. A spare column keeps the ends of the rows apart.
     row_length = 360 * cells_per_degree + 2

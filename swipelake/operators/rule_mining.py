@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipelake.functions.measures import exact_product, flag, sums, transactions_and_frauds
+from swipelake.functions.measures import compare_fraud_share, flag, sums, transactions_and_frauds
 from swipelake.operators.features import with_bands
 from swipelake.operators.marts import DIMENSIONS
 from swipelake.scaling.staging import stage
@@ -35,7 +35,6 @@ def mine_rules(
     )
     all_rows, all_frauds = cells.totals["transactions"] or 0, cells.totals["frauds"] or 0
     needed_frauds = max(min_frauds, math.ceil(Fraction(str(min_fraud_share)) * all_frauds))
-    times, per = Fraction(str(min_lift)).as_integer_ratio()
 
     nulls = sum(flag(F.col(name).isNull()) * bit for name, bit in _BITS.items())
     strong = (
@@ -43,7 +42,7 @@ def mine_rules(
         .agg(F.grouping_id().alias("left_out"), *sums("transactions", "frauds"))
         .where((F.col("left_out") == nulls) & (F.col("left_out") != _ALL_LEFT_OUT))
         .where(frauds >= needed_frauds)
-        .where(exact_product(frauds, all_rows, per) >= exact_product(total, all_frauds, times))
+        .where(compare_fraud_share(min_lift, all_frauds, all_rows) >= 0)
     )
     lift = F.try_divide(frauds * float(all_rows), total * float(all_frauds))
     return _shortest(strong).select(*DIMENSIONS, total, frauds, lift.alias("lift"))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from swipelake.functions.measures import exact_product, fraud_amount, transactions_and_frauds
+from swipelake.functions.measures import compare_fraud_share, fraud_amount, transactions_and_frauds
 from swipelake.operators.features import timed
 from swipelake.schema import TIME
 
@@ -45,8 +43,7 @@ def fraud_spikes(
     )
     frauds, total = F.col("frauds"), F.col("transactions")
     usual_frauds, usual_total = F.col("baseline_frauds"), F.col("baseline_transactions")
-    times, per = Fraction(str(factor)).as_integer_ratio()
-    exceeds = exact_product(frauds, usual_total, per) > exact_product(usual_frauds, total, times)
+    exceeds = compare_fraud_share(factor, usual_frauds, usual_total) > 0
     return days.where((frauds >= min_frauds) & exceeds).withColumn(
         "expected_frauds", total.cast("double") * usual_frauds / usual_total
     )

@@ -1,4 +1,7 @@
-"""The analyses that can be run against a lake by name, each stored under ``gold/reports``."""
+"""The analyses that can be run against a lake by name, each stored under ``gold/reports``.
+
+A report is an operator and the inputs that it is given. The settings can pass it further options.
+"""
 
 from __future__ import annotations
 
@@ -36,119 +39,121 @@ from swipelake.plans.layers import read_gold, read_silver
 from swipelake.settings import Settings
 from swipelake.sources.parquet import read_layer, replace_layer
 
-Report = Callable[[SparkSession, Settings], DataFrame]
+Input = Callable[[SparkSession, Settings], object]
 
 
-def _on_silver(operator: Callable[[DataFrame], DataFrame]) -> Report:
-    return lambda spark, settings: operator(read_silver(spark, settings))
+class Report:
+    """An operator, and how to load each of its arguments from a lake."""
 
+    def __init__(self, operator: Callable[..., DataFrame], *inputs: Input) -> None:
+        self._operator = operator
+        self._inputs = inputs
 
-def _on_both_periods(operator: Callable[[DataFrame, DataFrame], DataFrame]) -> Report:
-    return lambda spark, settings: operator(
-        read_silver(spark, settings), read_silver(spark, settings, "holdout")
-    )
+    def compute(self, spark: SparkSession, settings: Settings, **options: object) -> DataFrame:
+        """Load the inputs and apply the operator, with ``options`` as its keyword arguments."""
+        return self._operator(*(load(spark, settings) for load in self._inputs), **options)
 
 
-def _on_folder(folder: str, operator: Callable[[DataFrame], DataFrame]) -> Report:
-    return lambda spark, settings: operator(read_layer(spark, settings.folder(folder)))
+def _folder(name: str) -> Input:
+    return lambda spark, settings: read_layer(spark, settings.folder(name))
 
 
-def column_profile(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Profile bronze and the holdout transactions, apart from their row ids."""
-    exports = {"train": "bronze", "test": "holdout"}
-    return profiling.profile_columns(
-        {
-            split: read_layer(spark, settings.folder(folder)).drop("trans_id")
-            for split, folder in exports.items()
-        }
-    )
+def _model(name: str) -> Input:
+    return lambda _, settings: PipelineModel.load(settings.folder(name))
 
 
-def mart_reconciliation(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Compare the stored marts with those of bronze after the ``changes`` folder is applied."""
-    bronze, feed = (read_layer(spark, settings.folder(name)) for name in ("bronze", "changes"))
-    current = enrich(changes.apply_changes(bronze, feed), settings.run_date)
-    return marts.reconcile(marts.stack(read_gold(spark, settings)), marts.stacked_marts(current))
+def _holdout(spark: SparkSession, settings: Settings) -> DataFrame:
+    return read_silver(spark, settings, "holdout")
+
+
+def _exports(spark: SparkSession, settings: Settings) -> dict[str, DataFrame]:
+    """Bronze and the holdout transactions by split, without their row ids."""
+    return {
+        split: read_layer(spark, settings.folder(folder)).drop("trans_id")
+        for split, folder in (("train", "bronze"), ("test", "holdout"))
+    }
 
 
-def correction_audit(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Compare the feed's corrections with the versions before them, back to bronze."""
-    bronze, feed = (read_layer(spark, settings.folder(name)) for name in ("bronze", "feed"))
-    return feed_audit.correction_audit(bronze, feed)
+def _published_marts(spark: SparkSession, settings: Settings) -> DataFrame:
+    return marts.stack(read_gold(spark, settings))
+
+
+def _current_marts(spark: SparkSession, settings: Settings) -> DataFrame:
+    """The marts of bronze after the ``changes`` folder is applied."""
+    bronze, feed = (read_layer(spark, settings.folder(name)) for name in ("bronze", "changes"))
+    return marts.stacked_marts(enrich(changes.apply_changes(bronze, feed), settings.run_date))
 
 
-def alert_disparity(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Break the saved baseline model's alerts on the holdout transactions down by mart group."""
+def _scored_holdout(spark: SparkSession, settings: Settings) -> DataFrame:
     model = PipelineModel.load(settings.folder("baseline_model"))
-    holdout = read_silver(spark, settings, "holdout")
-    return triage.alert_disparity(baseline.score_baseline(model, holdout))
+    return baseline.score_baseline(model, _holdout(spark, settings))
 
 
-def fraud_score_reasons(spark: SparkSession, settings: Settings) -> DataFrame:
-    """Explain the saved non-linear model's highest scores among the holdout transactions."""
-    model = PipelineModel.load(settings.folder("classifier_model"))
-    typical = reasons.typical_inputs(read_silver(spark, settings))
-    return reasons.explain_top_scores(model, typical, read_silver(spark, settings, "holdout"))
+def _typical_inputs(spark: SparkSession, settings: Settings) -> Mapping[str, object]:
+    return reasons.typical_inputs(read_silver(spark, settings))
 
 
 REPORTS: Mapping[str, Report] = {
-    "csv_schema_inference": _on_folder("csv_archive", csv_checks.infer_schemas),
-    "standardize_types": _on_folder("bronze", quality.standardize_types),
-    "dedupe_transactions": _on_folder("bronze", quality.deduplicate),
-    "quality_scorecard": _on_silver(quality.scorecard),
-    "column_profile": column_profile,
-    "split_drift": _on_both_periods(profiling.split_drift),
-    "rate_change_attribution": _on_both_periods(profiling.rate_change_attribution),
-    "mart_reconciliation": mart_reconciliation,
-    "feed_health": _on_folder("feed", feed_audit.feed_health),
-    "label_maturity": _on_folder("feed", feed_audit.label_maturity),
-    "correction_audit": correction_audit,
-    "fraud_location_rollup": _on_silver(drilldowns.location_rollup),
-    "fraud_by_age_at_purchase": _on_silver(drilldowns.by_age_at_purchase),
-    "fraud_by_amount_decile": _on_silver(drilldowns.by_amount_decile),
-    "daily_fraud_trend": _on_silver(trends.daily_trend),
-    "fraud_spikes": _on_silver(trends.fraud_spikes),
-    "unusual_amount": _on_silver(signals.flag_unusual_amounts),
-    "suspicious_patterns": _on_silver(signals.suspicious_patterns),
-    "rule_backtest": _on_silver(signals.backtest_rules),
-    "amount_threshold_curve": _on_silver(signals.amount_threshold_curve),
-    "category_amount_outliers": _on_silver(signals.category_amount_outliers),
-    "card_profiles": _on_silver(cards.card_profiles),
-    "card_velocity": _on_silver(velocity.card_velocity),
-    "impossible_travel": _on_silver(sequences.impossible_travel),
-    "repeat_charges": _on_silver(sequences.repeat_charges),
-    "fraud_episodes": _on_silver(cards.fraud_episodes),
-    "fraud_by_idle_time": _on_silver(sequences.by_idle_time),
-    "blocking_savings": _on_silver(victims.blocking_savings),
-    "time_to_first_fraud": _on_silver(victims.time_to_first_fraud),
-    "reidentification_risk": _on_silver(privacy.reidentification_risk),
-    "merchant_aliases": _on_silver(merchants.merchant_aliases),
-    "riskiest_merchants": _on_silver(merchants.riskiest_merchants),
-    "merchant_prior_risk": _on_silver(merchants.merchant_prior_risk),
-    "common_purchase_points": _on_silver(merchants.common_purchase_points),
-    "dimension_association": _on_silver(statistics.dimension_association),
-    "feature_correlations": _on_silver(statistics.feature_correlations),
-    "fraud_rule_mining": _on_silver(rule_mining.mine_rules),
-    "fraud_rate_bootstrap": _on_silver(statistics.bootstrap_fraud_rates),
-    "adjusted_fraud_rates": _on_silver(adjusted_rates.adjusted_rates),
-    "approx_distinct_cards": _on_folder("card_sketches", sketches.estimate_cards),
-    "approx_amount_quantiles": _on_silver(sketches.amount_quantiles),
-    "approx_heavy_merchants": _on_silver(sketches.heavy_merchants),
-    "sampled_mart_preview": _on_folder("sample", sketches.preview_category_mart),
-    "fraud_rings": _on_silver(clusters.fraud_rings),
-    "fraud_hotspots": _on_silver(clusters.fraud_hotspots),
-    "risk_propagation": _on_silver(risk_walk.propagate_risk),
-    "model_selection": _on_silver(selection.select_penalty),
-    "model_evaluation": _on_folder("baseline_scores", evaluation.evaluate_scores),
-    "score_calibration": _on_folder("baseline_scores", evaluation.calibration),
-    "investigation_queue": _on_folder("baseline_scores", triage.investigation_queue),
-    "alert_disparity": alert_disparity,
-    "fraud_score_reasons": fraud_score_reasons,
-    "anomaly_scores": _on_both_periods(anomaly.anomaly_scores),
-    "card_segments": _on_silver(segments.segment_cards),
+    "csv_schema_inference": Report(csv_checks.infer_schemas, _folder("csv_archive")),
+    "standardize_types": Report(quality.standardize_types, _folder("bronze")),
+    "dedupe_transactions": Report(quality.deduplicate, _folder("bronze")),
+    "quality_scorecard": Report(quality.scorecard, read_silver),
+    "column_profile": Report(profiling.profile_columns, _exports),
+    "split_drift": Report(profiling.split_drift, read_silver, _holdout),
+    "rate_change_attribution": Report(profiling.rate_change_attribution, read_silver, _holdout),
+    "mart_reconciliation": Report(marts.reconcile, _published_marts, _current_marts),
+    "feed_health": Report(feed_audit.feed_health, _folder("feed")),
+    "label_maturity": Report(feed_audit.label_maturity, _folder("feed")),
+    "correction_audit": Report(feed_audit.correction_audit, _folder("bronze"), _folder("feed")),
+    "fraud_location_rollup": Report(drilldowns.location_rollup, read_silver),
+    "fraud_by_age_at_purchase": Report(drilldowns.by_age_at_purchase, read_silver),
+    "fraud_by_amount_decile": Report(drilldowns.by_amount_decile, read_silver),
+    "daily_fraud_trend": Report(trends.daily_trend, read_silver),
+    "fraud_spikes": Report(trends.fraud_spikes, read_silver),
+    "unusual_amount": Report(signals.flag_unusual_amounts, read_silver),
+    "suspicious_patterns": Report(signals.suspicious_patterns, read_silver),
+    "rule_backtest": Report(signals.backtest_rules, read_silver),
+    "amount_threshold_curve": Report(signals.amount_threshold_curve, read_silver),
+    "category_amount_outliers": Report(signals.category_amount_outliers, read_silver),
+    "card_profiles": Report(cards.card_profiles, read_silver),
+    "card_velocity": Report(velocity.card_velocity, read_silver),
+    "impossible_travel": Report(sequences.impossible_travel, read_silver),
+    "repeat_charges": Report(sequences.repeat_charges, read_silver),
+    "fraud_episodes": Report(cards.fraud_episodes, read_silver),
+    "fraud_by_idle_time": Report(sequences.by_idle_time, read_silver),
+    "blocking_savings": Report(victims.blocking_savings, read_silver),
+    "time_to_first_fraud": Report(victims.time_to_first_fraud, read_silver),
+    "reidentification_risk": Report(privacy.reidentification_risk, read_silver),
+    "merchant_aliases": Report(merchants.merchant_aliases, read_silver),
+    "riskiest_merchants": Report(merchants.riskiest_merchants, read_silver),
+    "merchant_prior_risk": Report(merchants.merchant_prior_risk, read_silver),
+    "common_purchase_points": Report(merchants.common_purchase_points, read_silver),
+    "dimension_association": Report(statistics.dimension_association, read_silver),
+    "feature_correlations": Report(statistics.feature_correlations, read_silver),
+    "fraud_rule_mining": Report(rule_mining.mine_rules, read_silver),
+    "fraud_rate_bootstrap": Report(statistics.bootstrap_fraud_rates, read_silver),
+    "adjusted_fraud_rates": Report(adjusted_rates.adjusted_rates, read_silver),
+    "approx_distinct_cards": Report(sketches.estimate_cards, _folder("card_sketches")),
+    "approx_amount_quantiles": Report(sketches.amount_quantiles, read_silver),
+    "approx_heavy_merchants": Report(sketches.heavy_merchants, read_silver),
+    "sampled_mart_preview": Report(sketches.preview_category_mart, _folder("sample")),
+    "fraud_rings": Report(clusters.fraud_rings, read_silver),
+    "fraud_hotspots": Report(clusters.fraud_hotspots, read_silver),
+    "risk_propagation": Report(risk_walk.propagate_risk, read_silver),
+    "model_selection": Report(selection.select_penalty, read_silver),
+    "model_evaluation": Report(evaluation.evaluate_scores, _folder("baseline_scores")),
+    "score_calibration": Report(evaluation.calibration, _folder("baseline_scores")),
+    "investigation_queue": Report(triage.investigation_queue, _folder("baseline_scores")),
+    "alert_disparity": Report(triage.alert_disparity, _scored_holdout),
+    "fraud_score_reasons": Report(
+        reasons.explain_top_scores, _model("classifier_model"), _typical_inputs, _holdout
+    ),
+    "anomaly_scores": Report(anomaly.anomaly_scores, read_silver, _holdout),
+    "card_segments": Report(segments.segment_cards, read_silver),
 }
 
 
 def build_report(spark: SparkSession, settings: Settings, name: str) -> DataFrame:
     """Compute one of the :data:`REPORTS` and replace its folder."""
-    return replace_layer(REPORTS[name](spark, settings), f"{settings.folder('reports')}/{name}")
+    result = REPORTS[name].compute(spark, settings, **settings.reports.get(name, {}))
+    return replace_layer(result, f"{settings.folder('reports')}/{name}")

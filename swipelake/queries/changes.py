@@ -7,14 +7,13 @@ from pyspark.sql import functions as F
 
 from swipelake.functions.measures import is_fraud
 from swipelake.operators import feed_audit
-from swipelake.operators.changes import apply_changes
-from swipelake.operators.features import enrich
-from swipelake.operators.marts import reconcile, stack, stacked_marts
+from swipelake.operators.marts import stack
 from swipelake.plans.backfill import MONTH, backfill, build_monthly_silver
 from swipelake.plans.incremental import FeedTarget, IncrementalGold, MergedSilver
 from swipelake.plans.layers import read_gold
+from swipelake.plans.reports import REPORTS
 from swipelake.queries import sql_parts as sql
-from swipelake.queries.dataset import RUN_DATE, silver, table, trial_lake
+from swipelake.queries.dataset import silver, table, trial_lake
 from swipelake.queries.marts import GOLD_MARTS_SQL, lake_with_gold
 from swipelake.scaling.staging import stage
 from swipelake.sources.feed import feed_installments
@@ -83,9 +82,8 @@ SILVER_MONTH_BACKFILL_SQL = f"""
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored marts beside what they would be with the feed applied."""
-    published = stack(read_gold(spark, lake_with_gold(spark, data_dir)))
-    current = apply_changes(table(spark, data_dir), table(spark, data_dir, "transaction_feed"))
-    return reconcile(published, stacked_marts(enrich(current, RUN_DATE)))
+    settings = lake_with_gold(spark, data_dir, changes="transaction_feed")
+    return REPORTS["mart_reconciliation"].compute(spark, settings)
 
 
 MART_RECONCILIATION_SQL = f"""

@@ -14,9 +14,9 @@ from swipelake.settings import Settings
 from swipelake.sources.warehouse import Warehouse
 
 
-def lake_with_gold(spark: SparkSession, data_dir: str) -> Settings:
-    """A trial lake that holds the marts of the training export."""
-    settings = trial_lake(spark, data_dir)
+def lake_with_gold(spark: SparkSession, data_dir: str, **tables: str) -> Settings:
+    """A trial lake that holds the training export as bronze, and its marts."""
+    settings = trial_lake(spark, data_dir, bronze="card_transactions", **tables)
     layers.store_marts(spark, settings, silver(spark, data_dir))
     return settings
 

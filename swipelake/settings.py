@@ -92,6 +92,7 @@ class Settings:
     :data:`DEFAULT_FOLDERS`. Relative paths lie under ``root``, which can be on any file system
     that Spark reaches. Ages are counted up to the year of ``run_date``. With ``infer_types`` the
     bronze job lets Spark guess the types, which needs all files to have the same header.
+    ``reports`` holds keyword arguments for the operators of reports, by the name of the report.
     """
 
     root: str
@@ -101,6 +102,7 @@ class Settings:
     infer_types: bool = False
     warehouse: WarehouseSettings = field(default_factory=WarehouseSettings)
     streams: StreamSettings = field(default_factory=StreamSettings)
+    reports: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         unknown = sorted(set(self.folders) - set(DEFAULT_FOLDERS))

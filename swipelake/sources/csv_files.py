@@ -5,18 +5,23 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import chain
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.functions.csv_text import header_names, is_blank, storable_names
 from swipelake.functions.parsing import parse_as
+from swipelake.scaling.concurrent import map_concurrently
 from swipelake.schema import BRONZE_COLUMNS, NUMBER_COLUMNS, ddl
 from swipelake.sources.parquet import no_rows
 
 SOURCE_FILE = "source_file"
 
+LARGE_FILE_BYTES = 128 * 1024 * 1024
+_MAX_SINGLE_FILE_JOBS = 256
+
 # Columns that the loaders add, and that a file therefore cannot bring under the same name.
 _TAGS = ("split", "file_id", "batch", SOURCE_FILE, "_metadata")
 
@@ -82,22 +87,46 @@ def literal_path(file_uri: str) -> str:
 def _files_by_layout(
     spark: SparkSession, paths: str | Sequence[str]
 ) -> dict[tuple[tuple[str, ...], bool], list[str]]:
-    """Have the executors find each file's first line. One row per file comes back."""
-    headers = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(paths)
-        .where(F.col("_metadata.file_block_start") == 0)
-        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path")
-        .agg(F.min_by("value", "position").alias("header"))
-        .select("file_path", bronze_names(F.col("header")), ~is_blank(F.col("header")))
-    )
+    """The files by their column names and by whether they have a header at all."""
     files = defaultdict(list)
-    for file_uri, names, has_header in sorted(headers.collect()):
+    for file_uri, names, has_header in sorted(_layouts(spark, paths)):
         files[tuple(names), has_header].append(literal_path(file_uri))
     return files
 
 
+def _layouts(spark: SparkSession, paths: str | Sequence[str]) -> list[Row]:
+    """Have the executors find each file's first line. One row per file comes back.
+
+    One job over many files has to read them to their ends. So the largest files get a job each,
+    which stops after one line, and only the others are scanned together.
+    """
+    size, header = F.col("_metadata.file_size"), F.col("value")
+    layout = "file_path", bronze_names(header), ~is_blank(header)
+    listing = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
+    large = listing.where(size > LARGE_FILE_BYTES).select("_metadata.file_path", size)
+    largest = large.orderBy(F.desc("file_size"), "file_path").take(_MAX_SINGLE_FILE_JOBS)
+    singled_out = [file.file_path for file in largest]
+
+    def peek(file_uri: str) -> list[Row]:
+        return _opening_lines(spark, literal_path(file_uri)).limit(1).select(*layout).collect()
+
+    others = (
+        _opening_lines(spark, paths)
+        .where(~F.col("file_path").isin(singled_out))
+        .withColumn("position", F.monotonically_increasing_id())
+        .groupBy("file_path")
+        .agg(F.min_by(header, "position").alias("value"))
+    )
+    return [*others.select(*layout).collect(), *chain(*map_concurrently(spark, peek, singled_out))]
+
+
+def _opening_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """The lines in the first block of each file, as ``value``, with their ``file_path``."""
+    lines = spark.read.text(paths, recursiveFileLookup=True)
+    in_first_block = F.col("_metadata.file_block_start") == 0
+    return lines.where(in_first_block).select("_metadata.file_path", "value")
+
+
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
     """Unite by halves. One at a time, Spark would analyse all earlier frames again for each."""
     if len(frames) == 1:

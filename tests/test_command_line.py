@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -10,10 +11,11 @@ import pytest
 
 from swipelake import cli
 from swipelake.plans.incremental import MergedSilver
+from swipelake.plans.reports import build_report
 from swipelake.settings import Settings, WarehouseSettings
 from swipelake.sources.parquet import read_layer, replace_layer
 from swipelake.streaming.layers import SilverStream
-from tests.builders import feed, message, values, write_csv
+from tests.builders import feed, message, silver, values, write_csv
 
 SPELLINGS = {
     "toml": 'root = "/lake"\nrun_date = 2024-05-01\n[warehouse]\nnamespace = "risk"',
@@ -102,3 +104,11 @@ def test_from_exports_to_reports_on_a_saved_model(spark, lake, run):
 
     assert values(report("model_evaluation"), "roc_auc", by="test_period") == [1, 1]
     assert values(report("alert_disparity"), "recall", "false_alerts", by="mart") == [(1, 0)] * 5
+
+
+def test_the_settings_pass_options_to_a_report(spark, lake):
+    frauds = ({"merchant": name, "is_fraud": 1} for name in "abc")
+    replace_layer(silver(spark, *frauds), lake.folder("silver"))
+    settings = replace(lake, reports={"riskiest_merchants": {"top": 2}})
+    ranking = build_report(spark, settings, "riskiest_merchants")
+    assert values(ranking, "merchant", by="risk_rank") == ["a", "b"]

@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from swipelake.plans import cleaning, layers
 from swipelake.schema import BRONZE_COLUMNS, CSV_LINE_COLUMNS
+from swipelake.sources import csv_files
 from swipelake.sources.csv_archive import restore_files
 from swipelake.sources.csv_files import read_inferred, read_transactions
 from swipelake.sources.parquet import read_layer, replace_layer
@@ -78,6 +79,21 @@ def test_a_large_file_is_split_among_tasks(spark, read):
         assert values(rows, "trans_id") == list(range(1000))
 
 
+def test_only_the_start_of_a_large_file_is_read_for_its_header(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
+    records = "".join(f"{number},T{number}\n" for number in range(200_000))
+    whole = gzip.compress(f"trans_id,terminal\n{records}".encode())
+    # The end is cut off on purpose, so that reading this far would fail.
+    (tmp_path / "big export.csv.gz").write_bytes(whole[:-1000])
+    assert "terminal" in read_transactions(spark, str(tmp_path)).columns
+
+
+def test_large_and_small_files_are_each_loaded_once(read, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 20)
+    rows = read("trans_id,amt\n1,1\n2,2\n3,3", "amt,trans_id\n40,4\n50,5", "trans_id\n6")
+    assert values(rows, "amt") == [1, 2, 3, 40, 50, None]
+
+
 def test_a_missing_input_is_an_error(spark, tmp_path):
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         read_transactions(spark, str(tmp_path / "nothing"))
