@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 
 def evaluate_once(frame: DataFrame, *names: str) -> DataFrame:
-    """Keep later filters from computing the costly columns ``names`` a second time.
+    """Keep Catalyst from copying the expressions behind the costly columns ``names``.
 
-    Catalyst pushes a filter below a projection by copying the projected expressions into it.
-    It cannot push one below a generator, here one that yields each row exactly once.
+    It does so to push a filter below a projection, and to trace a join key to its source. It
+    cannot look through a generator, here one that yields each row exactly once.
     """
     return (
         frame.withColumn("_evaluated", F.explode(F.array(F.struct(*names))))

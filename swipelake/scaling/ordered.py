@@ -18,6 +18,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from swipelake.functions.measures import flag
 from swipelake.functions.moments import merge_moments, moments, moments_of
+from swipelake.scaling.hints import evaluate_once
 from swipelake.scaling.hot_keys import cut_points, key_hash
 from swipelake.scaling.lookup import join_null_safe
 
@@ -234,7 +235,9 @@ def _with_block(
     for bit in reversed(range(len(ascending).bit_length())):
         reached = _has_reached(position, ascending[2**bit - 1 :: 2 ** (bit + 1)])
         blocked = blocked.withColumn(_BLOCK, 2 * F.col(_BLOCK) + flag(reached))
-    return blocked.drop(_HOT_KEY)
+    # Each step mentions the one before several times. A rule that traced the block number through
+    # the steps, as one does for join keys, would build an expression of exponential size.
+    return evaluate_once(blocked.drop(_HOT_KEY), _BLOCK)
 
 
 def _has_reached(position: StructType, cuts: Sequence[tuple]) -> Column:

@@ -83,6 +83,15 @@ def test_rows_without_an_id_still_get_their_place(spark, as_if_huge):
     assert ordered.hot_keys and values(result, "before", "latest", by="before") == expected
 
 
+def test_the_thousands_of_blocks_of_a_large_cluster(spark, as_if_huge):
+    rows = spark.range(60_000).select("id", (F.col("id") % 3).alias("key"), F.lit(0).alias("at"))
+    with session_options(spark, {"spark.sql.shuffle.partitions": "4096"}):
+        ordered = OrderedRows.of(rows, ["key"], ["at", "id"])
+    assert ordered.blocked.select("_block").distinct().count() > 10_000
+    numbered = ordered.accumulate(before=SumBefore(F.lit(1))).rows
+    assert values(numbered, "before", by="id") == [number // 3 for number in range(60_000)]
+
+
 def test_no_window_block_holds_much_of_a_hot_key(skewed):
     blocks = OrderedRows.of(skewed, ["key"], ["at", "id"]).blocked.groupBy("key", "_block").count()
     assert blocks.agg(F.max("count")).first()[0] < 60_000
