@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.functions.clock import month_label
 from swipelake.functions.hashing import uniform_hash
-from swipelake.functions.measures import is_finite, is_fraud, is_labelled
+from swipelake.functions.measures import is_finite, is_fraud, is_labelled, sums
 from swipelake.operators.features import timed
 from swipelake.schema import TIME
 
+_POPULATIONS = {"all": "true", "fraud": "is_fraud = 1"}
+
+# The tasks' sketches are merged into this many, so that no task has to merge them all.
+_SKETCHES = 512
+
 
 def card_sketches(silver: DataFrame, precision: int = 14) -> DataFrame:
     """HyperLogLog sketches of the active and of the defrauded cards, per state and month.
@@ -62,28 +67,46 @@ def amount_quantiles(transactions: DataFrame, accuracy: int = 10_000) -> DataFra
 def heavy_merchants(transactions: DataFrame, one_in: int = 200) -> DataFrame:
     """The merchants with at least one in ``one_in`` of all transactions, or of all frauds.
 
-    A first scan fills a frequent-items sketch per population, which misses no heavy merchant and
-    names at most ``2 * one_in``. A second scan counts just these, to weed out the false ones.
+    A first scan fills frequent-items sketches, which miss no heavy merchant and name at most
+    ``4 * one_in`` per population. A second scan counts these, to weed out the false ones.
     """
-    named = transactions.where(F.col("merchant").isNotNull())
-    populations = {"all": "true", "fraud": "is_fraud = 1"}
-    counts = [F.count_if(F.expr(member)).alias(name) for name, member in populations.items()]
-    commonest = (
-        F.expr(f"approx_top_k(merchant, {2 * one_in}, {20 * one_in}) FILTER (WHERE {member})")
-        for member in populations.values()
+    merchant, count = F.col("merchant"), F.col("estimated_transactions")
+    named = transactions.where(merchant.isNotNull())
+    candidate = F.when(merchant.isin(_candidates(named, one_in)), merchant).alias("merchant")
+    size = F.sum(count).over(Window.partitionBy("population")).alias("population_size")
+    return (
+        named.groupBy(candidate)
+        .agg(*(F.count_if(F.expr(member)).alias(name) for name, member in _POPULATIONS.items()))
+        .unpivot("merchant", list(_POPULATIONS), "population", "estimated_transactions")
+        .select("population", merchant, count, size)
+        .where(merchant.isNotNull() & (count > 0) & (count * one_in >= F.col("population_size")))
     )
-    overview = named.agg(*counts, F.concat(*commonest)["item"].alias("candidates")).first()
 
-    size = F.when(F.col("population") == "all", overview["all"]).otherwise(overview["fraud"])
-    count = F.col("estimated_transactions")
-    return (
-        named.where(F.col("merchant").isin(sorted(set(overview.candidates))))
-        .groupBy("merchant")
-        .agg(*counts)
-        .unpivot("merchant", list(populations), "population", "estimated_transactions")
-        .select("population", "merchant", count, size.cast("bigint").alias("population_size"))
-        .where((count > 0) & (count * one_in >= F.col("population_size")))
+
+def _candidates(named: DataFrame, one_in: int) -> list[str]:
+    """The merchants that may be heavy in one of the populations.
+
+    A sketch leaves out only merchants with less than about a quarter of the heavy share of its
+    rows. So a heavy merchant keeps most of its count when the sketches' lists are added up.
+    """
+    listed, tracked = 4 * one_in, 20 * one_in
+    commonest = (
+        F.expr(f"approx_top_k(merchant, {listed}, {tracked}) FILTER (WHERE {member})").alias(name)
+        for name, member in _POPULATIONS.items()
+    )
+    ranking = Window.partitionBy("population").orderBy(F.desc("count"), "item")
+    leaders = (
+        named.withColumn("sketch", F.spark_partition_id() % _SKETCHES)
+        .groupBy("sketch")
+        .agg(*commonest)
+        .unpivot([], list(_POPULATIONS), "population", "commonest")
+        .select("population", F.inline("commonest"))
+        .groupBy("population", "item")
+        .agg(*sums("count"))
+        .withColumn("place", F.row_number().over(ranking))
+        .where(F.col("place") <= listed)
     )
+    return sorted({leader["item"] for leader in leaders.collect()})
 
 
 def weighted_sample(transactions: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:

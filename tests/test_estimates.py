@@ -75,7 +75,8 @@ def test_a_heavy_merchant_is_found_behind_a_long_tail(spark):
     named = F.when(number < 500, "just heavy").when(number < 999, "just light")
     name = named.otherwise(F.hex(number))
     rows = spark.range(100_000).select(name.alias("merchant"), F.lit(0).alias("is_fraud"))
-    assert_same_rows(heavy_merchants(rows).collect(), [("all", "just heavy", 500, 100_000)])
+    for divided in (rows, rows.coalesce(1), rows.repartition(20)):
+        assert_same_rows(heavy_merchants(divided).collect(), [("all", "just heavy", 500, 100_000)])
 
 
 def test_the_preview_has_exact_frauds_and_close_totals(spark, data_dir):
