@@ -9,7 +9,15 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    MapType,
+    NumericType,
+    StringType,
+    StructType,
+)
 
 from swipelake.schema import quoted
 from swipelake.sources.files import ScratchFolder
@@ -124,6 +132,8 @@ def stage(frame: DataFrame, **totals: Column) -> Staged:
 def _value_bytes(value: Column, kind: DataType) -> Column | int:
     if isinstance(kind, StructType):
         return sum((_value_bytes(value[part.name], part.dataType) for part in kind), _WORD_BYTES)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+        return (F.coalesce(F.array_size(value), F.lit(0)).cast("long") + 1) * _WORD_BYTES
     if isinstance(kind, (ArrayType, MapType)):
         return _value_bytes(value.cast("string"), StringType())
     if isinstance(kind, (StringType, BinaryType)):

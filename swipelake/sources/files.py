@@ -48,14 +48,18 @@ class LakePath:
         finally:
             stream.close()
 
-    def write_text(self, text: str) -> None:
+    def write_bytes(self, content: bytes) -> None:
         """Create or replace this file. A crash can leave it cut short."""
         stream = self._fs.create(self._path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, text: str) -> None:
+        """As :meth:`write_bytes`, in UTF-8."""
+        self.write_bytes(text.encode())
+
     def publish_text(self, text: str) -> None:
         """Create this file so that readers see all of it or nothing. It must not exist yet."""
         draft = LakePath(self._spark, f"{self._path.getParent().toString()}/_draft-{uuid4().hex}")
