@@ -1,18 +1,22 @@
 """A generative model of how noisy voters react to a hidden binary label (Ratner et al., 2016).
 
-Given the label, the voters form a tree in which each depends on one other. So voters that fire
-together for reasons of their own are not counted as independent evidence. The tree is the one with
-the most conditional mutual information (Chow and Liu, 1968); it is fitted together with the firing
-probabilities by expectation maximisation. The input is only a count for each pattern of votes.
+Given the label, the voters form a forest in which each depends on at most one other. So voters that
+fire together for reasons of their own are not counted as independent evidence. The forest spans
+the strongest correlations that the label leaves unexplained (after Chow and Liu, 1968), and is
+fitted together with the firing probabilities by expectation maximisation. The input is only a count
+for each pattern of votes.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
 _PSEUDO_COUNT = 0.05
+_DOUBT = 0.05
+# Weaker links could not be told from the effect of the label itself.
+_MIN_CORRELATION = 0.3
 
 
 @dataclass(frozen=True)
@@ -61,18 +65,18 @@ def fit_label_model(
     counts: np.ndarray,
     labels: np.ndarray,
     first_guess: np.ndarray,
-    iterations: int = 30,
+    iterations: int = 100,
 ) -> LabelModel:
     """Fit to patterns of 0/1 ``votes``, each seen ``counts`` times, with ``labels`` NaN if unknown.
 
     Known labels stay fixed, and together weigh at least as much as the unknown ones. That keeps the
     hidden label from drifting to whatever else the voters agree on. The unknown labels start from
-    the probabilities ``first_guess``.
+    the probabilities ``first_guess``, with some doubt added, since a certainty is never revised.
     """
     known = ~np.isnan(labels)
     boost = max(1.0, counts[~known].sum() / max(counts[known].sum(), 1))
     weights = counts * np.where(known, boost, 1.0)
-    positive = first_guess
+    positive = np.clip(first_guess, _DOUBT, 1 - _DOUBT)
     for _ in range(iterations):
         positive = np.where(known, labels, positive)
         model = _most_likely(votes, np.stack([1 - positive, positive]) * weights)
@@ -94,16 +98,18 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     single /= single.sum(axis=2, keepdims=True)
     independent = np.einsum("yia,yjb->yijab", single, single)
     joint = (together + independent) / totals[:, None, None, None, None]
-    information = np.einsum("y,yijab->ij", priors, joint * np.log(joint / independent))
-    return LabelModel(priors, joint, _spanning_tree(information))
+    unlinked = LabelModel(priors, joint, parents=np.arange(voters))
+    return replace(unlinked, parents=_spanning_forest(unlinked.correlations))
 
 
-def _spanning_tree(information: np.ndarray) -> np.ndarray:
-    """Each node's parent in the heaviest tree. Node 0 is the root, and its own parent."""
-    parents = np.zeros(len(information), int)
-    inside = np.arange(len(information)) == 0
+def _spanning_forest(correlations: np.ndarray) -> np.ndarray:
+    """Each voter's parent in the heaviest forest of strong links. A root is its own parent."""
+    parents = np.arange(len(correlations))
+    inside = parents == 0
     while not inside.all():
-        crossing = np.where(inside[:, None] & ~inside, information, -np.inf)
+        crossing = np.where(inside[:, None] & ~inside, correlations, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], inside[child] = parent, True
+        inside[child] = True
+        if crossing[parent, child] >= _MIN_CORRELATION:
+            parents[child] = parent
     return parents
