@@ -40,7 +40,7 @@ _COMPARISONS = "doc_id long, other long, similar boolean, n_shingles long, prefi
 
 
 @dataclass(frozen=True)
-class _Verifier:
+class Verifier:
     """Compares texts by their full sets of shingles."""
 
     minhash: CirculantMinHash
@@ -120,7 +120,7 @@ def _find_groups(
     """The sketches of all rows, and the ``component_id`` of each document that has a link."""
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    verifier = _Verifier(minhash, Fraction(threshold).limit_denominator(10_000))
+    verifier = Verifier(minhash, Fraction(threshold).limit_denominator(10_000))
     texts = docs.select(doc_id(), whole_text())
     sketches = stage(map_texts(texts, minhash.sketch, SKETCHES))
 
@@ -151,7 +151,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
         return stage(together.withColumn("reach", reach)).frame
 
 
-def _confirmed_links(members: DataFrame, all_texts: DataFrame, verifier: _Verifier) -> DataFrame:
+def _confirmed_links(members: DataFrame, all_texts: DataFrame, verifier: Verifier) -> DataFrame:
     """Enough similar pairs ``doc_id``, ``other`` to connect all that share a bucket."""
     involved = stage(members.groupBy("doc_id").agg(F.max("reach").alias("reach")))
     texts = stage(all_texts.join(involved.join_side(), "doc_id", "left_semi").distinct())
@@ -180,8 +180,8 @@ def _confirmed_links(members: DataFrame, all_texts: DataFrame, verifier: _Verifi
     return matched.unionByName(remaining.where("similar").select("doc_id", "other"))
 
 
-def _across_clans(meetings: DataFrame, verifier: _Verifier) -> DataFrame:
-    """The pairs of different clans at a ``meeting``, unless they ``skipped`` too much to be similar.
+def _across_clans(meetings: DataFrame, verifier: Verifier) -> DataFrame:
+    """The pairs of different clans at a ``meeting`` that have not ``skipped`` too much.
 
     Each such pair has a member outside the meeting's largest clan, so only those look for partners.
     """
