@@ -18,15 +18,16 @@ def connected_components(links: DataFrame) -> Staged:
     Returns ``node`` and ``component``, the latter being any one node of the component. A node
     that is linked only to itself gets no row.
 
-    In each pass every node merges into the lowest of itself and its neighbours under a fresh
-    pseudo-random order. That shrinks the graph by a constant share, so even a long chain needs
-    only a logarithmic number of ever smaller passes (Bögeholz, Brand and Todor, 2020).
+    In each pass every node finds its lowest neighbour under a fresh pseudo-random order, and merges
+    into that one or into that one's lowest neighbour, whichever is lower. A star collapses at once,
+    and any graph shrinks by a constant share, so even a long chain needs only a logarithmic number
+    of ever smaller passes (after Bögeholz, Brand and Todor, 2020).
     """
     merges: list[Staged] = []
     edges = stage(_distinct_edges(links, "a", "b"))
     while edges.rows or not merges:
         with edges:
-            merges.append(stage(_choose_merges(edges.frame, seed=len(merges))))
+            merges.append(_choose_merges(edges.frame, seed=len(merges)))
             contracted = stage(_contract(edges.frame, merges[-1]))
         edges = contracted
     edges.discard()
@@ -43,16 +44,16 @@ def _distinct_edges(links: DataFrame, one: str, other: str) -> DataFrame:
     return links.where(F.col(one) != F.col(other)).select(*ends).distinct()
 
 
-def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
+def _choose_merges(edges: DataFrame, seed: int) -> Staged:
     def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    lower_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("component"))
-        .groupBy("node")
-        .agg(F.min_by("component", priority("component")).alias("component"))
-    )
+    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, near)")
+    nearest = both_ways.groupBy("node").agg(F.min_by("near", priority("near")).alias("near"))
+    with stage(nearest) as steps:
+        paths = lookup(steps.frame, steps.renamed(near="far", node="near"), ["near"], row_id="node")
+        lower = F.when(priority("near") < priority("far"), F.col("near")).otherwise(F.col("far"))
+        return stage(paths.select("node", lower.alias("component")))
 
 
 def _contract(edges: DataFrame, merges: Staged) -> DataFrame:
