@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from swipelake.schema import quoted
+
 # Block size and padding bytes of HMAC-SHA-256 (RFC 2104).
 _BLOCK_BYTES = 64
 _INNER_PAD = 0x36
@@ -21,14 +24,28 @@ def uniform_hash(*columns: Column | str, seed: int = 0) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 11) / float(2**53)
 
 
+def row_identity(rows: DataFrame, row_id: str = "trans_id") -> Column:
+    """A number that tells rows apart: by ``row_id``, or by all their values where it is missing."""
+    content = F.xxhash64(*map(quoted, rows.columns))
+    kind = dict(rows.dtypes).get(row_id)
+    if kind is None:
+        return content
+    own = F.col(row_id) if kind == "bigint" else F.xxhash64(row_id)
+    return F.when(F.col(row_id).isNull(), content).otherwise(own)
+
+
 def hmac_sha256(message: Column, secret: str) -> Column:
-    """The hexadecimal HMAC-SHA-256 of a text column."""
+    """The hexadecimal HMAC-SHA-256 of a text column.
+
+    The keys travel as a row of data. As literals they would show in query plans and event logs.
+    """
     key = secret.encode()
     if len(key) > _BLOCK_BYTES:
         key = hashlib.sha256(key).digest()
-    inner_key, outer_key = (
-        F.lit(bytes(byte ^ pad for byte in key.ljust(_BLOCK_BYTES, b"\0")))
-        for pad in (_INNER_PAD, _OUTER_PAD)
-    )
-    inner = F.unhex(F.sha2(F.concat(inner_key, message.cast("binary")), 256))
-    return F.sha2(F.concat(outer_key, inner), 256)
+    padded = {
+        name: bytes(byte ^ pad for byte in key.ljust(_BLOCK_BYTES, b"\0"))
+        for name, pad in (("inner", _INNER_PAD), ("outer", _OUTER_PAD))
+    }
+    keys = SparkSession.active().createDataFrame(pa.table({"keys": [padded]})).scalar()
+    inner = F.unhex(F.sha2(F.concat(keys["inner"], message.cast("binary")), 256))
+    return F.sha2(F.concat(keys["outer"], inner), 256)

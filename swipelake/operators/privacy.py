@@ -30,8 +30,7 @@ def mask(silver: DataFrame, secret: str) -> DataFrame:
 
     The token is a keyed hash: it links a card's rows across exports with the same ``secret``,
     while trying all card numbers reveals nothing without it. Only listed columns are kept, so a
-    column that is added upstream cannot leak. Keys derived from the secret show in Spark's query
-    plans and event logs, which must therefore be as restricted as silver itself.
+    column that is added upstream cannot leak.
     """
     if not secret:
         raise ValueError("masking needs a secret")
@@ -53,6 +52,12 @@ def mask(silver: DataFrame, secret: str) -> DataFrame:
     )
 
 
+def retired_cards(earlier: DataFrame, recent: DataFrame) -> DataFrame:
+    """The ``cc_num`` of each card that has ``earlier`` transactions but no ``recent`` one."""
+    known, in_use = (rows.select("cc_num").dropna().distinct() for rows in (earlier, recent))
+    return known.join(in_use, "cc_num", "left_anti")
+
+
 def reidentification_risk(
     silver: DataFrame, knowledge: Sequence[Sequence[str]] = QUASI_IDENTIFIERS, safe_crowd: int = 5
 ) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.functions.clock import month_label
@@ -22,6 +22,8 @@ from swipelake.schema import REQUIRED_COLUMNS, TIME, TYPED_COLUMNS
 # Rows that agree in these columns are copies of one transaction.
 TRANSACTION_IDENTITY = ("cc_num", "trans_date_trans_time", "merchant", "amt")
 
+_TIE_BITS = 8
+
 
 def standardize_types(export: DataFrame) -> DataFrame:
     """Give the known columns their declared types; all others pass through.
@@ -104,16 +106,42 @@ def scorecard(silver: DataFrame) -> DataFrame:
 
 
 def deduplicate(
-    transactions: DataFrame, keys: Sequence[str] = TRANSACTION_IDENTITY, first_by: str = "trans_id"
+    transactions: DataFrame,
+    keys: Sequence[str] = TRANSACTION_IDENTITY,
+    first_by: Column | str = "trans_id",
 ) -> DataFrame:
     """Keep the first row of each group of copies, and append the size of the group as ``copies``.
 
-    Null equals null. Unlike a ranking window, the aggregate merges copies before the shuffle, so
-    a transaction that was exported a billion times costs no more than any other.
+    Null equals null. Rows without ``first_by`` come last, and ties go to the lowest values, so the
+    choice never depends on the order of the input. Unlike a ranking window, the aggregate merges
+    copies before the shuffle, so a transaction that was exported a billion times costs no more
+    than any other.
     """
+    if isinstance(first_by, str):
+        first_by = F.col(first_by) if first_by in transactions.columns else F.lit(0)
+    ranked = F.struct(first_by.isNull(), first_by, F.struct("*").alias("row"))
     # Whole rows are aggregated by sorting, which a leading hash spares most text comparisons.
     return (
         transactions.groupBy(F.xxhash64(*keys), *keys)
-        .agg(F.min_by(F.struct("*"), first_by).alias("kept"), F.count("*").alias("copies"))
-        .select("kept.*", "copies")
+        .agg(F.min(ranked).alias("first"), F.count("*").alias("copies"))
+        .select("first.row.*", "copies")
     )
+
+
+def assign_ids(transactions: DataFrame, keys: Sequence[str] = TRANSACTION_IDENTITY) -> DataFrame:
+    """Give transactions that all differ in ``keys`` a new, unique ``trans_id``.
+
+    The id is a hash of the keys, so a transaction keeps it from one export to the next. Its lowest
+    bits number the few transactions that share the rest of it.
+    """
+    stem = F.shiftleft(F.shiftrightunsigned(F.xxhash64(*keys), _TIE_BITS + 1), _TIE_BITS)
+    number = F.row_number().over(Window.partitionBy(stem).orderBy(*keys)) - 1
+    return transactions.drop("trans_id").select((stem + number).alias("trans_id"), "*")
+
+
+def require_ids(transactions: DataFrame) -> DataFrame:
+    """Return the rows, or raise ValueError if they come from an export without ``trans_id``."""
+    if "trans_id" in transactions.columns:
+        if not transactions.where("trans_id IS NOT NULL").isEmpty() or transactions.isEmpty():
+            return transactions
+    raise ValueError("this job needs trans_id; the job refresh-without-ids gives rows one")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.functions.clock import month_label
-from swipelake.functions.hashing import uniform_hash
+from swipelake.functions.hashing import row_identity, uniform_hash
 from swipelake.functions.measures import is_finite, is_fraud, is_labelled, sums
 from swipelake.operators.features import timed
 from swipelake.schema import TIME
@@ -112,9 +112,10 @@ def _candidates(named: DataFrame, one_in: int) -> list[str]:
 def weighted_sample(transactions: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """All frauds and one in ``one_in`` of the other rows, with the ``weight`` that each stands for.
 
-    The choice depends on trans_id and seed alone, not on how the input is ordered or divided.
+    The choice depends on the seed and on trans_id, or on the values of a row that has none, but
+    not on how the input is ordered or divided.
     """
-    drawn = uniform_hash("trans_id", seed=seed) < 1 / one_in
+    drawn = uniform_hash(row_identity(transactions), seed=seed) < 1 / one_in
     weight = F.when(is_fraud(), 1).otherwise(one_in)
     return transactions.where(is_fraud() | drawn).withColumn("weight", weight)
 

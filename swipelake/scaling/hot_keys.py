@@ -28,9 +28,10 @@ def cut_points(
 ) -> dict[int, list[tuple]]:
     """Values of ``order`` that cut each hot key into blocks of similar size, by :func:`key_hash`.
 
-    The last column of ``order`` must tell the rows of a key apart. The cuts come from a sample
-    of at most ``SAMPLES_PER_BLOCK * MAX_BLOCKS`` rows, so there are no more than about
-    ``MAX_BLOCKS`` of them whatever the input. They balance the work and never change a result.
+    The last column of ``order`` should tell the rows of a key apart; where it is null, the others
+    do. The cuts come from a sample of at most ``SAMPLES_PER_BLOCK * MAX_BLOCKS`` rows, so there
+    are no more than about ``MAX_BLOCKS`` of them whatever the input. They balance the work and
+    never change a result.
     """
     conf = rows.sparkSession.conf
     blocks = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")))
@@ -44,9 +45,13 @@ def cut_points(
     step = max(1, round(len(sample) * max(min_block_rows / estimated_rows, 1 / blocks)))
     positions = defaultdict(list)
     for (key, *position), _ in sample:
-        if None not in position:
-            positions[key].append(tuple(position))
-    return {key: sorted(found)[step::step] for key, found in positions.items() if len(found) > step}
+        positions[key].append(tuple(position))
+    hot = {key: found for key, found in positions.items() if len(found) > step}
+    return {key: sorted(found, key=_nulls_first)[step::step] for key, found in hot.items()}
+
+
+def _nulls_first(position: tuple) -> list[tuple]:
+    return [(value is not None, value) for value in position]
 
 
 def _sample(
@@ -57,7 +62,7 @@ def _sample(
     A share ``rate`` of the rows are candidates. They are dealt into ``size`` slots, and each slot
     reports one of them and how many it got.
     """
-    identity = (*keys, order[-1])
+    identity = (*keys, order[-1], F.when(F.col(order[-1]).isNull(), F.xxhash64(*order)))
     position = F.struct(key_hash(keys), *order)
     return (
         rows.where(uniform_hash(*identity) < rate)

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipelake.functions.hashing import row_identity
 from swipelake.scaling.hot_keys import cut_points, key_hash
 from swipelake.scaling.staging import Staged
 
@@ -23,12 +24,14 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 class Salting:
     """Spreads each hot key of ``facts`` over as many join partitions as its size calls for.
 
-    ``row_id`` tells the rows of one key apart. Keys of ordinary size get a single salt, so the
-    other side of the join grows only by the bounded number of cuts.
+    ``row_id`` tells the rows of one key apart, and their other values do where it is null. Keys of
+    ordinary size get a single salt, so the other side of the join grows only by the bounded number
+    of cuts.
     """
 
     def __init__(self, facts: DataFrame, keys: Sequence[str], row_id: str) -> None:
-        salts = {key: len(cuts) + 1 for key, cuts in cut_points(facts, keys, [row_id]).items()}
+        told_apart = facts.withColumn(SALT, row_identity(facts, row_id))
+        salts = {key: len(cuts) + 1 for key, cuts in cut_points(told_apart, keys, [SALT]).items()}
         self._row_id = row_id
         self._salts = F.lit(1)
         if salts:
@@ -38,7 +41,8 @@ class Salting:
 
     def spread(self, facts: DataFrame) -> DataFrame:
         """Give each row one of the salts of its key."""
-        return facts.withColumn(SALT, F.pmod(F.hash(self._row_id), self._salts))
+        identity = row_identity(facts, self._row_id)
+        return facts.withColumn(SALT, F.pmod(F.hash(identity), self._salts))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat each row once for every salt of its key."""
@@ -55,12 +59,26 @@ def lookup(
 ) -> DataFrame:
     """Add the columns of ``table``, which has one row per key, to ``facts``. Null matches null.
 
-    The table is broadcast if its measured size allows. Otherwise both sides are shuffled, with
-    the hot keys salted by ``row_id``. They are found by sampling ``facts``, or ``sample_from``
-    if that holds the same keys and is cheaper to scan.
+    The table is broadcast if its measured size allows. Otherwise this is a :func:`salted_join`.
     """
     if table.fits_broadcast:
         return join_null_safe(facts, F.broadcast(table.frame), keys, how)
+    return salted_join(facts, table.frame, keys, how, row_id, sample_from)
+
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    row_id: str = "trans_id",
+    sample_from: DataFrame | None = None,
+) -> DataFrame:
+    """A :func:`join_null_safe` that shuffles both sides, with the hot keys salted by ``row_id``.
+
+    They are found by sampling ``facts``, or ``sample_from`` if that holds the same keys and is
+    cheaper to scan.
+    """
     salting = Salting(facts if sample_from is None else sample_from, keys, row_id)
-    spread, replicated = salting.spread(facts), salting.replicate(table.frame)
+    spread, replicated = salting.spread(facts), salting.replicate(table)
     return join_null_safe(spread, replicated, [*keys, SALT], how).drop(SALT)

@@ -21,6 +21,7 @@ from swipelake.functions.moments import merge_moments, moments, moments_of
 from swipelake.scaling.hints import evaluate_once
 from swipelake.scaling.hot_keys import cut_points, key_hash
 from swipelake.scaling.lookup import join_null_safe
+from swipelake.scaling.staging import stage
 
 _BLOCK = "_block"
 _HOT_KEY = "_hot_key"
@@ -184,6 +185,10 @@ class OrderedRows:
         """The rows with everything accumulated so far."""
         return self.blocked.drop(_BLOCK)
 
+    def stored(self) -> OrderedRows:
+        """The same rows, computed only once if a following step would read them twice."""
+        return replace(self, blocked=stage(self.blocked).frame) if self.hot_keys else self
+
     def accumulate(self, **accumulators: Accumulator) -> OrderedRows:
         """Add one column per accumulator. A further call can build on these columns."""
         in_block = Window.partitionBy(*self.keys, _BLOCK).orderBy(*self.order)
@@ -250,5 +255,5 @@ def _has_reached(position: StructType, cuts: Sequence[tuple]) -> Column:
         # One JSON literal is far cheaper to hand to Spark than thousands of single ones.
         listed = F.from_json(F.lit(json.dumps(values, default=str)), ArrayType(field.dataType))
         own, cut = F.col(field.name), F.get(listed, _BLOCK)
-        reached = F.when(own == cut, reached).otherwise(own > cut)
+        reached = F.when(own.eqNullSafe(cut), reached).otherwise(cut.isNull() | (own > cut))
     return reached

@@ -19,6 +19,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
+from swipelake.functions.hashing import row_identity
 from swipelake.schema import quoted
 from swipelake.sources.files import ScratchFolder
 
@@ -26,7 +27,6 @@ MAX_BROADCAST_BYTES = "spark.swipelake.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _WORD_BYTES = 8
-_MIN_ROWS_PER_TASK = 10_000
 
 
 def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
@@ -76,15 +76,21 @@ class Staged:
         """The rows, marked for broadcast if they fit. For joins whose keys cannot be hot."""
         return broadcast_if_small(self.frame, self.size_bytes)
 
-    def in_fixed_order(self, row_id: str) -> DataFrame:
-        """The rows, spread over tasks and sorted by the unique column ``row_id``.
+    def keys(self, *names: str) -> DataFrame:
+        """As :meth:`join_side`, for columns of fixed width alone, however wide the others are."""
+        size_bytes = self.rows * (1 + len(names)) * _WORD_BYTES
+        return broadcast_if_small(self.frame.select(*names), size_bytes)
+
+    def in_fixed_order(self, tasks: int, row_id: str) -> DataFrame:
+        """The rows, dealt to ``tasks`` tasks and sorted by ``row_id``, or else by their values.
 
         MLlib draws random numbers by position. On these rows a seed gives the same model however
-        the input was divided, and also when a lost partition is computed again.
+        the input was divided and the session is set, and also when a lost partition is computed
+        again.
         """
-        most = int(self.frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        tasks = min(most, 1 + self.rows // _MIN_ROWS_PER_TASK)
-        return self.frame.repartition(tasks, row_id).sortWithinPartitions(row_id)
+        identity = row_identity(self.frame, row_id)
+        dealt = self.frame.repartition(tasks, identity)
+        return dealt.sortWithinPartitions(identity, *map(quoted, self.frame.columns))
 
     def renamed(self, **names: str) -> Staged:
         """The same stored rows with some columns renamed, given as ``old="new"``."""

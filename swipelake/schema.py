@@ -84,6 +84,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Quote text for those places in SQL that take no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Spell out columns as a schema string for Spark's readers."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())

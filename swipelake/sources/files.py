@@ -38,6 +38,17 @@ class LakePath:
         names = (status.getPath().getName() for status in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def size_bytes(self) -> int:
+        """The size of this file, or of all files in this folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def changed_after(self, other: LakePath) -> bool:
+        """Whether this file exists and was written later than ``other``."""
+        if not self.exists():
+            return False
+        own, others = (each._fs.getFileStatus(each._path) for each in (self, other))
+        return own.getModificationTime() > others.getModificationTime()
+
     def read_text(self) -> str | None:
         """The content of this file, or None if it is missing."""
         if not self.exists():
@@ -69,7 +80,7 @@ class LakePath:
 
 
 class ScratchFolder(LakePath):
-    """A new, uniquely named folder that lasts no longer than the Spark application.
+    """A new, uniquely named folder that by default ends with the Spark application.
 
     It is the only kind of path that the library ever removes.
     """
@@ -79,7 +90,11 @@ class ScratchFolder(LakePath):
         self.make_folder()
         self._fs.deleteOnExit(self._path)
 
+    def keep(self) -> None:
+        """Let the folder outlive the application, for a later run to recover from."""
+        self._fs.cancelDeleteOnExit(self._path)
+
     def remove(self) -> None:
         """Free the space before the application ends."""
-        self._fs.cancelDeleteOnExit(self._path)
+        self.keep()
         self._fs.delete(self._path, True)
