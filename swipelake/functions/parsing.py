@@ -56,6 +56,7 @@ def _wall_clock(text: Column, usual_length: int, last_separator: str) -> Column:
     # cost of parsing; the cast still rejects impossible dates and stray characters.
     usual = (
         (F.octet_length(text) == usual_length)
+        & (F.substring(text, 5, 1) == "-")
         & (F.substring(text, usual_length - 2, 1) == last_separator)
         & (text >= "0001")
     )

@@ -111,7 +111,8 @@ def merchant_aliases(transactions: DataFrame) -> DataFrame:
     Spellings match if they differ only in case, white space or Unicode form. The other reports
     compare text exactly, and so split such a merchant; joining on this table reunites it.
     """
-    tidied = F.trim(F.regexp_replace("merchant", r"[\s\p{Z}]+", " "))
+    # The collation alone would keep a letter apart from a capital of two letters, as ß from SS.
+    tidied = F.upper(F.trim(F.regexp_replace("merchant", r"[\s\p{Z}]+", " ")))
     # The window runs over the different spellings of one name, not over its transactions.
     name = Window.partitionBy("name")
     commonest = F.min(F.struct(-F.col("transactions"), "merchant")).over(name)

@@ -81,5 +81,6 @@ MERCHANT_ALIASES_SQL = rf"""
         SELECT merchant, {sql.TALLY} FROM card_transactions
         WHERE merchant IS NOT NULL GROUP BY merchant)
     WINDOW alike AS (
-        PARTITION BY nfc_normalize(lower(trim(regexp_replace(merchant, '[\s\pZ]+', ' ', 'g')))))
+        PARTITION BY nfc_normalize(
+            replace(lower(trim(regexp_replace(merchant, '[\s\pZ]+', ' ', 'g'))), 'ß', 'ss')))
     QUALIFY spellings > 1"""

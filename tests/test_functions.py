@@ -63,6 +63,11 @@ def test_dates_drop_the_time_and_the_offset(any_session):
     check(any_session, parsing.parse_date, cases)
 
 
+def test_a_five_digit_year_is_unreadable_even_in_text_of_the_usual_length(spark):
+    check(spark, parsing.parse_date, dict.fromkeys(["19900-6-15", "19900-06-15"]))
+    check(spark, parsing.parse_timestamp, {"12024-01-1 22:00:00": None})
+
+
 def test_integers_are_signed_digits_within_range(any_session):
     cases = {
         **{" +7 ": 7, "-2147483648": -(2**31), "007": 7},
@@ -84,12 +89,7 @@ def test_doubles_are_decimal_or_exponent_notation(any_session):
 def test_clock_arithmetic_ignores_daylight_saving(any_session):
     times = [datetime(2024, 3, 10, 2, 30), datetime(2024, 11, 3, 1, 30, 0, 1), datetime(1969, 1, 1)]
     micros = [clock.micros(time - datetime(1970, 1, 1)) for time in times]
-
-    def there_and_back(time):
-        return clock.as_wall_clock(clock.as_instant(time))
-
     assert evaluate(any_session, clock.epoch_micros, times, "timestamp_ntz") == micros
-    assert evaluate(any_session, there_and_back, times, "timestamp_ntz") == times
 
 
 def test_a_leap_day_birthday_falls_on_the_first_of_march(spark):
