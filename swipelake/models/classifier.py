@@ -7,7 +7,7 @@ need a pass per tree and level. The trees regress on the 0/1 label, so their mea
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import SQLTransformer, TargetEncoder, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 
@@ -18,9 +18,6 @@ from swipelake.schema import quoted
 
 CLASSIFIER_INPUTS = (*MODEL_FEATURES, "category")
 
-# Categories are hashed before they are encoded, which bounds the size of the model.
-_CATEGORY_BUCKETS = 4096
-
 # Stands in for a missing number. It lies below all real ones, so a tree can split it off.
 _MISSING = -1e30
 
@@ -30,13 +27,20 @@ def _pipeline(trees: int, depth: int, seed: int) -> Pipeline:
         f"if(abs({name}) < double('Infinity'), {name}, {_MISSING}D) AS filled_{name}"
         for name in MODEL_FEATURES
     )
-    bucket = f"double(pmod(xxhash64(category), {_CATEGORY_BUCKETS})) AS category_bucket"
+    # The prefix keeps a missing category apart from every real one.
+    label = "coalesce('=' || category, 'missing') AS category_label"
     encoded = [*(f"filled_{name}" for name in MODEL_FEATURES), "category_risk"]
     return Pipeline(
         stages=[
-            SQLTransformer(statement=f"SELECT *, {filled}, {bucket} FROM __THIS__"),
+            SQLTransformer(statement=f"SELECT *, {filled}, {label} FROM __THIS__"),
+            StringIndexer(
+                inputCol="category_label",
+                outputCol="category_code",
+                handleInvalid="keep",
+                stringOrderType="alphabetAsc",
+            ),
             TargetEncoder(
-                inputCol="category_bucket",
+                inputCol="category_code",
                 outputCol="category_risk",
                 labelCol="is_fraud",
                 handleInvalid="keep",
@@ -58,15 +62,18 @@ def _pipeline(trees: int, depth: int, seed: int) -> Pipeline:
 
 
 def train_classifier(
-    silver: DataFrame, trees: int = 30, depth: int = 7, seed: int = 0
+    silver: DataFrame, trees: int = 30, depth: int = 7, seed: int = 0, tasks: int = 8
 ) -> PipelineModel:
-    """Fit the encoding and the forest on all rows labelled 0 or 1. Without any, scores are 0."""
+    """Fit the encoding and the forest on all rows labelled 0 or 1. Without any, scores are 0.
+
+    Training is spread over ``tasks`` tasks. Like the seed, their number decides the random draws.
+    """
     examples = silver.where(is_labelled()).select("trans_id", *CLASSIFIER_INPUTS, "is_fraud")
     with stage(examples) as training:
         if not training.rows:
             constant = SQLTransformer(statement="SELECT *, 0D AS fraud_score FROM __THIS__")
             return PipelineModel([constant])
-        return _pipeline(trees, depth, seed).fit(training.in_fixed_order("trans_id"))
+        return _pipeline(trees, depth, seed).fit(training.in_fixed_order(tasks, "trans_id"))
 
 
 def score_classifier(model: PipelineModel, silver: DataFrame) -> DataFrame:

@@ -33,17 +33,18 @@ def spending_habits(silver: DataFrame) -> DataFrame:
 
 
 def segment_cards(
-    silver: DataFrame, segments: int = 5, restarts: int = 5, seed: int = 0
+    silver: DataFrame, segments: int = 5, restarts: int = 5, seed: int = 0, tasks: int = 8
 ) -> DataFrame:
     """Cluster the cards by k-means on their standardised habits, and add each segment's fraud rate.
 
     K-means can settle on a poor grouping, so the tightest of several restarts is kept. Labels
-    play no part in the grouping.
+    play no part in the grouping. Like the seed, the number of ``tasks`` decides the random draws.
     """
     habits = F.struct(*HABITS)
     cards = stage(spending_habits(silver), differ=F.min(habits) < F.max(habits))
     if cards.totals["differ"]:
-        members = _cluster(cards.in_fixed_order("cc_num"), segments, range(seed, seed + restarts))
+        points = cards.in_fixed_order(tasks, "cc_num")
+        members = _cluster(points, segments, range(seed, seed + restarts))
     else:
         members = cards.frame.withColumn("segment", F.lit(0))
     # One row per segment.

@@ -23,7 +23,7 @@ def save_baseline(spark: SparkSession, settings: Settings) -> None:
 
 def save_classifier(spark: SparkSession, settings: Settings) -> None:
     """Train the non-linear model and save it with its input encoding."""
-    model = train_classifier(read_silver(spark, settings))
+    model = train_classifier(read_silver(spark, settings), tasks=settings.training_tasks)
     model.write().overwrite().save(settings.folder("classifier_model"))
 
 

@@ -17,6 +17,7 @@ DEFAULT_FOLDERS = {
     "csv_landing": "landing/csv",
     "feed": "landing/feed",
     "changes": "landing/changes",
+    "erasure_requests": "landing/erasure_requests",
     "bronze": "bronze/transactions",
     "bronze_splits": "bronze/splits",
     "holdout": "bronze/splits/split=test",
@@ -33,6 +34,7 @@ DEFAULT_FOLDERS = {
     "sample": "extracts/sample",
     "gold": "gold/marts",
     "gold_state": "gold/state",
+    "mart_history": "gold/history",
     "cube": "gold/cube",
     "card_sketches": "gold/card_sketches",
     "reports": "gold/reports",
@@ -73,15 +75,12 @@ class StreamSettings:
 
     Without ``trigger_seconds`` a stream handles what has landed and stops. A micro-batch takes at
     most ``max_bytes_per_batch`` of the feed, or all that is waiting if that is None, and at most
-    ``max_files_per_batch`` CSV files. ``landing_lag_hours`` is how far the first delivery of a
-    message may fall behind messages that were received after it. The streams with a watermark
-    keep their state that much longer, and take a message that is further behind for a copy.
+    ``max_files_per_batch`` CSV files. A backlog beyond that is worked off in several batches.
     """
 
     trigger_seconds: int | None = None
     max_bytes_per_batch: int | None = 4 * 1024**3
     max_files_per_batch: int = 1000
-    landing_lag_hours: int = 24
 
 
 @dataclass(frozen=True)
@@ -91,7 +90,8 @@ class Settings:
     ``inputs`` names the CSV exports by split, and ``folders`` overrides entries of
     :data:`DEFAULT_FOLDERS`. Relative paths lie under ``root``, which can be on any file system
     that Spark reaches. Ages are counted up to the year of ``run_date``. With ``infer_types`` the
-    bronze job lets Spark guess the types, which needs all files to have the same header.
+    bronze jobs take columns and types from the files. Compaction aims at ``target_file_bytes``.
+    The classifier is trained in ``training_tasks`` tasks, which suit about ten million rows each.
     ``reports`` holds keyword arguments for the operators of reports, by the name of the report.
     """
 
@@ -100,6 +100,8 @@ class Settings:
     folders: Mapping[str, str] = field(default_factory=dict)
     run_date: date = field(default_factory=date.today)
     infer_types: bool = False
+    target_file_bytes: int = 128 * 1024**2
+    training_tasks: int = 8
     warehouse: WarehouseSettings = field(default_factory=WarehouseSettings)
     streams: StreamSettings = field(default_factory=StreamSettings)
     reports: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
