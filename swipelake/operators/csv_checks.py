@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.csv_text import header_names, is_blank, is_well_quoted, split_fields
-from swipelake.functions.parsing import parse_as, parse_timestamp, spells_double, spells_integer
+from swipelake.functions.inference import common_type, narrowest_type
+from swipelake.functions.parsing import parse_as
 from swipelake.scaling.hints import evaluate_once
 from swipelake.scaling.lookup import lookup
 from swipelake.scaling.staging import Staged, stage
@@ -18,15 +19,8 @@ from swipelake.schema import BRONZE_COLUMNS, NUMBER_COLUMNS
 from swipelake.sources.csv_archive import FILE_KEYS
 from swipelake.sources.csv_files import bronze_names
 
-# Within a family each type holds all values of the ones before it. Mixing families gives text.
-TYPE_FAMILIES = (
-    ("int", "bigint", "decimal", "double"),
-    ("date", "timestamp"),
-    ("boolean",),
-    ("string",),
-)
-_TYPES = [kind for family in TYPE_FAMILIES for kind in family]
-_FAMILY_OF_TYPE = [number for number, family in enumerate(TYPE_FAMILIES) for _ in family]
+# More names than this in all headers together mean that records are being taken for headers.
+MAX_COLUMNS = 2_000
 
 
 def _headers(lines: DataFrame) -> DataFrame:
@@ -42,26 +36,6 @@ def _records(lines: DataFrame, headers: Staged) -> DataFrame:
     return evaluate_once(records.withColumn("fields", split_fields(F.col("line_text"))), "fields")
 
 
-def _narrowest_type(value: Column) -> Column:
-    """The position in ``_TYPES`` of the first type that the value fits."""
-    code = _TYPES.index
-    number = value.try_cast("decimal(38,0)")
-    whole = (
-        F.when((F.octet_length(value) < 10) | number.between(-(2**31), 2**31 - 1), code("int"))
-        .when(number.between(-(2**63), 2**63 - 1), code("bigint"))
-        .when(number.isNotNull(), code("decimal"))
-        .otherwise(code("double"))
-    )
-    moment = F.when(value.contains(":"), code("timestamp")).otherwise(code("date"))
-    return (
-        F.when(spells_integer(value), whole)
-        .when(spells_double(value), code("double"))
-        .when(parse_timestamp(value).isNotNull(), moment)
-        .when(value.rlike(r"(?i)^ *(true|false) *\z"), code("boolean"))
-        .otherwise(code("string"))
-    )
-
-
 def infer_schemas(lines: DataFrame) -> DataFrame:
     """Name, narrowest type and number of values of every column of every file.
 
@@ -73,27 +47,19 @@ def infer_schemas(lines: DataFrame) -> DataFrame:
     )
     seen = (
         values.where(F.col("value") != "")
-        .withColumn("kind", _narrowest_type(F.col("value")))
+        .withColumn("kind", narrowest_type(F.col("value")))
         .groupBy(*FILE_KEYS, "field_position")
-        .agg(
-            F.min("kind").alias("narrowest"),
-            F.max("kind").alias("widest"),
-            F.count("*").alias("filled_values"),
-        )
+        .agg(common_type(F.col("kind")).alias("inferred_type"), F.count("*").alias("filled_values"))
     )
     columns = headers.frame.select(
         *FILE_KEYS,
         F.posexplode(header_names(F.col("header"))).alias("field_position", "column_name"),
     )
-    family = F.lit(_FAMILY_OF_TYPE)
-    one_family = F.get(family, "narrowest") == F.get(family, "widest")
     return columns.join(seen, [*FILE_KEYS, "field_position"], "left").select(
         *FILE_KEYS,
         "field_position",
         "column_name",
-        F.when(one_family, F.get(F.lit(_TYPES), "widest"))
-        .otherwise("string")
-        .alias("inferred_type"),
+        F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
         F.coalesce("filled_values", F.lit(0)).alias("filled_values"),
     )
 
@@ -130,7 +96,10 @@ def separate_defects(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _bound_headers(lines: DataFrame) -> tuple[Staged, list[str]]:
     """The bronze columns of all files, and each header with its ``positions`` of them."""
     with stage(_headers(lines).withColumn("names", bronze_names(F.col("header")))) as named:
-        found = {name for (name,) in named.frame.select(F.explode("names")).distinct().collect()}
+        distinct = named.frame.select(F.explode("names")).distinct()
+        found = {name for (name,) in distinct.take(MAX_COLUMNS + 1)}
+        if len(found) > MAX_COLUMNS:
+            raise ValueError(f"the files name over {MAX_COLUMNS} columns; do some lack a header?")
         columns = [*BRONZE_COLUMNS, *sorted(found - set(BRONZE_COLUMNS))]
         positions = F.transform(
             F.lit(columns), lambda name: F.array_position("names", name).cast("int") - 1

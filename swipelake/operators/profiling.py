@@ -7,8 +7,9 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, IntegralType, StructField
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StructField
 
+from swipelake.functions.inference import STORED_AS
 from swipelake.functions.measures import finite, is_fraud, sum_or_zero
 from swipelake.operators.marts import MART_KEYS, mart_total, per_mart
 from swipelake.schema import quoted
@@ -68,6 +69,35 @@ def profile_columns(
     )
 
 
+def profile_splits(bronze: DataFrame) -> DataFrame:
+    """Type, values and numeric range of every column of a table of any schema, per ``split``."""
+    type_names = {stored: name for name, stored in STORED_AS.items()}
+    cells = []
+    for field in bronze.drop("split").schema:
+        value, kind = F.col(quoted(field.name)), field.dataType.simpleString()
+        number = value if isinstance(field.dataType, NumericType) else F.lit(None)
+        cells.append(
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                F.lit(type_names.get(kind, kind)).alias("stored_type"),
+                # Adding zero turns a negative zero into the ordinary one.
+                (value + 0.0 if kind == "double" else value).cast("string").alias("text"),
+                number.cast("double").alias("number"),
+            )
+        )
+    return (
+        bronze.select("split", F.inline(F.array(*cells)))
+        .groupBy("split", "column_name", "stored_type")
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count("text").alias("filled_values"),
+            F.count_distinct("text").alias("distinct_values"),
+            F.min(finite("number")).alias("min_value"),
+            F.max(finite("number")).alias("max_value"),
+        )
+    )
+
+
 def _periods_side_by_side(train: DataFrame, test: DataFrame) -> DataFrame:
     """The rows and frauds of each mart group in the training and in the test period."""
     is_test = F.col("is_test")

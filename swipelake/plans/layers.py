@@ -27,7 +27,8 @@ def build_bronze(spark: SparkSession, settings: Settings) -> DataFrame:
 
 def build_bronze_splits(spark: SparkSession, settings: Settings) -> DataFrame:
     """Load all inputs into one bronze table with a folder per split."""
-    rows = read_splits(spark, {split: settings.input(split) for split in settings.inputs})
+    inputs = {split: settings.input(split) for split in settings.inputs}
+    rows = read_splits(spark, inputs, infer=settings.infer_types)
     return replace_layer(rows, settings.folder("bronze_splits"), partition_by="split")
 
 

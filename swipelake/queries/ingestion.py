@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.operators.csv_checks import infer_schemas
+from swipelake.operators.profiling import profile_splits
 from swipelake.plans import cleaning, layers
 from swipelake.queries import sql_parts as sql
 from swipelake.queries.dataset import table, table_path, trial_lake
@@ -32,12 +33,13 @@ def lake_with_csv_files(spark: SparkSession, data_dir: str, *splits: str) -> Set
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of the test files, typed and bound by header, without storing them."""
-    settings = lake_with_csv_files(spark, data_dir, "test")
-    return read_transactions(spark, settings.input("test")).select(*BRONZE_COLUMNS)
+    """The records of all files, typed and bound by header, without storing them."""
+    landing = trial_lake(spark, data_dir).folder("csv_landing")
+    restore_files(table(spark, data_dir, "transaction_csv_lines"), landing)
+    return read_transactions(spark, landing).select(*BRONZE_COLUMNS)
 
 
-CSV_SCAN_SQL = f"SELECT {sql.COLUMNS} FROM {sql.CSV_TRANSACTIONS} WHERE split = 'test'"
+CSV_SCAN_SQL = f"SELECT {sql.COLUMNS} FROM {sql.CSV_TRANSACTIONS}"
 
 
 def parquet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,27 +82,64 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_schemas(table(spark, data_dir, "transaction_csv_lines"))
 
 
-CSV_SCHEMA_INFERENCE_SQL = rf"""
-    WITH columns AS (
+_INFERRED_TYPE = rf"""CASE count(text)
+    WHEN 0 THEN 'string'
+    WHEN count({sql.parsed("text", "int")}) THEN 'int'
+    WHEN count({sql.parsed("text", "bigint")}) THEN 'bigint'
+    WHEN count_if(regexp_full_match(text, ' *[+-]?0*\d{{1,38}} *')) THEN 'decimal'
+    WHEN count({sql.parsed("text", "double")}) THEN 'double'
+    WHEN count({sql.parsed("text", "date")}) FILTER (length(trim(text)) = 10) THEN 'date'
+    WHEN count({sql.parsed("text", "timestamp_ntz")}) THEN 'timestamp'
+    WHEN count_if(lower(trim(text)) IN ('true', 'false')) THEN 'boolean'
+    ELSE 'string' END"""
+
+_HEADER_FIELDS = f"""(
+    SELECT split, file_id, place, if(name = '', '_c' || (place - 1), name) AS column_name
+    FROM (
         SELECT split, file_id, unnest(names) AS name, generate_subscripts(names, 1) AS place
-        FROM {sql.CSV_HEADERS}),
+        FROM {sql.CSV_HEADERS}))"""
+
+CSV_SCHEMA_INFERENCE_SQL = f"""
+    SELECT split, file_id, (place - 1)::INT AS field_position, column_name,
+        {_INFERRED_TYPE} AS inferred_type, count(text) AS filled_values
+    FROM (
+        SELECT split, file_id, column_name, place, nullif(fields[place], '') AS text
+        FROM {_HEADER_FIELDS} LEFT JOIN {sql.CSV_RECORDS} USING (split, file_id))
+    GROUP BY split, file_id, place, column_name"""
+
+
+def inferred_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of bronze, per split, when both splits are loaded without a declared schema."""
+    settings = replace(lake_with_csv_files(spark, data_dir, "train", "test"), infer_types=True)
+    return profile_splits(layers.build_bronze_splits(spark, settings))
+
+
+INFERRED_BRONZE_LOAD_SQL = f"""
+    WITH places AS (
+        SELECT split, file_id, column_name, min(place) AS place FROM {_HEADER_FIELDS}
+        WHERE split IN ('train', 'test') GROUP BY ALL),
     cells AS (
-        SELECT split, file_id, name, place, nullif(fields[place], '') AS text
-        FROM columns LEFT JOIN {sql.CSV_RECORDS} USING (split, file_id))
-    SELECT split, file_id, (place - 1)::INT AS field_position,
-        if(name = '', '_c' || (place - 1), name) AS column_name,
-        CASE count(text)
-            WHEN 0 THEN 'string'
-            WHEN count({sql.parsed("text", "int")}) THEN 'int'
-            WHEN count({sql.parsed("text", "bigint")}) THEN 'bigint'
-            WHEN count_if(regexp_full_match(text, ' *[+-]?0*\d{{1,38}} *')) THEN 'decimal'
-            WHEN count({sql.parsed("text", "double")}) THEN 'double'
-            WHEN count({sql.parsed("text", "date")}) FILTER (length(trim(text)) = 10) THEN 'date'
-            WHEN count({sql.parsed("text", "timestamp_ntz")}) THEN 'timestamp'
-            WHEN count_if(lower(trim(text)) IN ('true', 'false')) THEN 'boolean'
-            ELSE 'string' END AS inferred_type,
-        count(text) AS filled_values
-    FROM cells GROUP BY split, file_id, place, name"""
+        SELECT split, column_name, nullif(fields[place], '') AS text
+        FROM (
+            SELECT *, unnest((SELECT list(DISTINCT column_name) FROM places)) AS column_name
+            FROM {sql.CSV_RECORDS} WHERE split IN ('train', 'test') AND line_text <> header)
+        LEFT JOIN places USING (split, file_id, column_name)),
+    types AS (SELECT column_name, {_INFERRED_TYPE} AS stored_type FROM cells GROUP BY column_name),
+    converted AS (
+        SELECT *,
+            CASE WHEN stored_type IN ('int', 'bigint', 'decimal', 'double')
+                THEN {sql.parsed("text", "double")} END AS number,
+            CASE WHEN stored_type = 'string' THEN text
+                WHEN stored_type = 'boolean' THEN lower(trim(text))
+                WHEN stored_type = 'double' THEN if(number = 0, '0', number::VARCHAR)
+                WHEN number IS NOT NULL THEN try_cast(trim(text) AS HUGEINT)::VARCHAR
+                ELSE ({sql.parsed("text", "timestamp_ntz")})::VARCHAR END AS value
+        FROM cells JOIN types USING (column_name))
+    SELECT split, column_name, stored_type, count(*) AS row_count, count(value) AS filled_values,
+        count(DISTINCT value) AS distinct_values,
+        min(number) FILTER (isfinite(number)) AS min_value,
+        max(number) FILTER (isfinite(number)) AS max_value
+    FROM converted GROUP BY split, column_name, stored_type"""
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,26 +2,21 @@
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from itertools import chain
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.functions.csv_text import header_names, is_blank, storable_names
+from swipelake.functions.inference import with_inferred_types
 from swipelake.functions.parsing import parse_as
 from swipelake.scaling.concurrent import map_concurrently
 from swipelake.schema import BRONZE_COLUMNS, NUMBER_COLUMNS, ddl
+from swipelake.sources.csv_headers import find_layouts
 from swipelake.sources.parquet import no_rows
 
 SOURCE_FILE = "source_file"
 
-LARGE_FILE_BYTES = 128 * 1024 * 1024
-_MAX_SINGLE_FILE_JOBS = 256
-
 # Columns that the loaders add, and that a file therefore cannot bring under the same name.
 _TAGS = ("split", "file_id", "batch", SOURCE_FILE, "_metadata")
 
@@ -44,87 +39,83 @@ def read_transactions(
     file lacks are null; further columns are kept as text. Large files are split among tasks.
     """
     layouts = [
-        spark.read.options(header=has_header, **_DIALECT)
-        .schema(ddl(dict.fromkeys(names, "string")))
-        .csv(files)
+        spark.read.options(header=layout.has_header, recursiveFileLookup=True, **_DIALECT)
+        .schema(_all_text(layout.names))
+        .csv(layout.paths)
         .withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
-        for (names, has_header), files in _files_by_layout(spark, paths).items()
+        for layout in find_layouts(spark, paths, bronze_names)
     ]
-    declared = no_rows(spark, ddl(dict.fromkeys((*BRONZE_COLUMNS, SOURCE_FILE), "string")))
+    declared = no_rows(spark, _all_text((*BRONZE_COLUMNS, SOURCE_FILE)))
     records = _union([declared, *layouts]).withColumns(
         {name: parse_as(F.col(name), kind) for name, kind in NUMBER_COLUMNS.items()}
     )
     return records if with_source else records.drop(SOURCE_FILE)
 
 
-def read_splits(spark: SparkSession, inputs: Mapping[str, str]) -> DataFrame:
-    """Read several named inputs as one table whose ``split`` column holds the name."""
-    if not inputs:
-        raise ValueError("there are no inputs to read")
-    return _union(
-        [
-            read_transactions(spark, path).withColumn("split", F.lit(split))
-            for split, path in inputs.items()
-        ]
-    )
+def read_as_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Read CSV files without a declared schema: one text column per name in any of the headers.
+
+    Blank lines and lines that repeat their file's header give no row. Of a name that a header
+    repeats, the first counts.
+    """
+    layouts = []
+    for layout in find_layouts(spark, paths, _undeclared_names):
+        line = F.col("value")
+        places = [str(place) for place in range(len(layout.names))]
+        fields = F.from_csv(line, _all_text(places), _DIALECT).alias("fields")
+        columns = {name: places[layout.names.index(name)] for name in layout.names}
+        layouts.append(
+            spark.read.text(layout.paths, recursiveFileLookup=True)
+            .where(~is_blank(line) & (line != layout.header))
+            .select(fields)
+            .select(*(F.col("fields")[place].alias(name) for name, place in columns.items()))
+        )
+    return _union([spark.range(0).limit(0).select(), *layouts])
 
 
 def read_inferred(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read files that share one header and let Spark guess the types.
+    """Read files :func:`as text <read_as_text>`, and give each column the type of its values.
 
-    This suits a first look at an unknown export. One bad value turns a column into text, and
-    postal codes lose their leading zeros. A file with another header fails the read.
+    This suits an unknown export. It takes two passes, one bad value turns a column into text, and
+    postal codes can lose their leading zeros.
     """
-    reader = spark.read.options(header=True, recursiveFileLookup=True, **_DIALECT)
-    return reader.csv(paths, inferSchema=True, enforceSchema=False)
+    return _typed(read_as_text(spark, paths))
 
 
-def literal_path(file_uri: str) -> str:
-    """Turn the URI that Spark reports for a file into a path that matches that file alone."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(file_uri))
+def read_splits(spark: SparkSession, inputs: Mapping[str, str], infer: bool = False) -> DataFrame:
+    """Read several named inputs as one table whose ``split`` column holds the name.
 
+    With ``infer``, columns and types come from all inputs together, as in :func:`read_inferred`.
+    """
+    if not inputs:
+        raise ValueError("there are no inputs to read")
+    read = read_as_text if infer else read_transactions
 
-def _files_by_layout(
-    spark: SparkSession, paths: str | Sequence[str]
-) -> dict[tuple[tuple[str, ...], bool], list[str]]:
-    """The files by their column names and by whether they have a header at all."""
-    files = defaultdict(list)
-    for file_uri, names, has_header in sorted(_layouts(spark, paths)):
-        files[tuple(names), has_header].append(literal_path(file_uri))
-    return files
+    def tagged(split: str) -> DataFrame:
+        return read(spark, inputs[split]).withColumn("split", F.lit(split))
 
+    rows = _union(map_concurrently(spark, tagged, inputs))
+    return _typed(rows) if infer else rows
 
-def _layouts(spark: SparkSession, paths: str | Sequence[str]) -> list[Row]:
-    """Have the executors find each file's first line. One row per file comes back.
 
-    One job over many files has to read them to their ends. So the largest files get a job each,
-    which stops after one line, and only the others are scanned together.
-    """
-    size, header = F.col("_metadata.file_size"), F.col("value")
-    layout = "file_path", bronze_names(header), ~is_blank(header)
-    listing = spark.read.load(paths, format="binaryFile", recursiveFileLookup=True)
-    large = listing.where(size > LARGE_FILE_BYTES).select("_metadata.file_path", size)
-    largest = large.orderBy(F.desc("file_size"), "file_path").take(_MAX_SINGLE_FILE_JOBS)
-    singled_out = [file.file_path for file in largest]
-
-    def peek(file_uri: str) -> list[Row]:
-        return _opening_lines(spark, literal_path(file_uri)).limit(1).select(*layout).collect()
-
-    others = (
-        _opening_lines(spark, paths)
-        .where(~F.col("file_path").isin(singled_out))
-        .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("file_path")
-        .agg(F.min_by(header, "position").alias("value"))
-    )
-    return [*others.select(*layout).collect(), *chain(*map_concurrently(spark, peek, singled_out))]
+def _all_text(names: Sequence[str]) -> str:
+    return ddl(dict.fromkeys(names, "string"))
+
+
+def _undeclared_names(header: Column) -> Column:
+    """As :func:`bronze_names`, except that a repeated name stays a repeat."""
+    names = header_names(header)
+    distinct = F.array_distinct(names)
+    storable = F.map_from_arrays(distinct, storable_names(distinct, (), ["split"]))
+    return F.transform(names, lambda name: storable[name])
 
 
-def _opening_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """The lines in the first block of each file, as ``value``, with their ``file_path``."""
-    lines = spark.read.text(paths, recursiveFileLookup=True)
-    in_first_block = F.col("_metadata.file_block_start") == 0
-    return lines.where(in_first_block).select("_metadata.file_path", "value")
+def _typed(text: DataFrame) -> DataFrame:
+    """Infer the types of all but the split. A table cannot be stored without any such column."""
+    names = [name for name in text.columns if name != "split"]
+    if not names:
+        return text.withColumns(dict.fromkeys(BRONZE_COLUMNS, F.lit(None).cast("string")))
+    return with_inferred_types(text, names)
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:

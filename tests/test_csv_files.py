@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import gzip
+from dataclasses import replace
+from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from swipelake.plans import cleaning, layers
 from swipelake.schema import BRONZE_COLUMNS, CSV_LINE_COLUMNS
-from swipelake.sources import csv_files
 from swipelake.sources.csv_archive import restore_files
-from swipelake.sources.csv_files import read_inferred, read_transactions
+from swipelake.sources.csv_files import bronze_names, read_inferred, read_transactions
+from swipelake.sources.csv_headers import find_layouts
 from swipelake.sources.parquet import read_layer, replace_layer
 from tests.builders import session_options, tuples, values, write_csv
 
@@ -79,19 +81,29 @@ def test_a_large_file_is_split_among_tasks(spark, read):
         assert values(rows, "trans_id") == list(range(1000))
 
 
-def test_only_the_start_of_a_large_file_is_read_for_its_header(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 100)
-    records = "".join(f"{number},T{number}\n" for number in range(200_000))
-    whole = gzip.compress(f"trans_id,terminal\n{records}".encode())
-    # The end is cut off on purpose, so that reading this far would fail.
-    (tmp_path / "big export.csv.gz").write_bytes(whole[:-1000])
-    assert "terminal" in read_transactions(spark, str(tmp_path)).columns
+def test_only_the_start_of_each_file_is_read_for_its_header(spark, tmp_path):
+    records = "".join(f"{number},T{number}\n" for number in range(30_000))
+    for till in ("till_a", "till_b"):
+        whole = gzip.compress(f"trans_id,{till}\n{records}".encode())
+        for number in range(150):
+            # The end is cut off on purpose, so that reading this far would fail.
+            (tmp_path / f"{till} {number}.csv.gz").write_bytes(whole[:-1000])
+    layouts = find_layouts(spark, str(tmp_path), bronze_names)
+    assert {each.names[1]: len(each.paths) for each in layouts} == {"till_a": 150, "till_b": 150}
 
 
-def test_large_and_small_files_are_each_loaded_once(read, monkeypatch):
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 20)
-    rows = read("trans_id,amt\n1,1\n2,2\n3,3", "amt,trans_id\n40,4\n50,5", "trans_id\n6")
-    assert values(rows, "amt") == [1, 2, 3, 40, 50, None]
+def test_files_that_share_one_header_are_read_as_their_folder(spark, tmp_path, read):
+    rows = read("trans_id,amt\n1,1\n2,2", "", "trans_id,amt\n3,3")
+    assert values(rows, "amt") == [1, 2, 3]
+    (layout,) = find_layouts(spark, str(tmp_path), bronze_names)
+    assert layout.paths == str(tmp_path)
+
+
+def test_a_file_system_that_only_the_session_knows(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", {})
+    (tmp_path / "b.csv").write_text("amt,trans_id\n7,2")
+    with session_options(spark, {"fs.viewfs.mounttable.exports.link./in": tmp_path.as_uri()}):
+        assert values(read_transactions(spark, "viewfs://exports/in"), "amt") == [10, 7]
 
 
 def test_a_missing_input_is_an_error(spark, tmp_path):
@@ -105,6 +117,22 @@ def test_inference_guesses_types(spark, tmp_path):
     assert rows.dtypes == [("_c0", "int"), ("zip", "int"), ("dob", "date")]
 
 
+def test_types_are_inferred_from_all_splits_together_and_lose_no_value(spark, lake, tmp_path):
+    files = {
+        "train": "id,big,at,ok,zip,id\n1, 7 ,2024-01-02,TRUE,01,x\nid,big,at,ok,zip,id\n\n",
+        "test": f"zip,at,big,id,void\n1-2,2024-01-02T03:04Z,{10**30},2.5,\n",
+    }
+    for split, content in files.items():
+        (tmp_path / split).write_text(content)
+    stored = layers.build_bronze_splits(spark, replace(lake, infer_types=True))
+    kinds = ["double", "decimal(38,0)", "timestamp_ntz", "boolean", "string", "string", "string"]
+    assert stored.dtypes == list(zip(["id", "big", "at", "ok", "zip", "void", "split"], kinds))
+    assert values(stored, *stored.columns, by="id") == [
+        (1.0, 7, datetime(2024, 1, 2), True, "01", None, "train"),
+        (2.5, 10**30, datetime(2024, 1, 2, 3, 4), None, "1-2", None, "test"),
+    ]
+
+
 def test_every_part_of_a_restored_file_starts_with_its_header(spark, tmp_path):
     records = [str(number) for number in range(24)]
     restore_files(archive(spark, "trans_id", *records), str(tmp_path), lines_per_part=10)
