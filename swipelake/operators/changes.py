@@ -7,6 +7,7 @@ removes the transaction; any other message inserts it or replaces it whole.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +39,7 @@ def replacements(decided: DataFrame) -> DataFrame:
 def apply_changes(transactions: DataFrame, feed: DataFrame) -> DataFrame:
     """The transactions that exist once the whole feed has been applied."""
     decided = stage(deciding_messages(feed))
-    untouched = transactions.join(decided.join_side(), "trans_id", "left_anti")
+    untouched = transactions.join(decided.keys("trans_id"), "trans_id", "left_anti")
     return untouched.unionByName(replacements(decided.frame), allowMissingColumns=True)
 
 
@@ -60,13 +61,16 @@ def _contributions() -> dict[str, Column]:
     }
 
 
-def running_totals(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+def running_totals(
+    added: DataFrame, removed: DataFrame | None = None, by: Sequence[str] = ()
+) -> DataFrame:
     """Additive totals per mart group: those of the ``added`` transactions less the ``removed``."""
     signed = added.withColumn("sign", F.lit(1))
     if removed is not None:
         signed = signed.unionByName(removed.withColumn("sign", F.lit(-1)))
     parts = {name: F.col("sign") * part for name, part in _contributions().items()}
-    return per_mart(signed.withColumns(parts), *parts).groupBy(*MART_KEYS).agg(*sums(*parts))
+    repeated = per_mart(signed.withColumns(parts), *by, *parts)
+    return repeated.groupBy(*by, *MART_KEYS).agg(*sums(*parts))
 
 
 def add_totals(totals: DataFrame, change: DataFrame) -> DataFrame:
@@ -76,7 +80,7 @@ def add_totals(totals: DataFrame, change: DataFrame) -> DataFrame:
     return added.where(F.col("transactions") > 0)
 
 
-def marts_from_totals(totals: DataFrame) -> DataFrame:
+def marts_from_totals(totals: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The stacked marts that aggregating the surviving transactions would give."""
     above, below = F.col("unbounded_above") > 0, F.col("unbounded_below") > 0
     mean_amount = (
@@ -87,6 +91,7 @@ def marts_from_totals(totals: DataFrame) -> DataFrame:
     )
     return with_fraud_rate(
         totals.select(
+            *by,
             *MART_KEYS,
             F.col("transactions").alias("total_transactions"),
             F.when(F.col("labels") > 0, F.col("label_sum")).alias("fraud_transactions"),

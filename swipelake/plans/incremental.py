@@ -23,6 +23,7 @@ from swipelake.operators.changes import (
 )
 from swipelake.operators.features import enrich, with_bands
 from swipelake.operators.marts import DIMENSIONS, unstack
+from swipelake.operators.quality import require_ids
 from swipelake.plans.layers import read_silver
 from swipelake.settings import Settings
 from swipelake.sources.gold import GoldLayer
@@ -34,7 +35,8 @@ logger = logging.getLogger(__name__)
 
 
 def _opening_entries(silver: DataFrame) -> DataFrame:
-    return silver.withColumns({VERSION: F.lit(None).cast("bigint"), "is_void": F.lit(False)})
+    untouched = {VERSION: F.lit(None).cast("bigint"), "is_void": F.lit(False)}
+    return require_ids(silver).withColumns(untouched)
 
 
 def _change_entries(feed: DataFrame, settings: Settings) -> DataFrame:
@@ -86,7 +88,7 @@ class MergedSilver(FeedTarget):
     folder = "merged_silver"
 
     def start_from(self, silver: DataFrame) -> None:
-        self._store.commit(ledger=[self._store.write(_opening_entries(silver))])
+        self._store.commit(ledger=Ledger.starting_with(self._store, _opening_entries(silver)).parts)
 
     def merge(self, feed: DataFrame) -> None:
         ledger = self._ledger()
@@ -118,8 +120,8 @@ class IncrementalGold(FeedTarget):
     folder = "gold_state"
 
     def start_from(self, silver: DataFrame) -> None:
-        base = self._store.write(self._contributions(_opening_entries(silver)))
-        self._commit(Ledger(self._store, [base]), running_totals(self._store.read(base)))
+        ledger = Ledger.starting_with(self._store, self._contributions(_opening_entries(silver)))
+        self._commit(ledger, running_totals(self._store.read(*ledger.parts)))
 
     def merge(self, feed: DataFrame) -> None:
         ledger = self._ledger()
@@ -132,16 +134,18 @@ class IncrementalGold(FeedTarget):
             totals = running_totals(added)
         self._commit(ledger.including(changes), totals)
 
+    def marts(self) -> DataFrame:
+        """The stacked marts of the last commit. Unlike the gold folders, they are always whole."""
+        return marts_from_totals(self._store.read(*self._store.tables["totals"]))
+
     @staticmethod
     def _contributions(entries: DataFrame) -> DataFrame:
         banded = with_bands(entries)
         return banded.select("trans_id", *DIMENSIONS, "amt", "is_fraud", VERSION, "is_void")
 
     def _commit(self, ledger: Ledger, totals: DataFrame) -> None:
-        stored = self._store.write(totals)
-        self._store.commit(ledger=ledger.parts, totals=[stored])
-        marts = unstack(marts_from_totals(self._store.read(stored)))
-        GoldLayer(self._spark, self._settings.folder("gold")).replace(marts)
+        self._store.commit(ledger=ledger.parts, totals=[self._store.write(totals)])
+        GoldLayer(self._spark, self._settings.folder("gold")).replace(unstack(self.marts()))
 
 
 def upsert_silver(spark: SparkSession, settings: Settings) -> None:

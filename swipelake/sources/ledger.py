@@ -4,6 +4,9 @@ Corrections are scattered over the whole history, so replacing rows in place wou
 every file on every run. Instead each run stores only its own rows, as a *change set* beside the
 *base*, and readers take the newest row of each transaction. Now and then the change sets are
 folded together, which keeps their number small.
+
+The base is bucketed and sorted by ``trans_id``. So only changes are ever shuffled to meet it, and a
+search for some transactions skips the parts and row groups that lie outside the range of their ids.
 """
 
 from __future__ import annotations
@@ -21,8 +24,8 @@ from swipelake.sources.snapshots import Part, SnapshotStore
 # The id of the last message applied to a row; null if there has been none.
 VERSION = "last_message_id"
 
-# What a transaction id and a version take up in a broadcast.
-_KEY_BYTES = 24
+# What a transaction id takes up in a broadcast.
+_KEY_BYTES = 16
 
 
 @dataclass(frozen=True)
@@ -36,33 +39,43 @@ class Ledger:
     # The base is rewritten only once the changes amount to this share of it.
     min_share_to_fold = 0.1
 
+    @classmethod
+    def starting_with(cls, store: SnapshotStore, entries: DataFrame) -> Ledger:
+        """A ledger whose base holds ``entries``, in one bucket per shuffle partition."""
+        buckets = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return cls(store, [store.write(entries, "trans_id", buckets)])
+
     def current(self, among: Part | None = None) -> DataFrame:
         """The current rows of all transactions, or of those that occur in the part ``among``."""
 
-        def read(*parts: Part) -> DataFrame:
-            rows = self.store.read(*parts)
-            return rows.join(self._ids(among), "trans_id", "left_semi") if among else rows
-
-        base, *changes = self.parts
+        def narrowed(rows: DataFrame) -> DataFrame:
+            if not among:
+                return rows
+            in_range = rows.where(F.col("trans_id").between(among.lowest, among.highest))
+            return in_range.join(self._ids(among), "trans_id", "left_semi")
+
+        relevant = [part for part in self.parts if not among or part.overlaps(among)]
+        if not relevant:
+            return self.store.read(among).limit(0)
+        oldest, *changes = relevant
+        rows = narrowed(self.store.read_for_joins(oldest))
         if not changes:
-            return read(base)
-        untouched = read(base).join(self._ids(*changes), "trans_id", "left_anti")
-        changed = newest_rows(read(*changes), "trans_id", VERSION)
+            return rows
+        untouched = rows.join(self._ids(*changes), "trans_id", "left_anti")
+        changed = newest_rows(narrowed(self.store.read(*changes)), "trans_id", VERSION)
         return untouched.unionByName(changed, allowMissingColumns=True)
 
     def write_changes(self, entries: DataFrame) -> Part:
         """Store those of ``entries``, one per transaction, that are newer than the current row."""
         if not self.parts:
-            return self.store.write(entries)
+            return self.store.write(entries, "trans_id")
         with stage(entries, oldest=F.min(VERSION)) as offered:
-            offers = offered.frame.select("trans_id", F.col(VERSION).alias("offered"))
+            offers = offered.keys("trans_id", VERSION).withColumnRenamed(VERSION, "offered")
             # Parquet's statistics let this scan skip all that was written before these messages.
             recent = self.store.read(*self.parts).where(F.col(VERSION) >= offered.totals["oldest"])
-            stale = recent.join(
-                broadcast_if_small(offers, offered.rows * _KEY_BYTES), "trans_id"
-            ).where(F.col(VERSION) >= F.col("offered"))
+            stale = recent.join(offers, "trans_id").where(F.col(VERSION) >= F.col("offered"))
             fresh = offered.frame.join(stale.select("trans_id"), "trans_id", "left_anti")
-            return self.store.write(fresh)
+            return self.store.write(fresh, "trans_id")
 
     def including(self, change_set: Part) -> Ledger:
         """This ledger with one more change set, folded if there are too many."""
@@ -74,14 +87,14 @@ class Ledger:
             return grown
         if sum(part.rows for part in changes) >= self.min_share_to_fold * base.rows:
             return grown.folded()
-        merged = self.store.write(newest_rows(self.store.read(*changes), "trans_id", VERSION))
-        return replace(self, parts=[base, merged])
+        merged = newest_rows(self.store.read(*changes), "trans_id", VERSION)
+        return replace(self, parts=[base, self.store.write(merged, "trans_id")])
 
     def folded(self) -> Ledger:
         """This ledger rewritten as a base without change sets."""
         if len(self.parts) == 1:
             return self
-        return replace(self, parts=[self.store.write(self.current())])
+        return self.starting_with(self.store, self.current())
 
     def _ids(self, *parts: Part) -> DataFrame:
         ids = self.store.read(*parts).select("trans_id")

@@ -8,24 +8,39 @@ current. Writing the next manifest is the commit. There must be one writer at a
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-from swipelake.schema import ddl
+from swipelake.schema import ddl, quoted, text_literal
 from swipelake.sources.files import LakePath
-from swipelake.sources.parquet import RowCounter
 
 
 @dataclass(frozen=True)
 class Part:
-    """One Parquet folder of a table."""
+    """One Parquet folder of a table.
+
+    If it has a ``key``, that column runs from ``lowest`` to ``highest``, and the files may be
+    divided by its hash into ``buckets``.
+    """
 
     name: str
     rows: int
     columns: dict[str, str]
+    key: str | None = None
+    lowest: int | None = None
+    highest: int | None = None
+    buckets: int | None = None
+
+    def overlaps(self, other: Part) -> bool:
+        """Whether the two parts may have a key in common."""
+        if self.lowest is None or other.lowest is None:
+            return not (self.key and other.key)
+        return self.lowest <= other.highest and other.lowest <= self.highest
 
 
 class SnapshotStore:
@@ -48,11 +63,32 @@ class SnapshotStore:
         folders = (self._folder(part.name) for part in parts)
         return self._spark.read.schema(ddl(columns)).parquet(*folders)
 
-    def write(self, frame: DataFrame) -> Part:
+    def read_for_joins(self, part: Part) -> DataFrame:
+        """The rows of one part. If it has buckets, a join on its key leaves them where they are."""
+        if not part.buckets:
+            return self.read(part)
+        key = quoted(part.key)
+        with self._passing_table() as table:
+            self._spark.sql(
+                f"CREATE TABLE {table} ({ddl(part.columns)}) USING parquet"
+                f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {part.buckets} BUCKETS"
+                f" LOCATION {text_literal((self._data / part.name).absolute())}"
+            )
+            return self._spark.table(table)
+
+    def write(self, frame: DataFrame, key: str | None = None, buckets: int | None = None) -> Part:
         """Store rows in a new part, which no reader sees until it is committed."""
-        name, counter = f"{self.version + 1}-{uuid4().hex}", RowCounter()
-        counter.watch(frame).write.parquet(self._folder(name))
-        return Part(name, counter.rows, dict(frame.dtypes))
+        name, observation = f"{self.version + 1}-{uuid4().hex}", Observation()
+        extremes = (F.min(key).alias("lowest"), F.max(key).alias("highest")) if key else ()
+        dealt = frame.repartition(buckets, key) if buckets else frame
+        writer = dealt.observe(observation, F.count("*").alias("rows"), *extremes).write
+        if buckets:
+            writer = writer.bucketBy(buckets, key).sortBy(key)
+            with self._passing_table() as table:
+                writer.saveAsTable(table, "parquet", path=(self._data / name).absolute())
+        else:
+            writer.parquet(self._folder(name))
+        return Part(name, columns=dict(frame.dtypes), key=key, buckets=buckets, **observation.get)
 
     def commit(self, **tables: Sequence[Part]) -> None:
         """Make ``tables`` the current ones. Fails if another writer has committed meanwhile."""
@@ -73,6 +109,15 @@ class SnapshotStore:
             if name not in current and int(name.partition("-")[0]) <= self.version
         ]
 
+    @contextmanager
+    def _passing_table(self) -> Iterator[str]:
+        """A name for an external table, since Spark knows buckets only from its catalog."""
+        table = f"swipelake_part_{uuid4().hex}"
+        try:
+            yield table
+        finally:
+            self._spark.sql(f"DROP TABLE IF EXISTS {table}")
+
     def _latest_version(self) -> int:
         """A stream leaves too many manifests to list, so count on from a hint that may lag."""
         version = int(self._hint.read_text() or 0)

@@ -10,15 +10,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from swipelake.functions.measures import finite
 from swipelake.operators.features import enrich
-from swipelake.operators.marts import fraud_counts, stack
+from swipelake.operators.marts import fraud_counts
 from swipelake.operators.quality import validate
 from swipelake.plans.incremental import IncrementalGold
-from swipelake.plans.layers import read_gold
 from swipelake.scaling.concurrent import map_concurrently
 from swipelake.schema import BRONZE_COLUMNS, ddl
 from swipelake.settings import Settings
 from swipelake.sources.csv_archive import FILE_KEYS
-from swipelake.sources.csv_files import SOURCE_FILE, literal_path, read_transactions
+from swipelake.sources.csv_files import SOURCE_FILE, read_transactions
+from swipelake.sources.csv_headers import literal_path
 from swipelake.sources.parquet import no_rows
 from swipelake.streaming.base import Stream
 from swipelake.streaming.sinks import BatchFolder, MessageFolder
@@ -142,4 +142,4 @@ class GoldStream(Stream):
         IncrementalGold(messages.sparkSession, self._own_settings()).merge(messages)
 
     def result(self) -> DataFrame:
-        return stack(read_gold(self.spark, self._own_settings()))
+        return IncrementalGold(self.spark, self._own_settings()).marts()
