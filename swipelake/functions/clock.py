@@ -16,8 +16,6 @@ SECONDS_PER_HOUR = 3600
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
-# The calendar repeats every 400 years, which have 146,097 days.
-_TWO_MILLENNIA = timedelta(days=5 * 146_097)
 
 
 def micros(duration: timedelta) -> int:
@@ -35,19 +33,6 @@ def seconds_between(earlier: Column, later: Column) -> Column:
     return F.call_function("div", later - earlier, F.expr(_MICROSECOND)) / MICROS_PER_SECOND
 
 
-def as_instant(time: Column) -> Column:
-    """A wall-clock time as something that a watermark accepts: read as UTC, 2,000 years later.
-
-    A watermark starts at 1970, and would otherwise drop the rows of a clock that was never set.
-    """
-    return F.timestamp_micros(epoch_micros(time) + micros(_TWO_MILLENNIA))
-
-
-def as_wall_clock(instant: Column) -> Column:
-    """The inverse of :func:`as_instant`."""
-    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * (F.unix_micros(instant) - micros(_TWO_MILLENNIA))
-
-
 def month_label(time: Column) -> Column:
     """The month as ``YYYY-MM``."""
     return F.substring(time.cast("date").cast("string"), 1, 7)

@@ -5,17 +5,17 @@ The input lands in installments, and the stream is started anew from its checkpo
 
 from __future__ import annotations
 
-from dataclasses import replace
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipelake.plans.scoring import save_baseline
 from swipelake.queries import sql_parts as sql
-from swipelake.queries.dataset import table, trial_lake
-from swipelake.settings import Settings, StreamSettings
+from swipelake.queries.dataset import table, table_path, trial_lake
 from swipelake.sources.csv_archive import restore_files
 from swipelake.sources.feed import feed_installments, in_installments
+from swipelake.sources.files import LakePath
 from swipelake.streaming.activity import CardSessions, FraudWindows
 from swipelake.streaming.alerts import FraudScores, UnusualAmounts
 from swipelake.streaming.base import Stream
@@ -25,15 +25,11 @@ from swipelake.streaming.layers import BronzeStream, GoldStream, SilverStream
 INSTALLMENTS = 2
 
 
-def _replay_lake(spark: SparkSession, data_dir: str, **tables: str) -> Settings:
-    """The files of one installment are not in order of receipt, so they share a micro-batch."""
-    settings = trial_lake(spark, data_dir, **tables)
-    return replace(settings, streams=StreamSettings(max_bytes_per_batch=None))
-
-
 def _replay_feed(stream: Stream, data_dir: str) -> DataFrame:
-    feed = table(stream.spark, data_dir, "transaction_feed")
-    for messages in feed_installments(feed, INSTALLMENTS):
+    """Land the feed in order of receipt, in installments of at most half a micro-batch."""
+    size = LakePath(stream.spark, table_path(data_dir, "transaction_feed")).size_bytes()
+    count = max(INSTALLMENTS, ceil(2 * size / stream.settings.streams.max_bytes_per_batch))
+    for messages in feed_installments(table(stream.spark, data_dir, "transaction_feed"), count):
         messages.write.parquet(stream.settings.folder("feed"), mode="append")
         stream.run()
     return stream.result()
@@ -56,7 +52,7 @@ STREAM_BRONZE_INGEST_SQL = f"""
 
 def stream_silver_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid new transactions of the feed, as the stream appended them to silver."""
-    return _replay_feed(SilverStream(spark, _replay_lake(spark, data_dir)), data_dir)
+    return _replay_feed(SilverStream(spark, trial_lake(spark, data_dir)), data_dir)
 
 
 STREAM_SILVER_CLEAN_SQL = f"""
@@ -66,7 +62,7 @@ STREAM_SILVER_CLEAN_SQL = f"""
 
 def stream_gold_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five live marts of the feed, stacked."""
-    return _replay_feed(GoldStream(spark, _replay_lake(spark, data_dir)), data_dir)
+    return _replay_feed(GoldStream(spark, trial_lake(spark, data_dir)), data_dir)
 
 
 STREAM_GOLD_MARTS_SQL = sql.stacked_marts(
@@ -80,7 +76,7 @@ _ON_TIME = f"""(
 
 def stream_fraud_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's volume and fraud rate over a sliding hour."""
-    return _replay_feed(FraudWindows(spark, _replay_lake(spark, data_dir)), data_dir)
+    return _replay_feed(FraudWindows(spark, trial_lake(spark, data_dir)), data_dir)
 
 
 STREAM_FRAUD_WINDOWS_SQL = f"""
@@ -96,7 +92,7 @@ STREAM_FRAUD_WINDOWS_SQL = f"""
 
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's bursts of activity, the open ones included."""
-    return _replay_feed(CardSessions(spark, _replay_lake(spark, data_dir)), data_dir)
+    return _replay_feed(CardSessions(spark, trial_lake(spark, data_dir)), data_dir)
 
 
 STREAM_CARD_SESSIONS_SQL = f"""
@@ -113,7 +109,7 @@ STREAM_CARD_SESSIONS_SQL = f"""
 
 def stream_unusual_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each new amount, given the training export and the feed before it."""
-    settings = _replay_lake(spark, data_dir, silver="card_transactions")
+    settings = trial_lake(spark, data_dir, silver="card_transactions")
     return _replay_feed(UnusualAmounts(spark, settings), data_dir)
 
 
@@ -130,7 +126,7 @@ STREAM_UNUSUAL_AMOUNT_SQL = f"""
 
 def stream_label_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fraud report with the transaction that it relabels, and the time between them."""
-    return _replay_feed(LabelDelays(spark, _replay_lake(spark, data_dir)), data_dir)
+    return _replay_feed(LabelDelays(spark, trial_lake(spark, data_dir)), data_dir)
 
 
 STREAM_LABEL_DELAY_SQL = f"""
@@ -145,6 +141,6 @@ STREAM_LABEL_DELAY_SQL = f"""
 
 def stream_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved baseline model's score of each new transaction."""
-    settings = _replay_lake(spark, data_dir, silver="card_transactions")
+    settings = trial_lake(spark, data_dir, silver="card_transactions")
     save_baseline(spark, settings)
     return _replay_feed(FraudScores(spark, settings), data_dir).drop("received_at")

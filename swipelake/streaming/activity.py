@@ -2,129 +2,182 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from abc import abstractmethod
+from collections.abc import Callable
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from swipelake.functions.clock import as_wall_clock
-from swipelake.functions.measures import finite, sum_or_zero, transactions_and_frauds
+from swipelake.functions.measures import finite, sum_or_zero, sums, transactions_and_frauds
 from swipelake.functions.parsing import parse_timestamp
-from swipelake.operators.feed_audit import ON_TIME, is_on_time
+from swipelake.operators.feed_audit import is_on_time
+from swipelake.scaling.concurrent import run_concurrently
 from swipelake.scaling.hints import evaluate_once
+from swipelake.scaling.staging import stage
 from swipelake.schema import TIME
-from swipelake.sources.files import LakePath
 from swipelake.streaming.base import Stream
-from swipelake.streaming.sinks import BatchFolder, MessageFolder
+from swipelake.streaming.sinks import DayFolder, MessageFolder
 
 
 class OnTimeStream(Stream):
-    """A stream over the new transactions whose time is believable. The others are set aside.
+    """Aggregates of the new transactions whose time is believable. The others are set aside.
 
-    Lateness is judged by the message alone and not by the watermark, so the result does not
-    depend on batch boundaries, and a wrong clock cannot push the watermark into the future.
+    Lateness is judged by the message alone, so the result does not depend on batch boundaries or
+    on the order of arrival. Every batch appends a new version of the aggregates that it changed.
     """
 
+    key: str
+    columns: str
+
+    def start(self) -> list[StreamingQuery]:
+        return [self._start_query(self._timed(), "versions", self._take)]
+
+    def set_aside(self) -> DataFrame:
+        """The messages without a readable time, or with one too far from their receipt."""
+        return self._side_output().read(self._timed().schema)
+
+    @abstractmethod
+    def _update(self, messages: DataFrame, batch_id: int) -> None:
+        """Store the aggregates that on-time ``messages``, none seen before, have changed."""
+
     def _timed(self) -> DataFrame:
         time = parse_timestamp(F.col("trans_date_trans_time"))
         return evaluate_once(self._new_transactions().withColumn(TIME, time), TIME)
 
-    def _on_time(self, key: str) -> DataFrame:
-        """Each on-time message once, with what the aggregates need."""
-        messages = self._timed().where(is_on_time())
-        narrow = messages.select("message_id", TIME, key, "amt", "is_fraud")
-        return self._first_deliveries(narrow, TIME, disorder=2 * ON_TIME)
+    def _take(self, messages: DataFrame, batch_id: int) -> None:
+        on_time = messages.where(is_on_time()).select(
+            "message_id", "received_at", TIME, self.key, "amt", "is_fraud"
+        )
+        run_concurrently(
+            self.spark,
+            lambda: self._update(self._inbox().first_deliveries(on_time, batch_id), batch_id),
+            lambda: self._side_output().append(messages.where(~is_on_time())),
+        )
 
-    def _start_side_output(self) -> StreamingQuery:
-        table = MessageFolder(self.spark, self.folder("set_aside"))
-        untimely = self._timed().where(~is_on_time())
-        return self._start_query(untimely, "set_aside", lambda batch, _: table.append(batch))
+    def _side_output(self) -> MessageFolder:
+        return MessageFolder(self.spark, self.folder("set_aside"))
 
-    def set_aside(self) -> DataFrame:
-        """The messages without a readable time, or with one too far from their receipt."""
-        return MessageFolder(self.spark, self.folder("set_aside")).read(self._timed().schema)
+    def _output(self) -> DayFolder:
+        return DayFolder(self.spark, self.folder("versions"), "end_date")
 
+    def _store(self, changed: DataFrame, end: str, batch_id: int) -> None:
+        self._output().add(changed.withColumn("batch", F.lit(batch_id).cast("bigint")), end)
 
-class FraudWindows(OnTimeStream):
-    """Volume and fraud rate per category over an hour that slides by a quarter of an hour.
+    def _versions(self, ends_on: Callable[[date], bool] = lambda day: True) -> DataFrame:
+        return self._output().read(StructType.fromDDL(f"{self.columns}, batch bigint"), ends_on)
 
-    Every batch stores the windows that it changed, so open windows can be read too.
-    """
+
+class FraudWindows(OnTimeStream):
+    """Volume and fraud rate per category over an hour that slides by a quarter of an hour."""
 
     name = "fraud_windows"
     length = "1 hour"
     slide = "15 minutes"
 
-    def start(self) -> list[StreamingQuery]:
-        windows = (
-            self._on_time("category")
-            .groupBy(F.window("event_time", self.length, self.slide), "category")
+    key = "category"
+    columns = (
+        "window_start timestamp_ntz, window_end timestamp_ntz, category string,"
+        " transactions bigint, frauds bigint, amount double"
+    )
+    _WINDOW = ("window_start", "window_end", "category")
+    _TOTALS = ("transactions", "frauds", "amount")
+
+    def _update(self, messages: DataFrame, batch_id: int) -> None:
+        additions = (
+            messages.groupBy(F.window(TIME, self.length, self.slide), "category")
             .agg(*transactions_and_frauds(), sum_or_zero(finite("amt")).alias("amount"))
-            .select(
-                as_wall_clock(F.col("window.start")).alias("window_start"),
-                as_wall_clock(F.col("window.end")).alias("window_end"),
-                "category",
-                "transactions",
-                "frauds",
-                (F.col("frauds") / F.col("transactions")).alias("fraud_rate"),
-                F.round("amount", 2).alias("total_amount"),
-            )
+            .select("window.*", "category", *self._TOTALS)
+            .toDF(*self._WINDOW, *self._TOTALS)
         )
-        updates = self._start_query(windows, "updates", self._updates().write, mode="update")
-        return [updates, self._start_side_output()]
+        with stage(additions, days=F.collect_set(F.col("window_end").cast("date"))) as added:
+            stored = self._versions(lambda day: day in added.totals["days"])
+            earlier = self._latest(stored.where(F.col("batch") < batch_id))
+            changed = (
+                earlier.unionByName(added.frame.withColumn("is_new", F.lit(True)), True)
+                .groupBy(*self._WINDOW)
+                .agg(*sums(*self._TOTALS), F.max("is_new").alias("is_new"))
+                .where("is_new")
+            )
+            self._store(changed.drop("is_new"), "window_end", batch_id)
 
-    def _updates(self) -> BatchFolder:
-        return BatchFolder(self.spark, self.folder("updates"))
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        newest = (F.max_by(name, "batch").alias(name) for name in self._TOTALS)
+        return versions.groupBy(*self._WINDOW).agg(*newest)
 
     def result(self) -> DataFrame:
-        keys = ("window_start", "window_end", "category")
-        updates = self._updates().read()
-        latest = (F.max_by(name, "batch").alias(name) for name in updates.drop(*keys).columns)
-        return updates.groupBy(*keys).agg(*latest).drop("batch")
+        figures = {
+            "fraud_rate": F.col("frauds") / F.col("transactions"),
+            "total_amount": F.round("amount", 2),
+        }
+        return self._latest(self._versions()).withColumns(figures).drop("amount")
 
 
 class CardSessions(OnTimeStream):
     """Group each card's transactions into bursts, in which no pause is longer than ``gap``.
 
-    A session is appended to the output once no message can extend it any more. Those still open
-    are read from the query's state.
+    A batch is first summed up per card and slot of that length, within which no session can end.
+    So however busy a card is, only its slots and stored sessions are put in order by one task.
     """
 
     name = "card_sessions"
-    gap = "30 minutes"
-
-    @staticmethod
-    def _figures() -> list[Column]:
-        """Each of these keeps a single value in the state, which is also its result."""
-        return [
-            F.min(TIME).alias("started_at"),
-            F.max(TIME).alias("ended_at"),
-            *transactions_and_frauds(),
-            F.min(finite("amt")).alias("min_amount"),
-            F.max(finite("amt")).alias("max_amount"),
-        ]
-
-    def start(self) -> list[StreamingQuery]:
-        sessions = (
-            self._on_time("cc_num")
-            .where(F.col("cc_num").isNotNull())
-            .groupBy(F.session_window("event_time", self.gap), "cc_num")
-            .agg(*self._figures())
-            .drop("session_window")
+    gap = timedelta(minutes=30)
+
+    key = "cc_num"
+    columns = (
+        "cc_num bigint, started_at timestamp_ntz, ended_at timestamp_ntz, transactions bigint,"
+        " frauds bigint, min_amount double, max_amount double"
+    )
+
+    def _update(self, messages: DataFrame, batch_id: int) -> None:
+        slots = (
+            messages.where(F.col("cc_num").isNotNull())
+            .groupBy("cc_num", F.window(TIME, f"{self.gap.total_seconds()} seconds"))
+            .agg(
+                F.min(TIME).alias("started_at"),
+                F.max(TIME).alias("ended_at"),
+                *transactions_and_frauds(),
+                F.min(finite("amt")).alias("min_amount"),
+                F.max(finite("amt")).alias("max_amount"),
+            )
+            .drop("window")
         )
-        closing = self._start_query(sessions, "closed", self._closed().write)
-        return [closing, self._start_side_output()]
+        first_day = F.min((F.col("started_at") - F.lit(self.gap)).cast("date"))
+        with stage(slots, first_day=first_day) as added:
+            if not added.rows:
+                return
+            stored = self._versions(lambda day: day >= added.totals["first_day"])
+            own = stored.join(added.keys("cc_num"), "cc_num", "left_semi")
+            earlier = self._latest(own.where(F.col("batch") < batch_id))
+            pieces = earlier.unionByName(added.frame.withColumn("is_new", F.lit(True)), True)
+            self._store(self._joined(pieces).where("is_new").drop("is_new"), "ended_at", batch_id)
+
+    def _joined(self, pieces: DataFrame) -> DataFrame:
+        number = F.count_if("opens").over(Window.partitionBy("cc_num").orderBy("started_at"))
+        return (
+            self._mark_openings(pieces)
+            .withColumn("session_no", number)
+            .groupBy("cc_num", "session_no")
+            .agg(
+                *(F.min(name).alias(name) for name in ("started_at", "min_amount")),
+                *(F.max(name).alias(name) for name in ("ended_at", "max_amount", "is_new")),
+                *sums("transactions", "frauds"),
+            )
+            .drop("session_no")
+        )
+
+    def _mark_openings(self, periods: DataFrame) -> DataFrame:
+        """Add ``opens``: whether a period starts after a pause. Of two, the fuller comes first."""
+        in_order = Window.partitionBy("cc_num").orderBy("started_at", F.desc("transactions"))
+        reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        pause = F.col("started_at") - reached
+        return periods.withColumn("opens", F.coalesce(pause > F.lit(self.gap), F.lit(True)))
 
-    def _closed(self) -> BatchFolder:
-        return BatchFolder(self.spark, self.folder("closed"))
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        """A session covers all versions that it replaced, so none of those opens after a pause."""
+        return self._mark_openings(versions).where("opens").drop("opens", "batch")
 
     def result(self) -> DataFrame:
-        # Both halves are read as of one batch, so they fit together while the query runs on.
-        checkpoint = self._checkpoint("closed")
-        batch_id = max(map(int, LakePath(self.spark, f"{checkpoint}/commits").names()))
-        closed = self._closed().read().where(F.col("batch") <= batch_id).drop("batch")
-        state = self.spark.read.format("statestore").option("batchId", batch_id).load(checkpoint)
-        # The state's fields are named after functions, some twice, so they are bound by position.
-        fields = StructType([state.schema["value"].dataType["session_window"], *closed.schema])
-        still_open = state.select(F.inline(F.array(F.col("value").cast(fields))))
-        return closed.union(still_open.drop("session_window"))
+        return self._latest(self._versions())

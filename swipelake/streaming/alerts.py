@@ -79,7 +79,8 @@ class UnusualAmounts(Stream):
     """Judge each new transaction against its card's amounts in silver and in the feed so far.
 
     Keyed streaming state would send all messages of a busy card through one task. So each batch
-    is judged with a blockwise window, starting from the stored :class:`CardHistory`.
+    is judged with a blockwise window, starting from the stored :class:`CardHistory`. Every message
+    gets exactly one verdict; one that lands late is judged against all that landed before it.
     """
 
     name = "unusual_amounts"
@@ -88,20 +89,17 @@ class UnusualAmounts(Stream):
         messages = self._new_transactions().select(
             "message_id", "received_at", "trans_id", "cc_num", "amt"
         )
-        once = self._first_deliveries(messages, "received_at").drop("event_time")
-        return [self._start_query(once, "verdicts", self._judge)]
+        return [self._start_query(messages, "verdicts", self._judge)]
 
     def _judge(self, messages: DataFrame, batch_id: int) -> None:
         history = CardHistory(self.spark, self.folder("history"))
         if batch_id == 0:
             history.start_from(read_silver(self.spark, self.settings))
 
-        with stage(messages) as batch:
-            # Unlike the session of a stateful query, the job's own adapts plans to the data.
-            arrived = self.spark.read.schema(messages.schema).parquet(batch.folder.uri)
-            cards = history.add(batch_id, arrived)
+        with stage(self._inbox().first_deliveries(messages, batch_id).drop("batch")) as arrived:
+            cards = history.add(batch_id, arrived.frame)
             with stage(history.before(batch_id, cards)) as known:
-                self._verdicts().write(_judge_in_order(arrived, known), batch_id)
+                self._verdicts().write(_judge_in_order(arrived.frame, known), batch_id)
 
     def _verdicts(self) -> BatchFolder:
         return BatchFolder(self.spark, self.folder("verdicts"))

@@ -1,33 +1,21 @@
-"""What all streams share: their folders, their source and how they start."""
+"""What all streams share: their folders, their source and how they start.
+
+No stream has a watermark, which would drop whatever lands too far behind other messages. What a
+stream must remember is kept in tables by day, of which a batch opens only the days that it needs.
+"""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
-from datetime import timedelta
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swipelake.functions.clock import as_instant
 from swipelake.operators.changes import is_change
 from swipelake.schema import FEED_COLUMNS, ddl
 from swipelake.settings import Settings
-
-# Used unless the session sets them itself.
-_QUERY_DEFAULTS = {
-    # Days of message ids do not fit on the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # No result here waits for the watermark, so batches without data are not needed.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # Merging sessions before the shuffle tames a very busy card.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
+from swipelake.streaming.sinks import MessageFolder
 
 
 class Stream(ABC):
@@ -73,61 +61,17 @@ class Stream(ABC):
         """The feed without corrections and voids. Redeliveries are still in it."""
         return self._feed().where(is_change("new"))
 
-    def _first_deliveries(
-        self, messages: DataFrame, time: str, disorder: timedelta = timedelta(0)
-    ) -> DataFrame:
-        """Drop redeliveries, and add ``time`` as the watermarked instant ``event_time``.
-
-        ``disorder`` is how far ``time`` can run backwards in a feed that is in order of receipt.
-        A copy has the time of its original, so once that is forgotten the copy is behind the
-        watermark: the state is bounded, yet a redelivery is dropped however late it comes.
-
-        Spark does not merge a stream's copies before the shuffle. So they are first dropped per
-        input partition, which keeps a flood of one message from landing in a single task.
-        """
-        delay = disorder + timedelta(hours=self.settings.streams.landing_lag_hours, seconds=1)
-        return (
-            messages.withColumn("event_time", as_instant(F.col(time)))
-            .withWatermark("event_time", f"{delay.total_seconds():.0f} seconds")
-            .withColumn("_origin", F.spark_partition_id())
-            .dropDuplicates(["message_id", "event_time", "_origin"])
-            .drop("_origin")
-            .dropDuplicates(["message_id", "event_time"])
-        )
+    def _inbox(self) -> MessageFolder:
+        """The messages that the job has taken in, by which it tells redeliveries."""
+        return MessageFolder(self.spark, self.folder("inbox"))
 
     def _start_query(
-        self,
-        rows: DataFrame,
-        output: str,
-        write: Callable[[DataFrame, int], None],
-        mode: str = "append",
+        self, rows: DataFrame, output: str, write: Callable[[DataFrame, int], None]
     ) -> StreamingQuery:
         """Hand each micro-batch to ``write``, which must be safe to repeat for the same batch."""
-        writer = (
-            rows.writeStream.outputMode(mode)
-            .foreachBatch(write)
-            .option("checkpointLocation", self._checkpoint(output))
-        )
+        checkpoint = self.folder(f"checkpoints/{output}")
+        writer = rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
         seconds = self.settings.streams.trigger_seconds
         if seconds is None:
-            writer = writer.trigger(availableNow=True)
-        else:
-            writer = writer.trigger(processingTime=f"{seconds} seconds")
-        with _defaults(self.spark, _QUERY_DEFAULTS):
-            return writer.start()
-
-    def _checkpoint(self, output: str) -> str:
-        return self.folder(f"checkpoints/{output}")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set options for a moment. A query copies the session's options when it starts."""
-    unset = [option for option in options if spark.conf.get(option, None) is None]
-    for option in unset:
-        spark.conf.set(option, options[option])
-    try:
-        yield
-    finally:
-        for option in unset:
-            spark.conf.unset(option)
+            return writer.trigger(availableNow=True).start()
+        return writer.trigger(processingTime=f"{seconds} seconds").start()

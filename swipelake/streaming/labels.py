@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,63 +11,61 @@ from pyspark.sql.streaming import StreamingQuery
 from swipelake.functions.clock import seconds_between
 from swipelake.functions.measures import is_fraud
 from swipelake.operators.changes import is_change
+from swipelake.scaling.lookup import lookup
+from swipelake.scaling.staging import stage
 from swipelake.streaming.base import Stream
 from swipelake.streaming.sinks import BatchFolder
 
+_CARRIED = ("message_id", "received_at", "category", "amt")
+
 
 class LabelDelays(Stream):
     """Match each fraud report with the transaction that it relabels, whichever arrives first.
 
-    Both wait in the join's state for ``horizon``. Originals are spread over ``salts`` and the rare
-    reports are repeated for each, so an id that a faulty sender reuses cannot swamp one task.
+    Both kinds are stored by day of receipt. A batch's first deliveries look for their partners
+    among the days within ``horizon`` of their own, so each pair is found once, by its later half.
     """
 
     name = "label_delays"
     horizon = timedelta(days=14)
-    salts = 16
 
     def start(self) -> list[StreamingQuery]:
-        feed = self._feed()
-        unlabelled = feed.where(is_change("new") & ~is_fraud().eqNullSafe(True))
-        originals = self._side(unlabelled, "original", "category", "amt").withColumn(
-            "original_salt", F.pmod(F.hash("original_message_id"), F.lit(self.salts))
-        )
-        relabelling = feed.where(is_change("correction") & is_fraud())
-        reports = self._side(relabelling, "report").withColumn(
-            "report_salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1)))
-        )
+        is_original = is_change("new") & ~is_fraud().eqNullSafe(True)
+        is_report = is_change("correction") & is_fraud()
+        messages = self._feed().where(is_original | is_report).withColumn("is_report", is_report)
+        narrow = messages.select("trans_id", "is_report", *_CARRIED)
+        return [self._start_query(narrow, "matches", self._match)]
 
-        # Adding days to an instant follows the session's zone, so this range is a day too wide.
-        # It only tells Spark when to forget a message; the exact limit is applied to the delay.
-        reach = F.lit(self.horizon + timedelta(days=1))
-        sent = F.col("original_event_time")
-        pairs = originals.join(
-            reports,
-            [
-                F.col("original_trans_id") == F.col("report_trans_id"),
-                F.col("original_salt") == F.col("report_salt"),
-                F.col("report_event_time").between(sent - reach, sent + reach),
-            ],
-        )
-        return [self._start_query(pairs, "matches", self._store)]
-
-    def _side(self, messages: DataFrame, role: str, *carried: str) -> DataFrame:
-        identity = ("message_id", "trans_id", "received_at")
-        once = self._first_deliveries(messages.select(*identity, *carried), "received_at")
-        renamed = {name: f"{role}_{name}" for name in (*identity, "event_time")}
-        return once.withColumnsRenamed(renamed)
-
-    def _store(self, pairs: DataFrame, batch_id: int) -> None:
-        delay = seconds_between(F.col("original_received_at"), F.col("report_received_at"))
-        matches = pairs.where(F.abs(delay) <= self.horizon.total_seconds()).select(
-            "original_message_id",
-            "report_message_id",
-            F.col("original_trans_id").alias("trans_id"),
-            "category",
-            "amt",
+    def _match(self, messages: DataFrame, batch_id: int) -> None:
+        fresh = self._inbox().first_deliveries(messages, batch_id)
+        sought = (~F.col("is_report")).alias("is_report")
+        seekers = fresh.select("trans_id", sought, F.struct(*_CARRIED).alias("seeker"))
+        days = F.collect_set(F.col("seeker.received_at").cast("date"))
+        with stage(seekers, days=days) as seeking:
+
+            def is_near(day: date) -> bool:
+                reach = self.horizon + timedelta(days=1)
+                return any(abs(day - own) < reach for own in seeking.totals["days"])
+
+            # A pair within this batch is left to its report, so that it is not found twice.
+            partners = self._inbox().read(fresh.schema, is_near)
+            partners = partners.where((F.col("batch") < batch_id) | ~F.col("is_report"))
+            pairs = lookup(partners, seeking, ["trans_id", "is_report"], row_id="message_id")
+            self._matches().write(self._delays(pairs), batch_id)
+
+    def _delays(self, pairs: DataFrame) -> DataFrame:
+        partner, seeker = F.struct(*_CARRIED), F.col("seeker")
+        original = F.when(F.col("is_report"), seeker).otherwise(partner)
+        report = F.when(F.col("is_report"), partner).otherwise(seeker)
+        delay = seconds_between(original["received_at"], report["received_at"])
+        return pairs.where(F.abs(delay) <= self.horizon.total_seconds()).select(
+            original["message_id"].alias("original_message_id"),
+            report["message_id"].alias("report_message_id"),
+            "trans_id",
+            original["category"].alias("category"),
+            original["amt"].alias("amt"),
             delay.alias("delay_seconds"),
         )
-        self._matches().write(matches, batch_id)
 
     def _matches(self) -> BatchFolder:
         return BatchFolder(self.spark, self.folder("matches"))

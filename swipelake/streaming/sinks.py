@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,6 @@ from pyspark.sql.types import StructType
 from swipelake.scaling.staging import broadcast_if_small
 from swipelake.sources.files import LakePath
 
-_DAY = "received_date"
-
 # What a message id takes up in a broadcast.
 _ID_BYTES = 16
 
@@ -47,44 +46,61 @@ class BatchFolder:
         return self._spark.read.parquet(self._root, mergeSchema=columns_vary)
 
 
-class MessageFolder:
+class DayFolder:
+    """A table that only grows, stored by day so that a reader lists only the days it needs."""
+
+    def __init__(self, spark: SparkSession, root: str, day: str = "received_date") -> None:
+        self._spark = spark
+        self._root = LakePath(spark, root)
+        self._day = day
+
+    def add(self, rows: DataFrame, time: str) -> None:
+        """Append ``rows`` under the day of their column ``time``."""
+        dated = rows.withColumn(self._day, F.col(time).cast("date"))
+        dated.write.parquet(self._root.uri, mode="append", partitionBy=self._day)
+
+    def read(
+        self, schema: StructType, is_wanted: Callable[[date], bool] = lambda day: True
+    ) -> DataFrame:
+        """The rows of the wanted days. Without any there are no files to tell the ``schema``."""
+        folders = [
+            f"{self._root.uri}/{name}"
+            for name in self._root.names()
+            if is_wanted(date.fromisoformat(name.partition("=")[2]))
+        ]
+        return self._spark.read.schema(schema).parquet(*folders)
+
+
+class MessageFolder(DayFolder):
     """A table with one row per message, stored by day of receipt.
 
     A redelivery has the ``received_at`` of its original, so it is enough to look for a batch's
     ids among the days that the batch mentions. This needs no streaming state and no watermark,
-    and is exact in any order of arrival, even after the loss of a checkpoint.
+    and is exact in any order of arrival.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
-        self._root = LakePath(spark, root)
-
-    def append(self, messages: DataFrame) -> None:
-        """Add the messages that the table does not hold yet."""
-        once = messages.dropDuplicates(["message_id"])
-        with cached(once.withColumn(_DAY, F.col("received_at").cast("date"))) as dated:
-            self._unknown(dated).write.parquet(self._root.uri, mode="append", partitionBy=_DAY)
-
-    def read(self, schema: StructType) -> DataFrame:
-        """The stored messages. Without any there are no files to tell the ``schema``."""
-        return self._spark.read.schema(schema).parquet(self._root.uri).drop(_DAY)
-
-    def _unknown(self, dated: DataFrame) -> DataFrame:
-        stored = set(self._root.names())
-        if not stored:
-            return dated
-        days, lowest, highest, size = dated.agg(
-            F.collect_set(_DAY), F.min("message_id"), F.max("message_id"), F.count("*")
-        ).first()
-        folders = sorted(stored & {f"{_DAY}={day}" for day in days})
-        if not folders:
-            return dated
-        # A day holds far more ids than a batch, so they are narrowed down before any shuffle.
-        ids = broadcast_if_small(dated.select("message_id"), size * _ID_BYTES)
-        known = (
-            dated.sparkSession.read.schema(ids.schema)
-            .parquet(*(f"{self._root.uri}/{name}" for name in folders))
-            .where(F.col("message_id").between(lowest, highest))
-            .join(ids, "message_id", "left_semi")
-        )
-        return dated.join(known, "message_id", "left_anti")
+    def append(self, messages: DataFrame) -> set[date]:
+        """Add the messages that the table does not hold yet, and return the days of them all."""
+        with cached(messages.dropDuplicates(["message_id"])) as once:
+            day = F.col("received_at").cast("date")
+            days, lowest, highest, size = once.agg(
+                F.collect_set(day), F.min("message_id"), F.max("message_id"), F.count("*")
+            ).first()
+            # A day holds far more ids than a batch, so they are narrowed down before any shuffle.
+            ids = broadcast_if_small(once.select("message_id"), size * _ID_BYTES)
+            known = (
+                self.read(ids.schema, lambda day: day in days)
+                .where(F.col("message_id").between(lowest, highest))
+                .join(ids, "message_id", "left_semi")
+            )
+            self.add(once.join(known, "message_id", "left_anti"), "received_at")
+        return set(days)
+
+    def first_deliveries(self, messages: DataFrame, batch_id: int) -> DataFrame:
+        """Store a micro-batch, and return its messages that no earlier ``batch`` brought.
+
+        A batch that is repeated after a crash gets the same answer.
+        """
+        numbered = messages.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        days = self.append(numbered)
+        return self.read(numbered.schema, lambda day: day in days).where(F.col("batch") == batch_id)

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import random
 import statistics
 from dataclasses import replace
 from datetime import datetime, timedelta
 
 import pytest
 
+from swipelake.queries import streams
 from swipelake.settings import StreamSettings
+from swipelake.sources.gold import GoldLayer
 from swipelake.sources.parquet import replace_layer
 from swipelake.streaming.activity import CardSessions, FraudWindows
 from swipelake.streaming.alerts import CardHistory, UnusualAmounts
 from swipelake.streaming.labels import LabelDelays
 from swipelake.streaming.layers import BronzeStream, GoldStream, SilverStream
 from swipelake.streaming.sinks import BatchFolder, MessageFolder
+from tests import awkward_tables
 from tests.builders import NOON, at, crashing, feed, message, silver, values, write_csv
+from tests.comparison import assert_matches_sql
 
 
 def land(stream, *messages):
-    feed(stream.spark, *messages).write.parquet(stream.settings.folder("feed"), mode="append")
+    file = feed(stream.spark, *messages).coalesce(1)
+    file.write.parquet(stream.settings.folder("feed"), mode="append")
 
 
 def deliver(stream, *messages):
@@ -73,11 +79,18 @@ def test_marts_stay_current_while_the_stream_runs(spark, lake):
         query.stop()
 
 
+def test_live_marts_can_be_read_while_their_folders_are_rewritten(spark, lake):
+    stream = GoldStream(spark, lake)
+    with crashing(GoldLayer, "write_mart"):
+        deliver(stream, message(1, 1), message(2, 2))
+    assert values(stream.result(), "total_transactions", by="mart") == [2] * 5
+
+
 def test_windows_take_messages_up_to_a_day_off_either_way(spark, lake):
     stream = FraudWindows(spark, lake)
     early = message(1, 1, **at(hours=24))
     deliver(stream, early, message(2, 2, trans_date_trans_time="n/a"))
-    with crashing(BatchFolder, "write", afterwards=True):
+    with crashing(FraudWindows, "_update", afterwards=True):
         deliver(stream, early, message(3, 3, **at(hours=24), is_fraud=1))
     deliver(stream, message(4, 4, **at(hours=-24)), message(5, 5, **at(hours=-24, seconds=-1)))
 
@@ -101,7 +114,7 @@ def test_a_late_message_joins_two_sessions(spark, lake):
     between, beyond = at(minutes=30), at(minutes=90, microseconds=1)
     deliver(stream, message(3, 3, **between), message(4, 4, **beyond))
     deliver(stream, message(5, 5, **prompt(days=10)))
-    with crashing(BatchFolder, "write", afterwards=True):
+    with crashing(CardSessions, "_update", afterwards=True):
         deliver(stream, message(1, 1), message(6, 6, **prompt(days=10, minutes=1)))
     stream.run()
     assert values(stream.result(), "transactions", by="started_at") == [3, 1, 2]
@@ -144,3 +157,59 @@ def test_reports_match_up_to_fourteen_days_either_way(spark, lake):
     deliver(stream, message(1, 1), report(4, days=14), report(5, days=14, microseconds=1))
     found = values(stream.result(), "report_message_id", "delay_seconds", by="report_message_id")
     assert found == [(2, -14 * 86400), (4, 14 * 86400)]
+
+
+@pytest.fixture
+def disorderly():
+    """Five files of messages from several weeks, in no order and with copies. The first message
+    comes from a clock that is a year ahead."""
+    rng = random.Random(1)
+    messages = [
+        message(
+            number,
+            rng.randrange(25),
+            rng.choice(("new", "new", "correction")),
+            cc_num=rng.randrange(2),
+            amt=float(rng.randrange(100)),
+            is_fraud=rng.randrange(2),
+            **prompt(days=rng.choice((0, 9, 20)), hours=10, minutes=5 * rng.randrange(60)),
+        )
+        for number in range(1, 120)
+    ]
+    messages += rng.sample(messages, 30)
+    rng.shuffle(messages)
+    return [[message(0, 99, **prompt(days=365))], *(messages[part::4] for part in range(4))]
+
+
+def work_off(kind, spark, lake, files):
+    """Run a stream with one micro-batch per file, and with a crash after the third."""
+    stream = kind(spark, replace(lake, streams=StreamSettings(max_bytes_per_batch=1)))
+    for number, messages in enumerate(files):
+        land(stream, *messages)
+        if number == 1:
+            stream.run()
+    with crashing(MessageFolder, "first_deliveries", afterwards=True):
+        stream.run()
+    stream.run()
+    return stream.result()
+
+
+@pytest.mark.parametrize(
+    ("kind", "sql"),
+    [
+        (FraudWindows, streams.STREAM_FRAUD_WINDOWS_SQL),
+        (CardSessions, streams.STREAM_CARD_SESSIONS_SQL),
+        (LabelDelays, streams.STREAM_LABEL_DELAY_SQL),
+    ],
+    ids=["windows", "sessions", "delays"],
+)
+def test_batches_in_any_order_give_the_result_of_one(spark, lake, tmp_path, disorderly, kind, sql):
+    tables = awkward_tables.write(tmp_path, {"transaction_feed": sum(disorderly, [])})
+    assert assert_matches_sql(work_off(kind, spark, lake, disorderly), sql, tables) > 10
+
+
+def test_every_amount_gets_one_verdict_in_any_order(spark, lake, disorderly):
+    replace_layer(silver(spark, {}), lake.folder("silver"))
+    new = {each["message_id"] for each in sum(disorderly, []) if each["change_type"] == "new"}
+    verdicts = work_off(UnusualAmounts, spark, lake, disorderly)
+    assert values(verdicts, "message_id", by="message_id") == sorted(new)
