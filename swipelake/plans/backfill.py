@@ -8,23 +8,26 @@ from pyspark.sql import functions as F
 from swipelake.functions.clock import month_label
 from swipelake.operators.changes import deciding_messages, replacements
 from swipelake.operators.features import enrich
+from swipelake.operators.quality import require_ids
 from swipelake.plans.layers import read_silver
 from swipelake.scaling.staging import stage
 from swipelake.schema import TIME
 from swipelake.settings import Settings
 from swipelake.sources.files import LakePath
 from swipelake.sources.parquet import read_layer, replace_layer
+from swipelake.sources.rewrite import Rewrite
 
 MONTH = "transaction_month"
 
 
-def _with_month(silver: DataFrame) -> DataFrame:
+def with_month(silver: DataFrame) -> DataFrame:
+    """Append the month that a row is stored under."""
     return silver.withColumn(MONTH, F.coalesce(month_label(F.col(TIME)), F.lit("unknown")))
 
 
 def build_monthly_silver(spark: SparkSession, settings: Settings) -> DataFrame:
     """Store silver in one folder per month. Rows without a time go to the month ``unknown``."""
-    rows = _with_month(read_silver(spark, settings))
+    rows = with_month(read_silver(spark, settings))
     return replace_layer(rows, settings.folder("monthly_silver"), partition_by=MONTH)
 
 
@@ -32,34 +35,21 @@ def backfill(spark: SparkSession, settings: Settings) -> list[str]:
     """Apply the ``changes`` folder to monthly silver, and return the months that were rewritten.
 
     These are the months that hold a changed transaction or gain one; the files of all others are
-    left alone. Repeating the job leaves the same rows. It remembers no message ids, so the folder
-    must hold the newest message of every transaction that it mentions.
+    left alone. Repeating the job, also after a stop, leaves the same rows. It remembers no message
+    ids, so the folder must hold the newest message of every transaction that it mentions.
     """
     root = settings.folder("monthly_silver")
+    rewrite = Rewrite(spark, root)
+    rewrite.finish_interrupted()
     with stage(deciding_messages(read_layer(spark, settings.folder("changes")))) as decided:
-        arriving = _with_month(enrich(replacements(decided.frame), settings.run_date))
+        arriving = with_month(enrich(replacements(decided.frame), settings.run_date))
         stored = read_layer(spark, root) if LakePath(spark, root).names() else arriving.limit(0)
-        changed = decided.join_side().select("trans_id", F.lit(True).alias("leaves"))
-        marked = stored.join(changed, "trans_id", "left")
-        months = _touched_months(marked, arriving)
+        changed = decided.keys("trans_id")
+        leaving = require_ids(stored).join(changed, "trans_id", "left_semi")
+        touched = leaving.select(MONTH).union(arriving.select(MONTH)).distinct()
+        months = sorted(month for (month,) in touched.collect())
 
-        staying = marked.where(F.col(MONTH).isin(*months) & F.col("leaves").isNull()).drop("leaves")
+        staying = stored.where(F.col(MONTH).isin(months)).join(changed, "trans_id", "left_anti")
         content = staying.unionByName(arriving, allowMissingColumns=True)
-        content.write.option("partitionOverwriteMode", "dynamic").parquet(
-            root, mode="overwrite", partitionBy=MONTH
-        )
-        # A dynamic overwrite skips a month that it has no rows for.
-        for month, has_rows in months.items():
-            if not has_rows:
-                replace_layer(content.limit(0).drop(MONTH), f"{root}/{MONTH}={month}")
-    return sorted(months)
-
-
-def _touched_months(marked: DataFrame, arriving: DataFrame) -> dict[str, bool]:
-    """For each month that loses or gains a row, whether it holds any rows afterwards."""
-    movements = marked.select(MONTH, "leaves").union(arriving.select(MONTH, F.lit(False)))
-    months = movements.groupBy(MONTH).agg(
-        (F.count("leaves") > 0).alias("is_touched"),
-        (F.count_if("leaves") < F.count("*")).alias("has_rows"),
-    )
-    return {month[MONTH]: month.has_rows for month in months.where("is_touched").collect()}
+        rewrite.swap_in(rewrite.draft(content, MONTH), [f"{MONTH}={month}" for month in months])
+    return months

@@ -12,10 +12,13 @@ from uuid import uuid4
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipelake.operators.features import enrich
 from swipelake.schema import BRONZE_COLUMNS, FEED_COLUMNS, ddl
 from swipelake.settings import Settings, WarehouseSettings
+from swipelake.sources import rewrite
+from swipelake.sources.parquet import replace_layer
 
 RUN_DATE = date(2024, 12, 31)
 NOON = datetime(2024, 5, 1, 12)
@@ -146,3 +149,15 @@ def crashing(owner: type, method: str, afterwards: bool = False) -> Iterator[Non
 
     with mock.patch.object(owner, method, crash), pytest.raises(Exception, match="made-up crash"):
         yield
+
+
+@contextmanager
+def stopping_while_swapping() -> Iterator[None]:
+    """Expect the block to fail once a rewrite has dropped old files but not written the new."""
+
+    def stop(rows: DataFrame, path: str) -> None:
+        replace_layer(rows.select(F.raise_error("made-up crash").cast("int").alias("x")), path)
+
+    with mock.patch.object(rewrite, "replace_layer", stop):
+        with pytest.raises(Exception, match="made-up crash"):
+            yield

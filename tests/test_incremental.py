@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,16 @@ from swipelake.sources.gold import GoldLayer
 from swipelake.sources.ledger import Ledger
 from swipelake.sources.parquet import read_layer, replace_layer
 from swipelake.sources.snapshots import SnapshotStore
-from tests.builders import at, crashing, feed, message, silver, values
+from tests.builders import (
+    at,
+    crashing,
+    feed,
+    message,
+    session_options,
+    silver,
+    stopping_while_swapping,
+    values,
+)
 from tests.comparison import physical_plan
 
 
@@ -146,3 +156,37 @@ def test_a_backfill_touches_only_its_months(spark, lake):
         stored = read_layer(spark, lake.folder("monthly_silver"))
         assert values(stored, "trans_id", MONTH) == [(1, "2024-04"), (3, "2024-05"), (4, "unknown")]
     assert files("2024-04") == april
+
+
+def test_a_backfill_that_stops_in_the_middle_of_the_swap_loses_no_row(spark, lake):
+    replace_layer(silver(spark, at(days=-30), at(days=-30), {}, {}), lake.folder("silver"))
+    build_monthly_silver(spark, lake)
+    replace_layer(feed(spark, message(1, 1, amt=1.0)), lake.folder("changes"))
+    with stopping_while_swapping():
+        backfill(spark, lake)
+    assert not list(Path(lake.folder("monthly_silver")).rglob("*.parquet"))
+
+    backfill(spark, lake)
+    found = values(read_layer(spark, lake.folder("monthly_silver")), "amt", MONTH)
+    assert found == [(1, "2024-05"), (10, "2024-04"), (10, "2024-05"), (10, "2024-05")]
+
+
+def test_changes_meet_the_base_without_shuffling_it(spark, lake, as_if_huge):
+    table = MergedSilver(spark, lake)
+    table.start_from(silver(spark, *[{}] * 20).withColumn("only_in_base", F.lit(1)))
+    table.merge(feed(spark, message(1, 7, amt=1.0)))
+    with session_options(spark, {"spark.sql.shuffle.partitions": "50"}):
+        plan = physical_plan(table.read())
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan)
+    assert "SortMergeJoin LeftAnti" in plan and shuffled
+    assert not any("only_in_base" in columns for columns in shuffled)
+    assert values(table.read(), "amt") == [10] * 6 + [1] + [10] * 13
+
+
+def test_a_search_for_new_ids_does_not_open_the_base(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path))
+    ledger = Ledger.starting_with(store, spark.range(100).toDF("trans_id"))
+    new, old = (store.write(spark.range(n, n + 2).toDF("trans_id"), "trans_id") for n in (100, 50))
+    assert "Scan parquet" not in physical_plan(ledger.current(among=new))
+    assert "LessThanOrEqual(trans_id,51)" in physical_plan(ledger.current(among=old))
+    assert values(ledger.current(among=old), "trans_id") == [50, 51]
