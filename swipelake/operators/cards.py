@@ -27,11 +27,21 @@ from swipelake.scaling.staging import stage
 from swipelake.schema import TIME
 
 _ADDRESS = ("city", "state", "zip")
+_PROFILED = (
+    "trans_id",
+    "cc_num",
+    TIME,
+    "is_night_transaction",
+    "merchant",
+    "category",
+    "amt",
+    "is_fraud",
+)
 
 
 def card_profiles(silver: DataFrame) -> DataFrame:
     """One row per card: volume, period, night share, spending, merchants and favourite category."""
-    rows = silver.where(F.col("cc_num").isNotNull())
+    rows = stage(silver.where(F.col("cc_num").isNotNull()).select(*_PROFILED)).frame
     favourite = F.when(F.col("category").isNotNull(), F.struct(-F.col("transactions"), "category"))
     habits = (
         rows.groupBy("cc_num", "category")
@@ -73,8 +83,9 @@ def address_history(silver: DataFrame) -> DataFrame:
     )
     moved = ~F.col("address").eqNullSafe(F.col("last_address"))
     numbered = (
-        OrderedRows.of(sightings, ["cc_num"], [TIME, "trans_id"])
+        OrderedRows.of(stage(sightings).frame, ["cc_num"], [TIME, "trans_id"])
         .accumulate(last_address=LastBefore("address"))
+        .stored()
         .accumulate(moves=SumBefore(flag(moved)))
         .rows.withColumn("own_no", F.col("moves") + flag(moved))
     )

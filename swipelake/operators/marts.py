@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from swipelake.functions.measures import sums
 from swipelake.operators.features import with_bands
 from swipelake.schema import MART_COLUMNS, MART_DIMENSIONS
 
@@ -87,9 +88,22 @@ def mart_total(value: Column) -> Column:
 
 
 def stacked_marts(silver: DataFrame) -> DataFrame:
-    """All five marts from one scan and one shuffle of partial sums."""
-    mean_amount = F.when(F.col("mart") == AMOUNT_MART, F.avg("amt")).alias("avg_amount")
-    return fraud_summary(per_mart(silver, "amt", "is_fraud"), *MART_KEYS, also=[mean_amount])
+    """All five marts from one scan.
+
+    Rows are first summed per combination of the dimensions, so that only these sums are repeated
+    for each mart.
+    """
+    amounts = F.sum("amt").alias("amount"), F.count("amt").alias("amounts")
+    cells = with_bands(silver).groupBy(*DIMENSIONS).agg(*fraud_counts(), *amounts)
+    mean_amount = F.try_divide(F.sum("amount"), F.sum("amounts"))
+    return with_fraud_rate(
+        per_mart(cells, *cells.drop(*DIMENSIONS).columns)
+        .groupBy(*MART_KEYS)
+        .agg(
+            *sums("total_transactions", "fraud_transactions"),
+            F.when(F.col("mart") == AMOUNT_MART, mean_amount).alias("avg_amount"),
+        )
+    )
 
 
 def unstack(stacked: DataFrame) -> dict[str, DataFrame]:

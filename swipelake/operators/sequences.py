@@ -64,6 +64,7 @@ def repeat_charges(silver: DataFrame, max_gap_seconds: float = 300.0) -> DataFra
     chained = (
         OrderedRows.of(charges.select(*charge, TIME, "trans_id"), charge, [TIME, "trans_id"])
         .accumulate(last_time=MaxBefore(TIME), position=SumBefore(F.lit(1)))
+        .stored()
         .accumulate(first=LastBefore(F.when(~repeats, F.struct("trans_id", "position"))))
     )
     return chained.rows.where(repeats).select(

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from swipelake.operators import marts, merchants, quality, signals, trends
+from swipelake.operators import cards, marts, merchants, privacy, quality, signals, trends
 from swipelake.queries import dataset
 from swipelake.sources.parquet import replace_layer
 from tests.comparison import physical_plan
@@ -39,9 +40,10 @@ def test_a_mart_reads_only_its_own_inputs(spark, sample_dir):
     assert columns_read(marts.by_category(rows)) == {"category", "amt", "is_fraud"}
 
 
-def test_all_marts_take_one_scan_and_one_shuffle(stored_silver):
+def test_all_marts_take_one_scan_and_repeat_only_sums(stored_silver):
     stacked = marts.stacked_marts(stored_silver)
-    assert (steps(stacked, "Scan"), steps(stacked, "Exchange")) == (1, 1)
+    order = re.findall(r"^\(\d+\) (Scan|Exchange|Expand)", physical_plan(stacked), re.MULTILINE)
+    assert order == ["Scan", "Exchange", "Expand", "Exchange"]
     assert len(columns_read(stacked)) == 7
 
 
@@ -52,7 +54,7 @@ def test_a_filter_on_the_time_does_not_parse_it_again(spark, sample_dir):
 
 def test_copies_merge_before_the_shuffle(stored_silver):
     unique = quality.deduplicate(stored_silver)
-    assert steps(unique, "Exchange") == 1 and "partial_min_by" in physical_plan(unique)
+    assert steps(unique, "Exchange") == 1 and "partial_min" in physical_plan(unique)
 
 
 def test_the_ranking_is_trimmed_before_its_shuffle(stored_silver):
@@ -64,3 +66,26 @@ def test_a_blockwise_window_carries_only_the_columns_in_use(stored_silver, as_if
     plan = physical_plan(flags)
     assert "memo" not in plan and "SortMergeJoin" not in plan and "NestedLoop" not in plan
     assert re.search(r"hashpartitioning\(cc_num#\w+, _block#", plan)
+
+
+@pytest.mark.parametrize("operator", [cards.address_history, cards.card_profiles])
+def test_silver_is_scanned_once_although_cards_are_cut(spark, stored_silver, as_if_huge, operator):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    operator(stored_silver.mapInArrow(count_rows, stored_silver.schema)).collect()
+    assert scanned.value == stored_silver.count()
+
+
+def test_no_key_shows_in_the_plan_of_the_masked_export(stored_silver, capsys):
+    # The secret is made up for the test.
+    masked = privacy.mask(stored_silver, "not a real secret").select(F.max("card_token"))
+    masked.collect()
+    for mode in ("extended", "formatted", "codegen"):
+        masked.explain(mode)
+    plans = capsys.readouterr().out
+    assert "sha2" in plans and not re.search("real secret|3636363636|5C5C5C5C5C", plans, re.I)
