@@ -13,7 +13,17 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from swipelake.operators.marts import query_marts
-from swipelake.plans import backfill, cleaning, extracts, incremental, layers, scoring
+from swipelake.plans import (
+    backfill,
+    cleaning,
+    compaction,
+    erasure,
+    extracts,
+    incremental,
+    layers,
+    scoring,
+    star_schema,
+)
 from swipelake.plans.refresh import Job, audit_layers, refresh
 from swipelake.plans.reports import REPORTS, build_report
 from swipelake.settings import Settings
@@ -33,11 +43,15 @@ JOBS: Mapping[str, Job] = {
     "csv-quarantine": cleaning.quarantine_csv,
     "validate": cleaning.validate_bronze,
     "clean-refresh": cleaning.clean_refresh,
+    "refresh-without-ids": cleaning.refresh_without_ids,
     "upsert-silver": incremental.upsert_silver,
     "fold-silver": incremental.fold_silver,
     "update-gold": incremental.update_gold,
     "monthly-silver": backfill.build_monthly_silver,
     "backfill": backfill.backfill,
+    "compact": compaction.compact_silver,
+    "erase": erasure.erase_cards,
+    "mart-history": extracts.build_mart_history,
     "features": extracts.build_feature_table,
     "cardholder-history": extracts.build_cardholder_history,
     "cube": extracts.build_cube,
@@ -80,6 +94,9 @@ def _parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         command(name, inspect.getdoc(job))
     command("mask", f"Store the masked export, with the secret in ${SECRET_VARIABLE}.")
+    command("star-schema", inspect.getdoc(star_schema.publish_star_schema)).add_argument(
+        "split", choices=star_schema.SPLIT_FOLDERS
+    )
     command("audit", inspect.getdoc(audit_layers))
     command("report", "Compute and store an analysis.").add_argument("name", choices=REPORTS)
     command("stream", "Run a streaming job.").add_argument("name", choices=STREAMS)
@@ -95,6 +112,8 @@ def _run(spark: SparkSession, settings: Settings, arguments: argparse.Namespace)
             refresh(spark, settings, arguments.run_id)
         case "mask":
             extracts.build_masked_export(spark, settings, os.environ.get(SECRET_VARIABLE, ""))
+        case "star-schema":
+            star_schema.publish_star_schema(spark, settings, arguments.split)
         case "audit":
             audit_layers(spark, settings).show(truncate=False)
         case "report":

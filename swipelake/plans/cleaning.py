@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from swipelake.functions.measures import sum_or_zero
 from swipelake.operators.csv_checks import separate_defects
 from swipelake.operators.features import enrich
-from swipelake.operators.quality import deduplicate, standardize_types, validate
+from swipelake.operators.quality import assign_ids, deduplicate, standardize_types, validate
 from swipelake.plans.layers import store_marts
 from swipelake.scaling.concurrent import run_concurrently
 from swipelake.settings import Settings
@@ -59,11 +60,33 @@ def clean_refresh(spark: SparkSession, settings: Settings) -> CleaningReport:
     typing has turned the offending ones into nulls. If a row is unaccounted for, the job fails
     before it touches the marts.
     """
-    bronze = read_layer(spark, settings.folder("bronze"))
+    return _refresh(spark, settings, read_layer(spark, settings.folder("bronze")), deduplicate)
+
+
+def refresh_without_ids(spark: SparkSession, settings: Settings) -> CleaningReport:
+    """A clean refresh of an export without row ids, which gives every transaction one.
+
+    Of a transaction's copies, one with the greatest label is kept. Rows and ids depend only on
+    what the export holds, not on its order; any ``trans_id`` that it has is ignored.
+    """
+
+    def identify(valid: DataFrame) -> DataFrame:
+        return assign_ids(deduplicate(valid, first_by=-F.col("is_fraud")))
+
+    export = read_layer(spark, settings.folder("bronze")).drop("trans_id")
+    return _refresh(spark, settings, export, identify)
+
+
+def _refresh(
+    spark: SparkSession,
+    settings: Settings,
+    bronze: DataFrame,
+    merge_copies: Callable[[DataFrame], DataFrame],
+) -> CleaningReport:
     valid, rejected = validate(standardize_types(bronze.withColumn("received", F.struct("*"))))
 
     rejections, survivors = RowCounter(), Observation()
-    kept = deduplicate(valid.drop("received", "failed_values")).observe(
+    kept = merge_copies(valid.drop("received", "failed_values")).observe(
         survivors, F.count("*").alias("kept"), sum_or_zero(F.col("copies") - 1).alias("duplicates")
     )
     silver, _, received = run_concurrently(

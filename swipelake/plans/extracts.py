@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from swipelake.models.baseline import feature_vectors
 from swipelake.operators.cards import address_history
 from swipelake.operators.drilldowns import fraud_cube
+from swipelake.operators.history import AS_OF, mart_history
 from swipelake.operators.privacy import mask
+from swipelake.operators.quality import require_ids
 from swipelake.operators.sketches import card_sketches, weighted_sample
 from swipelake.plans.layers import read_silver
 from swipelake.settings import Settings
-from swipelake.sources.parquet import RowCounter, replace_layer
+from swipelake.sources.parquet import RowCounter, read_layer, replace_layer
 
 logger = logging.getLogger(__name__)
 
@@ -38,6 +40,13 @@ def build_cube(spark: SparkSession, settings: Settings) -> DataFrame:
     return replace_layer(fraud_cube(read_silver(spark, settings)), settings.folder("cube"))
 
 
+def build_mart_history(spark: SparkSession, settings: Settings) -> DataFrame:
+    """Store the marts as they stood after each day of the feed, in one folder per date."""
+    silver = require_ids(read_silver(spark, settings))
+    history = mart_history(silver, read_layer(spark, settings.folder("feed")), settings.run_date)
+    return replace_layer(history.repartition(AS_OF), settings.folder("mart_history"), AS_OF)
+
+
 def build_card_sketches(spark: SparkSession, settings: Settings) -> DataFrame:
     """Store mergeable card counts per state and month."""
     sketches = card_sketches(read_silver(spark, settings))

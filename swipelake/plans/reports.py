@@ -58,6 +58,11 @@ def _folder(name: str) -> Input:
     return lambda spark, settings: read_layer(spark, settings.folder(name))
 
 
+def _identified(load: Input) -> Input:
+    """For the reports that tell transactions by their id, and would merge those without one."""
+    return lambda spark, settings: quality.require_ids(load(spark, settings))
+
+
 def _model(name: str) -> Input:
     return lambda _, settings: PipelineModel.load(settings.folder(name))
 
@@ -81,7 +86,8 @@ def _published_marts(spark: SparkSession, settings: Settings) -> DataFrame:
 def _current_marts(spark: SparkSession, settings: Settings) -> DataFrame:
     """The marts of bronze after the ``changes`` folder is applied."""
     bronze, feed = (read_layer(spark, settings.folder(name)) for name in ("bronze", "changes"))
-    return marts.stacked_marts(enrich(changes.apply_changes(bronze, feed), settings.run_date))
+    current = changes.apply_changes(quality.require_ids(bronze), feed)
+    return marts.stacked_marts(enrich(current, settings.run_date))
 
 
 def _scored_holdout(spark: SparkSession, settings: Settings) -> DataFrame:
@@ -104,7 +110,9 @@ REPORTS: Mapping[str, Report] = {
     "mart_reconciliation": Report(marts.reconcile, _published_marts, _current_marts),
     "feed_health": Report(feed_audit.feed_health, _folder("feed")),
     "label_maturity": Report(feed_audit.label_maturity, _folder("feed")),
-    "correction_audit": Report(feed_audit.correction_audit, _folder("bronze"), _folder("feed")),
+    "correction_audit": Report(
+        feed_audit.correction_audit, _identified(_folder("bronze")), _folder("feed")
+    ),
     "fraud_location_rollup": Report(drilldowns.location_rollup, read_silver),
     "fraud_by_age_at_purchase": Report(drilldowns.by_age_at_purchase, read_silver),
     "fraud_by_amount_decile": Report(drilldowns.by_amount_decile, read_silver),
@@ -146,7 +154,10 @@ REPORTS: Mapping[str, Report] = {
     "investigation_queue": Report(triage.investigation_queue, _folder("baseline_scores")),
     "alert_disparity": Report(triage.alert_disparity, _scored_holdout),
     "fraud_score_reasons": Report(
-        reasons.explain_top_scores, _model("classifier_model"), _typical_inputs, _holdout
+        reasons.explain_top_scores,
+        _model("classifier_model"),
+        _typical_inputs,
+        _identified(_holdout),
     ),
     "anomaly_scores": Report(anomaly.anomaly_scores, read_silver, _holdout),
     "card_segments": Report(segments.segment_cards, read_silver),

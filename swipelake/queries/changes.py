@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from swipelake.functions.measures import is_fraud
 from swipelake.operators import feed_audit
-from swipelake.operators.marts import stack
+from swipelake.operators.history import AS_OF
+from swipelake.operators.marts import MART_KEYS, MEASURES, stack
 from swipelake.plans.backfill import MONTH, backfill, build_monthly_silver
+from swipelake.plans.extracts import build_mart_history
 from swipelake.plans.incremental import FeedTarget, IncrementalGold, MergedSilver
 from swipelake.plans.layers import read_gold
 from swipelake.plans.reports import REPORTS
@@ -103,6 +105,24 @@ MART_RECONCILIATION_SQL = f"""
         ON old.mart = new.mart AND old.dimension_value IS NOT DISTINCT FROM new.dimension_value"""
 
 
+def mart_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five marts, stacked, as they stood at the end of each day of the feed."""
+    settings = trial_lake(spark, data_dir, silver="card_transactions", feed="transaction_feed")
+    return build_mart_history(spark, settings).select(AS_OF, *MART_KEYS, *MEASURES)
+
+
+_TRANSACTIONS_BY_DATE = f"""(
+    WITH dates AS (SELECT DISTINCT received_at::DATE AS as_of_date FROM transaction_feed)
+    SELECT *
+    FROM dates JOIN (
+        SELECT DISTINCT * FROM transaction_feed UNION ALL BY NAME FROM card_transactions)
+        ON received_at IS NULL OR received_at::DATE <= as_of_date
+    QUALIFY change_type IS DISTINCT FROM 'void' AND message_id
+        IS NOT DISTINCT FROM max(message_id) OVER (PARTITION BY as_of_date, trans_id))"""
+
+MART_HISTORY_SQL = sql.stacked_marts(_TRANSACTIONS_BY_DATE, by=[AS_OF])
+
+
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the feed delivered each day, how often it repeated itself and how late it was."""
     return feed_audit.feed_health(table(spark, data_dir, "transaction_feed"))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.operators import marts
-from swipelake.plans import layers
+from swipelake.plans import layers, star_schema
 from swipelake.plans.refresh import refresh
 from swipelake.queries import sql_parts as sql
 from swipelake.queries.dataset import silver, table, trial_lake
 from swipelake.queries.ingestion import lake_with_csv_files
+from swipelake.schema import DISTANCE, TIME
 from swipelake.settings import Settings
 from swipelake.sources.warehouse import Warehouse
 
@@ -140,3 +141,26 @@ def mart_sql(spark: SparkSession, data_dir: str, question: str = RISKIEST_STATES
 
 
 RISKIEST_STATES_SQL = f"WITH fraud_by_state AS ({FRAUD_BY_STATE_SQL}) {RISKIEST_STATES}"
+
+
+_STAR_VALUES = ("cc_num", "dob", "city", "state", "zip", "merchant", "category")
+_STAR_FACTS = (TIME, "amt", DISTANCE, "is_fraud")
+
+
+def warehouse_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored facts with their dimensions, after one load of each split."""
+    exports = {"silver": "card_transactions", "holdout": "holdout_transactions"}
+    settings = trial_lake(spark, data_dir, **exports)
+    for split in star_schema.SPLIT_FOLDERS:
+        star_schema.publish_star_schema(spark, settings, split)
+    return star_schema.read_star_schema(spark, settings).select(
+        "split", "trans_id", "cardholder_key", "merchant_key", *_STAR_VALUES, *_STAR_FACTS
+    )
+
+
+# That result without the keys, whose numbers are free.
+FLAT_FACTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{split}' AS split, trans_id, {", ".join(_STAR_VALUES + _STAR_FACTS)}
+    FROM {sql.enriched(export)}"""
+    for split, export in (("train", "card_transactions"), ("test", "holdout_transactions"))
+)

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swipelake.operators import privacy
+from swipelake.plans import layers
+from swipelake.plans.erasure import erase_and_audit
 from swipelake.queries import sql_parts as sql
-from swipelake.queries.dataset import silver
+from swipelake.queries.dataset import silver, table, trial_lake
+from swipelake.sources.parquet import replace_layer
 
 
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,3 +31,26 @@ REIDENTIFICATION_RISK_SQL = f"""
         count(*) FILTER (crowd = 1) AS unique_profiles,
         count(*) FILTER (crowd < 5) AS exposed_profiles, avg(1 / crowd) AS guess_success
     FROM ({_PROFILES}) GROUP BY known_columns"""
+
+
+def cardholder_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each layer holds once the cards that the test period no longer shows are erased."""
+    settings = trial_lake(spark, data_dir)
+    bronze = replace_layer(table(spark, data_dir), settings.folder("bronze"))
+    for build in (layers.build_silver, layers.build_gold, layers.publish):
+        build(spark, settings)
+    retired = privacy.retired_cards(bronze, table(spark, data_dir, "holdout_transactions"))
+    replace_layer(retired, settings.folder("erasure_requests"))
+    return erase_and_audit(spark, settings)
+
+
+_REMAINING = """(
+    SELECT * FROM card_transactions
+    WHERE cc_num IS NULL OR cc_num IN (SELECT cc_num FROM holdout_transactions))"""
+
+CARDHOLDER_ERASURE_SQL = f"""
+    SELECT *,
+        if(dataset = 'transactions', (SELECT count(DISTINCT cc_num) FROM {_REMAINING}), NULL)
+            AS cards,
+        (SELECT count(*) FROM card_transactions) - total_transactions AS erased_transactions
+    FROM ({sql.layer_audit(_REMAINING)})"""

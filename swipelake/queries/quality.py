@@ -10,7 +10,7 @@ from swipelake.operators.marts import stack
 from swipelake.plans import cleaning, layers
 from swipelake.queries import sql_parts as sql
 from swipelake.queries.dataset import silver, table, trial_lake
-from swipelake.schema import BRONZE_COLUMNS, TYPED_COLUMNS
+from swipelake.schema import BRONZE_COLUMNS, DISTANCE, TIME, TYPED_COLUMNS
 
 _EXPORTS = {"train": "card_transactions", "test": "holdout_transactions"}
 
@@ -84,6 +84,23 @@ CLEAN_REFRESH_SQL = sql.stacked_marts(
 )
 
 
+def refresh_without_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean silver of the training export, with new ids that owe nothing to the export's own."""
+    settings = trial_lake(spark, data_dir, bronze="card_transactions")
+    cleaning.refresh_without_ids(spark, settings)
+    return layers.read_silver(spark, settings, "clean_silver").select(
+        *("trans_id", "cc_num", TIME, "merchant", "amt"),
+        *("category", "state", "is_fraud", "customer_age", DISTANCE, "copies"),
+    )
+
+
+# What of that result depends neither on the numbers chosen nor on which copy is kept.
+DISTINCT_VALID_TRANSACTIONS_SQL = f"""
+    SELECT cc_num, transaction_timestamp, merchant, amt, max(is_fraud) AS is_fraud,
+        count(*) AS copies
+    FROM {sql.judged(sql.SILVER)} WHERE reasons = '' GROUP BY ALL"""
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and distinct values, ranges and lengths of the training and test exports."""
     return profiling.profile_columns(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from swipelake.schema import BRONZE_COLUMNS, MART_DIMENSIONS, NUMBER_COLUMNS, TYPED_COLUMNS
 
 COLUMNS = ", ".join(BRONZE_COLUMNS)
@@ -71,21 +73,38 @@ def banded(source: str) -> str:
         FROM {enriched(source)})"""
 
 
-def per_mart(source: str) -> str:
+def per_mart(source: str, by: Sequence[str] = ()) -> str:
     """A subquery with each row of ``source`` five times, once per mart."""
+    carried = ", ".join([*by, "amt", "is_fraud"])
     parts = " UNION ALL ".join(
-        f"SELECT '{mart}' AS mart, {column}::VARCHAR AS dimension_value, amt, is_fraud FROM banded"
+        f"SELECT '{mart}' AS mart, {column}::VARCHAR AS dimension_value, {carried} FROM banded"
         for mart, column in MART_DIMENSIONS.items()
     )
     return f"(WITH banded AS {banded(source)} {parts})"
 
 
-def stacked_marts(source: str) -> str:
-    """The five marts of ``source``, stacked."""
+def stacked_marts(source: str, by: Sequence[str] = ()) -> str:
+    """The five marts of ``source``, stacked, for each value of the columns ``by``."""
+    keys = ", ".join([*by, "mart", "dimension_value"])
+    return f"""
+        SELECT {keys}, {COUNTS}, avg(amt) FILTER (mart = 'fraud_by_category') AS avg_amount, {RATE}
+        FROM {per_mart(source, by)} GROUP BY {keys}"""
+
+
+def layer_audit(bronze: str) -> str:
+    """The rows and totals of the twelve datasets of a lake that was built from ``bronze``."""
     return f"""
-        SELECT mart, dimension_value, {COUNTS},
-            avg(amt) FILTER (mart = 'fraud_by_category') AS avg_amount, {RATE}
-        FROM {per_mart(source)} GROUP BY mart, dimension_value"""
+        WITH bronze AS {bronze}, marts AS ({stacked_marts("bronze")})
+        SELECT unnest(['bronze', 'silver']) AS layer, 'transactions' AS dataset,
+            count(*) AS stored_rows, count(*) AS total_transactions,
+            coalesce(sum(is_fraud), 0)::BIGINT AS fraud_transactions
+        FROM bronze
+        UNION ALL
+        SELECT unnest(['gold', 'warehouse']), mart, count(total_transactions),
+            coalesce(sum(total_transactions), 0)::BIGINT,
+            coalesce(sum(fraud_transactions), 0)::BIGINT
+        FROM (SELECT unnest({list(MART_DIMENSIONS)}) AS mart) LEFT JOIN marts USING (mart)
+        GROUP BY mart"""
 
 
 def judged(source: str) -> str:

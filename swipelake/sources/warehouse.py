@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swipelake.schema import quoted
+from swipelake.schema import quoted, text_literal
 from swipelake.settings import Settings
 from swipelake.sources.files import LakePath
 
@@ -23,27 +24,52 @@ class Warehouse:
         """Create the namespace if it is missing. A connector's system must already have it."""
         statement = f"CREATE NAMESPACE IF NOT EXISTS {self._namespace}"
         if self._target.kind == "external":
-            location = self._folder.replace("\\", "\\\\").replace("'", "\\'")
-            self._spark.sql(f"{statement} LOCATION '{location}'")
+            self._spark.sql(f"{statement} LOCATION {text_literal(self._folder)}")
         elif self._target.kind == "managed":
             self._spark.sql(statement)
 
     def replace_table(self, name: str, frame: DataFrame) -> None:
         """Replace the rows and columns of one table and leave all others alone."""
-        writer = frame.write.format(self._target.format).options(**self._options(name))
-        if self._target.kind == "connector":
-            writer.save(mode="overwrite")
+        self._write(name, frame, "overwrite")
+
+    def append_rows(self, name: str, frame: DataFrame) -> None:
+        """Add rows to a table, which is created if it is missing."""
+        self._write(name, frame, "append")
+
+    def replace_partition(self, name: str, frame: DataFrame, column: str, value: str) -> None:
+        """Make ``frame`` the table's rows with ``value`` in ``column``, and leave the others."""
+        if not self.has_table(name):
+            self._write(name, frame.withColumn(column, F.lit(value)), "overwrite", column)
             return
-        if self._target.kind == "external":
-            writer = writer.option("path", f"{self._folder}/{name}")
-        writer.saveAsTable(f"{self._namespace}.{quoted(name)}", mode="overwrite")
+        in_order = frame.select(*map(quoted, self.read_table(name).drop(column).columns))
+        target = f"{self._qualified(name)} PARTITION ({quoted(column)} = {text_literal(value)})"
+        target = target.replace("{", "{{").replace("}", "}}")
+        self._spark.sql(f"INSERT OVERWRITE TABLE {target} SELECT * FROM {{rows}}", rows=in_order)
+
+    def has_table(self, name: str) -> bool:
+        """Whether the table exists, which only a catalog can tell."""
+        if self._target.kind == "connector":
+            raise ValueError("this job needs an external or managed warehouse, not a connector")
+        return self._spark.catalog.tableExists(self._qualified(name))
 
     def read_table(self, name: str) -> DataFrame:
         """What the table holds."""
         if self._target.kind == "connector":
             reader = self._spark.read.format(self._target.format)
             return reader.options(**self._options(name)).load()
-        return self._spark.table(f"{self._namespace}.{quoted(name)}")
+        return self._spark.table(self._qualified(name))
+
+    def _write(self, name: str, frame: DataFrame, mode: str, by: str | None = None) -> None:
+        writer = frame.write.format(self._target.format).options(**self._options(name))
+        if self._target.kind == "connector":
+            writer.save(mode=mode)
+            return
+        if self._target.kind == "external":
+            writer = writer.option("path", f"{self._folder}/{name}")
+        writer.saveAsTable(self._qualified(name), mode=mode, partitionBy=by)
+
+    def _qualified(self, name: str) -> str:
+        return f"{self._namespace}.{quoted(name)}"
 
     def _options(self, name: str) -> dict[str, str]:
         table = f"{self._target.namespace}.{name}"
