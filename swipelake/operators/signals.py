@@ -33,6 +33,9 @@ FAR_KM = 200.0
 # Scales a median absolute deviation so that scores of normal data read as z-scores.
 _MAD_TO_ZSCORE = 0.6745
 
+# A score that lies exactly on the threshold can be computed as this much above it.
+_ROUNDING_ERROR = 1e-12
+
 _NO_TIME = -(2**63)
 
 
@@ -44,7 +47,8 @@ def judge_amounts(
     scored = rows.withColumns(
         {"earlier_amounts": history["size"], "amount_zscore": zscore(finite("amt"), history)}
     )
-    unusual = (F.col("amount_zscore") > threshold) & (F.col("earlier_amounts") >= min_history)
+    is_high = F.col("amount_zscore") > threshold + _ROUNDING_ERROR
+    unusual = is_high & (F.col("earlier_amounts") >= min_history)
     return scored.withColumn("is_unusual_amount", flag(unusual)).drop("history")
 
 

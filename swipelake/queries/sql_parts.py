@@ -195,4 +195,5 @@ AMOUNT_VERDICT = """
     CASE WHEN isfinite(amt) AND min(counted) OVER history < max(counted) OVER history
         THEN (amt - avg(counted) OVER history) / stddev_samp(counted) OVER history
         END AS amount_zscore,
-    coalesce(amount_zscore > 3 AND earlier_amounts >= 5, false)::INT AS is_unusual_amount"""
+    coalesce(amount_zscore > 3 + 1e-12 AND earlier_amounts >= 5, false)::INT
+        AS is_unusual_amount"""

@@ -13,7 +13,7 @@ from swipelake.models import baseline, classifier, evaluation, reasons, segments
 from swipelake.queries import dataset, models, streams
 from swipelake.queries import sql_parts as sql
 from tests import brute_force
-from tests.builders import at, frame, silver, values
+from tests.builders import at, frame, session_options, silver, values
 from tests.comparison import assert_same_rows, assert_same_table
 
 HOLDOUT = "holdout_transactions"
@@ -252,3 +252,22 @@ def test_fewer_cards_than_segments(spark, cards):
     rows = silver(spark, *({"cc_num": card, "amt": 10.0**card} for card in range(cards)))
     found = values(segments.segment_cards(rows, restarts=1), "segment", by="cc_num")
     assert len(set(found)) == cards
+
+
+def test_a_seed_gives_the_same_scores_under_any_shuffle_setting(spark, awkward_dir):
+    def scores(partitions):
+        with session_options(spark, {"spark.sql.shuffle.partitions": partitions}):
+            model = classifier.train_classifier(rows, trees=3, tasks=3)
+        return values(classifier.score_classifier(model, rows), "fraud_score")
+
+    rows = dataset.silver(spark, awkward_dir)
+    assert scores("1") == scores("4")
+
+
+def test_every_category_has_a_risk_of_its_own(spark):
+    shares = {"WEB_RETAIL": 1, "DIGITAL_GOODS": 2, "missing": 3, None: 4}
+    rows = ({"category": c, "is_fraud": int(n < shares[c])} for c in shares for n in range(5))
+    model = classifier.train_classifier(silver(spark, *rows), trees=1)
+    scored = model.transform(silver(spark, *({"category": c} for c in (*shares, "unseen"))))
+    assert len(set(values(scored, "category_risk"))) == 5
+    assert None not in values(scored, "fraud_score")
