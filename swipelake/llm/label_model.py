@@ -13,8 +13,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 
-_PSEUDO_COUNT = 0.05
+# By label: a voter that has never fired is trusted to be right nineteen times in twenty.
+_PSEUDO_COUNTS = np.array([0.005, 0.095])
 _DOUBT = 0.05
+_WEIGHT_OF_A_LABEL = 20.0
 # Weaker links could not be told from the effect of the label itself.
 _MIN_CORRELATION = 0.3
 
@@ -69,12 +71,13 @@ def fit_label_model(
 ) -> LabelModel:
     """Fit to patterns of 0/1 ``votes``, each seen ``counts`` times, with ``labels`` NaN if unknown.
 
-    Known labels stay fixed, and together weigh at least as much as the unknown ones. That keeps the
-    hidden label from drifting to whatever else the voters agree on. The unknown labels start from
-    the probabilities ``first_guess``, with some doubt added, since a certainty is never revised.
+    Known labels stay fixed. Each counts many times, and together at least as much as the unknown
+    ones (Nigam et al., 2000), which keeps the hidden label from drifting to whatever else the
+    voters agree on. The unknown labels start from the probabilities ``first_guess``, with some
+    doubt added, since a certainty is never revised.
     """
     known = ~np.isnan(labels)
-    boost = max(1.0, counts[~known].sum() / max(counts[known].sum(), 1))
+    boost = max(_WEIGHT_OF_A_LABEL, counts[~known].sum() / max(counts[known].sum(), 1))
     weights = counts * np.where(known, boost, 1.0)
     positive = np.clip(first_guess, _DOUBT, 1 - _DOUBT)
     for _ in range(iterations):
@@ -94,7 +97,7 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     # Unseen combinations lean towards independence, so that they keep each voter's own evidence.
     totals = weights.sum(axis=1) + 1
     priors = totals / totals.sum()
-    single = np.einsum("yiiaa->yia", together) + _PSEUDO_COUNT * priors[:, None, None]
+    single = np.einsum("yiiaa->yia", together) + _PSEUDO_COUNTS[:, None, None]
     single /= single.sum(axis=2, keepdims=True)
     independent = np.einsum("yia,yjb->yijab", single, single)
     joint = (together + independent) / totals[:, None, None, None, None]

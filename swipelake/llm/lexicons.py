@@ -8,9 +8,7 @@ LEXICONS = {
         "clown", "cretin", "dimwit", "dumbass", "idiot", "idiots", "imbecile", "jerk", "loser",
         "losers", "moron", "morons", "stupid",
     ),
-    "contempt": (
-        "despicable", "disgusting", "loathsome", "pathetic", "repulsive", "vile", "worthless",
-    ),
+    "contempt": ("despicable", "disgusting", "loathsome", "pathetic", "repulsive", "worthless"),
     "dehumanising": ("filth", "lowlife", "scum", "scumbag", "subhuman", "trash", "vermin"),
     "profanity": ("asshole", "bastard", "bitch", "bullshit", "fuck", "fucking", "shit"),
 }

@@ -35,10 +35,13 @@ MAX_VOTERS = 18
 _MINED_LEXICONS = 5
 _MIN_MINED_DOCUMENTS = 3
 _MIN_MINED_PRECISION = 0.9
+_MIN_NEWLY_EXPLAINED, _MIN_APART = 2, 3
+_LONE_EXAMPLES = 3
 _MIN_FEATURE_DOCUMENTS = 1.5
 _MIN_FEATURE_PRECISION = 0.6
 _MAX_TERM_LENGTH = 64
 _L1_PENALTY, _L2_PENALTY = 0.3, 0.01
+_MAX_INTERCEPT = -1.0
 _SWEEPS = 40
 
 
@@ -66,6 +69,11 @@ class Voters:
         """The voters in the order of their votes."""
         return [*self.lexicons, *self.patterns]
 
+    @property
+    def terms(self) -> list[str]:
+        """The terms of all lists."""
+        return sorted({term for lexicon in self.lexicons.values() for term in lexicon})
+
     def vote(self, texts: pa.Array) -> np.ndarray:
         """A 0/1 matrix of texts by voters."""
         terms, votes = Terms(texts), np.zeros((len(texts), len(self.names)), np.int64)
@@ -101,8 +109,8 @@ def train_toxicity_model(
     """Learn from the whole texts of ``docs``, helped by ``labels`` (``doc_id``, ``toxic``) if any.
 
     A null text is empty. Labels other than 0 and 1 are ignored, as are those without a document,
-    and 1 wins where a document has both. Repeated rows count as often as they occur. If nothing
-    speaks of toxicity, as with no rows at all, every text scores below one half.
+    and 1 wins where a document has both. Repeated rows count as often as they occur. Without rows,
+    the model knows just the terms of the given lists.
     """
     rows = _with_labels(docs, labels)
     mined = _mine_lexicons(rows.where("toxic IS NOT NULL"), voters, limits)
@@ -116,8 +124,15 @@ def train_toxicity_model(
     taught = map_texts(_sample(rows, total, limits), soften, "text string, toxic double")
     with stage(taught) as examples:
         counts = _term_counts(examples.frame)
-        terms = _telling_terms(counts, _MIN_FEATURE_DOCUMENTS, _MIN_FEATURE_PRECISION, limits)
+        telling = _telling_terms(counts, _MIN_FEATURE_DOCUMENTS, _MIN_FEATURE_PRECISION, limits)
+        terms = list(dict.fromkeys(voters.terms + telling))
         postings, targets = _postings(examples.frame, terms, limits)
+
+    # Each listed term is also an example of its own, or one that never occurs alone counts little.
+    alone = label_model.posterior(voters.vote(pa.array(voters.terms, pa.string())))
+    for place, target in enumerate(alone):
+        postings[place] = np.append(postings[place], len(targets) + np.arange(_LONE_EXAMPLES))
+        targets = np.append(targets, np.full(_LONE_EXAMPLES, target))
     return ToxicityModel(terms, *_fit_logistic(postings, targets), voters, label_model)
 
 
@@ -161,32 +176,44 @@ def _sample(rows: DataFrame, total: int, limits: TrainingLimits) -> DataFrame:
 def _mine_lexicons(
     labelled: DataFrame, voters: Voters, limits: TrainingLimits
 ) -> dict[str, list[str]]:
-    """Lists of the terms that explain toxic texts which the given lists miss, the best first.
-
-    Terms are picked greedily by the number of texts that they newly explain. Harmless rare words
-    of a much-copied toxic text are thus passed over in favour of its abusive ones.
-    """
-    given = sorted({term for lexicon in voters.lexicons.values() for term in lexicon})
+    """Lists of terms that mark toxic texts and that the given lists lack, the best list first."""
+    given = voters.terms
     counts = _term_counts(labelled)
     found = _telling_terms(counts, _MIN_MINED_DOCUMENTS, _MIN_MINED_PRECISION, limits)
-    candidates = [term for term in found if term not in given]
-    if not candidates:
+    terms = list(dict.fromkeys(given + found))
+    if terms == given:
         return {}
     toxic = labelled.where("toxic = 1")
-    postings, targets = _postings(_sample(toxic, toxic.count(), limits), given + candidates, limits)
+    postings, targets = _postings(_sample(toxic, toxic.count(), limits), terms, limits)
+    mined = [terms[place] for place in _pick_terms(postings, len(given), len(targets))]
+    tiers = np.array_split(np.array(mined, object), _MINED_LEXICONS)
+    return {f"mined_{rank}": tier.tolist() for rank, tier in enumerate(tiers, 1) if len(tier)}
 
-    unexplained, mined = np.ones(len(targets), bool), []
-    for texts in postings[: len(given)]:
-        unexplained[texts] = False
+
+def _pick_terms(postings: list[np.ndarray], given: int, texts: int) -> list[int]:
+    """Which terms to add to the first ``given`` ones, by the toxic texts that contain each.
+
+    First come, greedily, those that explain the most texts which no earlier term does. Then follow
+    those that go with many different ones of these. The harmless rare words of a much-copied toxic
+    text are neither, since they always go with the same abusive word.
+    """
+    picked, unexplained = list(range(given)), np.ones(texts, bool)
     while True:
-        gains = [np.count_nonzero(unexplained[texts]) for texts in postings[len(given) :]]
-        best = int(np.argmax(gains))
-        if gains[best] < _MIN_MINED_DOCUMENTS - 1:
+        for place in picked:
+            unexplained[postings[place]] = False
+        gains = [np.count_nonzero(unexplained[own]) for own in postings]
+        if max(gains) < _MIN_NEWLY_EXPLAINED:
             break
-        mined.append(candidates[best])
-        unexplained[postings[len(given) + best]] = False
-    tiers = np.array_split(np.array(mined, object), _MINED_LEXICONS)
-    return {f"mined_{rank}": tier.tolist() for rank, tier in enumerate(tiers, 1) if len(tier)}
+        picked.append(int(np.argmax(gains)))
+
+    contains = np.zeros((texts, len(picked)), bool)
+    for column, place in enumerate(picked):
+        contains[postings[place], column] = True
+    for place, own in enumerate(postings):
+        apart = len(own) - contains[own].sum(axis=0).max(initial=0)
+        if apart >= max(_MIN_APART, len(own) / 2):
+            picked.append(place)
+    return picked[given:]
 
 
 def _fit_to_votes(rows: DataFrame, voters: Voters) -> tuple[LabelModel, int]:
@@ -250,10 +277,9 @@ def _postings(
 def _fit_logistic(postings: list[np.ndarray], targets: np.ndarray) -> tuple[np.ndarray, float]:
     """Elastic-net weights and an intercept for soft ``targets``, by coordinate descent.
 
-    No weight is negative, so that padding abuse with harmless words cannot lower its score. One
-    empty, harmless example is added, which keeps the intercept defined without any other.
+    No weight is negative, so that padding abuse with harmless words cannot lower its score. The
+    intercept always is, so that no text is found toxic without a reason.
     """
-    targets = np.append(targets, 0.0)
     weights, intercept, margins = np.zeros(len(postings)), 0.0, np.zeros(len(targets))
 
     def step(rows: np.ndarray | slice, penalty_slope: float) -> float:
@@ -262,7 +288,7 @@ def _fit_logistic(postings: list[np.ndarray], targets: np.ndarray) -> tuple[np.n
         return min(max(-slope / (predicted @ (1 - predicted) + _L2_PENALTY), -1.0), 1.0)
 
     for _ in range(_SWEEPS):
-        intercept += step(slice(None), _L2_PENALTY * intercept)
+        intercept = min(intercept + step(slice(None), _L2_PENALTY * intercept), _MAX_INTERCEPT)
         for term, rows in enumerate(postings):
             change = max(step(rows, _L1_PENALTY + _L2_PENALTY * weights[term]), -weights[term])
             weights[term] += change

@@ -1,4 +1,4 @@
-"""Toxicity by weak supervision. The rude texts and the invented insult are made up for the tests."""
+"""Toxicity by weak supervision. The rude texts and their insults are made up for the tests."""
 
 from __future__ import annotations
 
@@ -49,7 +49,8 @@ def test_the_label_model_finds_accuracies_and_discounts_echoes():
     assert fitted.accuracies[0] == pytest.approx(truth[votes[:, 0]].mean(), abs=0.03)
     assert fitted.correlations[3, 4] > 0.9 > 0.1 > abs(fitted.correlations[0, 1])
     both = ~votes[:, :3].any(axis=1) & votes[:, 3] & echo
-    assert fitted.posterior(np.array([[0, 0, 0, 1, 1]])) == pytest.approx(truth[both].mean(), abs=0.02)
+    (posterior,) = fitted.posterior(np.array([[0, 0, 0, 1, 1]]))
+    assert posterior == pytest.approx(truth[both].mean(), abs=0.02)
 
 
 def test_held_out_documents_of_the_sample(spark, sample_dir):
@@ -79,6 +80,10 @@ def test_insults_are_learned_but_not_the_harmless_words_of_their_copies(spark, m
     assert all(0 <= score <= 1 for score in scores)
 
 
+def test_a_listed_term_counts_although_the_corpus_never_used_it(spark, model):
+    assert drop_toxic(documents(spark, ["w1 moron", "w1 vermin"]), model).isEmpty()
+
+
 def test_filtering_keeps_odd_rows_as_they_are(spark, model):
     clean = [(1, "w1"), (1, "w1"), (None, "w2"), (2, None), (3, "")]
     docs = cluttered(with_ids(spark, [*clean, (1, "idiot"), (None, "zorblat")]))
