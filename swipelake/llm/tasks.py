@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
+from threading import Lock
 from weakref import WeakSet
 from zipfile import ZipFile
 
@@ -24,21 +25,26 @@ SLICE_BYTES = 2 << 20
 Columns = dict[str, pa.Array | np.ndarray | list]
 
 _shipped: WeakSet[SparkContext] = WeakSet()
+_shipping = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Send the library's source to the executors, once, so that they need not have it installed."""
     context, root = spark.sparkContext, Path(swipelake.__file__).parent
-    if context in _shipped or not root.is_dir():
-        return
+    with _shipping:
+        if context not in _shipped and root.is_dir():
+            target = scratch_folder(spark, "code") / "swipelake-source.zip"
+            target.write_bytes(_zipped(root))
+            context.addPyFile(target.absolute())
+            _shipped.add(context)
+
+
+def _zipped(root: Path) -> bytes:
     content = io.BytesIO()
     with ZipFile(content, "w") as archive:
         for source in sorted(root.rglob("*.py")):
             archive.writestr(source.relative_to(root.parent).as_posix(), source.read_bytes())
-    target = scratch_folder(spark, "code") / "swipelake-source.zip"
-    target.write_bytes(content.getvalue())
-    context.addPyFile(target.absolute())
-    _shipped.add(context)
+    return content.getvalue()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -21,7 +21,7 @@ TRICKY_CHARACTERS = st.sampled_from(" \t\n\r\x00\x1c\x85\xa0\u2028\u3000'stdaé1
 
 
 def library_encoding(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")

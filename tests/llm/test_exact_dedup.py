@@ -21,7 +21,8 @@ def test_texts_made_of_a_few_hot_blocks_are_told_apart(spark, as_if_huge):
     rng = random.Random(1)
     texts = ["".join(rng.choices("aé \n", k=rng.randrange(9))) for _ in range(900)]
     docs = documents(spark, [*texts, *["one same text"] * 450, None, "", "\x00", "a\x00"])
-    assert_agrees_with_sql(exact_duplicates(docs, block_bytes=3), queries.EXACT_DUPLICATES_SQL, docs)
+    found = exact_duplicates(docs, block_bytes=3)
+    assert_agrees_with_sql(found, queries.EXACT_DUPLICATES_SQL, docs)
 
 
 def test_only_runs_of_ascii_white_space_are_tidied(spark):

@@ -62,7 +62,8 @@ def test_the_threshold_itself_links(spark):
     text = words(random.Random(4), 404)
     lengths = [404, 304, 228]
     found = near_duplicates(documents(spark, (" ".join(text[:n]) for n in lengths)))
-    assert values(found, "n_shingles", "component_id", by="doc_id") == [(400, 0), (300, 0), (224, 2)]
+    assert values(found, "n_shingles", by="doc_id") == [400, 300, 224]
+    assert values(found, "component_id", by="doc_id") == [0, 0, 2]
 
 
 def test_short_empty_and_very_long_texts(spark):

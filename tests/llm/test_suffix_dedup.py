@@ -69,7 +69,7 @@ def test_fifty_words_are_a_passage_and_forty_nine_are_not(spark):
 
 def test_nulls_repeated_rows_and_clashing_columns(spark):
     text, other = "la " * 60, "lo " * 60
-    odd = [(1, text), (1, text), (2, text), (None, text), (3, None), (4, ""), (5, other), (5, other)]
+    odd = [(1, text), (5, other)] * 2 + [(2, text), (None, text), (3, None), (4, "")]
     docs = cluttered(with_ids(spark, odd)).withColumnRenamed("draw", "removed_words")
     found = remove_repeated_passages(docs)
     assert found.columns[: len(docs.columns)] == docs.columns

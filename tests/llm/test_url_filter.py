@@ -26,7 +26,7 @@ def outcomes(spark, counts):
 
 def test_hosts_paths_and_the_longest_rule(spark):
     cases = {
-        "HTTP://A.Example.NET/en/x?q=/de/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
+        "HTTP://A.Example.NET/en/x?/de/#f": ("a.example.net", "/en/x", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
         "http://badexample.net/en/": ("badexample.net", "/en/", "net/", "block"),
         "http://example.net?next=/x": ("example.net", "", None, "allow"),
