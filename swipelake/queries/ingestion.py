@@ -115,9 +115,16 @@ def inferred_bronze_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 INFERRED_BRONZE_LOAD_SQL = f"""
-    WITH places AS (
-        SELECT split, file_id, column_name, min(place) AS place FROM {_HEADER_FIELDS}
+    WITH first_mentions AS (
+        SELECT split, file_id, column_name AS name, min(place) AS place FROM {_HEADER_FIELDS}
         WHERE split IN ('train', 'test') GROUP BY ALL),
+    places AS (
+        SELECT split, file_id, place,
+            if(lower(name) <> 'split' AND place = min(place) OVER alike,
+                name, name || '_' || (row_number() OVER own - 1)) AS column_name
+        FROM first_mentions
+        WINDOW own AS (PARTITION BY split, file_id ORDER BY place),
+            alike AS (PARTITION BY split, file_id, lower(name))),
     cells AS (
         SELECT split, column_name, nullif(fields[place], '') AS text
         FROM (
