@@ -6,15 +6,17 @@ expanded into its pairs, capped, or gathered in one task:
 1. Texts with the same words are linked by their digest, and only one of them goes on.
 2. Each member of a bucket is verified against the bucket's leader, the member that meets the most
    others. Those who match a leader form its clan. That settles a flood of copies in linear time.
-3. What remains are pairs from different clans. In a crowded bucket, which shared boilerplate makes,
-   they must also share one of their first shingles in an order that puts the leader's last. This
-   prefix filter (Xiao et al., 2008) loses no similar pair.
+3. What remains are pairs of one leader's followers from different clans, of which shared
+   boilerplate makes very many. To be verified, they must share one of their first shingles in an
+   order that puts the leader's last (Xiao et al., 2008), and differ in few bits of a parity bitmap
+   of their shingles (Sandes et al., 2020). Neither filter can lose a similar pair.
 
 Connected components of the confirmed links are the groups.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -29,14 +31,15 @@ from xxhash import xxh3_64_intdigest
 
 from swipelake.llm.minhash import SKETCHES, CirculantMinHash
 from swipelake.llm.rows import doc_id, packed, unpacked, whole_text
-from swipelake.llm.tasks import Columns, map_partitions, map_texts, shuffle_partitions, text_slices
+from swipelake.llm.tasks import Columns, map_partitions, map_texts, text_slices
 from swipelake.scaling.components import connected_components
-from swipelake.scaling.lookup import lookup
+from swipelake.scaling.lookup import lookup, salted_join
 from swipelake.scaling.staging import Staged, stage
 
-CROWDED_BUCKET = 8
-
-_COMPARISONS = "doc_id long, other long, similar boolean, n_shingles long, prefix array<long>"
+_PARITY_WORDS = 16
+_COMPARISONS = (
+    "doc_id long, other long, similar boolean, size long, prefix array<long>, parity array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -46,15 +49,12 @@ class Verifier:
     minhash: CirculantMinHash
     threshold: Fraction
 
-    def compare(self, pairs: Staged, texts: Staged) -> Staged:
-        """Whether ``doc_id`` is ``similar`` to ``other``, and its prefix where ``crowded``."""
-        rows = pairs.frame
-        if texts.fits_broadcast:
-            rows = rows.repartition(shuffle_partitions(rows.sparkSession), "doc_id", "other")
-        rows = lookup(rows, texts, ["doc_id"], row_id="other", sample_from=pairs.frame)
-        others = texts.renamed(doc_id="other", text="other_text")
-        rows = lookup(rows, others, ["other"], row_id="doc_id", sample_from=pairs.frame)
-        return stage(map_partitions(rows, self._compare, _COMPARISONS))
+    def compare(self, pairs: Staged, texts: DataFrame) -> DataFrame:
+        """Whether ``doc_id`` is ``similar`` to ``other``; if ``crowded``, the filters' inputs."""
+        others = texts.toDF("other", "other_text")
+        rows = salted_join(pairs.frame, texts, ["doc_id"], row_id="other")
+        rows = salted_join(rows, others, ["other"], row_id="doc_id", sample_from=pairs.frame)
+        return stage(map_partitions(rows, self._compare, _COMPARISONS)).frame
 
     def can_reach(self, overlap: Column, size: Column, other_size: Column) -> Column:
         """Whether sets of these sizes are similar if they have ``overlap`` shingles in common."""
@@ -64,14 +64,15 @@ class Verifier:
     def _compare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         shingles = lru_cache(maxsize=4)(self.minhash.shingles)
         for batch in text_slices(batches):
-            similar, sizes, prefixes = [], [], []
+            found = defaultdict(list, doc_id=batch["doc_id"], other=batch["other"])
             for pair in batch.to_pylist():
                 own, other = shingles(pair["text"].encode()), shingles(pair["other_text"].encode())
-                similar.append(self.can_reach(len(own & other), len(own), len(other)))
-                sizes.append(len(own))
-                prefixes.append(self._prefix(own, other, pair["other"]) if pair["crowded"] else [])
-            ends = {name: batch[name] for name in ("doc_id", "other")}
-            yield {**ends, "similar": similar, "n_shingles": sizes, "prefix": prefixes}
+                crowded = pair["crowded"]
+                found["similar"].append(self.can_reach(len(own & other), len(own), len(other)))
+                found["size"].append(len(own))
+                found["prefix"].append(self._prefix(own, other, pair["other"]) if crowded else None)
+                found["parity"].append(_parity(own) if crowded else None)
+            yield found
 
     def _prefix(self, own: set[bytes], leaders: set[bytes], leader_id: int) -> np.ndarray:
         """Hashes of so many first shingles that a similar text's prefix must hold one of them."""
@@ -82,6 +83,13 @@ class Verifier:
         return np.array(ordered[:length], np.uint64).view(np.int64)
 
 
+def _parity(shingles: set[bytes]) -> np.ndarray:
+    """A bitmap in which each shingle flips one bit, so two differ in no more bits than shingles."""
+    hashes = np.fromiter(map(xxh3_64_intdigest, shingles), np.uint64).view(np.int64)
+    flips = np.bincount(hashes % (64 * _PARITY_WORDS), minlength=64 * _PARITY_WORDS)
+    return np.packbits(flips & 1).view(np.int64)
+
+
 def near_duplicates(
     docs: DataFrame, threshold: float = 0.75, minhash: CirculantMinHash = CirculantMinHash()
 ) -> DataFrame:
@@ -143,7 +151,7 @@ def _find_groups(
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
     """The members of buckets that have several. A member's ``reach`` sums its buckets' sizes."""
-    members = sketches.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    members = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     sizes = members.groupBy("bucket").agg(F.count("*").alias("members"))
     with stage(sizes.where("members > 1")) as shared:
         reach = F.sum("members").over(Window.partitionBy("doc_id"))
@@ -153,66 +161,71 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
 
 def _confirmed_links(members: DataFrame, all_texts: DataFrame, verifier: Verifier) -> DataFrame:
     """Enough similar pairs ``doc_id``, ``other`` to connect all that share a bucket."""
-    involved = stage(members.groupBy("doc_id").agg(F.max("reach").alias("reach")))
-    texts = stage(all_texts.join(involved.join_side(), "doc_id", "left_semi").distinct())
-    standing = F.struct("reach", F.bitwise_not("doc_id"))
-    leaders = stage(members.groupBy("bucket").agg(F.max_by("doc_id", standing).alias("other")))
-    followers = lookup(members, leaders, ["bucket"], row_id="doc_id").where("doc_id != other")
-
-    crowded = F.col("members") > CROWDED_BUCKET
-    to_leaders = followers.groupBy("doc_id", "other").agg(F.max(crowded).alias("crowded"))
-    compared = verifier.compare(stage(to_leaders), texts).frame
-    matched = compared.where("similar").select("doc_id", "other")
-    ranked = lookup(matched, involved.renamed(doc_id="other"), ["other"], row_id="doc_id")
-    strongest = F.max_by("other", F.struct("reach", F.bitwise_not("other")))
-    clans = stage(ranked.groupBy("doc_id").agg(strongest.alias("clan")))
-
-    in_buckets = followers.where(~crowded).select(
-        "doc_id", "n_shingles", F.lit(0).alias("skipped"), F.col("bucket").alias("meeting")
-    )
-    at_shingles = compared.select(
-        "doc_id", "n_shingles", F.posexplode("prefix").alias("skipped", "meeting")
+    involved = stage(members.select("doc_id").distinct())
+    standing = F.struct("reach", F.col("doc_id").alias("id"))
+    leaders = stage(members.groupBy("bucket").agg(F.max(standing).alias("leader")))
+    to_leaders = stage(
+        lookup(members, leaders, ["bucket"], row_id="doc_id")
+        .where("doc_id != leader.id")
+        .groupBy("doc_id", F.col("leader.id").alias("other"), "leader.reach")
+        .agg(F.max(F.col("members") > 2).alias("crowded"))
     )
-    meetings = in_buckets.unionByName(at_shingles).join(clans.join_side(), "doc_id", "left")
-    strangers = _across_clans(meetings.withColumn("clan", F.coalesce("clan", "doc_id")), verifier)
-    with texts, stage(strangers.withColumn("crowded", F.lit(False))) as pairs:
-        remaining = verifier.compare(pairs, texts).frame
+    with stage(all_texts.join(involved.join_side(), "doc_id", "left_semi").distinct()) as texts:
+        compared = verifier.compare(to_leaders, texts.frame)
+        matched = compared.where("similar").select("doc_id", "other")
+        strongest = F.max_by("other", F.struct("reach", "other")).alias("clan")
+        ranked = matched.join(to_leaders.frame, matched.columns)
+        clans = stage(ranked.groupBy("doc_id").agg(strongest))
+        followers = compared.where("prefix IS NOT NULL").join(clans.join_side(), "doc_id", "left")
+        strangers = _across_clans(followers.withColumn("clan", F.nvl("clan", "doc_id")), verifier)
+        pairs = stage(strangers.withColumn("crowded", F.lit(False)))
+        remaining = verifier.compare(pairs, texts.frame)
     return matched.unionByName(remaining.where("similar").select("doc_id", "other"))
 
 
-def _across_clans(meetings: DataFrame, verifier: Verifier) -> DataFrame:
-    """The pairs of different clans at a ``meeting`` that have not ``skipped`` too much.
+def _across_clans(followers: DataFrame, verifier: Verifier) -> DataFrame:
+    """The pairs of different clans that pass the prefix filter and the parity filter.
 
-    Each such pair has a member outside the meeting's largest clan, so only those look for partners.
+    Each pair at a shingle has a member outside its largest clan, so only those look for partners.
     """
-    size, left = F.col("n_shingles"), F.col("n_shingles") - F.col("skipped")
+    hopeful = _at_contested_shingles(followers, verifier)
+    seeker = F.struct("doc_id", "clan", "size", "left", "parity").alias("seeker")
+    outsiders = stage(hopeful.where("NOT is_insider").select("shingle", seeker))
+
+    sizes = F.col("size"), F.col("seeker.size")
+    words = ((F.col("parity")[n], F.col("seeker.parity")[n]) for n in range(_PARITY_WORDS))
+    unshared = sum(F.bit_count(own.bitwiseXOR(other)) for own, other in words)
+    ends = "doc_id", "seeker.doc_id"
+    return (
+        lookup(hopeful, outsiders, ["shingle"], row_id="doc_id")
+        .where("is_insider OR clan < seeker.clan")
+        .where(verifier.can_reach(F.least("left", "seeker.left"), *sizes))
+        .where(verifier.can_reach(F.shiftright(sum(sizes) - unshared, 1), *sizes))
+        .select(F.least(*ends).alias("doc_id"), F.greatest(*ends).alias("other"))
+        .distinct()
+    )
+
+
+def _at_contested_shingles(followers: DataFrame, verifier: Verifier) -> DataFrame:
+    """The prefix shingles that several clans have, where enough are ``left`` after it to match."""
+    entries = followers.select(
+        "doc_id", "clan", "size", F.posexplode("prefix").alias("skipped", "shingle")
+    ).withColumn("left", F.col("size") - F.col("skipped"))
     contested = stage(
-        meetings.groupBy("meeting", "clan")
-        .agg(F.count("*").alias("present"), F.min(size).alias("smallest"))
-        .groupBy("meeting")
+        entries.groupBy("shingle", "clan")
+        .agg(F.count("*").alias("present"), F.min("size").alias("smallest"))
+        .groupBy("shingle")
         .agg(
-            F.max_by("clan", F.struct("present", "clan")).alias("largest_clan"),
+            F.max_by("clan", "present").alias("largest_clan"),
             F.min("smallest").alias("smallest"),
             F.count("*").alias("clans"),
         )
         .where("clans > 1")
     )
-    hopeful = lookup(meetings, contested, ["meeting"], row_id="doc_id").where(
-        verifier.can_reach(left, size, F.col("smallest"))
-    )
-    outsiders = stage(
-        hopeful.where("clan != largest_clan").select(
-            "meeting",
-            F.col("doc_id").alias("other"),
-            F.col("clan").alias("other_clan"),
-            size.alias("other_size"),
-            left.alias("other_left"),
-        )
-    )
-    return (
-        lookup(hopeful, outsiders, ["meeting"], row_id="doc_id")
-        .where("clan = largest_clan OR clan < other_clan")
-        .where(verifier.can_reach(F.least(left, "other_left"), size, F.col("other_size")))
-        .selectExpr("least(doc_id, other) AS doc_id", "greatest(doc_id, other) AS other")
-        .distinct()
-    )
+    parities = followers.select("doc_id", "size", "parity").distinct()
+    return stage(
+        lookup(entries, contested, ["shingle"], row_id="doc_id")
+        .where(verifier.can_reach(F.col("left"), F.col("size"), F.col("smallest")))
+        .withColumn("is_insider", F.col("clan") == F.col("largest_clan"))
+        .join(parities, ["doc_id", "size"])
+    ).frame
