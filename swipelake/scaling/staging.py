@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Callable
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
-from typing import Any
+from functools import wraps
+from typing import Any, ParamSpec, TypeVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +31,11 @@ DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 _WORD_BYTES = 8
 
+Arguments = ParamSpec("Arguments")
+Result = TypeVar("Result")
+
+_staged_folders: ContextVar[set[ScratchFolder]] = ContextVar("staged_folders")
+
 
 def scratch_folder(spark: SparkSession, label: str) -> ScratchFolder:
     """A new folder under ``spark.checkpoint.dir``.
@@ -114,6 +122,7 @@ def stage(frame: DataFrame, **totals: Column) -> Staged:
     """
     spark = frame.sparkSession
     folder = scratch_folder(spark, "staged")
+    _staged_folders.get(set()).add(folder)
     row_bytes = sum(
         (_value_bytes(F.col(quoted(field.name)), field.dataType) for field in frame.schema),
         _WORD_BYTES,
@@ -135,6 +144,27 @@ def stage(frame: DataFrame, **totals: Column) -> Staged:
     )
 
 
+def discards_intermediates(function: Callable[Arguments, Result]) -> Callable[Arguments, Result]:
+    """Have a function discard all that it stages, except what it returns, alone or in a tuple."""
+
+    @wraps(function)
+    def tidily(*arguments: Arguments.args, **options: Arguments.kwargs) -> Result:
+        made = set()
+        outer = _staged_folders.set(made)
+        try:
+            result = function(*arguments, **options)
+        finally:
+            _staged_folders.reset(outer)
+        results = result if isinstance(result, tuple) else (result,)
+        kept = made & {each.folder for each in results if isinstance(each, Staged)}
+        _staged_folders.get(set()).update(kept)
+        for folder in made - kept:
+            folder.remove()
+        return result
+
+    return tidily
+
+
 def _value_bytes(value: Column, kind: DataType) -> Column | int:
     if isinstance(kind, StructType):
         return sum((_value_bytes(value[part.name], part.dataType) for part in kind), _WORD_BYTES)

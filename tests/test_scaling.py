@@ -24,7 +24,12 @@ from swipelake.scaling.ordered import (
     Total,
 )
 from swipelake.scaling.ranks import flag_top_percent, medians
-from swipelake.scaling.staging import MAX_BROADCAST_BYTES, scratch_folder, stage
+from swipelake.scaling.staging import (
+    MAX_BROADCAST_BYTES,
+    discards_intermediates,
+    scratch_folder,
+    stage,
+)
 from tests.builders import session_options, tuples, values
 from tests.comparison import physical_plan
 
@@ -154,6 +159,18 @@ def test_staged_rows_lie_in_the_checkpoint_folder_until_discarded(spark):
     assert not folder.exists() and folder.parent.exists()
 
 
+def test_a_function_can_discard_all_but_its_result_and_its_input(spark):
+    steps = []
+
+    @discards_intermediates
+    def work(given):
+        steps.append(stage(given.frame.where("id > 0")))
+        return stage(steps[0].frame), given
+
+    result, given = work(stage(spark.range(3)))
+    assert (result.frame.count(), given.frame.count(), steps[0].folder.exists()) == (2, 3, False)
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
