@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from swipelake.llm.rows import doc_id, packed, unpacked, variant
 from swipelake.llm.tasks import shuffle_partitions
 from swipelake.scaling.lookup import join_null_safe, lookup
-from swipelake.scaling.staging import Staged, broadcast_if_small, stage
+from swipelake.scaling.staging import Staged, broadcast_if_small, discards_intermediates, stage
 
 BLOCK_BYTES = 1024
 
@@ -76,6 +76,7 @@ def _verdicts(docs: DataFrame, block_bytes: int) -> DataFrame:
     )
 
 
+@discards_intermediates
 def _identify(docs: DataFrame, block_bytes: int) -> Staged:
     """Each row's key and digest, with the level and the name at which its text became one."""
     if block_bytes < 1:
@@ -105,10 +106,7 @@ def _identify(docs: DataFrame, block_bytes: int) -> Staged:
         parts = _adjacent_pairs(named.where("parts > 1"))
 
     identity = reduce(DataFrame.unionByName, identities).distinct()
-    members = stage(join_null_safe(rows.frame.drop("routes"), identity, _ROW_KEY, "inner"))
-    for used in (rows, *levels):
-        used.discard()
-    return members
+    return stage(join_null_safe(rows.frame.drop("routes"), identity, _ROW_KEY, "inner"))
 
 
 def _salts(rows: Staged, route: Column) -> Column:

@@ -34,7 +34,7 @@ from swipelake.llm.rows import doc_id, packed, unpacked, whole_text
 from swipelake.llm.tasks import Columns, map_partitions, map_texts, text_slices
 from swipelake.scaling.components import connected_components
 from swipelake.scaling.lookup import lookup, salted_join
-from swipelake.scaling.staging import Staged, stage
+from swipelake.scaling.staging import Staged, discards_intermediates, stage
 
 _PARITY_WORDS = 16
 _COMPARISONS = (
@@ -122,6 +122,7 @@ def drop_near_duplicates(
     return unpacked(packed(docs, doc_id()).join(dropped, "doc_id", "left_anti"))
 
 
+@discards_intermediates
 def _find_groups(
     docs: DataFrame, threshold: float, minhash: CirculantMinHash
 ) -> tuple[Staged, Staged]:

@@ -28,7 +28,7 @@ from swipelake.llm.lexicons import LEXICONS, PATTERNS
 from swipelake.llm.rows import doc_id, whole_text
 from swipelake.llm.tasks import Columns, map_texts, ship_package, text_slices
 from swipelake.llm.terms import Terms
-from swipelake.scaling.staging import stage
+from swipelake.scaling.staging import discards_intermediates, stage
 
 MAX_VOTERS = 18
 
@@ -100,6 +100,7 @@ class ToxicityModel:
         return _sigmoid(self.intercept + np.bincount(rows, self.weights[terms], len(texts)))
 
 
+@discards_intermediates
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame | None = None,
@@ -122,11 +123,11 @@ def train_toxicity_model(
         return {"text": batch["text"], "toxic": pc.coalesce(batch["toxic"], posterior)}
 
     taught = map_texts(_sample(rows, total, limits), soften, "text string, toxic double")
-    with stage(taught) as examples:
-        counts = _term_counts(examples.frame)
-        telling = _telling_terms(counts, _MIN_FEATURE_DOCUMENTS, _MIN_FEATURE_PRECISION, limits)
-        terms = list(dict.fromkeys(voters.terms + telling))
-        postings, targets = _postings(examples.frame, terms, limits)
+    examples = stage(taught).frame
+    counts = _term_counts(examples)
+    telling = _telling_terms(counts, _MIN_FEATURE_DOCUMENTS, _MIN_FEATURE_PRECISION, limits)
+    terms = list(dict.fromkeys(voters.terms + telling))
+    postings, targets = _postings(examples, terms, limits)
 
     # Each listed term is also an example of its own, or one that never occurs alone counts little.
     alone = label_model.posterior(voters.vote(pa.array(voters.terms, pa.string())))
