@@ -256,4 +256,4 @@ def _has_reached(position: StructType, cuts: Sequence[tuple]) -> Column:
         listed = F.from_json(F.lit(json.dumps(values, default=str)), ArrayType(field.dataType))
         own, cut = F.col(field.name), F.get(listed, _BLOCK)
         reached = F.when(own.eqNullSafe(cut), reached).otherwise(cut.isNull() | (own > cut))
-    return reached
+    return reached & (F.col(_BLOCK) < len(cuts))

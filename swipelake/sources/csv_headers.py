@@ -18,6 +18,8 @@ _TASK_PER_FILE = {
     "spark.sql.files.maxPartitionBytes": "1t",
     "spark.sql.files.openCostInBytes": "1t",
     "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+    # An adaptive plan would drop a scan without lines, and with it the observation.
+    "spark.sql.adaptive.enabled": "false",
 }
 _IDS_PER_TASK = 2**33
 
@@ -68,7 +70,7 @@ def _of_first_lines(lines: DataFrame, *values: Column) -> list[tuple]:
     observation, seen = Observation(), F.collect_set(F.when(F.col("is_first"), F.struct(*values)))
     watched = lines.withColumn("is_first", is_first).observe(observation, seen.alias("seen"))
     watched.limit(1).write.save(format="noop", mode="append")
-    return sorted(map(tuple, observation.get.get("seen", ())))
+    return sorted(map(tuple, observation.get["seen"]))
 
 
 def _task_per_file(spark: SparkSession) -> SparkSession:
