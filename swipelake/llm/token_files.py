@@ -176,7 +176,7 @@ def _segments(
         tokens = rans.encode(np.concatenate(ids))
         return Segment(pa.concat_arrays(doc_ids), np.concatenate(lengths), tokens)
 
-    for batch in text_slices(batches, max_bytes=segment_tokens):
+    for batch in text_slices(batches, max_bytes=3 * segment_tokens):
         encoded = tokenizer.encode(batch["text"])
         sizes = encoded.value_lengths().to_numpy()
         doc_ids.append(pa.concat_arrays([batch["doc_id"]]))

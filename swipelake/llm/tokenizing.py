@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -14,22 +13,29 @@ from tokenizers import Tokenizer
 
 from swipelake.llm.arrays import as_lists, bytes_of, concatenate_lists, offsets_of
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 600_000
 _LONGEST_REMEMBERED_WORD = 32
 _WORDS_PER_CALL = 512
+_TRIAL_TEXT = "The cat,  a Dog.\nIt's 42... Größe\te.g. END"
 
 
 @dataclass(frozen=True)
 class TextTokenizer:
     """A tokenizer's JSON ``definition``, in a form that can be sent to executors.
 
-    Set ``by_word`` only if the tokenizer drops white space and never looks across it. A text's ids
-    are then those of its words, and a worker asks the library about a common word only once.
+    ``by_word`` is for tokenizers that ignore case, drop white space and split punctuation from
+    letters. A text's ids are then those of its words, so a worker asks the library about each
+    common word only once, which is several times faster.
     """
 
     definition: str
     by_word: bool = False
 
+    def __post_init__(self) -> None:
+        trial = pa.array([_TRIAL_TEXT])
+        if self.by_word and self.encode(trial) != TextTokenizer(self.definition).encode(trial):
+            raise ValueError("this tokenizer cannot be applied word by word")
+
     @classmethod
     def from_file(cls, path: str | Path, by_word: bool = False) -> TextTokenizer:
         """Read the definition from a file, which executors need not have."""
@@ -42,17 +48,18 @@ class TextTokenizer:
             ids = [tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts]
             return pa.array(ids, pa.list_(pa.uint32()))
 
-        words = pc.ascii_split_whitespace(texts)
+        words = pc.ascii_split_whitespace(_with_fewer_spellings(texts))
         distinct = words.flatten().dictionary_encode()
-        vocabulary = distinct.dictionary.to_numpy(zero_copy_only=False)
-        packed = np.array(list(map(memory.get, vocabulary)), object)
-        unknown = np.flatnonzero(np.equal(packed, None))
-        packed[unknown] = _encode_words(tokenizer, vocabulary[unknown].tolist())
-        learned = zip(vocabulary[unknown], packed[unknown], strict=True)
-        short = (pair for pair in learned if len(pair[0]) <= _LONGEST_REMEMBERED_WORD)
-        memory.update(islice(short, _REMEMBERED_WORDS - len(memory)))
-
-        data, offsets = bytes_of(pa.array(packed, pa.binary()).take(distinct.indices))
+        packed = pa.array(map(memory.get, np.asarray(distinct.dictionary)), pa.binary())
+        unknown = distinct.dictionary.filter(packed.is_null())
+        learned = _encode_words(tokenizer, np.asarray(unknown).tolist())
+        packed = pc.replace_with_mask(packed, packed.is_null(), learned)
+
+        is_short = pc.less_equal(pc.binary_length(unknown), _LONGEST_REMEMBERED_WORD)
+        kept = pc.indices_nonzero(is_short)[: _REMEMBERED_WORDS - len(memory)]
+        memory.update(zip(np.asarray(unknown.take(kept)), np.asarray(learned.take(kept))))
+
+        data, offsets = bytes_of(packed.take(distinct.indices))
         per_word = as_lists(offsets // 4, data.view("<u4"))
         return concatenate_lists(per_word, offsets_of(words.value_lengths().to_numpy()))
 
@@ -66,13 +73,26 @@ def _loaded(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
     return tokenizer, {}
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> np.ndarray:
+def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
+    """Lower each word's initial A to Z, and set a full stop or comma apart from a letter before."""
+    data, offsets = bytes_of(texts)
+    before = np.append(np.uint8(ord(" ")), data)[:-1]
+    is_initial = (before <= ord(" ")) & (data >= ord("A")) & (data <= ord("Z"))
+    follows_letter = (before >= ord("a")) & (before <= ord("z"))
+    stops = np.flatnonzero(follows_letter & ((data == ord(".")) | (data == ord(","))))
+    spaced = np.insert(data | is_initial * np.uint8(0x20), stops, ord(" "))
+    shifted = (offsets + np.searchsorted(stops, offsets)).astype(np.int32)
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(shifted), pa.py_buffer(spaced))
+
+
+def _encode_words(tokenizer: Tokenizer, words: list[str]) -> pa.Array:
     """The ids of each word, packed into bytes."""
-    packed = []
+    ids, counts = [], np.zeros(len(words), np.int64)
     for low in range(0, len(words), _WORDS_PER_CALL):
         some = words[low : low + _WORDS_PER_CALL]
         encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        data = np.array(encoding.ids, "<u4").tobytes()
-        cuts = (4 * np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))).tolist()
-        packed += [data[start:end] for start, end in zip(cuts, cuts[1:], strict=False)]
-    return np.array(packed, object)
+        ids += encoding.ids
+        owners = np.array(encoding.word_ids, np.int64)
+        counts[low : low + len(some)] = np.bincount(owners, minlength=len(some))
+    buffers = offsets_of(4 * counts).astype(np.int32), np.array(ids, "<u4")
+    return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, buffers)])

@@ -18,7 +18,7 @@ from swipelake.llm.tokenizing import TextTokenizer
 from tests.builders import session_options, values
 from tests.llm.builders import cluttered, documents, with_ids
 
-FRAGMENTS = st.sampled_from([*" \t\n\x0b\x1c\x85\xa0\u0301Σİe'1", "'s", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*" \t\n\x0b\x1c\x85\xa0\u0301Σİe'1A.,", "'s", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +67,11 @@ def test_going_word_by_word_changes_no_id(tokenizer, library_ids, texts):
         assert way.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
 
 
+def test_a_tokenizer_that_keeps_case_or_spaces_is_not_applied_by_word():
+    with pytest.raises(ValueError, match="word by word"):
+        TextTokenizer.from_file(queries.vocabulary_path("byte_bpe_50k.json"), by_word=True)
+
+
 def test_the_sample_is_read_back_in_order(spark, sample_dir, library_ids):
     expected, start = [], 0
     for doc_id, text in values(queries.table(spark, sample_dir), "doc_id", "text", by="doc_id"):
