@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +46,11 @@ class BatchFolder:
         return self._spark.read.parquet(self._root, mergeSchema=columns_vary)
 
 
+def _day_of(time: str) -> Column:
+    """Rows without a time are filed under the day that a clock shows before it is set."""
+    return F.coalesce(F.col(time).cast("date"), F.lit(date(1970, 1, 1)))
+
+
 class DayFolder:
     """A table that only grows, stored by day so that a reader lists only the days it needs."""
 
@@ -56,7 +61,7 @@ class DayFolder:
 
     def add(self, rows: DataFrame, time: str) -> None:
         """Append ``rows`` under the day of their column ``time``."""
-        dated = rows.withColumn(self._day, F.col(time).cast("date"))
+        dated = rows.withColumn(self._day, _day_of(time))
         dated.write.parquet(self._root.uri, mode="append", partitionBy=self._day)
 
     def read(
@@ -82,7 +87,7 @@ class MessageFolder(DayFolder):
     def append(self, messages: DataFrame) -> set[date]:
         """Add the messages that the table does not hold yet, and return the days of them all."""
         with cached(messages.dropDuplicates(["message_id"])) as once:
-            day = F.col("received_at").cast("date")
+            day = _day_of("received_at")
             days, lowest, highest, size = once.agg(
                 F.collect_set(day), F.min("message_id"), F.max("message_id"), F.count("*")
             ).first()

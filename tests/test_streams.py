@@ -61,6 +61,12 @@ def test_silver_takes_each_message_once_in_any_order(spark, lake):
     assert values(stream.quarantine(), "message_id", "reasons") == [(8, "amount,label")]
 
 
+def test_a_message_without_a_time_of_receipt_is_taken_once_too(spark, tmp_path):
+    inbox = MessageFolder(spark, str(tmp_path))
+    messages = feed(spark, message(1, 1, received_at=None))
+    assert [inbox.first_deliveries(messages, batch).count() for batch in (0, 0, 1)] == [1, 1, 0]
+
+
 def test_marts_stay_current_while_the_stream_runs(spark, lake):
     def states():
         by_state = stream.result().where("mart = 'fraud_by_state'")
