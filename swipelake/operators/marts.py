@@ -12,7 +12,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from swipelake.functions.measures import sums
 from swipelake.operators.features import with_bands
 from swipelake.schema import MART_COLUMNS, MART_DIMENSIONS
 
@@ -88,20 +87,19 @@ def mart_total(value: Column) -> Column:
 
 
 def stacked_marts(silver: DataFrame) -> DataFrame:
-    """All five marts from one scan.
-
-    Rows are first summed per combination of the dimensions, so that only these sums are repeated
-    for each mart.
-    """
-    amounts = F.sum("amt").alias("amount"), F.count("amt").alias("amounts")
-    cells = with_bands(silver).groupBy(*DIMENSIONS).agg(*fraud_counts(), *amounts)
-    mean_amount = F.try_divide(F.sum("amount"), F.sum("amounts"))
+    """All five marts from one scan and one shuffle of partial sums. Keys become text only after."""
+    mart = F.coalesce(*(F.when(F.grouping(by) == 0, name) for name, by in MART_DIMENSIONS.items()))
+    value = F.coalesce(*(F.col(name).cast("string") for name in DIMENSIONS))
     return with_fraud_rate(
-        per_mart(cells, *cells.drop(*DIMENSIONS).columns)
-        .groupBy(*MART_KEYS)
-        .agg(
-            *sums("total_transactions", "fraud_transactions"),
-            F.when(F.col("mart") == AMOUNT_MART, mean_amount).alias("avg_amount"),
+        with_bands(silver)
+        .groupingSets([[name] for name in DIMENSIONS], *DIMENSIONS)
+        .agg(mart.alias("mart"), *fraud_counts(), F.avg("amt").alias("avg_amount"))
+        .select(
+            "mart",
+            value.alias("dimension_value"),
+            "total_transactions",
+            "fraud_transactions",
+            F.when(F.col("mart") == AMOUNT_MART, F.col("avg_amount")).alias("avg_amount"),
         )
     )
 
