@@ -1,9 +1,10 @@
 """Approximate nearest neighbours by a random-projection forest, reranked exactly.
 
-The forest is grown on a bounded sample and broadcast; every vector is then filed under one leaf
-per tree. The leaves are laid end to end and cut into cells of bounded size, which packs small
-leaves together and splits crowded ones. A query travels only to the cells of the leaves that it
-opens, where exact distances are taken, and the best of each cell are merged.
+The forest is grown on a bounded sample and broadcast. Every vector is then shuffled once, with its
+leaf in each tree. The upper nodes of the first tree are regions, which are laid end to end and cut
+into cells of bounded size; that packs small regions together and splits crowded ones. A query
+travels only to the regions that have vectors in the leaves that it opens. Each such vector is
+measured once, however many trees propose it, and the best of each cell are merged.
 
 How many leaves to open is not a constant. A bounded number of trial queries are answered by brute
 force, and all queries search as deep as those needed to reach the wanted recall.
@@ -11,7 +12,6 @@ force, and all queries search as deep as those needed to reach the wanted recall
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby, islice, pairwise
@@ -24,14 +24,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipelake.functions.hashing import uniform_hash
-from swipelake.llm.arrays import as_lists, mix, offsets_of, run_offsets
+from swipelake.llm.arrays import as_lists, expand, mix, offsets_of, run_offsets, sorted_distinct
 from swipelake.llm.projection_forest import ProjectionForest
 from swipelake.llm.tasks import Columns, map_partitions, shuffle_partitions
 
 _FOUND = "query_id long, vec_id long, score double"
-_ROUTED = "cell long, is_query boolean, vec_id long, leaves array<int>, vector {vector}"
+_ROUTED = "cell long, is_query boolean, vec_id long, leaves array<int>, opened binary, vector {}"
+_REGIONS = 1024
 _MIN_CELL_ROWS, _MAX_CELL_VALUES = 1024, 1 << 21
-_VALUES_AT_ONCE = 1 << 18
+_VALUES_AT_ONCE, _CACHED_VALUES = 1 << 18, 1 << 15
 
 
 @dataclass(frozen=True)
@@ -52,18 +53,26 @@ class ForestOptions:
 
 @dataclass(frozen=True)
 class _Cells:
-    """Leaf ``i`` takes the places ``starts[i]:starts[i + 1]``; ``size`` places make a cell."""
+    """Region ``i`` takes the places ``starts[i]:starts[i + 1]``; ``size`` places make a cell.
+
+    Leaf ``j`` has ``leaf_rows[j]`` vectors, in the regions that the bitmap ``reached[j]`` marks.
+    """
 
     starts: np.ndarray
     size: int
+    leaf_rows: np.ndarray
+    reached: np.ndarray
 
-    def of_rows(self, leaves: np.ndarray, ids: np.ndarray) -> np.ndarray:
-        room = np.maximum(self.starts[leaves + 1] - self.starts[leaves], 1)
-        return (self.starts[leaves] + mix(ids.view(np.uint64)).view(np.int64) % room) // self.size
+    def of_rows(self, regions: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        room = np.maximum(self.starts[regions + 1] - self.starts[regions], 1)
+        return (self.starts[regions] + mix(ids.view(np.uint64)).view(np.int64) % room) // self.size
 
-    def of_leaf(self, leaf: int) -> range:
-        start, end = self.starts[leaf : leaf + 2].tolist()
-        return range(start // self.size, (end - 1) // self.size + 1) if end > start else range(0)
+    def of_leaves(self, opened: np.ndarray) -> np.ndarray:
+        marks = np.bitwise_or.reduce(self.reached[opened]).view(np.uint8)
+        regions = np.flatnonzero(np.unpackbits(marks, bitorder="little"))
+        first, last = self.starts[regions] // self.size, (self.starts[regions + 1] - 1) // self.size
+        region, step = expand(last - first + 1)
+        return sorted_distinct(first[region] + step)
 
 
 def nearest_neighbours(
@@ -86,40 +95,42 @@ def nearest_neighbours(
     grown = ProjectionForest.grow(sample, options.trees, options.leaf_size, options.seed)
     forest = spark.sparkContext.broadcast(grown)
 
-    sizes = _leaf_sizes(vectors, forest)
-    even_share = max(_MIN_CELL_ROWS, ceil(sizes.sum() / shuffle_partitions(spark)))
-    cells = _Cells(offsets_of(sizes), min(even_share, max(1, _MAX_CELL_VALUES // dimension)))
+    cells = spark.sparkContext.broadcast(_lay_out(vectors, forest, dimension))
     depth = _search_depth(queries, vectors, forest, k, options)
+    min_rows = options.trees * (k + 1)
 
     def route_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, matrix in _matrices(batches):
-            for leaves in forest.value.leaves_of(matrix).T:
-                yield {
-                    "cell": cells.of_rows(leaves, batch["vec_id"].to_numpy()),
-                    "is_query": np.zeros(len(batch), bool),
-                    "vec_id": batch["vec_id"],
-                    "leaves": as_lists(np.arange(len(batch) + 1), pa.array(leaves)),
-                    "vector": batch["vector"],
-                }
+            leaves = forest.value.leaves_of(matrix)
+            regions = _region_of(leaves[:, 0], forest.value)
+            yield {
+                "cell": cells.value.of_rows(regions, batch["vec_id"].to_numpy()),
+                "is_query": np.zeros(len(batch), bool),
+                "vec_id": batch["vec_id"],
+                "leaves": as_lists(np.arange(len(batch) + 1) * options.trees, leaves.ravel()),
+                "opened": pa.nulls(len(batch)),
+                "vector": batch["vector"],
+            }
 
     def route_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, matrix in _matrices(batches):
             for row, query in enumerate(matrix):
-                visits = defaultdict(list)
-                for leaf in _opened(forest.value, query, depth, sizes, options.trees * (k + 1)):
-                    for cell in cells.of_leaf(leaf):
-                        visits[cell].append(leaf)
-                copies = batch.take(np.full(len(visits), row))
-                yield {
-                    "cell": list(visits),
-                    "is_query": np.ones(len(visits), bool),
-                    "vec_id": copies["vec_id"],
-                    "leaves": list(visits.values()),
-                    "vector": copies["vector"],
-                }
-
-    schema = _ROUTED.format(vector=dict(vectors.dtypes)["vector"])
-    query_schema = _ROUTED.format(vector=dict(queries.dtypes)["vector"])
+                opened = _opened(forest.value, query, depth, cells.value.leaf_rows, min_rows)
+                visited, bitmap = cells.value.of_leaves(opened), np.packbits(opened).tobytes()
+                step = max(1, _VALUES_AT_ONCE // (dimension + len(bitmap)))
+                for some in np.split(visited, range(step, len(visited), step)):
+                    copies = batch.take(np.full(len(some), row))
+                    yield {
+                        "cell": some,
+                        "is_query": np.ones(len(some), bool),
+                        "vec_id": copies["vec_id"],
+                        "leaves": pa.nulls(len(some)),
+                        "opened": [bitmap] * len(some),
+                        "vector": copies["vector"],
+                    }
+
+    schema = _ROUTED.format(dict(vectors.dtypes)["vector"])
+    query_schema = _ROUTED.format(dict(queries.dtypes)["vector"])
     routed = map_partitions(vectors, route_vectors, schema).unionByName(
         map_partitions(queries, route_queries, query_schema)
     )
@@ -177,17 +188,37 @@ def _draw(rows: DataFrame, size: int, seed: int) -> tuple[np.ndarray, np.ndarray
     return drawn["vec_id"].to_numpy(), _matrix(drawn["vector"].combine_chunks())
 
 
-def _leaf_sizes(vectors: DataFrame, forest: Broadcast[ProjectionForest]) -> np.ndarray:
+def _region_of(first_leaves: np.ndarray, forest: ProjectionForest) -> np.ndarray:
+    return first_leaves * _REGIONS // forest.leaves_per_tree
+
+
+def _lay_out(vectors: DataFrame, forest: Broadcast[ProjectionForest], dimension: int) -> _Cells:
+    """Count all vectors by leaf and note their regions. The forest's size bounds the result."""
+    words = _REGIONS // 64
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        rows, marks = np.zeros((2, forest.value.leaves * words), np.int64)
         for _, matrix in _matrices(batches):
-            leaves, rows = np.unique(forest.value.leaves_of(matrix), return_counts=True)
-            yield {"leaf": leaves, "rows": rows}
-
-    partial = map_partitions(vectors, count, "leaf long, rows long")
-    counted = partial.groupBy("leaf").agg(F.sum("rows").alias("rows")).toArrow()
-    sizes = np.zeros(forest.value.leaves, np.int64)
-    sizes[counted["leaf"].to_numpy()] = counted["rows"].to_numpy()
-    return sizes
+            leaves = forest.value.leaves_of(matrix)
+            word, bit = np.divmod(_region_of(leaves[:, :1], forest.value), 64)
+            np.add.at(rows, leaves * words + word, 1)
+            np.bitwise_or.at(marks, leaves * words + word, 1 << bit)
+        slots = np.flatnonzero(rows)
+        yield {"slot": slots, "rows": rows[slots], "marks": marks[slots]}
+
+    partial = map_partitions(vectors, count, "slot long, rows long, marks long")
+    counted = partial.groupBy("slot").agg(F.sum("rows"), F.bit_or("marks")).toArrow()
+    slots, *totals = (column.to_numpy() for column in counted.columns)
+    table = np.zeros((2, forest.value.leaves * words), "<i8")
+    table[:, slots] = totals
+    rows, reached = table.reshape(2, -1, words)
+
+    leaf_rows, first_tree = rows.sum(axis=1), np.arange(forest.value.leaves_per_tree)
+    region_rows = np.bincount(_region_of(first_tree, forest.value), leaf_rows[first_tree], _REGIONS)
+    starts = offsets_of(region_rows.astype(np.int64))
+    even_share = max(_MIN_CELL_ROWS, ceil(starts[-1] / shuffle_partitions(vectors.sparkSession)))
+    size = min(even_share, max(1, _MAX_CELL_VALUES // dimension))
+    return _Cells(starts, size, leaf_rows, reached)
 
 
 def _search_depth(
@@ -215,15 +246,17 @@ def _search_depth(
 
 def _opened(
     forest: ProjectionForest, query: np.ndarray, depth: int, sizes: np.ndarray, min_rows: int
-) -> list[int]:
-    """The first ``depth`` leaves for a query, and as many more as it takes to hold ``min_rows``."""
+) -> np.ndarray:
+    """A mask of a query's first ``depth`` leaves, and of as many more as hold ``min_rows``."""
     leaves = forest.nearest_leaves(query)
     opened = list(islice(leaves, depth))
     rows = sizes[opened].sum()
     while rows < min_rows and (leaf := next(leaves, None)) is not None:
         opened.append(leaf)
         rows += sizes[leaf]
-    return opened
+    mask = np.zeros(forest.leaves, bool)
+    mask[opened] = True
+    return mask
 
 
 def _brute_force(ids: np.ndarray, queries: np.ndarray, vectors: DataFrame, k: int) -> DataFrame:
@@ -231,8 +264,9 @@ def _brute_force(ids: np.ndarray, queries: np.ndarray, vectors: DataFrame, k: in
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch, matrix in _matrices(batches):
-            rows = batch["vec_id"].to_numpy()
-            yield _joined([_closest(*query, rows, matrix, k) for query in zip(ids, queries)])
+            others, rows = batch["vec_id"].to_numpy(), np.arange(len(batch))
+            measured = zip(ids, (_distances(query, matrix, rows) for query in queries))
+            yield _joined([_closest(own, others, distances, k) for own, distances in measured])
 
     return _best(map_partitions(vectors, scan, _FOUND), k)
 
@@ -258,27 +292,42 @@ def _search_cell(
     held: pa.RecordBatch, visitors: Iterator[pa.RecordBatch], k: int
 ) -> Iterator[Columns]:
     ids, matrix = held["vec_id"].to_numpy(), _matrix(held["vector"])
-    homes = held["leaves"].flatten().to_numpy()
+    homes = held["leaves"].flatten().to_numpy().reshape(len(held), -1).T.astype(np.intp, order="C")
     for batch, queries in _matrices(visitors):
         found = []
-        for query_id, query, leaves in zip(batch["vec_id"].to_numpy(), queries, batch["leaves"]):
-            rows = np.isin(homes, leaves.values.to_numpy(), kind="table")
-            found.append(_closest(query_id, query, ids[rows], matrix[rows], k))
+        for query_id, query, bitmap in zip(batch["vec_id"].to_numpy(), queries, batch["opened"]):
+            opened = np.unpackbits(np.frombuffer(bitmap.as_py(), np.uint8)).view(bool)
+            rows = np.flatnonzero(opened[homes].any(axis=0))
+            found.append(_closest(query_id, ids[rows], _distances(query, matrix, rows), k))
         yield _joined(found)
 
 
+def _distances(query: np.ndarray, matrix: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The exact distance to each of the ``rows``, taken in pieces that stay in the CPU's cache."""
+    squares, step = np.empty(len(rows)), max(1, _CACHED_VALUES // len(query))
+    for low in range(0, len(rows), step):
+        gaps = matrix.take(rows[low : low + step], axis=0)
+        gaps -= query
+        squares[low : low + step] = np.einsum("nd,nd->n", gaps, gaps)
+    return np.sqrt(squares)
+
+
 def _closest(
-    query_id: int, query: np.ndarray, ids: np.ndarray, matrix: np.ndarray, k: int
+    query_id: int, ids: np.ndarray, distances: np.ndarray, k: int
 ) -> list[tuple[int, int, float]]:
-    """The ``k`` nearest distinct ids other than the query's own, with their exact distances."""
-    gaps = matrix - query
-    distances = np.sqrt(np.einsum("nd,nd->n", gaps, gaps))
+    """The ``k`` nearest distinct ids other than the query's own, with their distances.
+
+    Only the nearest rows and their ties are sorted, unless repeated ids make these too few.
+    """
+    rows = np.flatnonzero(ids != query_id)
+    if len(rows) > k:
+        near = rows[distances[rows] <= np.partition(distances[rows], k)[k]]
+        rows = near if len(sorted_distinct(ids[near])) >= k else rows
     nearest = {}
-    for row in np.lexsort((ids, distances)):
+    for row in rows[np.lexsort((ids[rows], distances[rows]))]:
         if len(nearest) == k:
             break
-        if ids[row] != query_id:
-            nearest.setdefault(ids[row], distances[row])
+        nearest.setdefault(ids[row], distances[row])
     return [(query_id, vec_id, distance) for vec_id, distance in nearest.items()]
 
 

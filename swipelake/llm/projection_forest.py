@@ -49,6 +49,11 @@ class ProjectionForest:
         """The number of leaves in all trees."""
         return self.offsets.size
 
+    @property
+    def leaves_per_tree(self) -> int:
+        """The number of leaves in each tree, a power of two."""
+        return self.offsets.shape[1]
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, the leaf that it falls into in each tree."""
         trees, width = self.offsets.shape
@@ -68,11 +73,12 @@ class ProjectionForest:
         distances to the hyperplanes that separate them from the query.
         """
         trees, width = self.offsets.shape
+        margins = self.normals @ query - self.offsets
         queue = [(0.0, tree, 1) for tree in range(trees)]
         while queue:
             cost, tree, node = heapq.heappop(queue)
             while node < width:
-                margin = float(self.normals[tree, node] @ query - self.offsets[tree, node])
+                margin = margins.item(tree, node)
                 node = 2 * node + (margin > 0)
                 heapq.heappush(queue, (cost + margin * margin, tree, node ^ 1))
             yield (tree - 1) * width + node

@@ -49,6 +49,23 @@ def test_recall_with_a_small_sample_and_a_third_of_all_vectors_equal(spark):
     assert values(found.where("query_id = 0"), "vec_id", by="rank") == list(range(3, 33, 3))
 
 
+def test_recall_in_clusters_with_more_leaves_than_regions(spark):
+    rng = np.random.default_rng(2)
+    centres = 50 * rng.standard_normal((30, 6))
+    matrix = (centres[rng.integers(30, size=9000)] + rng.standard_normal((9000, 6))).astype("f4")
+    vectors = rows(spark, COLUMNS, enumerate(matrix.tolist()))
+    asked = vectors.where("vec_id % 100 = 0")
+    found = nearest_neighbours(asked, vectors, options=ForestOptions(leaf_size=4))
+    assert recall_of(found, matrix) >= 0.9
+
+
+def test_the_rows_of_one_id_do_not_crowd_out_other_neighbours(spark):
+    copies = [(1, [1.0, n / 100]) for n in range(20)]
+    vectors = rows(spark, COLUMNS, [(0, [1, 0]), *copies, (2, [1, 2]), (3, [1, 3]), (4, [1, 4])])
+    found = nearest_neighbours(vectors.where("vec_id = 0"), vectors, k=3)
+    assert values(found, "vec_id", "score", by="rank") == [(1, 0), (2, 2), (3, 3)]
+
+
 def test_the_queue_opens_the_own_leaves_first_and_every_leaf_once():
     points = np.random.default_rng(1).standard_normal((500, 8))
     forest = ProjectionForest.grow(points, trees=3, leaf_size=20, seed=0)
