@@ -6,8 +6,9 @@
    and which of them echo each other, and turns each text's votes into a probability.
 3. A logistic regression over terms is trained on those probabilities, and gives the scores.
 
-Only counts are shuffled. What reaches the coordinating process is bounded by the
-:class:`TrainingLimits` and by the number of possible vote patterns.
+Only counts and votes are shuffled, and the texts once if the labels are too many to broadcast. What
+reaches the coordinating process is bounded by the :class:`TrainingLimits` and by the number of
+possible vote patterns.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from swipelake.llm.lexicons import LEXICONS, PATTERNS
 from swipelake.llm.rows import doc_id, whole_text
 from swipelake.llm.tasks import Columns, map_texts, ship_package, text_slices
 from swipelake.llm.terms import Terms
-from swipelake.scaling.staging import discards_intermediates, stage
+from swipelake.scaling.staging import Staged, discards_intermediates, stage
 
 MAX_VOTERS = 18
 
@@ -113,17 +114,17 @@ def train_toxicity_model(
     and 1 wins where a document has both. Repeated rows count as often as they occur. Without rows,
     the model knows just the terms of the given lists.
     """
-    rows = _with_labels(docs, labels)
-    mined = _mine_lexicons(rows.where("toxic IS NOT NULL"), voters, limits)
+    texts, known = docs.select(doc_id(), whole_text()), _known_labels(docs.sparkSession, labels)
+    mined = _mine_lexicons(texts, known, voters, limits) if known.rows else {}
     voters = replace(voters, lexicons={**voters.lexicons, **mined})
-    label_model, total = _fit_to_votes(rows, voters)
+    label_model, total = _fit_to_votes(texts, known, voters)
 
     def soften(batch: pa.RecordBatch) -> Columns:
         posterior = pa.array(label_model.posterior(voters.vote(batch["text"])))
         return {"text": batch["text"], "toxic": pc.coalesce(batch["toxic"], posterior)}
 
-    taught = map_texts(_sample(rows, total, limits), soften, "text string, toxic double")
-    examples = stage(taught).frame
+    sample = _sample(texts, total, limits).join(known.join_side(), "doc_id", "left")
+    examples = stage(map_texts(sample, soften, "text string, toxic double")).frame
     counts = _term_counts(examples)
     telling = _telling_terms(counts, _MIN_FEATURE_DOCUMENTS, _MIN_FEATURE_PRECISION, limits)
     terms = list(dict.fromkeys(voters.terms + telling))
@@ -160,13 +161,11 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     return docs.where(toxicity_score(docs.sparkSession, model) < threshold)
 
 
-def _with_labels(docs: DataFrame, labels: DataFrame | None) -> DataFrame:
-    texts = docs.select(doc_id(), whole_text())
+def _known_labels(spark: SparkSession, labels: DataFrame | None) -> Staged:
     if labels is None:
-        return texts.withColumn("toxic", F.lit(None).cast("double"))
+        labels = spark.range(0).selectExpr("id AS doc_id", "0 AS toxic")
     valid = labels.select(doc_id(), F.col("toxic").cast("double")).where("toxic IN (0, 1)")
-    known = stage(valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
-    return texts.join(known.join_side(), "doc_id", "left")
+    return stage(valid.groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
 
 
 def _sample(rows: DataFrame, total: int, limits: TrainingLimits) -> DataFrame:
@@ -174,18 +173,20 @@ def _sample(rows: DataFrame, total: int, limits: TrainingLimits) -> DataFrame:
     return rows.where(uniform_hash("doc_id", "text") * total < limits.documents)
 
 
+@discards_intermediates
 def _mine_lexicons(
-    labelled: DataFrame, voters: Voters, limits: TrainingLimits
+    texts: DataFrame, known: Staged, voters: Voters, limits: TrainingLimits
 ) -> dict[str, list[str]]:
     """Lists of terms that mark toxic texts and that the given lists lack, the best list first."""
     given = voters.terms
-    counts = _term_counts(labelled)
+    labelled = stage(texts.join(known.join_side(), "doc_id"), toxic=F.count_if(F.col("toxic") == 1))
+    counts = _term_counts(labelled.frame)
     found = _telling_terms(counts, _MIN_MINED_DOCUMENTS, _MIN_MINED_PRECISION, limits)
     terms = list(dict.fromkeys(given + found))
     if terms == given:
         return {}
-    toxic = labelled.where("toxic = 1")
-    postings, targets = _postings(_sample(toxic, toxic.count(), limits), terms, limits)
+    toxic = _sample(labelled.frame.where("toxic = 1"), labelled.totals["toxic"], limits)
+    postings, targets = _postings(toxic, terms, limits)
     mined = [terms[place] for place in _pick_terms(postings, len(given), len(targets))]
     tiers = np.array_split(np.array(mined, object), _MINED_LEXICONS)
     return {f"mined_{rank}": tier.tolist() for rank, tier in enumerate(tiers, 1) if len(tier)}
@@ -217,15 +218,16 @@ def _pick_terms(postings: list[np.ndarray], given: int, texts: int) -> list[int]
     return picked[given:]
 
 
-def _fit_to_votes(rows: DataFrame, voters: Voters) -> tuple[LabelModel, int]:
+def _fit_to_votes(texts: DataFrame, known: Staged, voters: Voters) -> tuple[LabelModel, int]:
     """The label model for the votes on all rows, and the number of rows."""
     places = np.arange(len(voters.names))
 
     def vote(batch: pa.RecordBatch) -> Columns:
-        return {"votes": voters.vote(batch["text"]) @ (1 << places), "toxic": batch["toxic"]}
+        return {"doc_id": batch["doc_id"], "votes": voters.vote(batch["text"]) @ (1 << places)}
 
-    ballots = map_texts(rows.select("text", "toxic"), vote, "votes long, toxic double")
-    patterns = ballots.groupBy("votes", "toxic").count().toArrow()
+    ballots = map_texts(texts, vote, "doc_id long, votes long")
+    judged = ballots.join(known.join_side(), "doc_id", "left")
+    patterns = judged.groupBy("votes", "toxic").count().toArrow()
     patterns = patterns.sort_by([("votes", "ascending"), ("toxic", "ascending")])
     votes = patterns["votes"].to_numpy()[:, None] >> places & 1
     counts, labels = patterns["count"].to_numpy(), patterns["toxic"].to_numpy()
