@@ -35,7 +35,7 @@ MAX_VOTERS = 18
 
 _MINED_LEXICONS = 5
 _MIN_MINED_DOCUMENTS = 3
-_MIN_MINED_PRECISION = 0.9
+_MIN_LEADING_PRECISION, _MIN_MINED_PRECISION = 0.9, 0.75
 _MIN_NEWLY_EXPLAINED, _MIN_APART = 2, 3
 _LONE_EXAMPLES = 3
 _MIN_FEATURE_DOCUMENTS = 1.5
@@ -127,7 +127,7 @@ def train_toxicity_model(
     examples = stage(map_texts(sample, soften, "text string, toxic double")).frame
     counts = _term_counts(examples)
     telling = _telling_terms(counts, _MIN_FEATURE_DOCUMENTS, _MIN_FEATURE_PRECISION, limits)
-    terms = list(dict.fromkeys(voters.terms + telling))
+    terms = list(dict.fromkeys([*voters.terms, *telling]))
     postings, targets = _postings(examples, terms, limits)
 
     # Each listed term is also an example of its own, or one that never occurs alone counts little.
@@ -182,28 +182,33 @@ def _mine_lexicons(
     labelled = stage(texts.join(known.join_side(), "doc_id"), toxic=F.count_if(F.col("toxic") == 1))
     counts = _term_counts(labelled.frame)
     found = _telling_terms(counts, _MIN_MINED_DOCUMENTS, _MIN_MINED_PRECISION, limits)
-    terms = list(dict.fromkeys(given + found))
+    terms = list(dict.fromkeys([*given, *found]))
     if terms == given:
         return {}
     toxic = _sample(labelled.frame.where("toxic = 1"), labelled.totals["toxic"], limits)
     postings, targets = _postings(toxic, terms, limits)
-    mined = [terms[place] for place in _pick_terms(postings, len(given), len(targets))]
+    precisions = np.array([found.get(term, 1.0) for term in terms])
+    mined = [terms[place] for place in _pick_terms(postings, precisions, len(given), len(targets))]
     tiers = np.array_split(np.array(mined, object), _MINED_LEXICONS)
     return {f"mined_{rank}": tier.tolist() for rank, tier in enumerate(tiers, 1) if len(tier)}
 
 
-def _pick_terms(postings: list[np.ndarray], given: int, texts: int) -> list[int]:
+def _pick_terms(
+    postings: list[np.ndarray], precisions: np.ndarray, given: int, texts: int
+) -> list[int]:
     """Which terms to add to the first ``given`` ones, by the toxic texts that contain each.
 
-    First come, greedily, those that explain the most texts which no earlier term does. Then follow
-    those that go with many different ones of these. The harmless rare words of a much-copied toxic
-    text are neither, since they always go with the same abusive word.
+    First come, greedily, the very precise ones that explain the most texts which no earlier term
+    does. Then follow those that are still precise without the texts of their commonest companion
+    among these. The harmless rare words of a much-copied toxic text are neither, since they always
+    go with the same abusive word.
     """
     picked, unexplained = list(range(given)), np.ones(texts, bool)
     while True:
         for place in picked:
             unexplained[postings[place]] = False
-        gains = [np.count_nonzero(unexplained[own]) for own in postings]
+        explained = [np.count_nonzero(unexplained[own]) for own in postings]
+        gains = np.where(precisions >= _MIN_LEADING_PRECISION, explained, 0)
         if max(gains) < _MIN_NEWLY_EXPLAINED:
             break
         picked.append(int(np.argmax(gains)))
@@ -213,7 +218,8 @@ def _pick_terms(postings: list[np.ndarray], given: int, texts: int) -> list[int]
         contains[postings[place], column] = True
     for place, own in enumerate(postings):
         apart = len(own) - contains[own].sum(axis=0).max(initial=0)
-        if apart >= max(_MIN_APART, len(own) / 2):
+        clean = len(own) * (1 / precisions[place] - 1)
+        if apart >= max(_MIN_APART, _MIN_MINED_PRECISION * (apart + clean)):
             picked.append(place)
     return picked[given:]
 
@@ -250,12 +256,13 @@ def _term_counts(examples: DataFrame) -> DataFrame:
 
 def _telling_terms(
     counts: DataFrame, min_toxic: float, min_precision: float, limits: TrainingLimits
-) -> list[str]:
-    """The terms that are found mostly in toxic texts, the most frequent first."""
+) -> dict[str, float]:
+    """The terms that are found mostly in toxic texts, with that share, the most frequent first."""
     toxic = F.round("toxic", 6)
     precise = (toxic >= min_toxic) & (toxic >= F.col("texts") * min_precision)
     telling = counts.where(precise & (F.length("term") <= _MAX_TERM_LENGTH))
-    return [row.term for row in telling.orderBy(toxic.desc(), "term").limit(limits.terms).collect()]
+    commonest = telling.orderBy(toxic.desc(), "term").limit(limits.terms).collect()
+    return {row.term: row.toxic / row.texts for row in commonest}
 
 
 def _postings(

@@ -80,6 +80,15 @@ def test_insults_are_learned_but_not_the_harmless_words_of_their_copies(spark, m
     assert all(0 <= score <= 1 for score in scores)
 
 
+def test_copies_neither_hide_an_insult_nor_taint_a_harmless_word(spark, corpus):
+    listed = ["clown", "jerk", "loser", "scum"]
+    toxic = ["moron quibnark lantern"] * 300 + [f"{term} quibnark lantern" for term in listed]
+    clean = [f"lantern w{n}" for n in range(20)] + corpus[2::10]
+    labels = rows(spark, LABELS, enumerate([1] * len(toxic) + [0] * len(clean)))
+    terms = train_toxicity_model(documents(spark, toxic + clean), labels).voters.terms
+    assert "quibnark" in terms and "lantern" not in terms
+
+
 def test_a_listed_term_counts_although_the_corpus_never_used_it(spark, model):
     assert drop_toxic(documents(spark, ["w1 moron", "w1 vermin"]), model).isEmpty()
 
