@@ -64,8 +64,10 @@ def _sample(
     """
     identity = (*keys, order[-1], F.when(F.col(order[-1]).isNull(), F.xxhash64(*order)))
     position = F.struct(key_hash(keys), *order)
+    # This follows from the full condition, but can be applied before the order is computed.
+    is_possible = F.col(order[-1]).isNull() | (uniform_hash(*keys, order[-1]) < rate)
     return (
-        rows.where(uniform_hash(*identity) < rate)
+        rows.where(is_possible & (uniform_hash(*identity) < rate))
         .groupBy(F.floor(uniform_hash(*identity, seed=1) * size).alias("slot"))
         .agg(F.min_by(position, uniform_hash(*identity)), F.count("*").alias("candidates"))
         .drop("slot")

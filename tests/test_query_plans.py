@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from swipelake.operators import cards, marts, merchants, privacy, quality, signals, trends
 from swipelake.queries import dataset
+from swipelake.scaling.hints import evaluate_once
+from swipelake.scaling.hot_keys import cut_points
 from swipelake.sources.parquet import replace_layer
 from tests.comparison import physical_plan
 
@@ -80,6 +83,19 @@ def test_silver_is_scanned_once_although_cards_are_cut(spark, stored_silver, as_
     assert scanned.value == stored_silver.count()
 
 
+def test_the_search_for_hot_keys_computes_the_order_of_its_sample_only(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("long")
+    def costly(ids: pa.Array) -> pa.Array:
+        computed.add(len(ids))
+        return ids
+
+    rows = spark.range(200_000).withColumns({"key": F.col("id") % 2, "at": costly("id")})
+    cuts = cut_points(evaluate_once(rows, "at"), ["key"], ["at", "id"])
+    assert len(cuts) == 2 and computed.value < 1000
+
+
 def test_no_key_shows_in_the_plan_of_the_masked_export(stored_silver, capsys):
     # The secret is made up for the test.
     masked = privacy.mask(stored_silver, "not a real secret").select(F.max("card_token"))
