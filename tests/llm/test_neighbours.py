@@ -83,6 +83,13 @@ def test_odd_rows_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert values(found, *found.columns, by="rank") == [(0, 1, 8, 1), (0, 2, 9, 1), (0, 3, 7, 5)]
 
 
+def test_queries_of_double_precision_against_vectors_of_single(spark):
+    vectors = rows(spark, COLUMNS, [(1, [1.0, 0.0]), (2, [0.0, 1.0])])
+    asked = rows(spark, "vec_id long, embedding array<double>", [(0, [1.0, 1e-60])])
+    found = nearest_neighbours(asked, vectors, k=1)
+    assert values(found, "vec_id", "score", by="rank") == [(1, 1e-60)]
+
+
 def test_no_rows_no_queries_and_no_others(spark):
     nothing, one = rows(spark, COLUMNS, []), rows(spark, COLUMNS, [(1, [1.0])])
     for asked, vectors in ((nothing, nothing), (one, nothing), (nothing, one), (one, one)):

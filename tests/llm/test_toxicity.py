@@ -89,6 +89,16 @@ def test_copies_neither_hide_an_insult_nor_taint_a_harmless_word(spark, corpus):
     assert "quibnark" in terms and "lantern" not in terms
 
 
+def test_labels_too_many_to_broadcast_give_the_same_model(spark, corpus, request):
+    docs = documents(spark, corpus)
+    labels = rows(spark, LABELS, [(n, int(n % 10 < 2)) for n in range(0, 400, 3)])
+    broadcast = train_toxicity_model(docs, labels)
+    request.getfixturevalue("as_if_huge")
+    shuffled = train_toxicity_model(docs, labels)
+    assert "zorblat" in shuffled.terms and shuffled.terms == broadcast.terms
+    assert shuffled.weights == pytest.approx(broadcast.weights)
+
+
 def test_a_listed_term_counts_although_the_corpus_never_used_it(spark, model):
     assert drop_toxic(documents(spark, ["w1 moron", "w1 vermin"]), model).isEmpty()
 
