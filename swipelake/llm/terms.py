@@ -1,8 +1,12 @@
-"""Which terms the texts of a batch contain. A term is a lower-cased run of letters and digits."""
+"""Which terms the texts of a batch contain.
+
+A term is a lower-cased run of letters and digits. A stem, such as ``idiot*``, stands for all longer
+terms that start like it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +14,8 @@ import pyarrow.compute as pc
 
 from swipelake.llm.arrays import bytes_of, sorted_distinct
 
+STEM_MARK = "*"
+
 _NON_ASCII_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]+"
 _ASCII_SEPARATORS_TO_SPACE = np.array(
     [byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)], np.uint8
@@ -29,15 +35,38 @@ class Terms:
         distinct = flat.dictionary_encode()
         cells = rows.astype(np.int64) << 32 | distinct.indices.to_numpy()
         cells = sorted_distinct(cells[pc.binary_length(flat).to_numpy() > 0])
-        self.vocabulary = distinct.dictionary
+        self.texts, self.vocabulary = len(texts), distinct.dictionary
         self.rows, self.columns = cells >> 32, cells & 0xFFFFFFFF
 
     def matches(self, wanted: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Each text, ascending, with the place in ``wanted`` of each such term that it contains."""
-        places = pc.index_in(self.vocabulary, pa.array(wanted, pa.string())).fill_null(-1)
-        found = places.to_numpy()[self.columns]
-        return self.rows[found >= 0], found[found >= 0]
+        """Each text, ascending, with the place of each ``wanted`` term or stem that it contains.
+
+        A stem is reported once for each of its forms.
+        """
+        cells = []
+        for places in self._places(wanted):
+            found = places[self.columns]
+            cells.append(self.rows[found >= 0] << 32 | found[found >= 0])
+        in_order = np.sort(np.concatenate(cells))
+        return in_order >> 32, in_order & 0xFFFFFFFF
+
+    def counts(self, wanted: Sequence[str]) -> np.ndarray:
+        """For each text, how many of its different terms are ``wanted``, or have a stem that is."""
+        is_wanted = np.any([places >= 0 for places in self._places(wanted)], axis=0)
+        return np.bincount(self.rows[is_wanted[self.columns]], minlength=self.texts)
 
     def totals(self, weights: np.ndarray) -> np.ndarray:
         """For each term, the sum of the ``weights`` of the texts that contain it."""
         return np.bincount(self.columns, weights[self.rows], len(self.vocabulary))
+
+    def _places(self, wanted: Sequence[str]) -> Iterator[np.ndarray]:
+        """Each term's place in ``wanted`` or -1, and then the same for its stem of each length."""
+        lengths = {len(entry) - 1 for entry in wanted if entry.endswith(STEM_MARK)}
+        for spellings in (self.vocabulary, *map(self._stems, lengths)):
+            yield pc.index_in(spellings, pa.array(wanted, pa.string())).fill_null(-1).to_numpy()
+
+    def _stems(self, length: int) -> pa.Array:
+        """Each term's stem of this length, or null if the term is no longer than that."""
+        starts = pc.utf8_slice_codeunits(self.vocabulary, 0, length)
+        is_longer = pc.greater(pc.utf8_length(self.vocabulary), length)
+        return pc.if_else(is_longer, pc.binary_join_element_wise(starts, STEM_MARK, ""), None)

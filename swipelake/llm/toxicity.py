@@ -1,7 +1,7 @@
 """Toxicity scores learned by weak supervision.
 
-1. Many cheap voters look at each text: word lists, patterns, and further word lists mined from
-   whatever labels there are, which reach the languages that the given lists lack.
+1. Many cheap voters look at each text: word lists, patterns, and further lists of words and of
+   stems mined from whatever labels there are, which reach the languages that the given lists lack.
 2. A label model is fitted to the votes of the whole corpus. It finds how accurate the voters are
    and which of them echo each other, and turns each text's votes into a probability.
 3. A logistic regression over terms is trained on those probabilities, and gives the scores.
@@ -28,7 +28,7 @@ from swipelake.llm.label_model import LabelModel, fit_label_model
 from swipelake.llm.lexicons import LEXICONS, PATTERNS
 from swipelake.llm.rows import doc_id, whole_text
 from swipelake.llm.tasks import Columns, map_texts, ship_package, text_slices
-from swipelake.llm.terms import Terms
+from swipelake.llm.terms import STEM_MARK, Terms
 from swipelake.scaling.staging import Staged, discards_intermediates, stage
 
 MAX_VOTERS = 18
@@ -37,6 +37,7 @@ _MINED_LEXICONS = 5
 _MIN_MINED_DOCUMENTS = 3
 _MIN_LEADING_PRECISION, _MIN_MINED_PRECISION = 0.9, 0.75
 _MIN_NEWLY_EXPLAINED, _MIN_APART = 2, 3
+_STEM_LENGTHS, _MIN_TOXIC_FORMS = range(4, 9), 4
 _LONE_EXAMPLES = 3
 _MIN_FEATURE_DOCUMENTS = 1.5
 _MIN_FEATURE_PRECISION = 0.6
@@ -56,7 +57,10 @@ class TrainingLimits:
 
 @dataclass(frozen=True)
 class Voters:
-    """Named lists of lower-case terms and named RE2 patterns. Each fires if a text matches it."""
+    """Named lists of terms or stems, and named RE2 patterns. Each fires if a text matches it.
+
+    A last voter fires on several different listed terms, which are rarely there by accident.
+    """
 
     lexicons: Mapping[str, Sequence[str]] = field(default_factory=LEXICONS.copy)
     patterns: Mapping[str, str] = field(default_factory=PATTERNS.copy)
@@ -68,20 +72,21 @@ class Voters:
     @property
     def names(self) -> list[str]:
         """The voters in the order of their votes."""
-        return [*self.lexicons, *self.patterns]
+        return [*self.lexicons, *self.patterns, "several_terms"]
 
     @property
     def terms(self) -> list[str]:
-        """The terms of all lists."""
+        """The terms and stems of all lists."""
         return sorted({term for lexicon in self.lexicons.values() for term in lexicon})
 
     def vote(self, texts: pa.Array) -> np.ndarray:
         """A 0/1 matrix of texts by voters."""
         terms, votes = Terms(texts), np.zeros((len(texts), len(self.names)), np.int64)
         for voter, lexicon in enumerate(self.lexicons.values()):
-            votes[terms.matches(lexicon)[0], voter] = 1
+            votes[:, voter] = terms.counts(lexicon) > 0
         for voter, pattern in enumerate(self.patterns.values(), len(self.lexicons)):
             votes[:, voter] = np.asarray(pc.match_substring_regex(texts, pattern))
+        votes[:, -1] = terms.counts(self.terms) > 1
         return votes
 
 
@@ -131,7 +136,8 @@ def train_toxicity_model(
     postings, targets = _postings(examples, terms, limits)
 
     # Each listed term is also an example of its own, or one that never occurs alone counts little.
-    alone = label_model.posterior(voters.vote(pa.array(voters.terms, pa.string())))
+    spelled = pa.array([term.replace(STEM_MARK, "s") for term in voters.terms], pa.string())
+    alone = label_model.posterior(voters.vote(spelled))
     for place, target in enumerate(alone):
         postings[place] = np.append(postings[place], len(targets) + np.arange(_LONE_EXAMPLES))
         targets = np.append(targets, np.full(_LONE_EXAMPLES, target))
@@ -177,51 +183,78 @@ def _sample(rows: DataFrame, total: int, limits: TrainingLimits) -> DataFrame:
 def _mine_lexicons(
     texts: DataFrame, known: Staged, voters: Voters, limits: TrainingLimits
 ) -> dict[str, list[str]]:
-    """Lists of terms that mark toxic texts and that the given lists lack, the best list first."""
-    given = voters.terms
+    """Lists of what marks toxic texts and the given lists lack: stems, then terms, best first."""
     labelled = stage(texts.join(known.join_side(), "doc_id"), toxic=F.count_if(F.col("toxic") == 1))
-    counts = _term_counts(labelled.frame)
+    counts = stage(_term_counts(labelled.frame)).frame
+    stems = _telling_stems(counts, limits)
     found = _telling_terms(counts, _MIN_MINED_DOCUMENTS, _MIN_MINED_PRECISION, limits)
-    terms = list(dict.fromkeys([*given, *found]))
-    if terms == given:
+    entries = list(dict.fromkeys([*voters.terms, *stems, *found]))
+    if entries == voters.terms:
         return {}
     toxic = _sample(labelled.frame.where("toxic = 1"), labelled.totals["toxic"], limits)
-    postings, targets = _postings(toxic, terms, limits)
-    precisions = np.array([found.get(term, 1.0) for term in terms])
-    mined = [terms[place] for place in _pick_terms(postings, precisions, len(given), len(targets))]
-    tiers = np.array_split(np.array(mined, object), _MINED_LEXICONS)
-    return {f"mined_{rank}": tier.tolist() for rank, tier in enumerate(tiers, 1) if len(tier)}
+    postings, targets = _postings(toxic, entries, limits)
+    texts_with = dict(zip(entries, postings, strict=True))
+
+    stems = _pick_stems(texts_with, stems, voters.terms, len(targets))
+    terms = _pick_terms(texts_with, found, voters.terms, len(targets))
+    tiers = np.array_split(np.array(terms, object), _MINED_LEXICONS)
+    mined = {"mined_stems": stems} | {f"mined_{n}": list(tier) for n, tier in enumerate(tiers, 1)}
+    return {name: lexicon for name, lexicon in mined.items() if lexicon}
+
+
+def _containing(
+    texts_with: Mapping[str, np.ndarray], entries: Sequence[str], texts: int
+) -> np.ndarray:
+    """A boolean matrix of texts by ``entries``."""
+    contains = np.zeros((texts, len(entries)), bool)
+    for column, entry in enumerate(entries):
+        contains[texts_with[entry], column] = True
+    return contains
+
+
+def _pick_stems(
+    texts_with: Mapping[str, np.ndarray], stems: Sequence[str], given: Sequence[str], texts: int
+) -> list[str]:
+    """The ``stems`` that explain further toxic texts, and share no term with an earlier pick."""
+    picked, unexplained = [], ~_containing(texts_with, given, texts).any(axis=1)
+    for stem in stems:
+        overlaps = any(stem.startswith(one[:-1]) or one.startswith(stem[:-1]) for one in picked)
+        if not overlaps and unexplained[texts_with[stem]].sum() >= _MIN_NEWLY_EXPLAINED:
+            picked.append(stem)
+            unexplained[texts_with[stem]] = False
+    return picked
 
 
 def _pick_terms(
-    postings: list[np.ndarray], precisions: np.ndarray, given: int, texts: int
-) -> list[int]:
-    """Which terms to add to the first ``given`` ones, by the toxic texts that contain each.
+    texts_with: Mapping[str, np.ndarray],
+    precisions: Mapping[str, float],
+    given: Sequence[str],
+    texts: int,
+) -> list[str]:
+    """Which terms to add to the ``given`` ones, by the toxic texts that contain each.
 
     First come, greedily, the very precise ones that explain the most texts which no earlier term
     does. Then follow those that are still precise without the texts of their commonest companion
     among these. The harmless rare words of a much-copied toxic text are neither, since they always
     go with the same abusive word.
     """
-    picked, unexplained = list(range(given)), np.ones(texts, bool)
+    leading = [term for term, share in precisions.items() if share >= _MIN_LEADING_PRECISION]
+    picked, unexplained = [], ~_containing(texts_with, given, texts).any(axis=1)
     while True:
-        for place in picked:
-            unexplained[postings[place]] = False
-        explained = [np.count_nonzero(unexplained[own]) for own in postings]
-        gains = np.where(precisions >= _MIN_LEADING_PRECISION, explained, 0)
-        if max(gains) < _MIN_NEWLY_EXPLAINED:
+        gains = [np.count_nonzero(unexplained[texts_with[term]]) for term in leading]
+        if max(gains, default=0) < _MIN_NEWLY_EXPLAINED:
             break
-        picked.append(int(np.argmax(gains)))
-
-    contains = np.zeros((texts, len(picked)), bool)
-    for column, place in enumerate(picked):
-        contains[postings[place], column] = True
-    for place, own in enumerate(postings):
-        apart = len(own) - contains[own].sum(axis=0).max(initial=0)
-        clean = len(own) * (1 / precisions[place] - 1)
+        picked.append(leading[np.argmax(gains)])
+        unexplained[texts_with[picked[-1]]] = False
+
+    companions = _containing(texts_with, [*given, *picked], texts)
+    for term, precision in precisions.items():
+        own = texts_with[term]
+        apart = len(own) - companions[own].sum(axis=0).max(initial=0)
+        clean = len(own) * (1 / precision - 1)
         if apart >= max(_MIN_APART, _MIN_MINED_PRECISION * (apart + clean)):
-            picked.append(place)
-    return picked[given:]
+            picked.append(term)
+    return picked
 
 
 def _fit_to_votes(texts: DataFrame, known: Staged, voters: Voters) -> tuple[LabelModel, int]:
@@ -265,6 +298,30 @@ def _telling_terms(
     return {row.term: row.toxic / row.texts for row in commonest}
 
 
+def _telling_stems(counts: DataFrame, limits: TrainingLimits) -> list[str]:
+    """The stems of several terms that are mostly toxic. They also match forms without any label.
+
+    Each form counts once, so neither a common insult nor copies of a text can vouch for a stem
+    alone. Stems with the most toxic forms beyond their harmless ones come first, then the longest.
+    """
+    stem = F.concat(F.left("term", "length"), F.lit(STEM_MARK)).alias("stem")
+    families = (
+        counts.withColumn("length", F.explode(F.lit(list(_STEM_LENGTHS))))
+        .where(F.length("term") > F.col("length"))
+        .groupBy(stem)
+        .agg(
+            F.count("*").alias("forms"),
+            F.round(F.sum(F.col("toxic") / F.col("texts")), 6).alias("toxic_forms"),
+            (F.sum("toxic") / F.sum("texts")).alias("precision"),
+        )
+    )
+    forms, toxic_forms = F.col("forms"), F.col("toxic_forms")
+    precise = F.least(toxic_forms / forms, "precision") >= _MIN_MINED_PRECISION
+    telling = families.where(precise & (toxic_forms >= _MIN_TOXIC_FORMS))
+    best = telling.orderBy(forms - 2 * toxic_forms, -F.length("stem"), "stem").limit(limits.terms)
+    return [row.stem for row in best.collect()]
+
+
 def _postings(
     examples: DataFrame, terms: Sequence[str], limits: TrainingLimits
 ) -> tuple[list[np.ndarray], np.ndarray]:
@@ -287,22 +344,26 @@ def _postings(
 def _fit_logistic(postings: list[np.ndarray], targets: np.ndarray) -> tuple[np.ndarray, float]:
     """Elastic-net weights and an intercept for soft ``targets``, by coordinate descent.
 
+    An example that a posting list names several times has that count as its value of the feature.
     No weight is negative, so that padding abuse with harmless words cannot lower its score. The
     intercept always is, so that no text is found toxic without a reason.
     """
     weights, intercept, margins = np.zeros(len(postings)), 0.0, np.zeros(len(targets))
 
-    def step(rows: np.ndarray | slice, penalty_slope: float) -> float:
+    def step(rows: np.ndarray, counts: np.ndarray, penalty_slope: float) -> float:
         predicted = _sigmoid(intercept + margins[rows])
-        slope = (predicted - targets[rows]).sum() + penalty_slope
-        return min(max(-slope / (predicted @ (1 - predicted) + _L2_PENALTY), -1.0), 1.0)
+        slope = (predicted - targets[rows]) @ counts + penalty_slope
+        curvature = (predicted * (1 - predicted)) @ counts**2 + _L2_PENALTY
+        return min(max(-slope / curvature, -1.0), 1.0)
 
+    constant, *features = map(np.unique_counts, [np.arange(len(targets)), *postings])
     for _ in range(_SWEEPS):
-        intercept = min(intercept + step(slice(None), _L2_PENALTY * intercept), _MAX_INTERCEPT)
-        for term, rows in enumerate(postings):
-            change = max(step(rows, _L1_PENALTY + _L2_PENALTY * weights[term]), -weights[term])
+        intercept = min(intercept + step(*constant, _L2_PENALTY * intercept), _MAX_INTERCEPT)
+        for term, (rows, counts) in enumerate(features):
+            penalty_slope = _L1_PENALTY + _L2_PENALTY * weights[term]
+            change = max(step(rows, counts, penalty_slope), -weights[term])
             weights[term] += change
-            margins[rows] += change
+            margins[rows] += change * counts
     return weights, float(intercept)
 
 

@@ -5,12 +5,14 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from swipelake.llm import queries
 from swipelake.llm.label_model import fit_label_model
 from swipelake.llm.rows import is_held_out
+from swipelake.llm.terms import Terms
 from swipelake.llm.toxicity import TrainingLimits, drop_toxic, score_toxicity, train_toxicity_model
 from tests.builders import values
 from tests.comparison import assert_same_rows
@@ -89,6 +91,25 @@ def test_copies_neither_hide_an_insult_nor_taint_a_harmless_word(spark, corpus):
     assert "quibnark" in terms and "lantern" not in terms
 
 
+def test_a_stem_matches_each_different_longer_term():
+    terms = Terms(pa.array(["Grüfa, grüfo grüfa!", "grüf", "ungrüfa w1", "w1 grüfo", ""]))
+    wanted = ["w1", "grüf*", "grüfa", "unknown*"]
+    assert list(zip(*terms.matches(wanted))) == [(0, 1), (0, 1), (0, 2), (2, 0), (3, 0), (3, 1)]
+    assert terms.counts(wanted).tolist() == [2, 0, 1, 2, 0]
+    assert Terms(pa.array([""])).counts(wanted).tolist() == [0]
+
+
+def test_unseen_forms_of_an_insult_are_caught_but_not_its_harmless_kin(spark, corpus):
+    endings = ["a", "o", "en", "ig", "ung", "er"]
+    toxic = [f"w1 snarfel{ending}" for ending in endings] + ["w2 zorblat"] * 60
+    clean = ["snarfel", *(f"zorb{ending}" for ending in endings), *corpus[2::10]]
+    labels = rows(spark, LABELS, enumerate([1] * len(toxic) + [0] * len(clean)))
+    model = train_toxicity_model(documents(spark, toxic + clean), labels)
+    assert model.voters.lexicons["mined_stems"] == ["snarfel*"]
+    scores = model.score(pa.array(["Snarfelheit", "zorblat", "snarfel", "zorbheit"]))
+    assert (scores >= 0.5).tolist() == [True, True, False, False]
+
+
 def test_labels_too_many_to_broadcast_give_the_same_model(spark, corpus, request):
     docs = documents(spark, corpus)
     labels = rows(spark, LABELS, [(n, int(n % 10 < 2)) for n in range(0, 400, 3)])
