@@ -60,8 +60,12 @@ class DayFolder:
         self._day = day
 
     def add(self, rows: DataFrame, time: str) -> None:
-        """Append ``rows`` under the day of their column ``time``."""
-        dated = rows.withColumn(self._day, _day_of(time))
+        """Append ``rows`` under the day of their column ``time``.
+
+        Rebalancing leaves one file per day instead of one per day and task. Adaptive execution
+        still divides a busy day among many tasks.
+        """
+        dated = rows.withColumn(self._day, _day_of(time)).hint("rebalance", self._day)
         dated.write.parquet(self._root.uri, mode="append", partitionBy=self._day)
 
     def read(

@@ -17,10 +17,20 @@ from swipelake.streaming.activity import CardSessions, FraudWindows
 from swipelake.streaming.alerts import CardHistory, UnusualAmounts
 from swipelake.streaming.labels import LabelDelays
 from swipelake.streaming.layers import BronzeStream, GoldStream, SilverStream
-from swipelake.streaming.sinks import BatchFolder, MessageFolder
+from swipelake.streaming.sinks import BatchFolder, DayFolder, MessageFolder
 from tests import awkward_tables
-from tests.builders import NOON, at, crashing, feed, message, silver, values, write_csv
-from tests.comparison import assert_matches_sql
+from tests.builders import (
+    NOON,
+    at,
+    crashing,
+    feed,
+    message,
+    session_options,
+    silver,
+    values,
+    write_csv,
+)
+from tests.comparison import assert_matches_sql, physical_plan
 
 
 def land(stream, *messages):
@@ -67,6 +77,25 @@ def test_a_message_without_a_time_of_receipt_is_taken_once_too(spark, tmp_path):
     assert [inbox.first_deliveries(messages, batch).count() for batch in (0, 0, 1)] == [1, 1, 0]
 
 
+def test_a_batch_adds_one_file_to_a_quiet_day_and_divides_a_busy_one(spark, tmp_path):
+    days = "date_add(DATE '2024-05-01', IF(id % 1000 = 0, 1, 0)) AS day"
+    with session_options(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        rows = spark.range(0, 100_000, numPartitions=8).selectExpr("id", days)
+        DayFolder(spark, str(tmp_path)).add(rows, "day")
+    busy, quiet = (len(list(day.glob("*.parquet"))) for day in sorted(tmp_path.glob("received*")))
+    assert busy > 1 and quiet == 1
+
+
+def test_batches_run_with_the_adaptive_execution_that_divides_busy_days(spark, lake, monkeypatch):
+    def note(stream, messages, batch_id):
+        plans.append(physical_plan(messages.hint("rebalance", "received_at")))
+
+    plans = []
+    monkeypatch.setattr(SilverStream, "_sort", note)
+    deliver(SilverStream(spark, lake), message(1, 1))
+    assert "AdaptiveSparkPlan" in plans[0] and "REBALANCE_PARTITIONS_BY_COL" in plans[0]
+
+
 def test_marts_stay_current_while_the_stream_runs(spark, lake):
     def states():
         by_state = stream.result().where("mart = 'fraud_by_state'")
