@@ -14,6 +14,7 @@ from swipelake.operators.privacy import mask
 from swipelake.operators.quality import require_ids
 from swipelake.operators.sketches import card_sketches, weighted_sample
 from swipelake.plans.layers import read_silver
+from swipelake.scaling.staging import discards_intermediates
 from swipelake.settings import Settings
 from swipelake.sources.parquet import RowCounter, read_layer, replace_layer
 
@@ -29,6 +30,7 @@ def build_feature_table(spark: SparkSession, settings: Settings) -> int:
     return left_out
 
 
+@discards_intermediates
 def build_cardholder_history(spark: SparkSession, settings: Settings) -> DataFrame:
     """Store each card's addresses with their validity periods."""
     history = address_history(read_silver(spark, settings))
@@ -40,6 +42,7 @@ def build_cube(spark: SparkSession, settings: Settings) -> DataFrame:
     return replace_layer(fraud_cube(read_silver(spark, settings)), settings.folder("cube"))
 
 
+@discards_intermediates
 def build_mart_history(spark: SparkSession, settings: Settings) -> DataFrame:
     """Store the marts as they stood after each day of the feed, in one folder per date."""
     silver = require_ids(read_silver(spark, settings))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swipelake.models import anomaly, baseline, evaluation, reasons, segments, selection, triage
 from swipelake.operators import (
     adjusted_rates,
+    audits,
     cards,
     changes,
     clusters,
@@ -36,6 +37,7 @@ from swipelake.operators import (
 )
 from swipelake.operators.features import enrich
 from swipelake.plans.layers import read_gold, read_silver
+from swipelake.scaling.staging import discards_intermediates
 from swipelake.settings import Settings
 from swipelake.sources.parquet import read_layer, replace_layer
 
@@ -136,6 +138,9 @@ REPORTS: Mapping[str, Report] = {
     "riskiest_merchants": Report(merchants.riskiest_merchants, read_silver),
     "merchant_prior_risk": Report(merchants.merchant_prior_risk, read_silver),
     "common_purchase_points": Report(merchants.common_purchase_points, read_silver),
+    "split_purchases": Report(audits.split_purchases, read_silver),
+    "leading_digit_audit": Report(audits.leading_digit_audit, read_silver),
+    "turnover_surges": Report(audits.turnover_surges, read_silver),
     "dimension_association": Report(statistics.dimension_association, read_silver),
     "feature_correlations": Report(statistics.feature_correlations, read_silver),
     "fraud_rule_mining": Report(rule_mining.mine_rules, read_silver),
@@ -164,6 +169,7 @@ REPORTS: Mapping[str, Report] = {
 }
 
 
+@discards_intermediates
 def build_report(spark: SparkSession, settings: Settings, name: str) -> DataFrame:
     """Compute one of the :data:`REPORTS` and replace its folder."""
     result = REPORTS[name].compute(spark, settings, **settings.reports.get(name, {}))

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from swipelake.operators import cards, marts, merchants, privacy, quality, signals, trends
+from swipelake.operators import audits, cards, marts, merchants, privacy, quality, signals, trends
+from swipelake.plans.reports import build_report
 from swipelake.queries import dataset
 from swipelake.scaling.hints import evaluate_once
 from swipelake.scaling.hot_keys import cut_points
 from swipelake.sources.parquet import replace_layer
+from tests.builders import at, silver, values
 from tests.comparison import physical_plan
 
 
@@ -59,6 +62,21 @@ def test_copies_merge_before_the_shuffle(stored_silver):
     assert steps(unique, "Exchange") == 1 and "partial_min" in physical_plan(unique)
 
 
+@pytest.mark.parametrize("operator", [audits.split_purchases, audits.turnover_surges])
+def test_an_audit_sums_up_one_filtered_scan_before_its_shuffle(stored_silver, operator):
+    found = operator(stored_silver)
+    assert steps(found, "Scan") == 1 and len(columns_read(found)) <= 5
+    assert "GreaterThan(amt,0.0)" in physical_plan(found) and "partial_sum" in physical_plan(found)
+
+
+def test_a_stored_report_leaves_no_intermediate_table_behind(spark, lake):
+    replace_layer(silver(spark, {}, at(minutes=1)), lake.folder("silver"))
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.glob("staged-*"))
+    report = build_report(spark, lake, "card_velocity")
+    assert set(scratch.glob("staged-*")) == before and values(report, "count_1h") == [0, 1]
+
+
 def test_the_ranking_is_trimmed_before_its_shuffle(stored_silver):
     assert steps(merchants.riskiest_merchants(stored_silver), "WindowGroupLimit") == 2
 

@@ -11,6 +11,7 @@ from datetime import date, timedelta
 import pytest
 
 from swipelake.queries import (
+    audits,
     cards,
     changes,
     drilldowns,
@@ -452,3 +453,51 @@ def test_the_first_type_that_fits_all_values_is_inferred(run):
         *[("_c0", "int", 2), ("a", "bigint", 2), ("b", "double", 2)],
         *[("c", "timestamp", 2), ("d", "string", 2), ("e", "string", 0)],
     )
+
+
+def test_a_purchase_is_split_if_charges_below_the_limit_reach_it_in_one_day(run):
+    cases = [
+        [(33.33, 0), (33.33, 1), (33.34, 11.9), (100.0, 2), (-5.0, 3)],
+        [(50.0, 0), (49.99, 1)],
+        [(60.0, 0), (60.0, 12)],
+        [(60.0, 0), (60.0, 0)],
+    ]
+    rows = [
+        {"cc_num": card, "amt": amount, **at(hours=hours)}
+        for card, charges in [*enumerate(cases), (None, cases[0])]
+        for amount, hours in charges
+    ]
+    found = run(audits.split_purchases, *rows)
+    expect(found, "cc_num transactions total_amount last_at", (0, 3, 100.0, after(hours=11.9)))
+
+
+def test_first_digits_are_held_against_those_of_the_own_category(run):
+    ones, nines = {"merchant": "ones", "amt": 1.0}, {"merchant": "nines", "amt": 9.9e7}
+    others = {**nines, "amt": 0.99}, {**nines, "amt": math.inf}, {**nines, "category": None}
+    expect(
+        run(audits.leading_digit_audit, *[ones] * 50, *[nines] * 30, *others),
+        "merchant transactions misplaced_share chi_square is_suspicious",
+        ("ones", 50, 3 / 8, 30.0, 1),
+        ("nines", 30, 5 / 8, 50.0, 0),
+        ("nines", 1, 0.0, 0.0, 0),
+    )
+
+
+def test_a_surge_is_five_times_the_mean_of_up_to_eight_weeks(run):
+    earlier = {
+        "old": [(999.0, 9), (48.0, 8)],
+        "young": [(6.0, 2)],
+        "steady": [(6.01, 1)],
+        "returning": [(1.0, 9)],
+    }
+    rows = [
+        {"merchant": merchant, "amt": amount, **at(weeks=-weeks)}
+        for merchant, sales in earlier.items()
+        for amount, weeks in sales + [(10.0, 0)] * 3
+    ]
+    expect(
+        run(audits.turnover_surges, *rows),
+        "merchant week_start usual_turnover surge",
+        ("old", date(2024, 4, 29), 6.0, 5.0),
+        ("young", date(2024, 4, 29), 3.0, 10.0),
+    )
