@@ -6,15 +6,17 @@
    and which of them echo each other, and turns each text's votes into a probability.
 3. A logistic regression over terms is trained on those probabilities, and gives the scores.
 
-Only counts and votes are shuffled, and the texts once if the labels are too many to broadcast. What
-reaches the coordinating process is bounded by the :class:`TrainingLimits` and by the number of
-possible vote patterns.
+Counts and votes are shuffled, as are the labelled and the sampled texts to merge their copies, and
+all texts once if the labels are too many to broadcast. Every candidate term is judged. What reaches
+the coordinating process is the vote patterns, the batches and the sample of the
+:class:`TrainingLimits`, and the terms that pass, however many those are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -49,7 +51,7 @@ _SWEEPS = 40
 
 @dataclass(frozen=True)
 class TrainingLimits:
-    """Classifiers see a sample of at most ``documents`` rows, and the ``terms`` that tell most."""
+    """At most ``documents`` rows are sampled, and candidates are fetched ``terms`` at a time."""
 
     documents: int = 50_000
     terms: int = 2_000
@@ -116,8 +118,9 @@ def train_toxicity_model(
     """Learn from the whole texts of ``docs``, helped by ``labels`` (``doc_id``, ``toxic``) if any.
 
     A null text is empty. Labels other than 0 and 1 are ignored, as are those without a document,
-    and 1 wins where a document has both. Repeated rows count as often as they occur. Without rows,
-    the model knows just the terms of the given lists.
+    and 1 wins where a document has both. Every row votes, but the copies of a text count as one
+    where terms are ranked and weighted. Without rows, the model knows just the terms of the given
+    lists.
     """
     texts, known = docs.select(doc_id(), whole_text()), _known_labels(docs.sparkSession, labels)
     mined = _mine_lexicons(texts, known, voters, limits) if known.rows else {}
@@ -129,9 +132,11 @@ def train_toxicity_model(
         return {"text": batch["text"], "toxic": pc.coalesce(batch["toxic"], posterior)}
 
     sample = _sample(texts, total, limits).join(known.join_side(), "doc_id", "left")
-    examples = stage(map_texts(sample, soften, "text string, toxic double")).frame
-    counts = _term_counts(examples)
-    telling = _telling_terms(counts, _MIN_FEATURE_DOCUMENTS, _MIN_FEATURE_PRECISION, limits)
+    examples = stage(_distinct(map_texts(sample, soften, "text string, toxic double"))).frame
+    found = _telling_terms(_term_counts(examples), _MIN_FEATURE_DOCUMENTS, _MIN_FEATURE_PRECISION)
+    telling = _standing_apart(
+        examples, found, voters.terms, _MIN_FEATURE_DOCUMENTS, _MIN_FEATURE_PRECISION
+    )
     terms = list(dict.fromkeys([*voters.terms, *telling]))
     postings, targets = _postings(examples, terms, limits)
 
@@ -179,82 +184,130 @@ def _sample(rows: DataFrame, total: int, limits: TrainingLimits) -> DataFrame:
     return rows.where(uniform_hash("doc_id", "text") * total < limits.documents)
 
 
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Each ``text`` once, with the share of its rows that are ``toxic``, and their number."""
+    return rows.groupBy("text").agg(
+        F.avg("toxic").alias("toxic"), F.sum("toxic").alias("toxic_rows")
+    )
+
+
 @discards_intermediates
 def _mine_lexicons(
     texts: DataFrame, known: Staged, voters: Voters, limits: TrainingLimits
 ) -> dict[str, list[str]]:
     """Lists of what marks toxic texts and the given lists lack: stems, then terms, best first."""
-    labelled = stage(texts.join(known.join_side(), "doc_id"), toxic=F.count_if(F.col("toxic") == 1))
-    counts = stage(_term_counts(labelled.frame)).frame
-    stems = _telling_stems(counts, limits)
-    found = _telling_terms(counts, _MIN_MINED_DOCUMENTS, _MIN_MINED_PRECISION, limits)
-    entries = list(dict.fromkeys([*voters.terms, *stems, *found]))
-    if entries == voters.terms:
-        return {}
-    toxic = _sample(labelled.frame.where("toxic = 1"), labelled.totals["toxic"], limits)
-    postings, targets = _postings(toxic, entries, limits)
-    texts_with = dict(zip(entries, postings, strict=True))
-
-    stems = _pick_stems(texts_with, stems, voters.terms, len(targets))
-    terms = _pick_terms(texts_with, found, voters.terms, len(targets))
-    tiers = np.array_split(np.array(terms, object), _MINED_LEXICONS)
+    labelled = stage(_distinct(texts.join(known.join_side(), "doc_id"))).frame
+    counts = stage(_term_counts(labelled)).frame
+    found = _telling_terms(counts, _MIN_MINED_DOCUMENTS, _MIN_MINED_PRECISION)
+    unexplained = _without(labelled.where("toxic > 0"), voters.terms)
+
+    stems = _pick_stems(unexplained, _telling_stems(counts), limits)
+    leaders = _pick_leaders(unexplained, found, limits)
+    companions = [*voters.terms, *leaders]
+    others = _standing_apart(labelled, found, companions, _MIN_APART, _MIN_MINED_PRECISION)
+    tiers = np.array_split(np.array([*leaders, *others], object), _MINED_LEXICONS)
     mined = {"mined_stems": stems} | {f"mined_{n}": list(tier) for n, tier in enumerate(tiers, 1)}
     return {name: lexicon for name, lexicon in mined.items() if lexicon}
 
 
-def _containing(
-    texts_with: Mapping[str, np.ndarray], entries: Sequence[str], texts: int
-) -> np.ndarray:
-    """A boolean matrix of texts by ``entries``."""
-    contains = np.zeros((texts, len(entries)), bool)
-    for column, entry in enumerate(entries):
-        contains[texts_with[entry], column] = True
-    return contains
+def _without(examples: DataFrame, entries: Sequence[str]) -> Staged:
+    """The examples that contain none of the terms and stems in ``entries``."""
 
+    def keep(batch: pa.RecordBatch) -> Columns:
+        kept = batch.filter(pa.array(Terms(batch["text"]).counts(entries) == 0))
+        return dict(zip(kept.column_names, kept.columns, strict=True))
 
-def _pick_stems(
-    texts_with: Mapping[str, np.ndarray], stems: Sequence[str], given: Sequence[str], texts: int
-) -> list[str]:
+    return stage(map_texts(examples, keep, "text string, toxic double, toxic_rows double"))
+
+
+def _pick_stems(toxic: Staged, stems: Iterator[str], limits: TrainingLimits) -> list[str]:
     """The ``stems`` that explain further toxic texts, and share no term with an earlier pick."""
-    picked, unexplained = [], ~_containing(texts_with, given, texts).any(axis=1)
-    for stem in stems:
-        overlaps = any(stem.startswith(one[:-1]) or one.startswith(stem[:-1]) for one in picked)
-        if not overlaps and unexplained[texts_with[stem]].sum() >= _MIN_NEWLY_EXPLAINED:
-            picked.append(stem)
-            unexplained[texts_with[stem]] = False
+    picked, unexplained = [], np.ones(min(toxic.rows, limits.documents), bool)
+    while batch := list(islice(stems, limits.terms)):
+        postings, _ = _postings(toxic.frame, batch, limits)
+        for stem, own in zip(batch, postings, strict=True):
+            overlaps = any(stem.startswith(one[:-1]) or one.startswith(stem[:-1]) for one in picked)
+            if not overlaps and unexplained[own].sum() >= _MIN_NEWLY_EXPLAINED:
+                picked.append(stem)
+                unexplained[own] = False
     return picked
 
 
-def _pick_terms(
-    texts_with: Mapping[str, np.ndarray],
-    precisions: Mapping[str, float],
-    given: Sequence[str],
-    texts: int,
-) -> list[str]:
-    """Which terms to add to the ``given`` ones, by the toxic texts that contain each.
+def _pick_leaders(toxic: Staged, found: Staged, limits: TrainingLimits) -> list[str]:
+    """Greedily, the very precise terms that explain the most texts which no earlier one does.
 
-    First come, greedily, the very precise ones that explain the most texts which no earlier term
-    does. Then follow those that are still precise without the texts of their commonest companion
-    among these. The harmless rare words of a much-copied toxic text are neither, since they always
-    go with the same abusive word.
+    All candidates are ranked in Spark, and the best are fetched. When those left behind could do
+    better than these, all are ranked again on the texts that are still unexplained.
     """
-    leading = [term for term, share in precisions.items() if share >= _MIN_LEADING_PRECISION]
-    picked, unexplained = [], ~_containing(texts_with, given, texts).any(axis=1)
+    leading = found.frame.where(F.col("toxic") / F.col("texts") >= _MIN_LEADING_PRECISION)
+    leading = leading.select("term", F.col("toxic").alias("overall"))
+    picked, rest = [], toxic
     while True:
-        gains = [np.count_nonzero(unexplained[texts_with[term]]) for term in leading]
-        if max(gains, default=0) < _MIN_NEWLY_EXPLAINED:
-            break
-        picked.append(leading[np.argmax(gains)])
-        unexplained[texts_with[picked[-1]]] = False
-
-    companions = _containing(texts_with, [*given, *picked], texts)
-    for term, precision in precisions.items():
-        own = texts_with[term]
-        apart = len(own) - companions[own].sum(axis=0).max(initial=0)
-        clean = len(own) * (1 / precision - 1)
-        if apart >= max(_MIN_APART, _MIN_MINED_PRECISION * (apart + clean)):
-            picked.append(term)
-    return picked
+        useful = _term_counts(rest.frame).where(F.col("toxic_rows") >= _MIN_NEWLY_EXPLAINED)
+        ranked = useful.join(leading, "term").orderBy(F.desc("texts"), F.desc("overall"), "term")
+        best = ranked.limit(limits.terms + 1).collect()
+        if not best:
+            return picked
+        batch, behind = best[: limits.terms], best[limits.terms :]
+        terms = [row.term for row in sorted(batch, key=lambda row: (-row.overall, row.term))]
+        copied = rest.frame.withColumn("toxic", F.col("toxic_rows"))
+        postings, toxic_rows = _postings(copied, terms, limits)
+
+        rows_left = toxic_rows.copy()
+        place, gain_to_beat = terms.index(best[0].term), behind[0].texts if behind else 0
+        while True:
+            picked.append(terms[place])
+            rows_left[postings[place]] = 0
+            left = (rows_left[own] for own in postings)
+            gains = [np.count_nonzero(rows) * (rows.sum() >= _MIN_NEWLY_EXPLAINED) for rows in left]
+            place = np.argmax(gains)
+            if gains[place] <= gain_to_beat:
+                break
+        if not behind and rest.rows <= limits.documents:
+            return picked
+        earlier, rest = rest, _without(rest.frame, picked)
+        if earlier is not toxic:
+            earlier.discard()
+
+
+def _standing_apart(
+    examples: DataFrame,
+    found: Staged,
+    companions: Sequence[str],
+    min_toxic: float,
+    min_precision: float,
+) -> list[str]:
+    """All ``found`` terms that still tell without the toxic texts of their commonest companion.
+
+    The harmless rare words of a toxic text do not, however many copies or near copies it has, since
+    they always go with the same abusive word. The most frequent terms come first.
+    """
+
+    def pair(batch: pa.RecordBatch) -> Columns:
+        terms, edges = Terms(batch["text"]), np.arange(len(batch) + 1)
+        rows, places = terms.matches(companions)
+        held = as_lists(np.searchsorted(terms.rows, edges), terms.vocabulary.take(terms.columns))
+        beside = as_lists(np.searchsorted(rows, edges), places)
+        columns = {"toxic": batch["toxic"], "terms": held, "beside": beside}
+        return {name: column.take(np.unique(rows)) for name, column in columns.items()}
+
+    schema = "toxic double, terms array<string>, beside array<int>"
+    commonest = (
+        map_texts(examples.where("toxic > 0"), pair, schema)
+        .select("toxic", "beside", F.explode("terms").alias("term"))
+        .join(found.join_side(), "term", "semi")
+        .select("toxic", "term", F.explode(F.array_distinct("beside")).alias("companion"))
+        .groupBy("term", "companion")
+        .agg(F.sum("toxic").alias("together"))
+        .groupBy("term")
+        .agg(F.max("together").alias("together"))
+    )
+    apart = F.round(F.col("toxic") - F.coalesce("together", F.lit(0.0)), 6)
+    clean = F.col("texts") - F.col("toxic")
+    precise = (apart >= min_toxic) & (apart >= (apart + clean) * min_precision)
+    kept = found.frame.join(commonest, "term", "left").where(precise).select("term", "toxic")
+    in_order = kept.toArrow().sort_by([("toxic", "descending"), ("term", "ascending")])
+    return in_order["term"].to_pylist()
 
 
 def _fit_to_votes(texts: DataFrame, known: Staged, voters: Voters) -> tuple[LabelModel, int]:
@@ -275,30 +328,26 @@ def _fit_to_votes(texts: DataFrame, known: Staged, voters: Voters) -> tuple[Labe
 
 
 def _term_counts(examples: DataFrame) -> DataFrame:
-    """For each ``term``, the number of ``texts`` that contain it, and how many are ``toxic``."""
+    """For each ``term``: how many ``texts`` contain it, are ``toxic``, and their ``toxic_rows``."""
 
     def count(batch: pa.RecordBatch) -> Columns:
         terms = Terms(batch["text"])
-        texts, toxic = terms.totals(np.ones(len(batch))), terms.totals(batch["toxic"].to_numpy())
-        return {"term": terms.vocabulary, "texts": texts, "toxic": toxic}
+        totals = {name: terms.totals(batch[name].to_numpy()) for name in ("toxic", "toxic_rows")}
+        return {"term": terms.vocabulary, "texts": terms.totals(np.ones(len(batch))), **totals}
 
-    schema = "term string, texts double, toxic double"
-    partial = map_texts(examples.select("text", "toxic"), count, schema, max_bytes=4 << 20)
-    return partial.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    schema = "term string, texts double, toxic double, toxic_rows double"
+    partial = map_texts(examples, count, schema, max_bytes=4 << 20)
+    return partial.groupBy("term").agg(*(F.sum(name).alias(name) for name in partial.columns[1:]))
 
 
-def _telling_terms(
-    counts: DataFrame, min_toxic: float, min_precision: float, limits: TrainingLimits
-) -> dict[str, float]:
-    """The terms that are found mostly in toxic texts, with that share, the most frequent first."""
-    toxic = F.round("toxic", 6)
-    precise = (toxic >= min_toxic) & (toxic >= F.col("texts") * min_precision)
-    telling = counts.where(precise & (F.length("term") <= _MAX_TERM_LENGTH))
-    commonest = telling.orderBy(toxic.desc(), "term").limit(limits.terms).collect()
-    return {row.term: row.toxic / row.texts for row in commonest}
+def _telling_terms(counts: DataFrame, min_rows: float, min_precision: float) -> Staged:
+    """The counts of all terms that are found mostly in toxic texts, and in enough toxic rows."""
+    rounded = counts.withColumns({name: F.round(name, 6) for name in ("toxic", "toxic_rows")})
+    precise = (F.col("toxic_rows") >= min_rows) & (F.col("toxic") >= F.col("texts") * min_precision)
+    return stage(rounded.where(precise & (F.length("term") <= _MAX_TERM_LENGTH)))
 
 
-def _telling_stems(counts: DataFrame, limits: TrainingLimits) -> list[str]:
+def _telling_stems(counts: DataFrame) -> Iterator[str]:
     """The stems of several terms that are mostly toxic. They also match forms without any label.
 
     Each form counts once, so neither a common insult nor copies of a text can vouch for a stem
@@ -318,8 +367,8 @@ def _telling_stems(counts: DataFrame, limits: TrainingLimits) -> list[str]:
     forms, toxic_forms = F.col("forms"), F.col("toxic_forms")
     precise = F.least(toxic_forms / forms, "precision") >= _MIN_MINED_PRECISION
     telling = families.where(precise & (toxic_forms >= _MIN_TOXIC_FORMS))
-    best = telling.orderBy(forms - 2 * toxic_forms, -F.length("stem"), "stem").limit(limits.terms)
-    return [row.stem for row in best.collect()]
+    best = telling.orderBy(forms - 2 * toxic_forms, -F.length("stem"), "stem")
+    return (row.stem for row in best.toLocalIterator())
 
 
 def _postings(

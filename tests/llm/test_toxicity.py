@@ -91,6 +91,31 @@ def test_copies_neither_hide_an_insult_nor_taint_a_harmless_word(spark, corpus):
     assert "quibnark" in terms and "lantern" not in terms
 
 
+@pytest.mark.parametrize("ending", ["", " edition{}"], ids=["copies", "near copies"])
+def test_a_long_and_much_copied_text_displaces_no_insult(spark, corpus, ending):
+    harmless = [f"{n}x" for n in range(2_500)]
+    copies = [" ".join(["moron", *harmless]) + ending.format(n) for n in range(60)]
+    labels = rows(spark, LABELS, [(n, int(n % 10 < 2 or n >= 400)) for n in range(460)])
+    unlabelled = [f"{term} quibnark" for term in ("idiot", "moron", "zorblat")]
+    model = train_toxicity_model(documents(spark, corpus + copies + unlabelled), labels)
+    assert "zorblat" in model.voters.terms and "quibnark" in model.terms
+    assert set(harmless).isdisjoint(model.terms)
+    scores = model.score(pa.array(["w1 zorblat", copies[0], " ".join(harmless)]))
+    assert (scores >= 0.5).tolist() == [True, True, False]
+
+
+def test_candidates_fetched_in_small_batches_give_the_same_model(spark, corpus):
+    stems, insults = ["snarfel", "grumbit"], ["zorblat", "quibnark", "vexmog"]
+    toxic = [f"w1 {stem}{ending}" for stem in stems for ending in ("a", "o", "en", "ig")]
+    toxic += [f"w{n} {insult}" for more, insult in enumerate(insults) for n in range(3 + more)]
+    docs = documents(spark, toxic + corpus[2::10])
+    labels = rows(spark, LABELS, enumerate([1] * len(toxic) + [0] * len(corpus[2::10])))
+    whole = train_toxicity_model(docs, labels)
+    batched = train_toxicity_model(docs, labels, limits=TrainingLimits(terms=2))
+    assert {*insults, "snarfel*", "grumbit*"} <= set(batched.voters.terms)
+    assert batched.voters == whole.voters and batched.terms == whole.terms
+
+
 def test_a_stem_matches_each_different_longer_term():
     terms = Terms(pa.array(["Grüfa, grüfo grüfa!", "grüf", "ungrüfa w1", "w1 grüfo", ""]))
     wanted = ["w1", "grüf*", "grüfa", "unknown*"]
