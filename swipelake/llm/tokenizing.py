@@ -74,10 +74,14 @@ def _loaded(definition: str) -> tuple[Tokenizer, dict[str, bytes]]:
 
 
 def _with_fewer_spellings(texts: pa.Array) -> pa.Array:
-    """Lower each word's initial A to Z, and set a full stop or comma apart from a letter before."""
+    """Lower each word's initial A to Z, and set a full stop or comma apart from a letter before.
+
+    A capital stays unless ASCII follows, since some marks compose with the small letter only.
+    """
     data, offsets = bytes_of(texts)
     before = np.append(np.uint8(ord(" ")), data)[:-1]
     is_initial = (before <= ord(" ")) & (data >= ord("A")) & (data <= ord("Z"))
+    is_initial[:-1] &= data[1:] <= 0x7F
     follows_letter = (before >= ord("a")) & (before <= ord("z"))
     stops = np.flatnonzero(follows_letter & ((data == ord(".")) | (data == ord(","))))
     spaced = np.insert(data | is_initial * np.uint8(0x20), stops, ord(" "))

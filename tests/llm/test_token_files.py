@@ -67,6 +67,13 @@ def test_going_word_by_word_changes_no_id(tokenizer, library_ids, texts):
         assert way.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
 
 
+@pytest.mark.parametrize("initial", ["H\u0331", "J\u030c", "T\u0308", "W\u030a", "Y\u030a"])
+def test_a_mark_that_joins_only_the_small_letter_changes_no_id(tokenizer, library_ids, initial):
+    # The words are made up for the test.
+    texts = [f"{initial}adera", f"In {initial}ermuk, {initial.lower()}ermuk.", *initial, "", "A"]
+    assert tokenizer.encode(pa.array(texts)).to_pylist() == list(map(library_ids, texts))
+
+
 def test_a_tokenizer_that_keeps_case_or_spaces_is_not_applied_by_word():
     with pytest.raises(ValueError, match="word by word"):
         TextTokenizer.from_file(queries.vocabulary_path("byte_bpe_50k.json"), by_word=True)
