@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.measures import flag, is_fraud
+from swipelake.scaling.hints import never_broadcast
 from swipelake.scaling.lookup import SALT, Salting
 from swipelake.scaling.staging import Staged, stage
 
@@ -27,15 +28,18 @@ from swipelake.scaling.staging import Staged, stage
 class _Hop:
     """Averages a value over the neighbours, from one side of the network to the other.
 
-    If the ``source`` nodes are too many to broadcast, the links are salted, partitioned and
+    A broadcast goes through the driver anew in every pass, so the ``source`` nodes are broadcast
+    only if all ``passes`` together fit the limit. Otherwise the links are salted, partitioned and
     cached once, so that each pass shuffles only values and partial sums.
     """
 
-    def __init__(self, links: DataFrame, source_nodes: Staged, source: str, target: str) -> None:
+    def __init__(
+        self, links: DataFrame, source_nodes: Staged, source: str, target: str, passes: int
+    ) -> None:
         self._source, self._target = source, target
         self._links = links.select(source, target)
         self._salting = None
-        if not source_nodes.fits_broadcast:
+        if not source_nodes.fits_broadcasts(passes):
             self._salting = Salting(self._links, [source], target)
             spread = self._salting.spread(self._links).repartition(source, SALT)
             self._links = spread.sortWithinPartitions(source, SALT).persist()
@@ -46,7 +50,8 @@ class _Hop:
         if self._salting is None:
             joined = self._links.join(F.broadcast(values), self._source)
         else:
-            joined = self._links.join(self._salting.replicate(values), [self._source, SALT])
+            replicated = self._salting.replicate(values)
+            joined = self._links.join(never_broadcast(replicated), [self._source, SALT])
         return joined.groupBy(self._target).agg(F.avg(value).alias("mean"))
 
     def close(self) -> None:
@@ -77,11 +82,11 @@ def propagate_risk(
         links,
         merchants,
         cards,
-        closing(_Hop(links.frame, cards, "cc_num", "merchant")) as out,
-        closing(_Hop(links.frame, merchants, "merchant", "cc_num")) as back,
+        closing(_Hop(links.frame, cards, "cc_num", "merchant", max_passes)) as out,
+        closing(_Hop(links.frame, merchants, "merchant", "cc_num", max_passes)) as back,
         _solve(cards, out, back, damping, tolerance, max_passes) as solved,
     ):
-        visited = merchants.frame.join(out.average(solved.frame, "u"), "merchant")
+        visited = merchants.frame.join(never_broadcast(out.average(solved.frame, "u")), "merchant")
         sides = {
             "card": solved.frame.withColumn("node", F.col("cc_num").cast("string")),
             "merchant": visited.withColumns(
@@ -112,7 +117,7 @@ def _solve(
     for _ in range(max_passes):
         echo = back.average(out.average(state, "residual"), "mean")
         current = stage(
-            state.join(echo, "cc_num")
+            state.join(never_broadcast(echo), "cc_num")
             .withColumn("residual_image", residual - damping**2 * F.col("mean"))
             .drop("mean"),
             error=F.sum(weight * F.abs(residual)),

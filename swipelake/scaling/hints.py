@@ -1,4 +1,4 @@
-"""Steering Catalyst where its default plan repeats work."""
+"""Steering Catalyst where its default plan repeats work or misjudges a size."""
 
 from __future__ import annotations
 
@@ -17,3 +17,11 @@ def evaluate_once(frame: DataFrame, *names: str) -> DataFrame:
         .withColumns({name: F.col("_evaluated")[name] for name in names})
         .drop("_evaluated")
     )
+
+
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Have the next join of ``frame`` shuffle and sort both sides, which can spill to disk.
+
+    Spark would broadcast a side whose files are small, however large its rows are uncompressed.
+    """
+    return frame.hint("merge")

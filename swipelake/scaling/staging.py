@@ -80,6 +80,10 @@ class Staged:
         """Whether the rows, uncompressed, are small enough to send to every executor."""
         return _fits_broadcast(self.frame.sparkSession, self.size_bytes)
 
+    def fits_broadcasts(self, times: int) -> bool:
+        """Whether the rows can be broadcast this many ``times`` within the limit for one."""
+        return _fits_broadcast(self.frame.sparkSession, self.size_bytes * times)
+
     def join_side(self) -> DataFrame:
         """The rows, marked for broadcast if they fit. For joins whose keys cannot be hot."""
         return broadcast_if_small(self.frame, self.size_bytes)

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from swipelake.operators import risk_walk
 from swipelake.operators.adjusted_rates import adjusted_rates
 from swipelake.operators.risk_walk import propagate_risk
 from swipelake.operators.sketches import (
@@ -20,10 +21,11 @@ from swipelake.operators.sketches import (
 from swipelake.operators.statistics import bootstrap_fraud_rates
 from swipelake.queries import dataset, networks, sketches, statistics
 from swipelake.queries import sql_parts as sql
+from swipelake.scaling.staging import MAX_BROADCAST_BYTES, stage
 from swipelake.schema import TIME
 from tests import brute_force
-from tests.builders import bronze, silver, values
-from tests.comparison import assert_same_rows, assert_same_table, connect
+from tests.builders import bronze, session_options, silver, values
+from tests.comparison import assert_same_rows, assert_same_table, connect, physical_plan
 
 
 def groups(rows, name):
@@ -158,3 +160,22 @@ def test_nodes_that_no_source_reaches_have_no_risk(spark):
     risks = {(row.node_type, row.node): row.risk for row in propagate_risk(rows).collect()}
     assert risks.pop(("card", "2")) == risks.pop(("merchant", "1")) == 0
     assert risks == pytest.approx({("card", "1"): 1 / 1.85, ("merchant", "2"): 0.85 / 1.85})
+
+
+@pytest.mark.parametrize("limit", [1000, 10])
+def test_the_walk_does_not_send_its_nodes_through_the_driver_in_each_pass(
+    spark, monkeypatch, limit
+):
+    plans = []
+
+    def stage_and_record(rows, **totals):
+        plans.append(physical_plan(rows))
+        return stage(rows, **totals)
+
+    monkeypatch.setattr(risk_walk, "stage", stage_and_record)
+    rows = bronze(spark, {"cc_num": 1, "is_fraud": 1}, {"cc_num": 2})
+    with session_options(spark, {MAX_BROADCAST_BYTES: str(limit)}):
+        risks = values(propagate_risk(rows), "risk", by="node")
+    assert plans and not any("Broadcast" in plan for plan in plans)
+    merchant = 0.85 / 1.85
+    assert risks == pytest.approx([0.15 + 0.85 * merchant / 2, 0.85 * merchant / 2, merchant])
