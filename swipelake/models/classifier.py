@@ -66,7 +66,8 @@ def train_classifier(
 ) -> PipelineModel:
     """Fit the encoding and the forest on all rows labelled 0 or 1. Without any, scores are 0.
 
-    Training is spread over ``tasks`` tasks. Like the seed, their number decides the random draws.
+    Training is spread over ``tasks`` tasks, or more if the number of rows calls for it. Like the
+    seed, their number decides the random draws.
     """
     examples = silver.where(is_labelled()).select("trans_id", *CLASSIFIER_INPUTS, "is_fraud")
     with stage(examples) as training:

@@ -38,7 +38,8 @@ def segment_cards(
     """Cluster the cards by k-means on their standardised habits, and add each segment's fraud rate.
 
     K-means can settle on a poor grouping, so the tightest of several restarts is kept. Labels
-    play no part in the grouping. Like the seed, the number of ``tasks`` decides the random draws.
+    play no part in the grouping. Like the seed, the number of ``tasks`` decides the random draws;
+    it is raised if the number of cards calls for it.
     """
     habits = F.struct(*HABITS)
     cards = stage(spending_habits(silver), differ=F.min(habits) < F.max(habits))

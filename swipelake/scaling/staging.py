@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 import tempfile
 from collections.abc import Callable
@@ -29,6 +30,9 @@ from swipelake.sources.files import ScratchFolder
 MAX_BROADCAST_BYTES = "spark.swipelake.maxBroadcastBytes"
 DEFAULT_MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
+# MLlib caches a task's rows as one block, at about 250 bytes a row for a forest of 30 trees.
+TRAINING_ROWS_PER_TASK = 500_000
+
 _WORD_BYTES = 8
 
 Arguments = ParamSpec("Arguments")
@@ -94,14 +98,16 @@ class Staged:
         return broadcast_if_small(self.frame.select(*names), size_bytes)
 
     def in_fixed_order(self, tasks: int, row_id: str) -> DataFrame:
-        """The rows, dealt to ``tasks`` tasks and sorted by ``row_id``, or else by their values.
+        """The rows, dealt to at least ``tasks`` tasks and sorted by ``row_id``, or else by value.
 
+        Tasks are added as needed to keep their mean size within :data:`TRAINING_ROWS_PER_TASK`.
         MLlib draws random numbers by position. On these rows a seed gives the same model however
         the input was divided and the session is set, and also when a lost partition is computed
         again.
         """
         identity = row_identity(self.frame, row_id)
-        dealt = self.frame.repartition(tasks, identity)
+        needed = math.ceil(self.rows / TRAINING_ROWS_PER_TASK)
+        dealt = self.frame.repartition(max(tasks, needed), identity)
         return dealt.sortWithinPartitions(identity, *map(quoted, self.frame.columns))
 
     def renamed(self, **names: str) -> Staged:

@@ -91,7 +91,7 @@ class Settings:
     :data:`DEFAULT_FOLDERS`. Relative paths lie under ``root``, which can be on any file system
     that Spark reaches. Ages are counted up to the year of ``run_date``. With ``infer_types`` the
     bronze jobs take columns and types from the files. Compaction aims at ``target_file_bytes``.
-    The classifier is trained in ``training_tasks`` tasks, which suit about ten million rows each.
+    The classifier is trained in ``training_tasks`` tasks, or in more if its rows call for it.
     ``reports`` holds keyword arguments for the operators of reports, by the name of the report.
     """
 

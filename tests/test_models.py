@@ -8,10 +8,12 @@ from itertools import permutations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from swipelake.models import baseline, classifier, evaluation, reasons, segments, selection
 from swipelake.queries import dataset, models, streams
 from swipelake.queries import sql_parts as sql
+from swipelake.scaling import staging
 from tests import brute_force
 from tests.builders import at, frame, session_options, silver, values
 from tests.comparison import assert_same_rows, assert_same_table
@@ -264,6 +266,14 @@ def test_a_seed_gives_the_same_scores_under_any_shuffle_setting(spark, awkward_d
     assert scores("1") == scores("4")
 
 
+@pytest.mark.parametrize(("rows", "tasks"), [(1000, 2), (1_000_000, 2), (1_500_001, 4)])
+def test_more_training_rows_get_more_tasks(spark, rows, tasks):
+    with staging.stage(spark.range(rows)) as training:
+        dealt = training.in_fixed_order(2, "id").select(F.spark_partition_id().alias("task"))
+        sizes = values(dealt.groupBy("task").count(), "count", by="task")
+    assert (len(sizes), sum(sizes)) == (tasks, rows) and max(sizes) < 505_000
+
+
 def test_every_category_has_a_risk_of_its_own(spark):
     shares = {"WEB_RETAIL": 1, "DIGITAL_GOODS": 2, "missing": 3, None: 4}
     rows = ({"category": c, "is_fraud": int(n < shares[c])} for c in shares for n in range(5))
