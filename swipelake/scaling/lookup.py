@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipelake.functions.hashing import row_identity
+from swipelake.scaling.hints import never_broadcast
 from swipelake.scaling.hot_keys import cut_points, key_hash
 from swipelake.scaling.staging import Staged
 
@@ -63,7 +64,7 @@ def lookup(
     """
     if table.fits_broadcast:
         return join_null_safe(facts, F.broadcast(table.frame), keys, how)
-    return salted_join(facts, table.frame, keys, how, row_id, sample_from)
+    return salted_join(facts, never_broadcast(table.frame), keys, how, row_id, sample_from)
 
 
 def salted_join(

@@ -14,8 +14,9 @@ from swipelake.plans.reports import build_report
 from swipelake.queries import dataset
 from swipelake.scaling.hints import evaluate_once
 from swipelake.scaling.hot_keys import cut_points
+from swipelake.scaling.staging import MAX_BROADCAST_BYTES
 from swipelake.sources.parquet import replace_layer
-from tests.builders import at, silver, values
+from tests.builders import at, session_options, silver, values
 from tests.comparison import physical_plan
 
 
@@ -81,6 +82,15 @@ def test_the_ranking_is_trimmed_before_its_shuffle(stored_silver):
     assert steps(merchants.riskiest_merchants(stored_silver), "WindowGroupLimit") == 2
 
 
+def test_merchant_records_over_the_limit_are_not_broadcast_although_their_files_are_small(spark):
+    rows = silver(spark, {"is_fraud": 1}, at(days=1), at(days=2))
+    with session_options(spark, {MAX_BROADCAST_BYTES: "100"}):
+        risks = merchants.merchant_prior_risk(rows)
+    assert (steps(risks, "BroadcastExchange"), steps(risks, "SortMergeJoin")) == (0, 1)
+    found = values(risks, "prior_transactions", "prior_frauds", "is_first_visit")
+    assert found == [(0, 0, True), (1, 1, False), (2, 1, False)]
+
+
 def test_a_blockwise_window_carries_only_the_columns_in_use(stored_silver, as_if_huge):
     flags = signals.flag_unusual_amounts(stored_silver).select("trans_id", "is_unusual_amount")
     plan = physical_plan(flags)
