@@ -8,6 +8,7 @@ from itertools import permutations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
 from pyspark.sql import functions as F
 
 from swipelake.models import baseline, classifier, evaluation, reasons, segments, selection
@@ -190,6 +191,28 @@ def test_reasons_add_up_to_the_score(spark, sample_dir):
         assert gap > 0 and alert.contribution.sum() == pytest.approx(gap)
 
 
+def test_reasons_are_repeatable_when_training_takes_further_tasks(spark, monkeypatch):
+    fit, fitted = Pipeline.fit, []
+
+    def fit_and_record(pipeline, training):
+        fitted.append((training.rdd.getNumPartitions(), training.count()))
+        return fit(pipeline, training)
+
+    def explain(training):
+        model = classifier.train_classifier(training, trees=5)
+        return reasons.explain_top_scores(model, reasons.typical_inputs(rows), rows)
+
+    monkeypatch.setattr(Pipeline, "fit", fit_and_record)
+    monkeypatch.setattr(staging, "TRAINING_ROWS_PER_TASK", 10)
+    rows = silver(spark, *[{}] * 70, *[{"amt": 900.0, "is_fraud": 1}] * 30)
+    found, again = explain(rows), explain(rows.repartition(3))
+    assert fitted == [(10, 100)] * 2
+    assert_same_table(found, again)
+    first = found.where("reason_rank = 1").first()
+    assert first.input_name == "amt" and first.contribution > 0
+    assert first.contribution == pytest.approx(first.fraud_score - first.typical_score)
+
+
 def test_a_reason_is_the_mean_gain_over_all_orders_of_the_inputs(spark, awkward_dir):
     rows = dataset.silver(spark, awkward_dir)
     model, typical = classifier.train_classifier(rows, trees=5), reasons.typical_inputs(rows)
