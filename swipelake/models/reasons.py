@@ -8,7 +8,7 @@ of the 32 mixtures of the two transactions is scored.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from math import comb
+from math import ceil, comb
 from typing import Any
 
 from pyspark.ml import PipelineModel
@@ -26,6 +26,9 @@ EXPLAINED_INPUTS = tuple(name for name in CLASSIFIER_INPUTS if name != "is_night
 
 _ALL_OWN = 2 ** len(EXPLAINED_INPUTS) - 1
 
+# Spark sizes tasks by the bytes of the alerts, and cannot know that each is scored 32 times.
+_ALERTS_PER_TASK = 5_000
+
 
 def typical_inputs(silver: DataFrame) -> dict[str, Any]:
     """The approximate median of each numeric input, and the commonest category."""
@@ -45,12 +48,15 @@ def explain_top_scores(
     """
     scores = stage(score_classifier(model, silver.select("trans_id", *CLASSIFIER_INPUTS)))
     alerts = flag_top_percent(scores.frame, "fraud_score", percent, "is_alert").where("is_alert")
+    values = F.array(*(F.col(name).cast("string") for name in EXPLAINED_INPUTS))
+    tasks = max(1, ceil(scores.rows * min(percent, 100) / 100 / _ALERTS_PER_TASK))
+    dealt = alerts.withColumn("values", values).repartition(tasks, "trans_id", "values")
 
     # Bit i of "own" says whether input i comes from the transaction or from the typical one.
-    mixtures = alerts.withColumn("own", F.explode(F.sequence(F.lit(0), F.lit(_ALL_OWN)))).select(
+    mixtures = dealt.withColumn("own", F.explode(F.sequence(F.lit(0), F.lit(_ALL_OWN)))).select(
         "trans_id",
         "own",
-        F.array(*(F.col(name).cast("string") for name in EXPLAINED_INPUTS)).alias("values"),
+        "values",
         *(
             F.when(_is_own(place), F.col(name)).otherwise(typical[name]).alias(name)
             for place, name in enumerate(EXPLAINED_INPUTS)

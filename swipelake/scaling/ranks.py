@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 
 from swipelake.scaling.ordered import OrderedRows, SumBefore, Total
 
+# An approximate percentile misses its rank by at most one in this many rows.
+_PERCENTILE_ACCURACY = 10_000
+
 
 def with_rank(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: Column
@@ -38,12 +42,25 @@ def medians(
 
 
 def flag_top_percent(rows: DataFrame, score: str, percent: float, name: str) -> DataFrame:
-    """Mark the highest-scoring ``percent`` of the rows, rounded up. The lower id wins a tie."""
-    descending = rows.withColumn("_descending", -F.col(score))
+    """Mark the highest-scoring ``percent`` of the rows, rounded up. The lower id wins a tie.
+
+    The marks are exact, but only the contenders are shuffled and ranked: the rows up to a
+    percentile that lies beyond ``percent`` by twice its possible error, with all their ties.
+    ``rows`` is read several times, so it should be stored.
+    """
+    descending = -F.col(score)
+    # As in the ranking, nulls come first and NaN last.
+    place = F.coalesce(F.nanvl(descending, F.lit(math.inf)), F.lit(-math.inf))
+    share = min(1.0, max(0.0, percent / 100) + 2 / _PERCENTILE_ACCURACY)
+    total, last = rows.agg(
+        F.count("*"), F.percentile_approx(place, share, _PERCENTILE_ACCURACY)
+    ).first()
+    contenders = rows.where(place <= last).withColumn("_descending", descending)
     return (
-        with_rank(descending, [], ["_descending", "trans_id"], F.lit(1))
-        .withColumn(name, F.col("rows_before") * 100 < F.col("group_rows") * percent)
+        with_rank(contenders, [], ["_descending", "trans_id"], F.lit(1))
+        .withColumn(name, F.col("rows_before") * 100 < total * percent)
         .drop("_descending", "rows_before", "group_rows")
+        .unionByName(rows.where(place > last).withColumn(name, F.lit(False)))
     )
 
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from itertools import permutations
+from unittest import mock
 
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from swipelake.models import baseline, classifier, evaluation, reasons, segments, selection
@@ -213,6 +215,19 @@ def test_reasons_are_repeatable_when_training_takes_further_tasks(spark, monkeyp
     assert first.contribution == pytest.approx(first.fraud_score - first.typical_score)
 
 
+def test_the_mixtures_of_many_alerts_are_scored_in_several_tasks(spark):
+    model = PipelineModel([SQLTransformer(statement="SELECT *, amt AS fraud_score FROM __THIS__")])
+    ordinary = silver(spark, {})
+    numbered = {"trans_id": F.col("id"), "amt": F.col("id").cast("double")}
+    rows = spark.range(16_000).crossJoin(ordinary).withColumns(numbered)
+    with mock.patch.object(model, "transform", wraps=model.transform) as scoring:
+        found = reasons.explain_top_scores(model, reasons.typical_inputs(ordinary), rows, 75)
+    mixtures = scoring.call_args.args[0].select(F.spark_partition_id().alias("task"))
+    sizes = values(mixtures.groupBy("task").count(), "count", by="task")
+    assert sum(sizes) == 12_000 * 32 and max(sizes) <= 5_000 * 32
+    assert values(found.where("reason_rank = 1"), "trans_id") == list(range(4_000, 16_000))
+
+
 def test_a_reason_is_the_mean_gain_over_all_orders_of_the_inputs(spark, awkward_dir):
     rows = dataset.silver(spark, awkward_dir)
     model, typical = classifier.train_classifier(rows, trees=5), reasons.typical_inputs(rows)

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 import statistics
 from collections import defaultdict
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -130,6 +132,27 @@ def test_the_top_percent_is_at_least_that_share(spark, as_if_huge, size, flagged
     assert values(top, "trans_id") == [1, 3, 5][:flagged]
 
 
+def test_only_contenders_for_the_top_percent_are_ranked(spark):
+    size = 100_000
+    score = (F.col("id") * 7919 % size).alias("score")
+    rows = spark.range(size, numPartitions=7).select(F.col("id").alias("trans_id"), score)
+    with mock.patch.object(OrderedRows, "of", wraps=OrderedRows.of) as ranking:
+        marked = flag_top_percent(rows, "score", 1, "is_top")
+    found = marked.groupBy("is_top").agg(F.count("*").alias("rows"), F.min("score").alias("low"))
+    assert values(found, "rows", "low", by="is_top") == [(99_000, 0), (1000, 99_000)]
+    assert ranking.call_args.args[0].count() < 1050
+
+
+@pytest.mark.parametrize("percent", [0, 1, 20, 50, 80, 95, 100])
+def test_the_top_percent_may_end_among_tied_or_odd_scores(spark, as_if_huge, percent):
+    best_first = [None, math.inf, 0.5, 0.0, -1.0, -math.inf, math.nan]
+    scores = [(number, best_first[number % 7]) for number in range(70)]
+    rows = tuples(spark, scores, trans_id="bigint", score="double")
+    top = sorted(range(70), key=lambda number: number % 7)[: math.ceil(70 * percent / 100)]
+    found = values(flag_top_percent(rows, "score", percent, "is_top"), "is_top")
+    assert found == [number in top for number in range(70)]
+
+
 @pytest.mark.parametrize("limit", [10**6, 1000])
 def test_lookup_broadcasts_only_within_the_limit(spark, as_if_huge, series, limit):
     names = {"hot": "x" * 2000, None: "nameless", "cold 3": "three"}
